@@ -1 +1,31 @@
-"""Repeat-sale property analytics on Spark, built around the forced sale discount."""
+"""Repeat-sale property analytics on Spark, built around the forced sale discount.
+
+That discount is how far below its previous price, carried forward by the house price index, a
+home sells in a possibly forced sale.
+"""
+
+from undersold.operators.joins import DuplicateKeyError
+from undersold.plans.area_lookup import prepare_lookup
+from undersold.plans.discounts import Discounts, compute_discounts, prepare_sales
+from undersold.plans.price_index import Period, prepare_index
+from undersold.plans.run import DataFolder, run_discount_job
+from undersold.rules import CORRECTED_RULES, DEFAULT_RULES, Rules
+from undersold.session import get_session
+from undersold.sources.sales_csv import read_sales_csv
+
+__all__ = [
+    "CORRECTED_RULES",
+    "DEFAULT_RULES",
+    "DataFolder",
+    "Discounts",
+    "DuplicateKeyError",
+    "Period",
+    "Rules",
+    "compute_discounts",
+    "get_session",
+    "prepare_index",
+    "prepare_lookup",
+    "prepare_sales",
+    "read_sales_csv",
+    "run_discount_job",
+]

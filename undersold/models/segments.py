@@ -49,7 +49,7 @@ def segment_districts(profiles: DataFrame, segments: int = 4, restarts: int = 8)
     size, *moments = profiles.agg(
         F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
     ).first()
-    if size < 2:
+    if not size or all(spread <= _MIN_SPREAD for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
 
     standardised = [

@@ -30,6 +30,7 @@ class DataFolder:
         lookup: The postcode areas, with every column but the area's name.
         index_problems: The payloads and records that were left out of the index.
         page_problems: The pages that were left out of the lookup.
+        discounts: The per-resale detail of the latest run.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -37,6 +38,7 @@ class DataFolder:
         self.lookup = StoredTable(spark, f"{path}/lookup")
         self.index_problems = StoredTable(spark, f"{path}/index_problems")
         self.page_problems = StoredTable(spark, f"{path}/page_problems")
+        self.discounts = StoredTable(spark, f"{path}/discounts")
 
     def ensure_index(
         self, read_payloads: Callable[[], DataFrame], period: Period = STUDY_PERIOD
@@ -99,7 +101,8 @@ def run_discount_job(
     index = data.ensure_index(lambda: reader(payloads_path, "payload_id", "payload"), period)
     lookup = data.ensure_lookup(lambda: reader(pages_path, "page_id", "html"))
     resales = price_resales(_read_sales(spark, sales_path, multi_line), index, lookup, rules)
-    return Discounts.of(materialize(resales.select(*DETAIL_COLUMNS)))
+    data.discounts.replace(resales.select(*DETAIL_COLUMNS))
+    return Discounts.of(data.discounts.read())
 
 
 def _read_sales(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:

@@ -17,6 +17,11 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording the Python call site of every expression makes building plans four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -53,7 +53,8 @@ def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
         multi_line: Whether quoted text may hold line breaks. Such a file can't be split, so
             each is read by one task.
     """
-    text = spark.read.csv(
+    # A parser that skips the unused columns doesn't notice a record with too few or too many.
+    text = spark.read.option("columnPruning", False).csv(
         path,
         schema=T.StructType([T.StructField(name, T.StringType()) for name in SALE_COLUMNS]),
         escape='"',
