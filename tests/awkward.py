@@ -27,13 +27,13 @@ _DIRT = {
 }
 
 
-def write_awkward_tables(folder: Path, seed: int = 0) -> str:
-    """Write all seven input tables, and return their folder."""
+def write_awkward_tables(folder: Path, seed: int = 0, copies: int = 400) -> str:
+    """Write all seven input tables, with so many copies of one sale, and return their folder."""
     rng = random.Random(seed)
     sales = [_random_sale(rng, home=rng.randrange(1, 200)) for _ in range(900)]
     sales += [_random_sale(rng, home=0, years=(2008, 2011, 2014, 2016, 2018)) for _ in range(300)]
     sales += [_random_sale(rng, home=0) | {"transfer_date": "2016-06-30"} for _ in range(200)]
-    sales += [_random_sale(rng, home=7)] * 400 + rng.sample(sales, 80)
+    sales += [_random_sale(rng, home=7)] * copies + rng.sample(sales, 80)
     rng.shuffle(sales)
 
     changes = []

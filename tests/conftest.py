@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from undersold.session import MIN_SLICE_ROWS, get_session
+from undersold.session import SINGLE_TASK_ROWS, get_session
 
 
 @pytest.fixture(scope="session")
@@ -56,4 +56,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def tiny_slices(configure: Callable[[str, object], None]) -> None:
     """Treat groups of a few rows as oversized, so that small inputs get sliced and salted."""
-    configure(MIN_SLICE_ROWS, 2)
+    configure(SINGLE_TASK_ROWS, 16)

@@ -55,13 +55,17 @@ def test_rejected_payloads_are_reported_with_their_reason(spark):
         '{"x":{"r":[{"a":1}]}}': "no_record_list",
     }
     parsed = json_records.parse_records(payloads(spark, *problems, "[]"))
-    assert sorted(json_records.rejected_payloads(parsed).collect()) == [*enumerate(problems.values())]
+    rejected = json_records.rejected_payloads(parsed).collect()
+    assert sorted(rejected) == list(enumerate(problems.values()))
 
 
 def test_strict_extraction_fails_on_a_rejected_payload(spark):
-    assert json_records.extract_json_records(payloads(spark, "[]", "[{}]"), strict=True).count() == 1
+    def count(*texts):
+        return json_records.extract_json_records(payloads(spark, *texts), strict=True).count()
+
+    assert count("[]", "[{}]") == 1
     with pytest.raises(Exception, match=r'Rejected payload \(no_record_list\): \{"id":1\}'):
-        json_records.extract_json_records(payloads(spark, "[{}]", "[1]"), strict=True).count()
+        count("[{}]", "[1]")
 
 
 def test_flattening(spark):
@@ -109,21 +113,20 @@ def test_wide_table_infers_a_type_per_field_from_all_records(spark):
 
 
 def test_untidy_markup(spark):
-    expected = {
-        "<!-- <table><tr><td>old</table> --><TABLE border=1><TR><TH>A<TH>B<TR><TD>1<TD>2</TABLE>": (
-            ["A", "B"],
-            [["1", "2"]],
-        ),
+    untidy = pages(
+        spark,
+        "<!-- <table><tr><td>old</table> --><TABLE border=1><TR><TH>A<TH>B<TR><TD>1<TD>2</TABLE>",
         "<table><caption>No</caption><thead><tr><th title='a>b'> x\n<b>y</b>&nbsp;</th></thead>"
-        "<tbody><tr><td>&wcirc;&#233; &amp;lt; &lt;td&gt;</td>stray</tr><tr></tr></tbody></table>": (
-            ["x y"],
-            [["ŵé &lt; <td>"], []],
-        ),
-        "<script>'<table><tr><td>no'</script><table><td>1 < 2<track><tr><td> ": (["1 < 2"], [[None]]),
-        "<table></table><table><tr><td>second</table>": (None, []),
-    }
-    tables = read_html_table(pages(spark, *expected)).orderBy("id").collect()
-    assert [(row.header, row.rows) for row in tables] == list(expected.values())
+        "<tbody><tr><td>&wcirc;&#233; &amp;lt; &lt;td&gt;</td>stray</tr><tr></tr></tbody></table>",
+        "<script>'<table><tr><td>no'</script><table><td>1 < 2<track><tr><td> ",
+        "<table></table><table><tr><td>second</table>",
+    )
+    assert read_html_table(untidy).orderBy("id").select("header", "rows").collect() == [
+        (["A", "B"], [["1", "2"]]),
+        (["x y"], [["ŵé &lt; <td>"], []]),
+        (["1 < 2"], [[None]]),
+        (None, []),
+    ]
 
 
 def test_cells_follow_the_header(spark):

@@ -75,7 +75,8 @@ def test_bootstrap_interval_agrees_with_the_clustered_standard_error(spark, tabl
 
 
 def test_one_resale_is_its_own_interval(spark):
-    resales = frame(spark, [("wales", "1", 0.3)], "region string, full_address string, discount double")
+    schema = "region string, full_address string, discount double"
+    resales = frame(spark, [("wales", "1", 0.3)], schema)
     assert bootstrap_interval(resales).collect() == [("wales", 1, 1, 0.3, 0.3, 0.3)]
 
 

@@ -33,10 +33,11 @@ def test_regression_equals_numpy(spark, tables, resales):
         **{t: rows.property_type == t for t in ("semi-detached", "terraced", "flat/maisonette")},
         "leasehold": rows.tenure == "l",
     }
-    coefficients, (residual,), *_ = np.linalg.lstsq(np.column_stack([*terms.values()]), rows.discount)
+    design = np.column_stack([*terms.values()])
+    coefficients, (residual,), *_ = np.linalg.lstsq(design, rows.discount)
     r_squared = 1 - residual / (rows.discount.var(ddof=0) * len(rows))
-    found = {row.term: row[1:] for row in queries.discount_drivers_regression(spark, tables).collect()}
-    assert found == {
+    found = queries.discount_drivers_regression(spark, tables).collect()
+    assert {row.term: row[1:] for row in found} == {
         term: pytest.approx((coefficient, len(rows), r_squared), rel=1e-8)
         for term, coefficient in zip(terms, coefficients)
     }
@@ -161,7 +162,8 @@ def test_planted_repossessions_are_recovered(spark):
 
 def test_repossession_verdicts_add_up_to_their_summary(spark, tables, resales):
     verdicts = queries.repossession_identification(spark, tables).toPandas()
-    assert sorted(verdicts.transaction_id) == sorted(resales.dropna(subset="discount").transaction_id)
+    priced = resales.dropna(subset="discount")
+    assert sorted(verdicts.transaction_id) == sorted(priced.transaction_id)
     repossessions = verdicts.query("verdict == 'repossession'").groupby("region")
     published = resales.query("discount > 0").groupby("region").discount.mean()
     for row in queries.repossession_discount_summary(spark, tables).collect():

@@ -67,6 +67,26 @@ def test_split_window_equals_a_whole_one(spark, tiny_slices, rows):
     assert sorted(found, key=nulls_first) == sorted(expected, key=nulls_first)
 
 
+@pytest.mark.parametrize("copies", [0, 60])
+def test_one_sided_window_gives_each_row_the_neighbour_it_needs(spark, tiny_slices, copies):
+    rows = [(key, n) for key in ("hot", None) for n in range(150)] + [("hot", 77)] * copies
+    looks_ahead = F.col("v") % 2 == 0
+    table = frame(spark, rows, "k string, v int")
+    window = SplitWindow(table, ["k"], ["v"], looks_ahead=looks_ahead)
+    neighbour = F.when(looks_ahead, window.lead("v")).otherwise(window.lag("v"))
+    result = window.with_columns({"neighbour": neighbour}).collect()
+
+    expected = []
+    for group in whole_groups(rows):
+        values = [None, *(value for _, value in group), None]
+        expected += [(k, v, values[i if v % 2 else i + 2]) for i, (k, v) in enumerate(group)]
+    found = [(row.k, row.v, row.neighbour) for row in result]
+    assert sorted(found, key=nulls_first) == sorted(expected, key=nulls_first)
+    assert len({row[SLICE] for row in result}) > 8
+    with pytest.raises(ValueError, match="can't count"):
+        window.group_count()
+
+
 @pytest.mark.parametrize("order", ["id", "0"], ids=["different rows", "copies of one row"])
 def test_a_third_of_the_rows_in_one_group_is_spread_out(spark, tiny_slices, order):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS k", f"{order} AS v")
@@ -155,7 +175,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 @pytest.mark.parametrize("bucket_size", [2, 32])
 def test_near_equal_pairs_equal_brute_force(spark, bucket_size):
     rng = random.Random(2)
-    texts = {(rng.choice("xy"), "".join(rng.choices("aé😀", k=rng.randrange(9)))) for _ in range(300)}
+    words = ["".join(rng.choices("aé😀", k=rng.randrange(9))) for _ in range(300)]
+    texts = {(rng.choice("xy"), word) for word in words}
     expected = {
         (a, b, levenshtein(a, b))
         for (block_a, a), (block_b, b) in combinations(sorted(texts), 2)

@@ -16,6 +16,11 @@ def awkward_tables(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def awkward_tables_with_few_copies(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), copies=2)
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
@@ -29,29 +34,34 @@ def test_query_matches_its_definition(spark, tables, name):
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "folder"),
     [
-        "sale_history",
-        "resale_discounts",
-        "sales_sorted_export",
-        "resale_exclusion_reasons",
-        "discount_rule_sensitivity",
-        "discount_by_value_decile",
-        "comparable_sales_discount",
-        "post_sale_recovery",
-        "quick_resale_chains",
-        "forced_resale_incidence",
-        "discount_summary_by_release",
-        "linked_address_summary",
+        ("sale_history", "awkward_tables"),
+        ("resale_discounts", "awkward_tables"),
+        ("sales_sorted_export", "awkward_tables"),
+        ("resale_exclusion_reasons", "awkward_tables"),
+        ("discount_by_value_decile", "awkward_tables"),
+        ("comparable_sales_discount", "awkward_tables"),
+        ("quick_resale_chains", "awkward_tables"),
+        ("discount_rule_sensitivity", "awkward_tables"),
+        ("post_sale_recovery", "awkward_tables"),
+        ("forced_resale_incidence", "awkward_tables"),
+        ("discount_summary_by_release", "awkward_tables"),
+        ("linked_address_summary", "awkward_tables"),
+        ("resale_discounts", "awkward_tables_with_few_copies"),
+        ("repeat_sale_pairs", "awkward_tables_with_few_copies"),
+        ("quick_resale_chains", "awkward_tables_with_few_copies"),
+        ("forced_resale_incidence", "awkward_tables_with_few_copies"),
     ],
 )
-def test_sliced_groups_of_awkward_rows_change_nothing(spark, awkward_tables, tiny_slices, name):
-    expected = defined(awkward_tables, name)
+def test_sliced_groups_of_awkward_rows_change_nothing(spark, request, tiny_slices, name, folder):
+    path = request.getfixturevalue(folder)
+    expected = defined(path, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_tables), expected)
+    assert_same_rows(QUERIES[name](spark, path), expected)
 
 
-def test_tables_too_large_to_broadcast_change_nothing(spark, awkward_tables, tiny_slices, configure):
+def test_joining_without_broadcasts_changes_nothing(spark, awkward_tables, tiny_slices, configure):
     configure(MAX_BROADCAST_BYTES, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     name = "resale_discounts"

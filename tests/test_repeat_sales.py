@@ -28,7 +28,7 @@ def design_of(pairs, period_of):
     for link in map(set, links):
         sets = [s for s in sets if not s & link] + [link.union(*(s for s in sets if s & link))]
     periods = sorted(min(sets, key=lambda s: (-len(s), min(s))))
-    design = np.array([[(p == later) - (p == earlier) for p in periods] for earlier, later in links])
+    design = np.array([[(p == end) - (p == start) for p in periods] for start, end in links])
     kept = design.any(axis=1)
     return periods, pairs[kept], design[kept]
 

@@ -73,7 +73,8 @@ def test_deliveries_are_split_into_sales_and_quarantine(spark, tmp_path):
 
 
 def test_strict_load_fails_and_commits_nothing(spark, tmp_path):
-    lines = frame(spark, [("one.csv", GOOD), ("two.csv", "x")], "file_name string, line_text string")
+    rows = [("one.csv", GOOD), ("two.csv", "x")]
+    lines = frame(spark, rows, "file_name string, line_text string")
     with pytest.raises(Exception, match=r"Broken line in two.csv \(field_count\)"):
         load_deliveries(lines, str(tmp_path / "load"), strict=True)
     assert not list((tmp_path / "load").glob("outcome=*"))

@@ -4,13 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from undersold.sources import stored
 from undersold.sources.stored import StoredTable
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), ["k"])
+    return StoredTable(spark, str(tmp_path / "table"), ["k"], fold_after=3)
 
 
 def rows(spark, *pairs):
@@ -39,8 +38,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert table.read().collect() == [(1, "kept")]
 
 
-def test_merges_insert_replace_delete_and_get_folded(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "_MAX_PENDING_MERGES", 3)
+def test_merges_insert_replace_delete_and_get_folded(spark, table):
     table.merge(rows(spark, (1, "a"), (2, "a"), (3, "a")))
     before = table.read()
     table.merge(rows(spark, (2, None), (4, "b")), deletions=rows(spark, (3, None), (9, None)))
@@ -51,9 +49,11 @@ def test_merges_insert_replace_delete_and_get_folded(spark, table, tmp_path, mon
     assert sorted(table.read().collect()) == [(1, "a"), (2, None), (3, "c"), (5, "d")]
     assert all("00000005-full" in path for path in table.read().inputFiles())
     assert sorted(before.collect()) == [(1, "a"), (2, "a"), (3, "a")]
+    assert len(table.superseded()) == 4
 
 
-def test_a_replayed_batch_is_appended_once(spark, table):
-    for batch_id in (0, 1, 1):
+def test_a_replayed_batch_is_appended_once_even_after_a_fold(spark, table):
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.append(rows(spark, (batch_id, "x")), batch_id)
-    assert sorted(table.read().collect()) == [(0, "x"), (1, "x")]
+    assert sorted(row.k for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert len(table.superseded()) == 4

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_awkward_tables
+from tests.builders import SCHEMAS
 from tests.compare import assert_same_rows, defined
 from undersold import DuplicateKeyError
 from undersold.plans.inputs import Inputs
-from undersold.sources import schemas
 from undersold.streaming.change_feed import RegisterUpdater, ReleaseMonitor
 from undersold.streaming.deliveries import DeliveryLoader, summarize_deliveries
 from undersold.streaming.discounts import DiscountMaintainer, IndexRepricer
@@ -24,18 +24,18 @@ def inputs(spark, tmp_path_factory):
 def deliver(spark, inputs, tmp_path):
     """Feed a table to a job in two shuffled parts, with a crash and a restart between them."""
 
-    def run(make_job, name, schema):
+    def run(make_job, name):
         table = pq.read_table(f"{inputs.folder}/{name}.parquet")
         order = random.Random(0).sample(range(table.num_rows), table.num_rows)
         inbox, folder = tmp_path / "inbox", tmp_path / "job"
         inbox.mkdir()
-        stream = spark.readStream.schema(schema).parquet(str(inbox))
+        stream = spark.readStream.schema(SCHEMAS[name]).parquet(str(inbox))
 
         pq.write_table(table.take(order[::2]), inbox / "first.parquet")
         make_job(str(folder)).catch_up(stream)
         # Without its commit the batch looks as if the job had died just before finishing it.
-        for name in ("0", ".0.crc"):
-            (folder / "checkpoint" / "commits" / name).unlink()
+        for marker in ("0", ".0.crc"):
+            (folder / "checkpoint" / "commits" / marker).unlink()
 
         pq.write_table(table.take(order[1::2]), inbox / "second.parquet")
         job = make_job(str(folder))
@@ -46,7 +46,7 @@ def deliver(spark, inputs, tmp_path):
 
 
 def test_each_delivered_line_is_loaded_once(spark, inputs, deliver):
-    job = deliver(lambda path: DeliveryLoader(spark, path), "price_paid_csv", schemas.DELIVERY_LINES)
+    job = deliver(lambda path: DeliveryLoader(spark, path), "price_paid_csv")
     load = job.tables()
     assert_same_rows(load.sales, defined(inputs.folder, "loaded_sales"))
     assert_same_rows(load.quarantine, defined(inputs.folder, "sales_csv_rejects"))
@@ -55,32 +55,24 @@ def test_each_delivered_line_is_loaded_once(spark, inputs, deliver):
 
 def test_the_register_ends_as_a_single_merge_leaves_it(inputs, deliver):
     base = inputs.table("price_paid")
-    job = deliver(lambda path: RegisterUpdater(path, base), "price_paid_updates", schemas.SALE_UPDATES)
+    job = deliver(lambda path: RegisterUpdater(path, base), "price_paid_updates")
     assert_same_rows(job.register.sales(), defined(inputs.folder, "sales_updates_merge"))
 
 
 def test_repeated_changes_are_counted_once_across_batches(inputs, deliver):
-    job = deliver(
-        lambda path: ReleaseMonitor(path, inputs.lookup), "price_paid_updates", schemas.SALE_UPDATES
-    )
-    assert_same_rows(job.activity.read(), defined(inputs.folder, "stream_release_activity"))
+    job = deliver(lambda path: ReleaseMonitor(path, inputs.lookup), "price_paid_updates")
+    assert_same_rows(job.activity(), defined(inputs.folder, "stream_release_activity"))
 
 
 def test_late_sales_create_alter_and_withdraw_resales(inputs, deliver):
-    job = deliver(
-        lambda path: DiscountMaintainer(path, inputs.index, inputs.lookup),
-        "price_paid",
-        schemas.SALES,
-    )
+    job = deliver(lambda path: DiscountMaintainer(path, inputs.index, inputs.lookup), "price_paid")
     assert_same_rows(job.discounts.table.read(), defined(inputs.folder, "resale_discounts"))
     assert job.sales.read().count() == inputs.sales.count()
 
 
 def test_a_late_response_does_not_override_a_newer_one(inputs, deliver):
     job = deliver(
-        lambda path: IndexRepricer(path, inputs.sales, inputs.index, inputs.lookup),
-        "hpi_payloads",
-        schemas.PAYLOADS,
+        lambda path: IndexRepricer(path, inputs.sales, inputs.index, inputs.lookup), "hpi_payloads"
     )
     index = defined(inputs.folder, "hpi_index_upsert").drop_columns("action")
     assert_same_rows(job.index.levels(), index)

@@ -1,6 +1,6 @@
 """Where sales drop out between the register and the published mean.
 
-These audits take an indexed history: every sale with its neighbours, region and index level.
+A ``history`` here is every sale with its neighbours, region and index level.
 """
 
 from collections.abc import Mapping
@@ -13,12 +13,14 @@ from undersold.functions.pricing import pick_index_series
 from undersold.functions.text import UNKNOWN_REGION
 from undersold.plans.discounts import INDEXED_LEG_COLUMNS, price_legs
 from undersold.plans.eligibility import (
-    eligible_legs,
     is_eligible,
     is_forced,
     is_ordinary,
     leg_tests,
+    legs_to_price,
 )
+from undersold.plans.enrich import join_market
+from undersold.plans.sales import is_first_copy
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
 
@@ -83,9 +85,8 @@ def explain_exclusions(history: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         "counted",
     )
     # Copies of a sale without an address have no previous sale to be recognised by.
-    is_first_copy = ~F.col("transaction_id").eqNullSafe(F.col("transaction_id_lag"))
     return (
-        judged.where(is_forced() & is_first_copy)
+        judged.where(is_forced() & is_first_copy())
         .select("transaction_id", "region", "transfer_date", "outcome")
         .dropDuplicates(["transaction_id"])
         .join(discounts, "transaction_id", "left")
@@ -95,11 +96,11 @@ def explain_exclusions(history: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 
 def find_index_gaps(
-    history: DataFrame, index: DataFrame, rules: Rules = DEFAULT_RULES
+    sales: DataFrame, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The regions, months and series in which eligible legs find no usable index level."""
     gaps = (
-        eligible_legs(history, rules)
+        join_market(legs_to_price(sales, rules), index, lookup, rules)
         .where(F.col("transfer_date").isNotNull() & (F.coalesce("hpi", F.lit(0.0)) == 0))
         .groupBy(
             "region",

@@ -47,7 +47,7 @@ def resale_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def index_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The regions, months and series where eligible sales get no usable index level."""
     inputs = Inputs(spark, folder)
-    return exclusions.find_index_gaps(inputs.indexed_history(), inputs.index)
+    return exclusions.find_index_gaps(inputs.sales, inputs.index, inputs.lookup)
 
 
 def mismatched_lag_audit(spark: SparkSession, folder: str) -> DataFrame:

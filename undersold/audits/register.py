@@ -1,8 +1,9 @@
 """The quality of the sales register: its columns, repeats, bulk deals and catch-all places."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undersold.functions.text import UNKNOWN_REGION, postcode_letters
@@ -14,6 +15,8 @@ from undersold.rules import DEFAULT_RULES, Rules
 
 DEAL_KEY = ("postcode", "transfer_date", "price")
 
+_BUCKETS_PER_SHARE = 16
+
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its counts of nulls, empty, padded and distinct values, and its longest.
@@ -113,24 +116,28 @@ def find_unmatched_prefixes(located_sales: DataFrame, lookup: DataFrame) -> Data
 def find_frequent_places(sales: DataFrame, share: float = 0.002) -> DataFrame:
     """The addresses, postcodes and towns that hold more than ``share`` of all sales.
 
-    A first pass keeps a fixed number of candidates per kind, among them every frequent place.
-    A second pass counts those alone, so the mass of rare places is never shuffled.
+    A first pass counts the sales per hash bucket, as a one-row count-min sketch does. A frequent
+    place makes its bucket frequent, so a second pass counts just the places in those buckets,
+    and the mass of rare places is never shuffled.
     """
-    places = sales.select(
-        F.col("full_address").alias("address"), "postcode", F.lower("town_city").alias("town")
+    places = (
+        sales.select(F.col("full_address").alias("address"), "postcode", "town_city")
+        .withColumn("town", F.lower("town_city"))
+        .unpivot([], ["address", "postcode", "town"], "place_kind", "place")
+        .withColumn("bucket", F.pmod(F.xxhash64("place"), math.ceil(_BUCKETS_PER_SHARE / share)))
     )
-    kinds = places.columns
-    candidates = (
-        places.freqItems(kinds, support=share / 2)
-        .toDF(*kinds)
-        .unpivot([], kinds, "place_kind", "places")
-        .select("place_kind", F.explode("places").alias("place"))
+    # Each kind has fewer than 1 / share frequent buckets, which bounds the broadcast.
+    frequent_buckets = (
+        places.groupBy("place_kind", "bucket")
+        .count()
+        .withColumn("threshold", F.sum("count").over(Window.partitionBy("place_kind")) * share)
+        .where(F.col("count") > F.col("threshold"))
     )
-    # The sketch holds at most 2 / share places of each kind, which bounds the broadcast.
     return (
-        places.unpivot([], kinds, "place_kind", "place")
-        .join(F.broadcast(candidates), ["place_kind", "place"], "left_semi")
-        .groupBy("place_kind", "place")
+        places.dropna(subset="place")
+        .join(F.broadcast(frequent_buckets), ["place_kind", "bucket"])
+        .groupBy("place_kind", "place", "threshold")
         .agg(F.count("*").alias("estimated_count"))
-        .where(F.col("estimated_count") > sales.agg(F.count("*") * share).scalar())
+        .where(F.col("estimated_count") > F.col("threshold"))
+        .drop("threshold")
     )

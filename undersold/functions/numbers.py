@@ -1,4 +1,4 @@
-"""Numeric helpers for fits that must give the same result on every run."""
+"""Numeric helpers for fitting models."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,8 @@ def repeatable_sum(value: Column) -> Column:
     while the sum stays below 2 ** 29. Beyond that this is as repeatable as an ordinary sum.
     """
     return F.sum(F.rint(value * _GRID)) / _GRID
+
+
+def sigmoid(log_odds: Column) -> Column:
+    """Log odds as a probability."""
+    return 1 / (1 + F.exp(-log_odds))

@@ -71,10 +71,11 @@ def summarize_linked(
     linked = Dimension.computed(clusters.where(F.col("cluster_size") > 1), ADDRESS_KEY)
     cluster, matching = F.col("cluster_address"), F.col("matching")
     ways = F.when(cluster.isNull(), F.lit(["either"])).otherwise(F.lit(["exact", "linked"]))
+    address = F.when(matching == "linked", cluster).otherwise(F.col("full_address"))
     both_ways = materialize(
         linked.join(sales)
         .withColumn("matching", F.explode(ways))
-        .withColumn("full_address", F.coalesce(F.when(matching == "linked", cluster), "full_address"))
+        .withColumn("full_address", address)
         .select(*PRICING_COLUMNS, matching)
     )
     resales = price_resales(both_ways, index, lookup, rules, keys=[*ADDRESS_KEY, "matching"])

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undersold.functions.numbers import repeatable_sum
+from undersold.functions.numbers import repeatable_sum, sigmoid
 from undersold.functions.pricing import SERIES_BY_TYPE
 from undersold.operators.joins import Dimension
 from undersold.session import materialize
@@ -74,7 +74,7 @@ def fit_and_predict(
     """
 
     def predict(score: Column) -> Column:
-        return 1 / (1 + F.exp(-score)) if logistic else score
+        return sigmoid(score) if logistic else score
 
     score = _fit_attributes(rows.where(target.isNotNull()), target, attributes, logistic)
     levels = {f"_place_{n}": F.xxhash64(*places[: n + 1]) for n in range(len(places))}

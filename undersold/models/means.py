@@ -42,6 +42,7 @@ def bootstrap_interval(
         .withColumn("full_address", F.xxhash64(F.lit(seed), "full_address"))
     )
     times = F.col("times")
+    mean = F.try_divide(F.sum(times * F.col("rounded_total")), F.sum(times * F.col("n")))
     tail = (1 - confidence) / 2
     intervals = (
         spread(addresses)
@@ -49,9 +50,7 @@ def bootstrap_interval(
         .withColumn("lot", F.xxhash64("full_address", "resample"))
         .withColumn("times", _poisson_draws(F.col("lot")))
         .groupBy("region", "resample")
-        .agg(
-            F.try_divide(F.sum(times * F.col("rounded_total")), F.sum(times * F.col("n"))).alias("mean")
-        )
+        .agg(mean.alias("mean"))
         .groupBy("region")
         .agg(F.percentile("mean", [tail, 1 - tail]).alias("bounds"))
     )
@@ -79,7 +78,7 @@ def clipped_mean(
     an interval, so a pass is one aggregate over the groups that are still shrinking.
     """
     value = F.col("discount")
-    values = materialize(resales.where(value.isNotNull()).select(F.struct(*by).alias("group"), value))
+    values = materialize(resales.select(F.struct(*by).alias("group"), value).dropna())
     moments = [
         F.count("*").alias("kept_count"),
         F.avg(value).alias("mean_discount"),

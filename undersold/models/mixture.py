@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undersold.audits.register import DEAL_KEY, deal_candidates
+from undersold.functions.numbers import sigmoid
 from undersold.operators.joins import Dimension
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
@@ -60,7 +61,7 @@ class Mixture(NamedTuple):
 
     def forced_probability(self, discount: Column) -> Column:
         """The chance that a resale with this discount is of the forced kind."""
-        return 1 / (1 + F.exp(self.market.log_density(discount) - self.forced.log_density(discount)))
+        return sigmoid(self.forced.log_density(discount) - self.market.log_density(discount))
 
 
 def fit_mixture(resales: DataFrame) -> Mixture | None:

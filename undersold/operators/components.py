@@ -33,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for merge in reversed(merges):
             resolved = Dimension.computed(_follow(merge.table, "leader", resolved), ["node"])
         labels = resolved.table
-    sizes = labels.groupBy("leader").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    sizes = labels.groupBy("leader").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("size")
+    )
     return Dimension.computed(sizes, ["leader"]).join(labels, "inner").drop("leader")
 
 

@@ -124,7 +124,8 @@ def _compare(entries: DataFrame) -> DataFrame:
     return (
         anchors.join(members, ["block", "bucket", "tile"])
         .where(F.col("anchor") != F.col("text"))
-        .select(F.least("anchor", "text").alias("text_a"), F.greatest("anchor", "text").alias("text_b"))
+        .select(F.least("anchor", "text"), F.greatest("anchor", "text"))
+        .toDF("text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where(F.col("distance") > 0)
         .distinct()

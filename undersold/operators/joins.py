@@ -62,16 +62,11 @@ class Dimension:
         """Materialize and measure a result that is unique by construction, like an aggregate."""
         return cls.measured(materialize(table), keys)
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the table has no row that a join could match."""
-        return self.size_bytes == 0
-
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts``, on the left, by the key columns: inner, left, semi or anti."""
         if self.size_bytes <= setting(facts.sparkSession, MAX_BROADCAST_BYTES):
             return facts.join(F.broadcast(self.table), self.keys, how)
-        cuts = None if facts.isStreaming else find_cuts(facts, self.keys)
+        cuts = find_cuts(facts, self.keys)
         if cuts is None:
             return facts.join(self.table, self.keys, how)
 

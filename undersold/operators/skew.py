@@ -7,18 +7,18 @@ operators that use the cuts process every row, and give the same result wherever
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from undersold.session import MIN_SLICE_ROWS, setting
+from undersold.session import SINGLE_TASK_ROWS, setting
 
 CUT_POINTS = "_cut_points"
 
-_GROUP = "_group_hash"
+_GROUP = "_group"
 _MAX_SLICES = 65_536
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 8
 _SAMPLED_ROWS_PER_SLICE = 32
 
 
@@ -28,39 +28,41 @@ class Cuts:
 
     Attributes:
         keys: The columns that form a group.
-        points: One row per oversized group, with the hash of its keys and its sorted cuts.
-        longest: The most cuts in one group.
+        points: One row per oversized group, with its sorted cuts. Each is a row of the group.
         slice_rows: About how many rows lie between two cuts.
+        longest: The most cuts in one group.
+        has_repeats: Whether a cut occurs twice, so that copies of one row fill a slice.
     """
 
     keys: Sequence[str]
     points: DataFrame
-    longest: int
     slice_rows: int
+    longest: int
+    has_repeats: bool
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``CUT_POINTS``: the cuts of the row's group, null if the group stays whole."""
-        hashed = rows.withColumn(_GROUP, F.xxhash64(*self.keys))
-        return hashed.join(F.broadcast(self.points), _GROUP, "left").drop(_GROUP)
+        grouped = rows.withColumn(_GROUP, F.struct(*self.keys))
+        return grouped.join(F.broadcast(self.points), _GROUP, "left").drop(_GROUP)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
     """Values of ``order`` that cut each oversized group into even slices; None if none is.
 
+    A slice is a fraction of a shuffle partition, so that hashing the slices evens the load.
     Without ``order`` only the number of a group's cuts has a meaning.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-    total = rows.count()
-    slice_rows = max(setting(spark, MIN_SLICE_ROWS), math.ceil(total / slices))
-    if total <= slice_rows:
+    total, single_task_rows = rows.count(), setting(spark, SINGLE_TASK_ROWS)
+    if total <= single_task_rows:
         return None
+    task_rows = max(single_task_rows, total / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slice_rows = math.ceil(max(task_rows / _SLICES_PER_TASK, total / _MAX_SLICES))
 
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     point = F.struct(*order) if order else F.lit(0)
     points = (
-        rows.select(F.xxhash64(*keys).alias(_GROUP), point.alias("point"))
+        rows.select(F.struct(*keys).alias(_GROUP), point.alias("point"))
         .sample(fraction=stride / slice_rows, seed=0)
         .withColumn("place", F.row_number().over(Window.partitionBy(_GROUP).orderBy("point")))
         .where(F.col("place") % stride == 0)
@@ -70,7 +72,13 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     )
     # Pinning the cuts makes every later scan, and every retry of one, slice alike.
     pinned = points.toArrow()
-    if pinned.num_rows == 0:
+    groups = pinned[CUT_POINTS].to_pylist()
+    if not groups:
         return None
-    longest = pc.max(pc.list_value_length(pinned[CUT_POINTS])).as_py()
-    return Cuts(keys, spark.createDataFrame(pinned, points.schema), longest, slice_rows)
+    return Cuts(
+        keys,
+        spark.createDataFrame(pinned, points.schema),
+        slice_rows,
+        longest=max(map(len, groups)),
+        has_repeats=any(a == b for cuts in groups for a, b in pairwise(cuts)),
+    )

@@ -5,6 +5,9 @@ consecutive slices, and the window runs per slice. Each slice gets two halo rows
 before it, weighted as all earlier rows together, and the row just after it, weighted as all
 later ones. With those, lag, lead and counts come out as they would over the whole group, and
 the rows are still shuffled only once.
+
+Finding those halo rows takes an extra scan. Where each row needs just one neighbour and no
+counts, the rows at the cuts serve as halo rows themselves, and that scan is saved.
 """
 
 from collections.abc import Mapping, Sequence
@@ -36,6 +39,9 @@ class SplitWindow:
         keys: The columns that form a group. Null is a key like any other.
         order: The columns that order a group.
         weight: A column that says how many rows each row stands for; by default one.
+        looks_ahead: Give this if each row needs only one neighbour: true where that is the next
+            row, and otherwise the previous. The other neighbour may then come out null, and
+            counts aren't available.
     """
 
     def __init__(
@@ -44,7 +50,9 @@ class SplitWindow:
         keys: Sequence[str],
         order: Sequence[str],
         weight: str | None = None,
+        looks_ahead: Column | None = None,
     ) -> None:
+        self._can_count = looks_ahead is None
         self._window = Window.partitionBy(*keys, SLICE).orderBy(*order, _SIDE)
         row_weight = (F.col(weight) if weight else F.lit(1)).cast("long")
         weighted = rows.drop(SLICE).withColumn(_WEIGHT, row_weight)
@@ -52,8 +60,10 @@ class SplitWindow:
         if cuts is None:
             whole = {SLICE: F.lit(None).cast("long"), _SIDE: F.lit(_INSIDE)}
             self._rows = weighted.withColumns(whole)
+        elif self._can_count or cuts.has_repeats:
+            self._rows = _add_summary_halos(weighted, cuts, order)
         else:
-            self._rows = _slice_with_halos(weighted, cuts, order)
+            self._rows = _share_cut_rows(weighted, cuts, order, looks_ahead)
 
     def lag(self, column: str) -> Column:
         """The column's value in the group's previous row."""
@@ -77,6 +87,8 @@ class SplitWindow:
         return evaluated.where(F.col(_SIDE) == _INSIDE).drop(_SIDE, _WEIGHT)
 
     def _weight_up_to(self, end: int) -> Column:
+        if not self._can_count:
+            raise ValueError("A window that was given looks_ahead can't count rows")
         return F.sum(_WEIGHT).over(self._window.rowsBetween(Window.unboundedPreceding, end))
 
 
@@ -128,13 +140,36 @@ def lag_remaining(
     )
 
 
-def _slice_with_halos(rows: DataFrame, cuts: Cuts, order: Sequence[str]) -> DataFrame:
-    """Give every row its slice, and add the halo rows of each slice.
+def _share_cut_rows(
+    rows: DataFrame, cuts: Cuts, order: Sequence[str], looks_ahead: Column
+) -> DataFrame:
+    """Slice the rows, putting each row that is itself a cut into the slices on both sides.
+
+    It belongs to the slice that holds the neighbour it needs, and is a halo row in the other.
+    """
+    is_cut, step = F.col("_is_cut"), F.col("_step")
+    is_home = ~is_cut | (step == looks_ahead.eqNullSafe(True).cast("int"))
+    side = F.when(is_home, _INSIDE).when(step == 0, _AFTER).otherwise(_BEFORE)
+    return (
+        _locate(rows, cuts, order)
+        .withColumn("_is_cut", F.get(CUT_POINTS, SLICE).eqNullSafe(F.struct(*order)))
+        .withColumn("_step", F.explode(F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+        .select(*rows.columns, (F.col(SLICE) + step).cast("long").alias(SLICE), side.alias(_SIDE))
+    )
+
+
+def _add_summary_halos(rows: DataFrame, cuts: Cuts, order: Sequence[str]) -> DataFrame:
+    """Slice the rows, and add weighted halo rows from an aggregate over the slices.
 
     No cut can part the copies of one row. Where they fill a slice or more, they are counted
     instead of shuffled, and written out again in pieces.
     """
-    located = _locate(rows, cuts, order)
+    located = _locate(rows, cuts, order).withColumns(
+        {
+            "_repeated": F.get(CUT_POINTS, F.col(SLICE) + 1).eqNullSafe(F.struct(*order)),
+            SLICE: F.col(SLICE).cast("long") * _SLICE_SPACING,
+        }
+    )
     row = F.struct(*order, *(name for name in rows.columns if name not in {*cuts.keys, *order}))
     slices = _summarize_slices(located.where(F.col(CUT_POINTS).isNotNull()), cuts, row)
 
@@ -164,16 +199,17 @@ def _slice_with_halos(rows: DataFrame, cuts: Cuts, order: Sequence[str]) -> Data
 
 
 def _locate(rows: DataFrame, cuts: Cuts, order: Sequence[str]) -> DataFrame:
-    """Add each row's slice, by a binary search that is unrolled to stay in generated code."""
-    point, passed = F.struct(*order), F.col("_passed")
-    searched = cuts.attach(rows).withColumn("_passed", F.lit(0))
+    """Add ``SLICE``, the number of cuts before the row, by a binary search.
+
+    The search is unrolled into projections, so that it stays in generated code.
+    """
+    point, passed = F.struct(*order), F.col(SLICE)
+    searched = cuts.attach(rows).withColumn(SLICE, F.when(F.col(CUT_POINTS).isNotNull(), 0))
     for power in reversed(range(cuts.longest.bit_length())):
         step = 2**power
         is_beyond = F.get(CUT_POINTS, passed + (step - 1)) < point
-        searched = searched.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
-    repeated = F.get(CUT_POINTS, passed + 1).eqNullSafe(point)
-    number = F.when(F.col(CUT_POINTS).isNotNull(), passed.cast("long") * _SLICE_SPACING)
-    return searched.withColumns({SLICE: number, "_repeated": repeated})
+        searched = searched.withColumn(SLICE, passed + F.when(is_beyond, step).otherwise(0))
+    return searched
 
 
 def _summarize_slices(located: DataFrame, cuts: Cuts, row: Column) -> DataFrame:

@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 
 from undersold.functions.pricing import conservative_discount, discount, index_ratio, indexed_price
 from undersold.operators.windows import SLICE, lag_remaining
-from undersold.plans.eligibility import eligible_legs, is_resale_leg
-from undersold.plans.enrich import join_monthly_index, join_postcode_area
-from undersold.plans.sales import (
-    ADDRESS_KEY,
-    HISTORY_ORDER,
-    PRICING_COLUMNS,
-    clean_sales,
-    link_history,
-)
+from undersold.plans.eligibility import eligible_legs, is_resale_leg, legs_to_price
+from undersold.plans.enrich import join_market
+from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, clean_sales, link_history
 from undersold.rules import DEFAULT_RULES, Rules
 
 # What to keep of a leg with its region, before and after it gets its index level.
@@ -85,8 +79,7 @@ def compute_discounts(
     Raises:
         DuplicateKeyError: If the lookup repeats an area or the index a region's month.
     """
-    indexed = join_monthly_index(join_postcode_area(legs, lookup, rules), index)
-    return Discounts.of(price_legs(indexed, rules))
+    return Discounts.of(price_legs(join_market(legs, index, lookup, rules), rules))
 
 
 def price_resales(
@@ -97,10 +90,8 @@ def price_resales(
     keys: Sequence[str] = ADDRESS_KEY,
 ) -> DataFrame:
     """The priced resales among cleaned sales; ``keys`` is as in ``link_history``."""
-    narrow = sales.select(*dict.fromkeys([*PRICING_COLUMNS, *keys]))
-    legs = eligible_legs(link_history(narrow, keys), rules)
-    indexed = join_monthly_index(join_postcode_area(legs, lookup, rules), index)
-    return price_legs(indexed, rules, keys)
+    legs = join_market(legs_to_price(sales, rules, keys), index, lookup, rules)
+    return price_legs(legs, rules, keys)
 
 
 def price_legs(

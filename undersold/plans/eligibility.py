@@ -5,12 +5,14 @@ neighbours' previous or next sale. A test on a null fails.
 """
 
 import operator
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS, link_history
 from undersold.rules import DEFAULT_RULES, FORCED, ORDINARY, Rules
 
 
@@ -60,7 +62,7 @@ def leg_tests(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     The postcode is part of the address key, so the first test also demands a postcode.
     """
     return {
-        "address": F.col("no_of_times_sold") > 0,
+        "address": F.col("full_address").isNotNull(),
         "repeat": F.col("no_of_times_sold") >= rules.min_sales,
         "pair": in_transition_pair(),
         "price": above_price_floor(rules.price_floor),
@@ -72,9 +74,30 @@ def leg_tests(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
 
 def is_eligible(rules: Rules = DEFAULT_RULES) -> Column:
     """All of ``leg_tests`` together. Each leg is judged alone, without its partner."""
-    return reduce(operator.and_, leg_tests(rules).values())
+    tests = leg_tests(rules)
+    # Any pair has an address and two sales.
+    del tests["address"]
+    if not _needs_sale_count(rules):
+        del tests["repeat"]
+    return reduce(operator.and_, tests.values())
 
 
 def eligible_legs(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of a linked history that pass all of ``leg_tests``."""
     return history.where(is_eligible(rules))
+
+
+def legs_to_price(
+    sales: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ADDRESS_KEY
+) -> DataFrame:
+    """The eligible legs of cleaned sales, at the least cost that pricing allows.
+
+    They have only the ``PRICING_COLUMNS``, and only a resale is sure to have its previous sale.
+    """
+    narrow = sales.select(*dict.fromkeys([*PRICING_COLUMNS, *keys]))
+    looks_ahead = None if _needs_sale_count(rules) else is_ordinary()
+    return eligible_legs(link_history(narrow, keys, looks_ahead), rules)
+
+
+def _needs_sale_count(rules: Rules) -> bool:
+    return rules.min_sales > 2

@@ -84,6 +84,17 @@ def join_monthly_index(
     return sales
 
 
+def join_market(
+    sales: DataFrame,
+    index: DataFrame,
+    lookup: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    suffixes: Sequence[str] = ("",),
+) -> DataFrame:
+    """Add each sale's region and then its index level."""
+    return join_monthly_index(join_postcode_area(sales, lookup, rules, suffixes), index, suffixes)
+
+
 def list_sales_by_index_month(sales: DataFrame, index: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every index month with each of its sales and the level that applies, or alone if none.
 

@@ -6,9 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from undersold.plans.discounts import price_resales
-from undersold.plans.enrich import join_monthly_index, join_postcode_area
-from undersold.plans.pairs import PAIRING_COLUMNS, index_pairs, sale_pairs
-from undersold.plans.sales import PRICING_COLUMNS, clean_sales, link_history
+from undersold.plans.enrich import join_market, join_postcode_area
+from undersold.plans.pairs import index_pairs, sale_pairs
+from undersold.plans.sales import (
+    PAIRING_COLUMNS,
+    PRICING_COLUMNS,
+    clean_sales,
+    link_history,
+    link_previous_sale,
+)
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.sources.tables import read_table
 
@@ -46,7 +52,7 @@ class Inputs:
     def indexed_history(self) -> DataFrame:
         """Every sale with its neighbours, its region and its index level."""
         history = link_history(self.sales.select(*PRICING_COLUMNS))
-        return join_monthly_index(join_postcode_area(history, self.lookup), self.index)
+        return join_market(history, self.index, self.lookup)
 
     def resales(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Every possibly forced resale with its discount."""
@@ -54,7 +60,7 @@ class Inputs:
 
     def pairs(self, *columns: str) -> DataFrame:
         """All consecutive sale pairs, carrying the given further columns of both sales."""
-        return sale_pairs(link_history(self.sales.select(*PAIRING_COLUMNS, *columns)))
+        return sale_pairs(link_previous_sale(self.sales.select(*PAIRING_COLUMNS, *columns)))
 
     def located_pairs(self, *columns: str) -> DataFrame:
         """``pairs`` with the region of the later sale."""

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from undersold.functions.pricing import discount, indexed_price, positive_index_ratio
 from undersold.plans.eligibility import above_price_floor
-from undersold.plans.enrich import join_monthly_index, join_postcode_area
+from undersold.plans.enrich import join_market
 from undersold.rules import DEFAULT_RULES, Rules
 
-# The least that a history must carry for pairs to be formed from it.
-PAIRING_COLUMNS = ("transaction_id", "full_address", "transfer_date", "price", "ppd_category")
-
 PAIR_COLUMNS = (
     "transaction_id",
     "transaction_id_lag",
@@ -51,9 +48,8 @@ def index_pairs(
     pairs: DataFrame, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add each pair's ``region``, the index's growth over it and its ``discount`` to that."""
-    located = join_postcode_area(pairs, lookup, rules, BOTH_SALES)
     ratio = positive_index_ratio(F.col("hpi"), F.col("hpi_lag"))
     expected = indexed_price(F.col("price_lag"), ratio)
-    return join_monthly_index(located, index, BOTH_SALES).withColumns(
+    return join_market(pairs, index, lookup, rules, BOTH_SALES).withColumns(
         {"hpi_ratio": ratio, "discount": discount(expected, F.col("price"))}
     )

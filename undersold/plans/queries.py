@@ -6,10 +6,10 @@ from undersold.plans.discounts import Discounts, prepare_sales, summarize_discou
 from undersold.plans.enrich import INDEX_COLUMNS, LOOKUP_COLUMNS, list_sales_by_index_month
 from undersold.plans.export import read_sorted_sales, write_sorted_sales
 from undersold.plans.inputs import Inputs
-from undersold.plans.pairs import PAIR_COLUMNS, PAIRING_COLUMNS
+from undersold.plans.pairs import PAIR_COLUMNS
 from undersold.plans.price_index import STUDY_PERIOD, prepare_index
 from undersold.plans.run import DataFolder
-from undersold.plans.sales import HISTORY_COLUMNS, link_history
+from undersold.plans.sales import HISTORY_COLUMNS, PAIRING_COLUMNS, link_history
 from undersold.rules import CORRECTED_RULES
 from undersold.session import scratch_path
 from undersold.sources.schemas import SALE_COLUMNS

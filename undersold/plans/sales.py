@@ -17,19 +17,9 @@ ADDRESS_PARTS = ("paon", "saon", "street", "locality", "town_city", "district",
 ADDRESS_KEY = ("full_address",)
 HISTORY_ORDER = ("transfer_date", "transaction_id")
 
-# The columns that pricing needs. Selecting them early keeps the history's shuffle narrow.
-PRICING_COLUMNS = (
-    "transaction_id",
-    "full_address",
-    "postcode",
-    "district",
-    "property_type",
-    "tenure",
-    "new_build",
-    "transfer_date",
-    "price",
-    "ppd_category",
-)
+# The columns that pairing and pricing need. Selecting them early keeps the shuffle narrow.
+PAIRING_COLUMNS = ("transaction_id", "full_address", "transfer_date", "price", "ppd_category")
+PRICING_COLUMNS = (*PAIRING_COLUMNS, "postcode", "district", "property_type", "tenure", "new_build")
 
 HISTORY_COLUMNS = (
     "transfer_date_lag",
@@ -70,7 +60,9 @@ def distinct_sales(sales: DataFrame, *columns: str | Column) -> DataFrame:
     return sales.select("transaction_id", *columns).distinct()
 
 
-def link_history(sales: DataFrame, keys: Sequence[str] = ADDRESS_KEY) -> DataFrame:
+def link_history(
+    sales: DataFrame, keys: Sequence[str] = ADDRESS_KEY, looks_ahead: Column | None = None
+) -> DataFrame:
     """Give each cleaned sale its neighbours at the same address, in ``HISTORY_ORDER``.
 
     Every other column gets a ``_lag`` twin from the previous sale; Spark computes only those
@@ -80,13 +72,25 @@ def link_history(sales: DataFrame, keys: Sequence[str] = ADDRESS_KEY) -> DataFra
     Args:
         sales: Cleaned sales. Repeated rows count as sales.
         keys: ``full_address``, and any columns that hold separate registers apart.
+        looks_ahead: As in ``SplitWindow``. It saves a scan, and leaves out the number of sales.
     """
-    window = SplitWindow(sales, keys, HISTORY_ORDER)
+    window = SplitWindow(sales, keys, HISTORY_ORDER, looks_ahead=looks_ahead)
     neighbours = {f"{name}_lag": window.lag(name) for name in sales.columns if name not in keys}
     neighbours["ppd_category_lead"] = window.lead("ppd_category")
 
     has_address = F.col("full_address").isNotNull()
     columns = {name: F.when(has_address, value) for name, value in neighbours.items()}
-    columns["no_of_times_sold"] = F.when(has_address, window.group_count()).otherwise(0)
+    if looks_ahead is None:
+        columns["no_of_times_sold"] = F.when(has_address, window.group_count()).otherwise(0)
     months = whole_months_between(F.col("transfer_date_lag"), F.col("transfer_date"))
     return window.with_columns(columns).withColumn("months_since_last_sale", months)
+
+
+def link_previous_sale(sales: DataFrame) -> DataFrame:
+    """``link_history`` for work that needs only each sale's previous one."""
+    return link_history(sales, looks_ahead=F.lit(False)).drop("ppd_category_lead")
+
+
+def is_first_copy() -> Column:
+    """Whether a linked sale differs from the previous one, and so isn't a repeat of its row."""
+    return ~F.col("transaction_id").eqNullSafe(F.col("transaction_id_lag"))

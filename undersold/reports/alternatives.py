@@ -13,14 +13,14 @@ from undersold.operators.percentiles import aggregate_with_percentiles
 from undersold.plans.discounts import price_legs, summarize_discounts
 from undersold.plans.eligibility import (
     above_price_floor,
-    eligible_legs,
     has_indexed_type,
     held_over,
     is_forced,
     is_ordinary,
+    legs_to_price,
     sold_since,
 )
-from undersold.plans.enrich import join_monthly_index
+from undersold.plans.enrich import join_market, join_monthly_index
 from undersold.plans.pairs import BOTH_SALES
 from undersold.plans.sales import ADDRESS_KEY, distinct_sales
 from undersold.rules import DEFAULT_RULES, Rules
@@ -28,20 +28,22 @@ from undersold.session import materialize
 
 
 def rule_sensitivity(
-    history: DataFrame,
+    sales: DataFrame,
+    index: DataFrame,
+    lookup: DataFrame,
     price_floors: Sequence[int] = (1_000, 10_000, 50_000),
     min_months: Sequence[int] = (6, 12, 24),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The regional mean under every combination of price floor and minimum holding period.
 
-    The indexed ``history`` is linked once. Only the legs that pass the mildest combination are
-    then repeated per scenario, since the leg behind a resale's previous level can differ.
+    The histories are linked once. Only the legs that pass the mildest combination are then
+    repeated per scenario, since the leg behind a resale's previous level can differ.
     """
     scenario = ["price_floor", "min_months"]
     mildest = replace(rules, price_floor=min(price_floors), min_months=min(min_months))
     legs = (
-        eligible_legs(history, mildest)
+        join_market(legs_to_price(sales, mildest), index, lookup, rules)
         .withColumn("price_floor", F.explode(F.lit(sorted(set(price_floors))).cast("array<long>")))
         .withColumn("min_months", F.explode(F.lit(sorted(set(min_months)))))
         .where(above_price_floor(F.col("price_floor")))

@@ -4,37 +4,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undersold.functions.dates import whole_months_between, whole_years
-from undersold.operators.windows import SplitWindow
-from undersold.plans.eligibility import is_forced, is_ordinary, sold_since
+from undersold.operators.windows import SLICE, SplitWindow
+from undersold.plans.eligibility import held_over, is_forced, is_ordinary, sold_since
 from undersold.plans.enrich import join_postcode_area
-from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, distinct_sales
+from undersold.plans.sales import (
+    ADDRESS_KEY,
+    HISTORY_ORDER,
+    PAIRING_COLUMNS,
+    is_first_copy,
+    link_previous_sale,
+)
 from undersold.rules import DEFAULT_RULES, Rules
 
 
 def find_quick_chains(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The longest runs of an address's sales in which each follows within the holding period.
 
-    The sales of one calendar month always belong to one run. So they are aggregated first, and
-    the window that joins months into runs sees one row per month, however busy the address.
+    Runs are first aggregated within the slices of a history, where the sales already lie. The
+    window that joins them across the cuts then sees one row per run and slice. Runs lie a
+    holding period apart, so those are few however busy the address.
     """
-    dated = sales.dropna(subset=["full_address", "transfer_date"])
+    dated = sales.dropna(subset=["full_address", "transfer_date"]).select(*PAIRING_COLUMNS)
+    in_slice = Window.partitionBy("full_address", SLICE).orderBy(*HISTORY_ORDER)
     sale = F.struct(*HISTORY_ORDER, "price")
-    months = (
-        distinct_sales(dated, "full_address", "transfer_date", "price", "ppd_category")
-        .groupBy("full_address", F.trunc("transfer_date", "month").alias("month"))
+    pieces = (
+        link_previous_sale(dated)
+        .where(is_first_copy())
+        .withColumn("gaps", F.count_if(held_over(rules.min_months)).over(in_slice))
+        .groupBy("full_address", SLICE, "gaps")
         .agg(
             F.min(sale).alias("first"),
             F.max(sale).alias("last"),
             F.count("*").alias("sale_count"),
             F.count_if(is_forced()).alias("b_count"),
         )
+        .where((F.col("sale_count") > 1) | F.col(SLICE).isNotNull())
     )
-    in_time = Window.partitionBy("full_address").orderBy("month")
-    previous_date = F.lag("last.transfer_date").over(in_time)
-    gap = whole_months_between(F.col("previous_date"), F.col("first.transfer_date"))
+    in_history = Window.partitionBy("full_address").orderBy(SLICE, "gaps")
     return (
-        months.withColumn("previous_date", previous_date)
-        .withColumn("chain", F.count_if(gap > rules.min_months).over(in_time))
+        pieces.withColumn("chain", F.count_if(F.col("gaps") > 0).over(in_history))
         .groupBy("full_address", "chain")
         .agg(
             F.min("first").alias("first"),
@@ -103,6 +111,7 @@ def _holdings(sales: DataFrame, rules: Rules) -> DataFrame:
         recent.select(*ADDRESS_KEY, *HISTORY_ORDER, "postcode", "ppd_category"),
         ADDRESS_KEY,
         HISTORY_ORDER,
+        looks_ahead=F.lit(True),
     )
     leads = {f"{name}_lead": history.lead(name) for name in (*HISTORY_ORDER, "ppd_category")}
     is_last_copy = ~F.col("transaction_id").eqNullSafe(F.col("transaction_id_lead"))

@@ -18,6 +18,8 @@ from undersold.rules import DEFAULT_RULES, Rules
 
 PRICE_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_SKETCHES_PER_MERGE = 1_000
+
 
 def district_months(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each district's monthly volume, share of category b, median price and yearly growth."""
@@ -67,13 +69,21 @@ def estimate_homes_sold(located_sales: DataFrame, sketch_bits: int = 14) -> Data
     only on the set of addresses. They are exact up to 2 ** ``sketch_bits`` homes, and beyond
     that have a relative standard error of 2 ** (-``sketch_bits`` / 2).
     """
+    # The sketches are merged in two steps, so that no task receives one from every input split.
+    batch = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
     years = (
         located_sales.dropna(subset=["full_address", "transfer_date"])
-        .groupBy("region", F.year("transfer_date").alias("sale_year"))
+        .withColumns({"sale_year": F.year("transfer_date"), "batch": batch})
+        .groupBy("region", "sale_year", "batch")
         .agg(
             F.count("*").alias("sale_count"),
             F.theta_sketch_agg("full_address", sketch_bits).alias("homes"),
         )
+        .groupBy("region", "sale_year")
+        .agg(
+            F.sum("sale_count").alias("sale_count"),
+            F.theta_union_agg("homes", sketch_bits).alias("homes"),
+        )
     )
     so_far = Window.partitionBy("region").orderBy("sale_year")
     homes_so_far = F.theta_union_agg("homes", sketch_bits).over(so_far)

@@ -46,7 +46,8 @@ def deepest_discounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_rule_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How the regional mean depends on the price floor and the minimum holding period."""
-    return alternatives.rule_sensitivity(Inputs(spark, folder).indexed_history())
+    inputs = Inputs(spark, folder)
+    return alternatives.rule_sensitivity(inputs.sales, inputs.index, inputs.lookup)
 
 
 def discounts_local_index(spark: SparkSession, folder: str) -> DataFrame:

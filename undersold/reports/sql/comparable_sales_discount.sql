@@ -2,7 +2,8 @@
 WITH usable AS (
     SELECT DISTINCT *
     FROM sales_clean
-    WHERE transfer_date IS NOT NULL AND price > 10000 AND town_city <> '' AND property_type <> 'other'
+    WHERE transfer_date IS NOT NULL AND price > 10000
+        AND town_city <> '' AND property_type <> 'other'
 )
 SELECT
     s.transaction_id,

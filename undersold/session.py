@@ -8,10 +8,12 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-MIN_SLICE_ROWS = "spark.undersold.minSliceRows"
+# Up to this many rows fit one task, so a table of that size is never sliced or salted.
+SINGLE_TASK_ROWS = "spark.undersold.singleTaskRows"
+# A table is broadcast only if it measures at most this many bytes in memory.
 MAX_BROADCAST_BYTES = "spark.undersold.maxBroadcastBytes"
 
-_SETTING_DEFAULTS = {MIN_SLICE_ROWS: 50_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
+_SETTING_DEFAULTS = {SINGLE_TASK_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -23,7 +23,8 @@ from undersold.sources.schemas import DELIVERY_LINES, SALE_COLUMNS, SALES
 LOADED = "loaded"
 QUARANTINED = "quarantined"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Each match must start where the last one ended, so splitting stops at a badly quoted field.
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 # Spark reads both kinds of empty field as null unless some other text is named as the null.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
@@ -81,22 +82,21 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     and ``date``. This works on streams too.
     """
     line, fields = F.col("line_text"), F.col("_fields")
-    split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    well_quoted = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
 
     values = {name: _unquote(F.get(fields, place)) for place, name in enumerate(SALE_COLUMNS)}
     price, day = values["price"], values["transfer_date"]
     values["price"] = try_parse_price(price)
     reason = (
         F.when(line == "", "blank")
-        .when(fields.isNull(), "quoting")
+        .when(F.array_join(fields, ",") != line, "quoting")
         .when(F.size(fields) != len(SALE_COLUMNS), "field_count")
         .when((price != "") & values["price"].isNull(), "price")
         .when(day.isNotNull() & try_parse_sale_date(day).isNull(), "date")
     )
     is_good = F.col("reason").isNull()
     return (
-        with_costly_column(lines, "_fields", F.when(well_quoted, split))
+        with_costly_column(lines, "_fields", split)
         .withColumn("reason", reason)
         .withColumns({name: F.when(is_good, value) for name, value in values.items()})
         .drop("_fields")
@@ -142,6 +142,6 @@ def read_load(spark: SparkSession, path: str) -> DeliveryLoad:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).when(field != "", field)

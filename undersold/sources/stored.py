@@ -17,13 +17,12 @@ from undersold.operators.frames import latest_per_key
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|merge)(?:-(\d+))?")
 _VERSION = "_version"
 _DELETED = "_deleted"
-_MAX_PENDING_MERGES = 16
 
 
 class _Write(NamedTuple):
     version: int
     kind: str
-    batch_id: str | None
+    batch_id: int
     path: str
 
 
@@ -31,19 +30,23 @@ class StoredTable:
     """A Parquet table that can be replaced, appended to or merged into atomically.
 
     A merge stores only the changed rows, and reads apply them, so its cost follows the size of
-    the change. Now and then the merges are folded into a new full copy. A table takes either
-    appends or merges, not both.
+    the change. A table takes either appends or merges, not both.
 
     Args:
         spark: The session to read with.
         path: The table's folder, on any file system that Spark can write to.
         keys: The columns, never null, that identify a row. Only merges need them.
+        fold_after: How many writes a read may have to combine before they are folded into a
+            new full copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), fold_after: int = 30
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.keys = list(keys)
+        self.fold_after = fold_after
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -80,19 +83,17 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._write(rows, "full")
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A stream's batch is added once, however often it is replayed."""
-        if batch_id is None:
-            self._write(rows, "append")
-        elif all(write.batch_id != str(batch_id) for write in self._current_writes()):
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch, unless it or a later one has been added already."""
+        if all(write.batch_id < batch_id for write in self._current_writes()):
             self._write(rows, f"append-{batch_id}")
+            self._fold_if_due(f"full-{batch_id}")
 
     def merge(self, rows: DataFrame, deletions: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, and remove the other keys listed in ``deletions``."""
         if not self.keys:
             raise ValueError(f"The table at {self.path} needs keys to be merged into")
-        pending = len(self._current_writes())
-        if not pending:
+        if not self.exists():
             self.replace(rows)
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
@@ -100,8 +101,17 @@ class StoredTable:
             markers = deletions.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._write(changes.withColumn(_VERSION, F.lit(self._next_version())), "merge")
-        if pending >= _MAX_PENDING_MERGES:
-            self.replace(self.read())
+        self._fold_if_due("full")
+
+    def superseded(self) -> list[str]:
+        """The older folders that the table no longer needs, for a retention policy to expire."""
+        current = {write.version for write in self._current_writes()}
+        older = (w for w in self._started_writes() if w.version < max(current, default=0))
+        return [write.path for write in older if write.version not in current]
+
+    def _fold_if_due(self, label: str) -> None:
+        if len(self._current_writes()) > self.fold_after:
+            self._write(self.read(), label)
 
     def _write(self, rows: DataFrame, label: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -117,7 +127,7 @@ class StoredTable:
             return []
         names = sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
         matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches]
+        return [_Write(int(m[1]), m[2], int(m[3] or -1), f"{self.path}/{m[0]}") for m in matches]
 
     def _current_writes(self) -> list[_Write]:
         """The complete writes back to the last full one, newest first."""

@@ -6,11 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from undersold.functions.dates import utc_date
 from undersold.plans.enrich import join_postcode_area
+from undersold.session import materialize
 from undersold.sources.stored import StoredTable
 from undersold.streaming.job import StreamingJob
 from undersold.updates.changes import ADDED, CHANGED, DELETED, has_status, is_valid_change
 from undersold.updates.register import SalesRegister
 
+_ACTIVITY_KEY = ("release_date", "region")
+
 
 class RegisterUpdater(StreamingJob):
     """Keeps a stored register current, starting it from the full file ``raw_sales``."""
@@ -29,29 +32,44 @@ class ReleaseMonitor(StreamingJob):
 
     A repeat may come any time after the original, so the state keeps every ``change_id``. Run
     it with the RocksDB state store, as ``get_session`` does, to keep those off the heap.
-
-    Attributes:
-        activity: The counts so far.
     """
 
     def __init__(self, folder: str, lookup: DataFrame, late_after_days: int = 7) -> None:
         super().__init__(lookup.sparkSession, folder)
-        self.activity = StoredTable(self.spark, f"{folder}/activity")
+        self._batch_counts = StoredTable(self.spark, f"{folder}/batch_counts")
         self._lookup = lookup
         self._late_after_days = late_after_days
 
+    def activity(self) -> DataFrame:
+        """The counts so far."""
+        counts = self._batch_counts.read()
+        totals = [F.sum(name).alias(name) for name in counts.drop(*_ACTIVITY_KEY).columns]
+        return counts.groupBy(*_ACTIVITY_KEY).agg(*totals)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        # An aggregate drops repeats before the shuffle, which a stream's dropDuplicates doesn't.
+        # A change is new for as long as the first batch that held it is also the last.
+        batch_time = F.col("batch_time")
         delay = F.datediff(utc_date(F.col("received_at")), "release_date")
-        changes = stream.select(
-            "change_id",
-            "release_date",
-            "record_status",
-            F.lower("postcode").alias("postcode"),
-            (delay > self._late_after_days).alias("is_late"),
-        ).dropDuplicates(["change_id"])
+        changes = (
+            stream.withColumn("batch_time", F.current_timestamp())
+            .groupBy(
+                "change_id",
+                "release_date",
+                "record_status",
+                F.lower("postcode").alias("postcode"),
+                (delay > self._late_after_days).alias("is_late"),
+            )
+            .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+        )
+        return changes.writeStream.outputMode("update").foreachBatch(self._count_batch)
+
+    def _count_batch(self, changes: DataFrame, batch_id: int) -> None:
+        # The state advances only if the batch is computed, even a replay that adds no counts.
+        new = materialize(changes.where("is_new"))
         counts = (
-            join_postcode_area(changes, self._lookup)
-            .groupBy("release_date", "region")
+            join_postcode_area(new, self._lookup)
+            .groupBy(*_ACTIVITY_KEY)
             .agg(
                 F.count_if(has_status(ADDED)).alias("added"),
                 F.count_if(has_status(CHANGED)).alias("changed"),
@@ -60,5 +78,4 @@ class ReleaseMonitor(StreamingJob):
                 F.count_if("is_late").alias("late"),
             )
         )
-        writer = counts.writeStream.outputMode("complete")
-        return writer.foreachBatch(lambda batch, _: self.activity.replace(batch))
+        self._batch_counts.append(counts, batch_id)

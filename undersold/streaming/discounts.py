@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from undersold.plans.discounts import LEG_COLUMNS, price_legs, summarize_discounts
-from undersold.plans.eligibility import eligible_legs
+from undersold.plans.eligibility import legs_to_price
 from undersold.plans.enrich import (
     area_dimension,
     index_dimension,
@@ -16,7 +16,7 @@ from undersold.plans.enrich import (
     join_postcode_area,
 )
 from undersold.plans.price_index import index_problems, index_records
-from undersold.plans.sales import PRICING_COLUMNS, clean_sales, link_history
+from undersold.plans.sales import PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
 from undersold.sources.stored import StoredTable
@@ -85,7 +85,7 @@ class IndexRepricer(StreamingJob):
         self._rules = rules
 
         def locate_legs() -> DataFrame:
-            legs = eligible_legs(link_history(sales.select(*PRICING_COLUMNS)), rules)
+            legs = legs_to_price(sales, rules)
             return join_postcode_area(legs, lookup, rules).select(*LEG_COLUMNS)
 
         self._legs = StoredTable(self.spark, f"{folder}/legs").read_or_build(locate_legs)

@@ -35,7 +35,7 @@ def stream_release_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's additions, corrections, deletions and late arrivals per release and nation."""
     job = ReleaseMonitor(scratch_path(spark, "activity-stream"), Inputs(spark, folder).lookup)
     job.catch_up(stream_table(spark, folder, "price_paid_updates", schemas.SALE_UPDATES))
-    return job.activity.read()
+    return job.activity()
 
 
 def stream_resale_discounts(spark: SparkSession, folder: str) -> DataFrame:

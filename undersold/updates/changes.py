@@ -46,16 +46,20 @@ def deciding_changes(updates: DataFrame) -> DataFrame:
 def measure_delays(updates: DataFrame) -> DataFrame:
     """Per release and category, how many days after the sale the additions were published."""
     days = F.datediff("release_date", parse_sale_date(F.col("transfer_date"))).alias("days")
-    additions = (
+    group = ["release_date", "ppd_category"]
+    delays = (
         updates.where(has_status(ADDED) & F.col("transfer_date").isNotNull())
         .select("change_id", "release_date", F.lower("ppd_category").alias("ppd_category"), days)
         .distinct()
+        .groupBy(*group, "days")
+        .count()
     )
-    # The built-in exact percentile keeps a count per distinct value: here at most one per day.
-    return additions.groupBy("release_date", "ppd_category").agg(
-        F.count("*").alias("sale_count"),
-        F.percentile("days", 0.5).alias("median_days"),
-        F.percentile("days", 0.9).alias("p90_days"),
+    # A group is now at most one row per calendar day, few enough for the built-in percentile.
+    count = F.col("count")
+    return delays.groupBy(*group).agg(
+        F.sum(count).alias("sale_count"),
+        F.percentile("days", 0.5, count).alias("median_days"),
+        F.percentile("days", 0.9, count).alias("p90_days"),
         F.max("days").alias("max_days"),
-        F.count_if(F.col("days") > 365).alias("over_year_count"),
+        F.sum(F.when(F.col("days") > 365, count).otherwise(0)).alias("over_year_count"),
     )

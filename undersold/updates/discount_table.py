@@ -67,7 +67,7 @@ class DiscountTable:
 
 
 def describe_differences(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The resales of a refresh that were ``added`` or ``removed``, or whose discount ``changed``."""
+    """The resales that a refresh ``added`` or ``removed``, or whose discount it ``changed``."""
     old, new = F.col("old.discount"), F.col("new.discount")
     has_moved = (old.isNull() != new.isNull()) | (F.abs(new - old) > tolerance)
     change = (

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from undersold.functions.dates import month_number
 from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
 from undersold.plans.discounts import price_resales, summarize_discounts
+from undersold.plans.eligibility import is_forced
 from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
@@ -20,17 +22,24 @@ def sale_versions(raw_sales: DataFrame, updates: DataFrame) -> DataFrame:
     """One raw row per version, valid from ``valid_from`` until just before ``valid_to``.
 
     The full file's rows have no start, and current versions have no end. Within a release only
-    a transaction's last change counts, so its window holds at most one row per release.
+    a transaction's last change counts. So its set of events holds at most one per release and
+    its original row, and building that set also drops the original's copies.
     """
     changes = latest_per_key(valid_changes(updates), [*SALE_KEY, "release_date"], ["change_id"])
-    originals = raw_sales.select(*SALE_COLUMNS).distinct().withColumn("is_deleted", F.lit(False))
-    in_time = Window.partitionBy(*SALE_KEY).orderBy("valid_from")
+    originals = raw_sales.select(*SALE_COLUMNS).withColumn("is_deleted", F.lit(False))
+    values = originals.drop(*SALE_KEY).columns
+    event = F.struct(F.col("release_date").alias("valid_from"), "change_id", *values)
+
+    def with_end(event: Column, place: Column) -> Column:
+        return event.withField("valid_to", F.get("events", place + 1)["valid_from"])
+
+    versions = F.filter(F.transform("events", with_end), lambda event: ~event["is_deleted"])
     return (
         originals.unionByName(changes, allowMissingColumns=True)
-        .withColumnRenamed("release_date", "valid_from")
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .where(~F.col("is_deleted"))
-        .withColumn("version_no", F.row_number().over(in_time))
+        .groupBy(*SALE_KEY)
+        .agg(F.sort_array(F.collect_set(event)).alias("events"))
+        .select(*SALE_KEY, F.posexplode(versions).alias("place", "version"))
+        .select(*SALE_KEY, "version.*", (F.col("place") + 1).alias("version_no"))
         .drop("is_deleted")
     )
 
@@ -60,7 +69,7 @@ def summarize_by_release(
     """
     stretch = ["valid_from", "valid_to"]
     sales = clean_sales(versions).select(*PRICING_COLUMNS, *stretch).dropna(subset="full_address")
-    per_stretch = _repeat_per_stretch(materialize(sales))
+    per_stretch = _repeat_per_stretch(materialize(sales), rules)
     resales = price_resales(per_stretch, index, lookup, rules, keys=[*ADDRESS_KEY, *stretch])
 
     count = F.col("resale_count")
@@ -77,24 +86,49 @@ def summarize_by_release(
     )
 
 
-def _repeat_per_stretch(sales: DataFrame) -> DataFrame:
-    """Cut each version's validity at every release that changed any sale of its address."""
+def _repeat_per_stretch(sales: DataFrame, rules: Rules) -> DataFrame:
+    """Cut the validity of each version that matters at every release that changed its address."""
     start, end = F.col("valid_from"), F.col("valid_to")
-    turning_points = (
-        sales.select(*ADDRESS_KEY, F.explode(F.array_compact(F.array(start, end))).alias("day"))
-        .groupBy(*ADDRESS_KEY)
-        .agg(F.sort_array(F.collect_set("day")).alias("days"))
-    )
-    inner = F.filter("days", lambda day: _is_valid_on(day) & ~start.eqNullSafe(day))
-    inner = F.coalesce(inner, F.array().cast("array<date>"))
+    inner = F.filter("changed_on", lambda day: _is_valid_on(day) & ~start.eqNullSafe(day))
     stretches = F.arrays_zip(F.array_prepend(inner, start), F.array_append(inner, end))
+    month = month_number(F.col("transfer_date"))
     return materialize(
-        Dimension.computed(turning_points, ADDRESS_KEY)
-        .join(sales)
+        Dimension.computed(_outline_addresses(sales, rules), ADDRESS_KEY)
+        .join(sales, "inner")
+        .where(month.isNull() | (month <= F.col("last_resale_month")))
         .select(*PRICING_COLUMNS, F.inline(stretches).alias("valid_from", "valid_to"))
     )
 
 
+def _outline_addresses(sales: DataFrame, rules: Rules) -> DataFrame:
+    """The days on which each address changed, and the last month that can hold a resale.
+
+    A discount depends only on earlier sales, so the sales after that month don't matter. No
+    release has a resale within the holding period after a sale that never changed. That rules
+    out the busiest addresses, which are also the ones that change in every release.
+    """
+    start, end = F.col("valid_from"), F.col("valid_to")
+    month = month_number(F.col("transfer_date"))
+
+    def follows_a_gap(resold: Column) -> Column:
+        return ~F.exists("steady_months", lambda sold: (resold - sold).between(1, rules.min_months))
+
+    return (
+        sales.groupBy(*ADDRESS_KEY)
+        .agg(
+            F.array_union(F.collect_set(start), F.collect_set(end)).alias("changed_on"),
+            F.collect_set(F.when(start.isNull() & end.isNull(), month)).alias("steady_months"),
+            F.collect_set(F.when(is_forced(), month)).alias("forced_months"),
+        )
+        .select(
+            *ADDRESS_KEY,
+            F.sort_array("changed_on").alias("changed_on"),
+            F.array_max(F.filter("forced_months", follows_a_gap)).alias("last_resale_month"),
+        )
+        .dropna(subset="last_resale_month")
+    )
+
+
 def _is_valid_on(day: Column) -> Column:
     start, end = F.col("valid_from"), F.col("valid_to")
     return (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
