@@ -187,6 +187,14 @@ def test_near_equal_pairs_equal_brute_force(spark, bucket_size):
     assert sorted(found) == sorted(expected)
 
 
+def test_a_crowd_that_differs_in_one_spot_is_paired_in_full(spark):
+    texts = [f"flat 😀, mill lane {n}, teston, north, ls1 1aa" for n in range(90, 160)]
+    distances = [(a, b, levenshtein(a, b)) for a, b in combinations(sorted(texts), 2)]
+    rows = frame(spark, [(1, text) for text in texts], "block int, word string")
+    found = near_equal_pairs(rows, ["block"], "word").collect()
+    assert sorted(found) == [pair for pair in distances if pair[2] <= 2]
+
+
 def test_namespace_selection_handles_awkward_names(spark):
     rows = spark.range(1).select(*(F.lit(n) for n in range(4)))
     rows = rows.toDF("id", "ns:a.b`", "ns:ID", "other")

@@ -10,8 +10,9 @@ from tests.builders import SCHEMAS
 from tests.compare import assert_same_rows, defined
 from undersold import DuplicateKeyError
 from undersold.plans.inputs import Inputs
+from undersold.sources.sales_csv import summarize_deliveries
 from undersold.streaming.change_feed import RegisterUpdater, ReleaseMonitor
-from undersold.streaming.deliveries import DeliveryLoader, summarize_deliveries
+from undersold.streaming.deliveries import DeliveryLoader
 from undersold.streaming.discounts import DiscountMaintainer, IndexRepricer
 
 

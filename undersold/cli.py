@@ -10,8 +10,7 @@ from undersold.plans.price_index import STUDY_PERIOD, Period
 from undersold.plans.run import run_discount_job
 from undersold.rules import CORRECTED_RULES, DEFAULT_RULES
 from undersold.session import get_session
-from undersold.sources.sales_csv import load_deliveries, read_delivery_lines
-from undersold.streaming.deliveries import summarize_deliveries
+from undersold.sources.sales_csv import load_deliveries, read_delivery_lines, summarize_deliveries
 from undersold.updates.register import SalesRegister
 
 

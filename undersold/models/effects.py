@@ -96,8 +96,11 @@ def fit_and_predict(
     )
     for level in levels:
         known = Dimension.computed(narrowest.groupBy(level).agg(*sums), [level])
-        scored = known.join(scored).withColumn("_effect", F.coalesce(shrunk, "_effect"))
-        scored = scored.drop("_residual", "_evidence")
+        scored = (
+            known.join(scored, costly=True)
+            .withColumn("_effect", F.coalesce(shrunk, "_effect"))
+            .drop("_residual", "_evidence")
+        )
     prediction = predict(F.col("_score") + F.col("_effect"))
     return scored.select(*rows.columns, prediction.alias("prediction"))
 

@@ -24,8 +24,8 @@ MIN_RESALES = 20
 MIN_DEVIATION = 0.01
 REPOSSESSION = "repossession"
 
-# A twentieth of the narrowest component, so the plausible range has 2,801 bins.
-_BIN_WIDTH = 0.0005
+# A hundredth of the narrowest component, so the plausible range has 14,001 bins.
+_BIN_WIDTH = 0.0001
 _TOLERANCE = 1e-11
 _MAX_ITERATIONS = 20_000
 _COMPONENTS = pa.schema(

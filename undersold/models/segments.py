@@ -1,9 +1,8 @@
 """Group districts into kinds of housing market, so that thin ones can share a discount figure."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from undersold.plans.eligibility import above_price_floor, is_forced, sold_since
 from undersold.plans.sales import distinct_sales
 from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize
+from undersold.session import materialize, side_by_side
 
 FEATURES = ("b_share", "flat_share", "mean_log_price")
 
@@ -62,13 +61,9 @@ def segment_districts(profiles: DataFrame, segments: int = 4, restarts: int = 8)
         .repartition(1 + size // _DISTRICTS_PER_TASK, "district")
         .sortWithinPartitions("district")
     )
-
-    @inheritable_thread_target(profiles.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed).fit(points)
-
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    runs = [partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(restarts)]
+    models = side_by_side(points.sparkSession, *runs)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(reversed(centre)) for centre in best.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]
     segment = F.get(F.lit(numbers), F.col("prediction")).alias("segment")

@@ -61,5 +61,6 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, merge: Dimension) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     others = rows.drop(column).columns
-    joined = merge.join(rows.select(F.struct(*others).alias("kept"), F.col(column).alias("node")))
+    keyed = rows.select(F.struct(*others).alias("kept"), F.col(column).alias("node"))
+    joined = merge.join(keyed, costly=True)
     return joined.select("kept.*", F.coalesce("leader", "node").alias(column))

@@ -64,6 +64,7 @@ def near_equal_pairs(
         entries = shared.where(is_crowded).drop("tiles")
         if entries.isEmpty():
             return _compare(reduce(DataFrame.unionByName, settled))
+        entries = _trim(entries)
 
 
 def _anchor_length() -> Column:
@@ -111,6 +112,27 @@ def _in_shared_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
     return materialize(Dimension.computed(buckets, ["bucket"]).join(entries, "inner").distinct())
 
 
+def _trim(entries: DataFrame) -> DataFrame:
+    """Remove the start and the end that a whole bucket shares, which changes no distance.
+
+    Otherwise a crowd that differs in one spot would double at every split.
+    """
+    rest, backwards = F.col("rest"), F.reverse("rest")
+    shortest = F.min(_anchor_length())
+    head = F.least(_common_start(F.min(rest), F.max(rest)), shortest)
+    tail = F.least(_common_start(F.min(backwards), F.max(backwards)), shortest - head)
+    ends = entries.groupBy("bucket").agg(head.alias("head"), tail.alias("tail"))
+    middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    trimmed = Dimension.computed(ends, ["bucket"]).join(entries).withColumn("rest", middle)
+    return trimmed.select(*entries.columns)
+
+
+def _common_start(a: Column, b: Column) -> Column:
+    """How many leading characters two texts share."""
+    agree = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+
 def _compare(entries: DataFrame) -> DataFrame:
     """Measure each anchor against its bucket. Tiles spread a bucket that can't be split."""
     anchors = entries.where("is_anchor").select(

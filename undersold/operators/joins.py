@@ -62,10 +62,15 @@ class Dimension:
         """Materialize and measure a result that is unique by construction, like an aggregate."""
         return cls.measured(materialize(table), keys)
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``facts``, on the left, by the key columns: inner, left, semi or anti."""
+    def join(self, facts: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
+        """Join ``facts``, on the left, by the key columns: inner, left, semi or anti.
+
+        Looking for hot keys reads ``facts`` again, so a ``costly`` one is materialized first.
+        """
         if self.size_bytes <= setting(facts.sparkSession, MAX_BROADCAST_BYTES):
             return facts.join(F.broadcast(self.table), self.keys, how)
+        if costly:
+            facts = materialize(facts)
         cuts = find_cuts(facts, self.keys)
         if cuts is None:
             return facts.join(self.table, self.keys, how)

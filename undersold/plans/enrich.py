@@ -77,7 +77,7 @@ def join_monthly_index(
             F.col(f"new_build{suffix}"), F.col(f"property_type{suffix}"), found.getField
         )
         sales = (
-            levels.join(sales.withColumns(key))
+            levels.join(sales.withColumns(key), costly=True)
             .withColumns({f"hpi{suffix}": level, f"is_indexed{suffix}": found.isNotNull()})
             .drop(*key, "_levels")
         )

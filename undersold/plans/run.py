@@ -6,6 +6,7 @@ resumed by starting it again: complete tables are trusted, and the others are re
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from undersold.plans.discounts import DETAIL_COLUMNS, Discounts, price_resales
 from undersold.plans.price_index import FETCH_ORDER, STUDY_PERIOD, Period
 from undersold.plans.sales import PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize
+from undersold.session import materialize, side_by_side
 from undersold.sources.sales_csv import read_sales_csv
 from undersold.sources.stored import StoredTable
 from undersold.sources.tables import is_table_path, read_documents
@@ -91,16 +92,19 @@ def run_discount_job(
     Raises:
         DuplicateKeyError: If the stored lookup or index repeats a key.
     """
-
-    def reader(path: str | None, id_column: str, text_column: str) -> DataFrame:
-        if path is None:
-            raise ValueError(f"{data_folder} lacks a table that is built from {text_column} input")
-        return read_documents(spark, path, id_column, text_column)
-
     data = DataFolder(spark, data_folder)
-    index = data.ensure_index(lambda: reader(payloads_path, "payload_id", "payload"), period)
-    lookup = data.ensure_lookup(lambda: reader(pages_path, "page_id", "html"))
-    resales = price_resales(_read_sales(spark, sales_path, multi_line), index, lookup, rules)
+    for table, source in ((data.index, payloads_path), (data.lookup, pages_path)):
+        if source is None and not table.exists():
+            raise ValueError(f"{table.path} lacks a table, and no input was given to build it from")
+
+    read = partial(read_documents, spark)
+    sales, index, lookup = side_by_side(
+        spark,
+        lambda: _read_sales(spark, sales_path, multi_line),
+        lambda: data.ensure_index(lambda: read(payloads_path, "payload_id", "payload"), period),
+        lambda: data.ensure_lookup(lambda: read(pages_path, "page_id", "html")),
+    )
+    resales = price_resales(sales, index, lookup, rules)
     data.discounts.replace(resales.select(*DETAIL_COLUMNS))
     return Discounts.of(data.discounts.read())
 

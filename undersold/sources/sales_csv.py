@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from undersold.functions.dates import try_parse_sale_date
+from undersold.functions.dates import parse_sale_date, try_parse_sale_date
 from undersold.functions.text import parse_price, try_parse_price
 from undersold.operators.frames import spread, with_costly_column
+from undersold.rules import FORCED
 from undersold.sources.schemas import DELIVERY_LINES, SALE_COLUMNS, SALES
 
 LOADED = "loaded"
@@ -141,6 +142,22 @@ def read_load(spark: SparkSession, path: str) -> DeliveryLoad:
     )
 
 
+def summarize_deliveries(load: DeliveryLoad) -> DataFrame:
+    """Per file, its loaded, rejected and category b lines and the span of its sale dates."""
+    day = parse_sale_date(F.col("transfer_date"))
+    return (
+        load.sales.unionByName(load.quarantine, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(F.col("reason").isNull()).alias("loaded_count"),
+            F.count("reason").alias("rejected_count"),
+            F.count_if(F.lower("ppd_category") == FORCED).alias("b_count"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+    )
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))

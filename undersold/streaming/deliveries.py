@@ -1,11 +1,8 @@
 """Load sales CSV deliveries as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from undersold.functions.dates import parse_sale_date
-from undersold.rules import FORCED
 from undersold.sources.sales_csv import DeliveryLoad, read_load, route_lines
 from undersold.streaming.job import StreamingJob
 
@@ -23,19 +20,3 @@ class DeliveryLoader(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = route_lines(stream).writeStream.format("parquet").partitionBy("outcome")
         return writer.option("path", f"{self.folder}/lines")
-
-
-def summarize_deliveries(load: DeliveryLoad) -> DataFrame:
-    """Per file, its loaded, rejected and category b lines and the span of its sale dates."""
-    day = parse_sale_date(F.col("transfer_date"))
-    return (
-        load.sales.unionByName(load.quarantine, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.count_if(F.col("reason").isNull()).alias("loaded_count"),
-            F.count("reason").alias("rejected_count"),
-            F.count_if(F.lower("ppd_category") == FORCED).alias("b_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
-    )

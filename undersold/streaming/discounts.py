@@ -40,6 +40,7 @@ class DiscountMaintainer(StreamingJob):
         self, folder: str, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
     ) -> None:
         super().__init__(index.sparkSession, folder)
+        # A repeated key should stop the job now, not when the first sale arrives.
         area_dimension(lookup)
         index_dimension(index)
         self.sales = StoredTable(self.spark, f"{folder}/sales")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from undersold.plans.inputs import Inputs
 from undersold.session import scratch_path
 from undersold.sources import schemas
+from undersold.sources.sales_csv import summarize_deliveries
 from undersold.sources.tables import stream_table
 from undersold.streaming.change_feed import RegisterUpdater, ReleaseMonitor
-from undersold.streaming.deliveries import DeliveryLoader, summarize_deliveries
+from undersold.streaming.deliveries import DeliveryLoader
 from undersold.streaming.discounts import DiscountMaintainer, IndexRepricer
 from undersold.updates.register import describe_applied_changes
 

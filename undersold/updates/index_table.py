@@ -20,7 +20,11 @@ class IndexTable:
         self.table = StoredTable(spark, path, INDEX_KEY)
 
     def create(self, index: DataFrame) -> None:
-        """Start from an earlier edition, which any fetch overrides, unless the table exists."""
+        """Start from an earlier edition, which any fetch overrides, unless the table exists.
+
+        Raises:
+            DuplicateKeyError: If the edition repeats a region's month.
+        """
         if self.table.exists():
             return
         index_dimension(index)
