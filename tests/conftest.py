@@ -13,8 +13,9 @@ from undersold.session import SINGLE_TASK_ROWS, get_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = get_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -8,20 +8,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import AREAS, INDEX, csv_line, frame, html_table, index_record, sale
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, defined
 from undersold import (
     CORRECTED_RULES,
     DataFolder,
     DuplicateKeyError,
+    Rules,
     cli,
     compute_discounts,
     prepare_sales,
     run_discount_job,
 )
 from undersold.functions.pricing import INDEX_SERIES
+from undersold.plans.discounts import price_resales
 from undersold.plans.export import write_sorted_sales
 from undersold.plans.sales import clean_sales
 from undersold.sources.schemas import SALES
+from undersold.updates.register import SalesRegister
 
 AREA_ROWS = [("LS", "Leeds", "England"), ("M", "Manton", "England"), ("CF", "Cardon", "Wales")]
 INDEX_ROWS = [
@@ -146,6 +149,13 @@ def test_corrected_rules_find_one_letter_areas_and_drop_mixed_lags(example):
     assert (found["one letter"], found["mixed lags"]) == ([0.2], [0.2])
 
 
+def test_stricter_thresholds(example, tiny_slices):
+    raw, index, lookup = example
+    rules = Rules(price_floor=20_000, min_sales=3, forced_since=date(2014, 1, 1))
+    found = discounts_by_home(price_resales(clean_sales(raw), index, lookup, rules))
+    assert {name: values for name, values in found.items() if values} == {"adjacent only": [0.25]}
+
+
 def test_order_repeats_case_and_index_base_do_not_matter(example):
     raw, index, lookup = example
     street = F.when(F.col("ppd_category") == "A", F.lower("street")).otherwise(F.col("street"))
@@ -233,5 +243,10 @@ def test_command_line(spark, raw_files, small_tables, tmp_path, capsys):
     register = pq.read_table(f"{small_tables}/price_paid.parquet")
     assert pq.read_table(tmp_path / "clean").num_rows == register.num_rows
 
+    changes, base = (f"{small_tables}/price_paid{end}.parquet" for end in ("_updates", ""))
+    cli.main(["apply-changes", str(tmp_path / "register"), changes, "--base", base])
+    merged = SalesRegister(spark, str(tmp_path / "register")).sales()
+    assert_same_rows(merged, defined(small_tables, "sales_updates_merge"))
+
     cli.main(["list"])
     assert "regional_discount_summary: The mean positive" in capsys.readouterr().out

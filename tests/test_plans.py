@@ -28,6 +28,14 @@ def test_the_summary_shuffles_all_sales_once_and_stays_in_the_jvm(spark, small_t
     assert not re.search("SortMergeJoin|NestedLoop|Cartesian|Python|SinglePartition", plan)
 
 
+def test_slicing_adds_no_scan_or_shuffle_of_all_sales(spark, small_tables, tiny_slices, plan_of):
+    plan = plan_of(QUERIES["regional_discount_summary"](spark, small_tables))
+    below_the_history_window = plan.rpartition("Window [")[2]
+    assert "_cut_points" in below_the_history_window
+    assert below_the_history_window.count("Exchange hashpartitioning") == 1
+    assert plan.count("FileScan parquet [transaction_id") == 1
+
+
 def test_only_the_needed_columns_are_read(spark, small_tables, plan_of):
     plan = plan_of(QUERIES["sales_with_region"](spark, small_tables))
     assert "ReadSchema: struct<transaction_id:string,postcode:string>" in plan

@@ -1,4 +1,10 @@
-"""Every query that SQL can state is held to its definition."""
+"""Every query that SQL can state is held to its definition, in several settings.
+
+A small query spends most of its time waiting for jobs to be scheduled, so the selected cases
+run ahead on a few threads, each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,82 +12,111 @@ from tests.awkward import write_awkward_tables
 from tests.builders import SCHEMAS, write_tables
 from tests.compare import DEFINITIONS, assert_same_rows, defined
 from undersold.catalog import all_queries
-from undersold.session import MAX_BROADCAST_BYTES
+from undersold.session import MAX_BROADCAST_BYTES, SINGLE_TASK_ROWS
 
 QUERIES = all_queries()
 
-
-@pytest.fixture(scope="module")
-def awkward_tables(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+SLICED = {SINGLE_TASK_ROWS: 16}
+NO_BROADCASTS = SLICED | {MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+LENIENT_ABROAD = {"spark.sql.ansi.enabled": False, "spark.sql.session.timeZone": "Pacific/Apia"}
+
+# Each setting's tables and session options, and the queries to try in it.
+SETTINGS = {
+    "plain": ("sample", {}, [name for name in QUERIES if name in DEFINITIONS]),
+    "sliced": (
+        "few copies",
+        SLICED,
+        [
+            "resale_discounts",
+            "repeat_sale_pairs",
+            "quick_resale_chains",
+            "forced_resale_incidence",
+            "hpi_revisions",
+        ],
+    ),
+    "sliced copies": (
+        "many copies",
+        SLICED,
+        [
+            "sale_history",
+            "resale_discounts",
+            "sales_sorted_export",
+            "resale_exclusion_reasons",
+            "discount_by_value_decile",
+            "comparable_sales_discount",
+            "quick_resale_chains",
+            "discount_rule_sensitivity",
+            "post_sale_recovery",
+            "forced_resale_incidence",
+            "discount_summary_by_release",
+            "linked_address_summary",
+        ],
+    ),
+    "salted": ("many copies", NO_BROADCASTS, ["resale_discounts", "comparable_sales_discount"]),
+    "lenient": (
+        "few copies",
+        LENIENT_ABROAD,
+        ["discount_quarterly_trend", "stream_release_activity", "hpi_index_upsert"],
+    ),
+    "empty": (
+        "empty",
+        {},
+        [
+            "sales_column_profile",
+            "exclusion_funnel",
+            "discount_segment_cube",
+            "sales_sorted_export",
+            "stream_sales_csv_load",
+            "address_clusters",
+        ],
+    ),
+}
+CASES = [(name, setting) for setting, (*_, names) in SETTINGS.items() for name in names]
 
 
 @pytest.fixture(scope="module")
-def awkward_tables_with_few_copies(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), copies=2)
+def folders(spark, tables, tmp_path_factory):
+    root = tmp_path_factory.mktemp("tables")
+    return {
+        "sample": tables,
+        "few copies": write_awkward_tables(root / "few", copies=2),
+        "many copies": write_awkward_tables(root / "many"),
+        "empty": write_tables(root / "empty", **dict.fromkeys(SCHEMAS, ())),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
-def test_query_matches_its_definition(spark, tables, name):
-    expected = defined(tables, name)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, tables), expected)
+def results(request, spark, folders):
+    def run(name, setting):
+        folder, options, _ = SETTINGS[setting]
+        session = spark.newSession()
+        for option, value in options.items():
+            session.conf.set(option, str(value))
+        return QUERIES[name](session, folders[folder]).toArrow()
 
-
-@pytest.mark.parametrize(
-    ("name", "folder"),
-    [
-        ("sale_history", "awkward_tables"),
-        ("resale_discounts", "awkward_tables"),
-        ("sales_sorted_export", "awkward_tables"),
-        ("resale_exclusion_reasons", "awkward_tables"),
-        ("discount_by_value_decile", "awkward_tables"),
-        ("comparable_sales_discount", "awkward_tables"),
-        ("quick_resale_chains", "awkward_tables"),
-        ("discount_rule_sensitivity", "awkward_tables"),
-        ("post_sale_recovery", "awkward_tables"),
-        ("forced_resale_incidence", "awkward_tables"),
-        ("discount_summary_by_release", "awkward_tables"),
-        ("linked_address_summary", "awkward_tables"),
-        ("resale_discounts", "awkward_tables_with_few_copies"),
-        ("repeat_sale_pairs", "awkward_tables_with_few_copies"),
-        ("quick_resale_chains", "awkward_tables_with_few_copies"),
-        ("forced_resale_incidence", "awkward_tables_with_few_copies"),
-    ],
-)
-def test_sliced_groups_of_awkward_rows_change_nothing(spark, request, tiny_slices, name, folder):
-    path = request.getfixturevalue(folder)
-    expected = defined(path, name)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, path), expected)
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_joining_without_broadcasts_changes_nothing(spark, awkward_tables, tiny_slices, configure):
-    configure(MAX_BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    name = "resale_discounts"
-    assert_same_rows(QUERIES[name](spark, awkward_tables), defined(awkward_tables, name))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(results, folders, case):
+    name, setting = case
+    expected = defined(folders[SETTINGS[setting][0]], name)
+    assert expected.num_rows > 0 or setting == "empty"
+    assert_same_rows(results[case].result(), expected)
 
 
 @pytest.mark.parametrize(
-    ("name", "rows"),
+    "name",
     [
-        ("sales_column_profile", 16),
-        ("exclusion_funnel", 11),
-        ("discount_segment_cube", 0),
-        ("sales_sorted_export", 0),
-        ("json_records_wide", 0),
-        ("stream_sales_csv_load", 0),
-        ("address_clusters", 0),
-        ("similar_address_pairs", 0),
-        ("hedonic_price_model", 0),
-        ("district_market_segments", 0),
+        "json_records_wide",
+        "similar_address_pairs",
+        "hedonic_price_model",
+        "district_market_segments",
     ],
 )
-def test_empty_tables(spark, empty_tables, name, rows):
-    assert len(QUERIES[name](spark, empty_tables).collect()) == rows
+def test_empty_tables_give_no_rows(spark, folders, name):
+    assert QUERIES[name](spark, folders["empty"]).collect() == []

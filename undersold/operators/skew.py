@@ -18,7 +18,7 @@ CUT_POINTS = "_cut_points"
 
 _GROUP = "_group"
 _MAX_SLICES = 65_536
-_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 16
 _SAMPLED_ROWS_PER_SLICE = 32
 
 
