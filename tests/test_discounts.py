@@ -21,6 +21,7 @@ from undersold import (
 )
 from undersold.functions.pricing import INDEX_SERIES
 from undersold.plans.discounts import price_resales
+from undersold.plans.enrich import Market
 from undersold.plans.export import write_sorted_sales
 from undersold.plans.sales import clean_sales
 from undersold.sources.schemas import SALES
@@ -152,7 +153,7 @@ def test_corrected_rules_find_one_letter_areas_and_drop_mixed_lags(example):
 def test_stricter_thresholds(example, tiny_slices):
     raw, index, lookup = example
     rules = Rules(price_floor=20_000, min_sales=3, forced_since=date(2014, 1, 1))
-    found = discounts_by_home(price_resales(clean_sales(raw), index, lookup, rules))
+    found = discounts_by_home(price_resales(clean_sales(raw), Market.checked(index, lookup), rules))
     assert {name: values for name, values in found.items() if values} == {"adjacent only": [0.25]}
 
 

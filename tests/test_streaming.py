@@ -21,11 +21,21 @@ def inputs(spark, tmp_path_factory):
     return Inputs(spark, write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1))
 
 
+@pytest.fixture(scope="module")
+def index(inputs):
+    return inputs.table("hpi_monthly")
+
+
+@pytest.fixture(scope="module")
+def lookup(inputs):
+    return inputs.table("postcode_areas")
+
+
 @pytest.fixture
 def deliver(spark, inputs, tmp_path):
     """Feed a table to a job in two shuffled parts, with a crash and a restart between them."""
 
-    def run(make_job, name):
+    def run(name, job_type, *job_inputs):
         table = pq.read_table(f"{inputs.folder}/{name}.parquet")
         order = random.Random(0).sample(range(table.num_rows), table.num_rows)
         inbox, folder = tmp_path / "inbox", tmp_path / "job"
@@ -33,53 +43,49 @@ def deliver(spark, inputs, tmp_path):
         stream = spark.readStream.schema(SCHEMAS[name]).parquet(str(inbox))
 
         pq.write_table(table.take(order[::2]), inbox / "first.parquet")
-        make_job(str(folder)).catch_up(stream)
+        job_type(spark, str(folder), *job_inputs).catch_up(stream)
         # Without its commit the batch looks as if the job had died just before finishing it.
         for marker in ("0", ".0.crc"):
             (folder / "checkpoint" / "commits" / marker).unlink()
 
         pq.write_table(table.take(order[1::2]), inbox / "second.parquet")
-        job = make_job(str(folder))
+        job = job_type(spark, str(folder), *job_inputs)
         job.catch_up(stream)
         return job
 
     return run
 
 
-def test_each_delivered_line_is_loaded_once(spark, inputs, deliver):
-    job = deliver(lambda path: DeliveryLoader(spark, path), "price_paid_csv")
-    load = job.tables()
+def test_each_delivered_line_is_loaded_once(inputs, deliver):
+    load = deliver("price_paid_csv", DeliveryLoader).tables()
     assert_same_rows(load.sales, defined(inputs.folder, "loaded_sales"))
     assert_same_rows(load.quarantine, defined(inputs.folder, "sales_csv_rejects"))
     assert_same_rows(summarize_deliveries(load), defined(inputs.folder, "stream_sales_csv_load"))
 
 
 def test_the_register_ends_as_a_single_merge_leaves_it(inputs, deliver):
-    base = inputs.table("price_paid")
-    job = deliver(lambda path: RegisterUpdater(path, base), "price_paid_updates")
+    job = deliver("price_paid_updates", RegisterUpdater, inputs.table("price_paid"))
     assert_same_rows(job.register.sales(), defined(inputs.folder, "sales_updates_merge"))
 
 
-def test_repeated_changes_are_counted_once_across_batches(inputs, deliver):
-    job = deliver(lambda path: ReleaseMonitor(path, inputs.lookup), "price_paid_updates")
+def test_repeated_changes_are_counted_once_across_batches(inputs, lookup, deliver):
+    job = deliver("price_paid_updates", ReleaseMonitor, lookup)
     assert_same_rows(job.activity(), defined(inputs.folder, "stream_release_activity"))
 
 
-def test_late_sales_create_alter_and_withdraw_resales(inputs, deliver):
-    job = deliver(lambda path: DiscountMaintainer(path, inputs.index, inputs.lookup), "price_paid")
+def test_late_sales_create_alter_and_withdraw_resales(inputs, index, lookup, deliver):
+    job = deliver("price_paid", DiscountMaintainer, index, lookup)
     assert_same_rows(job.discounts.table.read(), defined(inputs.folder, "resale_discounts"))
     assert job.sales.read().count() == inputs.sales.count()
 
 
-def test_a_late_response_does_not_override_a_newer_one(inputs, deliver):
-    job = deliver(
-        lambda path: IndexRepricer(path, inputs.sales, inputs.index, inputs.lookup), "hpi_payloads"
-    )
-    index = defined(inputs.folder, "hpi_index_upsert").drop_columns("action")
-    assert_same_rows(job.index.levels(), index)
+def test_a_late_response_does_not_override_a_newer_one(inputs, index, lookup, deliver):
+    job = deliver("hpi_payloads", IndexRepricer, inputs.sales, index, lookup)
+    upserted = defined(inputs.folder, "hpi_index_upsert").drop_columns("action")
+    assert_same_rows(job.index.levels(), upserted)
     assert_same_rows(job.summary.read(), defined(inputs.folder, "stream_index_repricing"))
 
 
-def test_a_repeated_lookup_area_fails_before_the_stream_starts(inputs, tmp_path):
+def test_a_repeated_lookup_area_fails_before_the_stream_starts(spark, index, lookup, tmp_path):
     with pytest.raises(DuplicateKeyError):
-        DiscountMaintainer(str(tmp_path), inputs.index, inputs.lookup.union(inputs.lookup))
+        DiscountMaintainer(spark, str(tmp_path), index, lookup.union(lookup))

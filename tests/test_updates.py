@@ -60,7 +60,7 @@ def test_the_register_can_be_read_as_of_a_release(spark):
 
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tables, tmp_path):
     inputs = Inputs(spark, tables)
-    discounts = DiscountTable(str(tmp_path), inputs.index, inputs.lookup)
+    discounts = DiscountTable(spark, str(tmp_path), inputs.market)
     discounts.rebuild(inputs.sales)
     changed = [
         discounts.apply_changes(inputs.table("price_paid"), inputs.table("price_paid_updates"))
@@ -73,7 +73,7 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tables, tmp_path)
 def test_a_second_upsert_writes_no_index_row(spark, small_tables, tmp_path):
     inputs = Inputs(spark, small_tables)
     index = IndexTable(spark, str(tmp_path))
-    index.create(inputs.index)
+    index.create(inputs.table("hpi_monthly"))
     records = index_records(inputs.table("hpi_payloads"))
     assert [index.upsert(records).isEmpty() for _ in range(2)] == [False, True]
     expected = defined(small_tables, "hpi_index_upsert").drop_columns("action")

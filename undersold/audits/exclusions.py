@@ -19,7 +19,7 @@ from undersold.plans.eligibility import (
     leg_tests,
     legs_to_price,
 )
-from undersold.plans.enrich import join_market
+from undersold.plans.enrich import Market
 from undersold.plans.sales import is_first_copy
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
@@ -95,12 +95,10 @@ def explain_exclusions(history: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def find_index_gaps(
-    sales: DataFrame, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def find_index_gaps(sales: DataFrame, market: Market, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The regions, months and series in which eligible legs find no usable index level."""
     gaps = (
-        join_market(legs_to_price(sales, rules), index, lookup, rules)
+        market.join(legs_to_price(sales, rules), rules)
         .where(F.col("transfer_date").isNotNull() & (F.coalesce("hpi", F.lit(0.0)) == 0))
         .groupBy(
             "region",
@@ -119,7 +117,7 @@ def find_index_gaps(
         },
         "zero_level",
     )
-    regions = index.select("region", F.lit(True).alias("has_region")).distinct()
+    regions = market.index_rows().select("region", F.lit(True).alias("has_region")).distinct()
     return gaps.join(regions, "region", "left").select(
         "region", "sale_month", "series", reason.alias("reason"), "a_legs", "b_legs"
     )

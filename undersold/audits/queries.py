@@ -26,7 +26,7 @@ def bulk_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_postcode_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """The postcode prefixes that lose sales in the region lookup, and which could be saved."""
     inputs = Inputs(spark, folder)
-    return register.find_unmatched_prefixes(inputs.located_sales(), inputs.lookup)
+    return register.find_unmatched_prefixes(inputs.located_sales(), inputs.areas)
 
 
 def approx_frequent_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def resale_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def index_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The regions, months and series where eligible sales get no usable index level."""
     inputs = Inputs(spark, folder)
-    return exclusions.find_index_gaps(inputs.sales, inputs.index, inputs.lookup)
+    return exclusions.find_index_gaps(inputs.sales, inputs.market)
 
 
 def mismatched_lag_audit(spark: SparkSession, folder: str) -> DataFrame:

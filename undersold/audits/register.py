@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from undersold.functions.text import UNKNOWN_REGION, postcode_letters
 from undersold.operators.frames import spread
+from undersold.operators.joins import Dimension
 from undersold.plans.eligibility import above_price_floor, is_forced
-from undersold.plans.enrich import area_dimension
 from undersold.plans.sales import distinct_sales
 from undersold.rules import DEFAULT_RULES, Rules
 
@@ -94,7 +94,7 @@ def find_bulk_purchases(
     )
 
 
-def find_unmatched_prefixes(located_sales: DataFrame, lookup: DataFrame) -> DataFrame:
+def find_unmatched_prefixes(located_sales: DataFrame, areas: Dimension) -> DataFrame:
     """The postcode prefixes that find no region, and the country their letters would find."""
     prefixes = (
         located_sales.where((F.col("region") == UNKNOWN_REGION) & F.col("postcode").isNotNull())
@@ -102,14 +102,10 @@ def find_unmatched_prefixes(located_sales: DataFrame, lookup: DataFrame) -> Data
         .agg(F.count("*").alias("sale_count"), F.count_if(is_forced()).alias("b_count"))
     )
     by_letters = prefixes.withColumn("postcode_area", postcode_letters(F.col("prefix")))
-    return (
-        area_dimension(lookup)
-        .join(by_letters)
-        .select(
-            *prefixes.columns,
-            F.col("postcode_area").alias("letters"),
-            F.col("country").alias("letters_country"),
-        )
+    return areas.join(by_letters).select(
+        *prefixes.columns,
+        F.col("postcode_area").alias("letters"),
+        F.col("country").alias("letters_country"),
     )
 
 

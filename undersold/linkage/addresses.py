@@ -7,6 +7,7 @@ from undersold.operators.components import connected_components
 from undersold.operators.edit_distance import near_equal_pairs
 from undersold.operators.joins import Dimension
 from undersold.plans.discounts import discount_means, positive_discounts, price_resales
+from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
@@ -57,11 +58,7 @@ def cluster_addresses(sales: DataFrame) -> DataFrame:
 
 
 def summarize_linked(
-    sales: DataFrame,
-    clusters: DataFrame,
-    index: DataFrame,
-    lookup: DataFrame,
-    rules: Rules = DEFAULT_RULES,
+    sales: DataFrame, clusters: DataFrame, market: Market, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The regional summary over the histories of whole clusters.
 
@@ -78,7 +75,7 @@ def summarize_linked(
         .withColumn("full_address", address)
         .select(*PRICING_COLUMNS, matching)
     )
-    resales = price_resales(both_ways, index, lookup, rules, keys=[*ADDRESS_KEY, "matching"])
+    resales = price_resales(both_ways, market, rules, keys=[*ADDRESS_KEY, "matching"])
     resales = materialize(
         resales.select("transaction_id", "region", "discount", "discount_conservative", matching)
     )

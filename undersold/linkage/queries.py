@@ -20,4 +20,4 @@ def linked_address_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The regional summary after joining up address spellings, and the resales that adds."""
     inputs = Inputs(spark, folder)
     clusters = cluster_addresses(inputs.sales)
-    return summarize_linked(inputs.sales, clusters, inputs.index, inputs.lookup)
+    return summarize_linked(inputs.sales, clusters, inputs.market)

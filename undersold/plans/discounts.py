@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from undersold.functions.pricing import conservative_discount, discount, index_ratio, indexed_price
 from undersold.operators.windows import SLICE, lag_remaining
 from undersold.plans.eligibility import eligible_legs, is_resale_leg, legs_to_price
-from undersold.plans.enrich import join_market
+from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, clean_sales, link_history
 from undersold.rules import DEFAULT_RULES, Rules
 
@@ -79,19 +79,17 @@ def compute_discounts(
     Raises:
         DuplicateKeyError: If the lookup repeats an area or the index a region's month.
     """
-    return Discounts.of(price_legs(join_market(legs, index, lookup, rules), rules))
+    return Discounts.of(price_legs(Market.checked(index, lookup).join(legs, rules), rules))
 
 
 def price_resales(
     sales: DataFrame,
-    index: DataFrame,
-    lookup: DataFrame,
+    market: Market,
     rules: Rules = DEFAULT_RULES,
     keys: Sequence[str] = ADDRESS_KEY,
 ) -> DataFrame:
     """The priced resales among cleaned sales; ``keys`` is as in ``link_history``."""
-    legs = join_market(legs_to_price(sales, rules, keys), index, lookup, rules)
-    return price_legs(legs, rules, keys)
+    return price_legs(market.join(legs_to_price(sales, rules, keys), rules), rules, keys)
 
 
 def price_legs(

@@ -1,10 +1,12 @@
 """Join sales to their region and to the index level that applies to them.
 
-Both joins fail on a repeated key instead of multiplying sales. A row can describe several
-sales, such as a resale and its ``_lag``; ``suffixes`` names the ones to look up.
+The lookup and the index are first checked, so that a repeated key fails the job instead of
+multiplying sales. A row can describe several sales, such as a resale and its ``_lag``;
+``suffixes`` names the ones to look up.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +17,37 @@ from undersold.functions.text import postcode_letters, postcode_prefix, region_o
 from undersold.operators.frames import require_columns
 from undersold.operators.joins import Dimension
 from undersold.rules import DEFAULT_RULES, Rules
+from undersold.session import side_by_side
 
 INDEX_KEY = ("region", "index_month")
 INDEX_COLUMNS = (*INDEX_KEY, *INDEX_SERIES)
 LOOKUP_COLUMNS = ("postcode_area", "country")
 
 
+class Market(NamedTuple):
+    """A price index and a postcode lookup, checked once for any number of joins."""
+
+    levels: Dimension
+    areas: Dimension
+
+    @classmethod
+    def checked(cls, index: DataFrame, lookup: DataFrame) -> "Market":
+        """Check both tables, raising ``DuplicateKeyError`` on a repeated month or area."""
+        checks = (lambda: index_dimension(index), lambda: area_dimension(lookup))
+        return cls(*side_by_side(index.sparkSession, *checks))
+
+    def join(
+        self, sales: DataFrame, rules: Rules = DEFAULT_RULES, suffixes: Sequence[str] = ("",)
+    ) -> DataFrame:
+        """Add each sale's region and then its index level."""
+        located = join_postcode_area(sales, self.areas, rules, suffixes)
+        return join_monthly_index(located, self.levels, suffixes)
+
+    def index_rows(self) -> DataFrame:
+        """The index as a plain table."""
+        return self.levels.table.select("_region", "_month", "_levels.*").toDF(*INDEX_COLUMNS)
+
+
 def area_dimension(lookup: DataFrame) -> Dimension:
     """The lower-cased ``postcode_area`` and ``country`` of a lookup, checked for repeats."""
     require_columns(lookup, LOOKUP_COLUMNS, "postcode lookup")
@@ -41,12 +68,11 @@ def index_dimension(index: DataFrame) -> Dimension:
 
 def join_postcode_area(
     sales: DataFrame,
-    lookup: DataFrame,
+    areas: Dimension,
     rules: Rules = DEFAULT_RULES,
     suffixes: Sequence[str] = ("",),
 ) -> DataFrame:
     """Add each cleaned sale's postcode ``prefix`` and its ``region``, ``unknown`` if unmatched."""
-    areas = area_dimension(lookup)
     prefix_of = postcode_letters if rules.area_match == "letters" else postcode_prefix
     for suffix in suffixes:
         keyed = sales.withColumn("postcode_area", prefix_of(F.col(f"postcode{suffix}")))
@@ -59,14 +85,13 @@ def join_postcode_area(
 
 
 def join_monthly_index(
-    sales: DataFrame, index: DataFrame, suffixes: Sequence[str] = ("",)
+    sales: DataFrame, levels: Dimension, suffixes: Sequence[str] = ("",)
 ) -> DataFrame:
     """Add ``hpi``, the level of each sale's series in its region and calendar month.
 
     ``is_indexed`` says whether the index has a row for that region and month at all. No other
     month or series fills in for a missing level.
     """
-    levels = index_dimension(index)
     for suffix in suffixes:
         key = {
             "_region": F.col(f"region{suffix}"),
@@ -84,34 +109,23 @@ def join_monthly_index(
     return sales
 
 
-def join_market(
-    sales: DataFrame,
-    index: DataFrame,
-    lookup: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    suffixes: Sequence[str] = ("",),
-) -> DataFrame:
-    """Add each sale's region and then its index level."""
-    return join_monthly_index(join_postcode_area(sales, lookup, rules, suffixes), index, suffixes)
-
-
-def list_sales_by_index_month(sales: DataFrame, index: DataFrame, lookup: DataFrame) -> DataFrame:
+def list_sales_by_index_month(sales: DataFrame, market: Market) -> DataFrame:
     """Every index month with each of its sales and the level that applies, or alone if none.
 
     An outer join with the index on the left would shuffle all sales by region and month. So
     the sales look their month up, and the months that none of them reached are added after.
     """
-    located = join_postcode_area(sales, lookup).withColumn(
+    located = join_postcode_area(sales, market.areas).withColumn(
         "index_month", month_key(F.col("transfer_date"))
     )
     series = pick_index_series(F.col("new_build"), F.col("property_type"), F.lit)
     with_sales = (
-        join_monthly_index(located, index)
+        join_monthly_index(located, market.levels)
         .where("is_indexed")
         .select(*INDEX_KEY, "transaction_id", "price", series.alias("series"), "hpi")
     )
     without_sales = (
-        index.withColumn("index_month", month_key(F.col("index_month")))
+        market.index_rows()
         .join(located.select(*INDEX_KEY).distinct(), list(INDEX_KEY), "left_anti")
         .select(*INDEX_KEY, F.lit(HEADLINE_SERIES).alias("series"), "hpi")
     )

@@ -5,8 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from undersold.operators.joins import Dimension
 from undersold.plans.discounts import price_resales
-from undersold.plans.enrich import join_market, join_postcode_area
+from undersold.plans.enrich import Market, area_dimension, index_dimension, join_postcode_area
 from undersold.plans.pairs import index_pairs, sale_pairs
 from undersold.plans.sales import (
     PAIRING_COLUMNS,
@@ -16,6 +17,7 @@ from undersold.plans.sales import (
     link_previous_sale,
 )
 from undersold.rules import DEFAULT_RULES, Rules
+from undersold.session import side_by_side
 from undersold.sources.tables import read_table
 
 
@@ -36,27 +38,28 @@ class Inputs:
         return clean_sales(self.table("price_paid"))
 
     @cached_property
-    def index(self) -> DataFrame:
-        """The monthly index that an earlier run stored."""
-        return self.table("hpi_monthly")
+    def areas(self) -> Dimension:
+        """The stored list of postcode areas, checked."""
+        return area_dimension(self.table("postcode_areas"))
 
     @cached_property
-    def lookup(self) -> DataFrame:
-        """The stored list of postcode areas."""
-        return self.table("postcode_areas")
+    def market(self) -> Market:
+        """The monthly index that an earlier run stored, and the areas, both checked."""
+        checks = (lambda: index_dimension(self.table("hpi_monthly")), lambda: self.areas)
+        return Market(*side_by_side(self.spark, *checks))
 
     def located_sales(self) -> DataFrame:
         """Every sale with its region."""
-        return join_postcode_area(self.sales, self.lookup)
+        return join_postcode_area(self.sales, self.areas)
 
     def indexed_history(self) -> DataFrame:
         """Every sale with its neighbours, its region and its index level."""
         history = link_history(self.sales.select(*PRICING_COLUMNS))
-        return join_market(history, self.index, self.lookup)
+        return self.market.join(history)
 
     def resales(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Every possibly forced resale with its discount."""
-        return price_resales(self.sales, self.index, self.lookup, rules)
+        return price_resales(self.sales, self.market, rules)
 
     def pairs(self, *columns: str) -> DataFrame:
         """All consecutive sale pairs, carrying the given further columns of both sales."""
@@ -64,9 +67,9 @@ class Inputs:
 
     def located_pairs(self, *columns: str) -> DataFrame:
         """``pairs`` with the region of the later sale."""
-        return join_postcode_area(self.pairs("postcode", *columns), self.lookup)
+        return join_postcode_area(self.pairs("postcode", *columns), self.areas)
 
     def indexed_pairs(self) -> DataFrame:
         """All consecutive sale pairs with their gap to the index."""
         pairs = self.pairs("postcode", "district", "property_type", "new_build")
-        return index_pairs(pairs, self.index, self.lookup)
+        return index_pairs(pairs, self.market)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from undersold.functions.pricing import discount, indexed_price, positive_index_ratio
 from undersold.plans.eligibility import above_price_floor
-from undersold.plans.enrich import join_market
+from undersold.plans.enrich import Market
 from undersold.rules import DEFAULT_RULES, Rules
 
 PAIR_COLUMNS = (
@@ -44,12 +44,10 @@ def sale_pairs(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ).withColumn("log_return", F.log(F.try_divide("price", "price_lag")))
 
 
-def index_pairs(
-    pairs: DataFrame, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def index_pairs(pairs: DataFrame, market: Market, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add each pair's ``region``, the index's growth over it and its ``discount`` to that."""
     ratio = positive_index_ratio(F.col("hpi"), F.col("hpi_lag"))
     expected = indexed_price(F.col("price_lag"), ratio)
-    return join_market(pairs, index, lookup, rules, BOTH_SALES).withColumns(
+    return market.join(pairs, rules, BOTH_SALES).withColumns(
         {"hpi_ratio": ratio, "discount": discount(expected, F.col("price"))}
     )

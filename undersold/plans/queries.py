@@ -53,7 +53,7 @@ def sales_with_region(spark: SparkSession, folder: str) -> DataFrame:
 def index_sales_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every index month with its sales and the level that applies to each."""
     inputs = Inputs(spark, folder)
-    return list_sales_by_index_month(inputs.sales, inputs.index, inputs.lookup)
+    return list_sales_by_index_month(inputs.sales, inputs.market)
 
 
 def hpi_index_build(spark: SparkSession, folder: str) -> DataFrame:

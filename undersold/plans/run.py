@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from undersold.plans import area_lookup, price_index
 from undersold.plans.discounts import DETAIL_COLUMNS, Discounts, price_resales
+from undersold.plans.enrich import Market
 from undersold.plans.price_index import FETCH_ORDER, STUDY_PERIOD, Period
 from undersold.plans.sales import PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
@@ -104,7 +105,7 @@ def run_discount_job(
         lambda: data.ensure_index(lambda: read(payloads_path, "payload_id", "payload"), period),
         lambda: data.ensure_lookup(lambda: read(pages_path, "page_id", "html")),
     )
-    resales = price_resales(sales, index, lookup, rules)
+    resales = price_resales(sales, Market.checked(index, lookup), rules)
     data.discounts.replace(resales.select(*DETAIL_COLUMNS))
     return Discounts.of(data.discounts.read())
 

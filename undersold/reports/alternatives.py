@@ -20,7 +20,7 @@ from undersold.plans.eligibility import (
     legs_to_price,
     sold_since,
 )
-from undersold.plans.enrich import join_market, join_monthly_index
+from undersold.plans.enrich import Market, index_dimension, join_monthly_index
 from undersold.plans.pairs import BOTH_SALES
 from undersold.plans.sales import ADDRESS_KEY, distinct_sales
 from undersold.rules import DEFAULT_RULES, Rules
@@ -29,8 +29,7 @@ from undersold.session import materialize
 
 def rule_sensitivity(
     sales: DataFrame,
-    index: DataFrame,
-    lookup: DataFrame,
+    market: Market,
     price_floors: Sequence[int] = (1_000, 10_000, 50_000),
     min_months: Sequence[int] = (6, 12, 24),
     rules: Rules = DEFAULT_RULES,
@@ -43,7 +42,7 @@ def rule_sensitivity(
     scenario = ["price_floor", "min_months"]
     mildest = replace(rules, price_floor=min(price_floors), min_months=min(min_months))
     legs = (
-        join_market(legs_to_price(sales, mildest), index, lookup, rules)
+        market.join(legs_to_price(sales, mildest), rules)
         .withColumn("price_floor", F.explode(F.lit(sorted(set(price_floors))).cast("array<long>")))
         .withColumn("min_months", F.explode(F.lit(sorted(set(min_months)))))
         .where(above_price_floor(F.col("price_floor")))
@@ -64,7 +63,7 @@ def reprice_by_district(resales: DataFrame, district_index: DataFrame) -> DataFr
     )
     ratio = positive_index_ratio(F.col("hpi"), F.col("hpi_lag"))
     expected = F.coalesce(indexed_price(F.col("price_lag"), ratio), "expected_price")
-    return join_monthly_index(relocated, district_index, BOTH_SALES).select(
+    return join_monthly_index(relocated, index_dimension(district_index), BOTH_SALES).select(
         "transaction_id",
         F.col("region").alias("local_region"),
         F.when(ratio.isNotNull(), "district").otherwise("nation").alias("basis"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undersold.functions.dates import whole_months_between, whole_years
+from undersold.operators.joins import Dimension
 from undersold.operators.windows import SLICE, SplitWindow
 from undersold.plans.eligibility import held_over, is_forced, is_ordinary, sold_since
 from undersold.plans.enrich import join_postcode_area
@@ -65,16 +66,14 @@ def find_quick_chains(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
-def forced_incidence(
-    sales: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def forced_incidence(sales: DataFrame, areas: Dimension, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The chance that an ordinary purchase has ended in a forced resale after each year.
 
     This is the Aalen-Johansen estimate: other sales are a competing way out, and a home that
     is still held counts as at risk up to the register's latest date.
     """
     lengths = (
-        join_postcode_area(_holdings(sales, rules), lookup, rules)
+        join_postcode_area(_holdings(sales, rules), areas, rules)
         .groupBy("region", "length")
         .agg(
             F.count("*").alias("holdings"),

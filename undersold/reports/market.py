@@ -11,7 +11,7 @@ from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
 from undersold.operators.percentiles import aggregate_with_percentiles
 from undersold.plans.eligibility import above_price_floor, is_forced, is_ordinary
-from undersold.plans.enrich import join_monthly_index, join_postcode_area
+from undersold.plans.enrich import Market, join_monthly_index, join_postcode_area
 from undersold.plans.price_index import STUDY_PERIOD
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, distinct_sales
 from undersold.rules import DEFAULT_RULES, Rules
@@ -97,8 +97,7 @@ def estimate_homes_sold(located_sales: DataFrame, sketch_bits: int = 14) -> Data
 
 def value_properties(
     sales: DataFrame,
-    index: DataFrame,
-    lookup: DataFrame,
+    market: Market,
     summary: DataFrame,
     month: date = STUDY_PERIOD.end,
     rules: Rules = DEFAULT_RULES,
@@ -116,7 +115,7 @@ def value_properties(
         & (F.col("transfer_date") <= F.last_day(F.lit(month)))
     ).select(*sale, "postcode", "property_type", "new_build")
     latest = latest_per_key(evidence, ADDRESS_KEY, HISTORY_ORDER)
-    homes = join_postcode_area(latest, lookup, rules).withColumns(
+    homes = join_postcode_area(latest, market.areas, rules).withColumns(
         {
             "region_now": F.col("region"),
             "property_type_now": F.col("property_type"),
@@ -127,7 +126,7 @@ def value_properties(
     value = indexed_price(F.col("price"), positive_index_ratio(F.col("hpi_now"), F.col("hpi")))
     return (
         Dimension.computed(summary.select("region", "discount"), ["region"])
-        .join(join_monthly_index(homes, index, suffixes=("", "_now")))
+        .join(join_monthly_index(homes, market.levels, suffixes=("", "_now")))
         .select(
             *sale,
             "region",

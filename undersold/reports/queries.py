@@ -47,7 +47,7 @@ def deepest_discounts(spark: SparkSession, folder: str) -> DataFrame:
 def discount_rule_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How the regional mean depends on the price floor and the minimum holding period."""
     inputs = Inputs(spark, folder)
-    return alternatives.rule_sensitivity(inputs.sales, inputs.index, inputs.lookup)
+    return alternatives.rule_sensitivity(inputs.sales, inputs.market)
 
 
 def discounts_local_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def quick_resale_chains(spark: SparkSession, folder: str) -> DataFrame:
 def forced_resale_incidence(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that an ordinary purchase ends in a forced resale within so many years."""
     inputs = Inputs(spark, folder)
-    return holdings.forced_incidence(inputs.sales, inputs.lookup)
+    return holdings.forced_incidence(inputs.sales, inputs.areas)
 
 
 def monthly_market_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,4 +107,4 @@ def property_valuations(spark: SparkSession, folder: str) -> DataFrame:
     """Every home's value in the last index month, on the market and in a forced sale."""
     inputs = Inputs(spark, folder)
     summary = summarize_discounts(inputs.resales())
-    return market.value_properties(inputs.sales, inputs.index, inputs.lookup, summary)
+    return market.value_properties(inputs.sales, inputs.market, summary)

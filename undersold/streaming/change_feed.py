@@ -1,11 +1,11 @@
 """Follow the change feed, which arrives late, out of order and repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from undersold.functions.dates import utc_date
-from undersold.plans.enrich import join_postcode_area
+from undersold.plans.enrich import area_dimension, join_postcode_area
 from undersold.session import materialize
 from undersold.sources.stored import StoredTable
 from undersold.streaming.job import StreamingJob
@@ -18,9 +18,9 @@ _ACTIVITY_KEY = ("release_date", "region")
 class RegisterUpdater(StreamingJob):
     """Keeps a stored register current, starting it from the full file ``raw_sales``."""
 
-    def __init__(self, folder: str, raw_sales: DataFrame) -> None:
-        super().__init__(raw_sales.sparkSession, folder)
-        self.register = SalesRegister(self.spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, raw_sales: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.register = SalesRegister(spark, folder)
         self.register.create(raw_sales)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -34,10 +34,12 @@ class ReleaseMonitor(StreamingJob):
     it with the RocksDB state store, as ``get_session`` does, to keep those off the heap.
     """
 
-    def __init__(self, folder: str, lookup: DataFrame, late_after_days: int = 7) -> None:
-        super().__init__(lookup.sparkSession, folder)
-        self._batch_counts = StoredTable(self.spark, f"{folder}/batch_counts")
-        self._lookup = lookup
+    def __init__(
+        self, spark: SparkSession, folder: str, lookup: DataFrame, late_after_days: int = 7
+    ) -> None:
+        super().__init__(spark, folder)
+        self._batch_counts = StoredTable(spark, f"{folder}/batch_counts")
+        self._areas = area_dimension(lookup)
         self._late_after_days = late_after_days
 
     def activity(self) -> DataFrame:
@@ -68,7 +70,7 @@ class ReleaseMonitor(StreamingJob):
         # The state advances only if the batch is computed, even a replay that adds no counts.
         new = materialize(changes.where("is_new"))
         counts = (
-            join_postcode_area(new, self._lookup)
+            join_postcode_area(new, self._areas)
             .groupBy(*_ACTIVITY_KEY)
             .agg(
                 F.count_if(has_status(ADDED)).alias("added"),

@@ -4,12 +4,13 @@ The state lives in stored tables and not in per-key stream state: a late sale ne
 address's whole history, and one address can hold more of that than a task can.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from undersold.plans.discounts import LEG_COLUMNS, price_legs, summarize_discounts
 from undersold.plans.eligibility import legs_to_price
 from undersold.plans.enrich import (
+    Market,
     area_dimension,
     index_dimension,
     join_monthly_index,
@@ -37,14 +38,17 @@ class DiscountMaintainer(StreamingJob):
     """
 
     def __init__(
-        self, folder: str, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        index: DataFrame,
+        lookup: DataFrame,
+        rules: Rules = DEFAULT_RULES,
     ) -> None:
-        super().__init__(index.sparkSession, folder)
-        # A repeated key should stop the job now, not when the first sale arrives.
-        area_dimension(lookup)
-        index_dimension(index)
-        self.sales = StoredTable(self.spark, f"{folder}/sales")
-        self.discounts = DiscountTable(f"{folder}/discounts", index, lookup, rules)
+        super().__init__(spark, folder)
+        market = Market.checked(index, lookup)
+        self.sales = StoredTable(spark, f"{folder}/sales")
+        self.discounts = DiscountTable(spark, f"{folder}/discounts", market, rules)
 
     def process_batch(self, raw_sales: DataFrame, batch_id: int) -> None:
         """Store one batch and bring the discounts up to date with it."""
@@ -73,23 +77,24 @@ class IndexRepricer(StreamingJob):
 
     def __init__(
         self,
+        spark: SparkSession,
         folder: str,
         sales: DataFrame,
         index: DataFrame,
         lookup: DataFrame,
         rules: Rules = DEFAULT_RULES,
     ) -> None:
-        super().__init__(sales.sparkSession, folder)
-        self.index = IndexTable(self.spark, f"{folder}/index")
-        self.summary = StoredTable(self.spark, f"{folder}/summary")
-        self.problems = StoredTable(self.spark, f"{folder}/index_problems")
+        super().__init__(spark, folder)
+        self.index = IndexTable(spark, f"{folder}/index")
+        self.summary = StoredTable(spark, f"{folder}/summary")
+        self.problems = StoredTable(spark, f"{folder}/index_problems")
         self._rules = rules
 
         def locate_legs() -> DataFrame:
             legs = legs_to_price(sales, rules)
-            return join_postcode_area(legs, lookup, rules).select(*LEG_COLUMNS)
+            return join_postcode_area(legs, area_dimension(lookup), rules).select(*LEG_COLUMNS)
 
-        self._legs = StoredTable(self.spark, f"{folder}/legs").read_or_build(locate_legs)
+        self._legs = StoredTable(spark, f"{folder}/legs").read_or_build(locate_legs)
         self.index.create(index)
 
     def process_batch(self, payloads: DataFrame, batch_id: int) -> None:
@@ -97,8 +102,8 @@ class IndexRepricer(StreamingJob):
         records = materialize(index_records(payloads))
         self.problems.append(index_problems(records), batch_id)
         self.index.upsert(records)
-        resales = price_legs(join_monthly_index(self._legs, self.index.levels()), self._rules)
-        self.summary.replace(summarize_discounts(resales))
+        legs = join_monthly_index(self._legs, index_dimension(self.index.levels()))
+        self.summary.replace(summarize_discounts(price_legs(legs, self._rules)))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process_batch)

@@ -27,22 +27,23 @@ def stream_sales_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_updates_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the change feed to the register, and list each transaction's deciding change."""
     base = Inputs(spark, folder).table("price_paid")
-    job = RegisterUpdater(scratch_path(spark, "register-stream"), base)
+    job = RegisterUpdater(spark, scratch_path(spark, "register-stream"), base)
     job.catch_up(stream_table(spark, folder, "price_paid_updates", schemas.SALE_UPDATES))
     return describe_applied_changes(job.register, base)
 
 
 def stream_release_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's additions, corrections, deletions and late arrivals per release and nation."""
-    job = ReleaseMonitor(scratch_path(spark, "activity-stream"), Inputs(spark, folder).lookup)
+    lookup = Inputs(spark, folder).table("postcode_areas")
+    job = ReleaseMonitor(spark, scratch_path(spark, "activity-stream"), lookup)
     job.catch_up(stream_table(spark, folder, "price_paid_updates", schemas.SALE_UPDATES))
     return job.activity()
 
 
 def stream_resale_discounts(spark: SparkSession, folder: str) -> DataFrame:
     """The resale discounts after registering all sales as a stream."""
-    inputs = Inputs(spark, folder)
-    job = DiscountMaintainer(scratch_path(spark, "discount-stream"), inputs.index, inputs.lookup)
+    index, lookup = map(Inputs(spark, folder).table, ["hpi_monthly", "postcode_areas"])
+    job = DiscountMaintainer(spark, scratch_path(spark, "discount-stream"), index, lookup)
     job.catch_up(stream_table(spark, folder, "price_paid", schemas.SALES))
     return job.discounts.table.read().select(
         "transaction_id",
@@ -58,7 +59,7 @@ def stream_resale_discounts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_index_repricing(spark: SparkSession, folder: str) -> DataFrame:
     """The regional summary after all new and revised index responses have streamed in."""
     inputs = Inputs(spark, folder)
-    job_folder = scratch_path(spark, "repricing-stream")
-    job = IndexRepricer(job_folder, inputs.sales, inputs.index, inputs.lookup)
+    index, lookup = map(inputs.table, ["hpi_monthly", "postcode_areas"])
+    job = IndexRepricer(spark, scratch_path(spark, "index-stream"), inputs.sales, index, lookup)
     job.catch_up(stream_table(spark, folder, "hpi_payloads", schemas.PAYLOADS))
     return job.summary.read()

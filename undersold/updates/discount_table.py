@@ -4,11 +4,12 @@ A discount depends only on the sales of its own address. But a late, corrected,
 sale can create, alter or withdraw other resales there, so touched addresses are priced afresh.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undersold.operators.joins import Dimension
 from undersold.plans.discounts import DETAIL_COLUMNS, price_resales
+from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
@@ -21,10 +22,11 @@ class DiscountTable:
     """The per-resale detail as a stored table, priced on a fixed index, lookup and rules."""
 
     def __init__(
-        self, path: str, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
+        self, spark: SparkSession, path: str, market: Market, rules: Rules = DEFAULT_RULES
     ) -> None:
-        self.table = StoredTable(index.sparkSession, path, SALE_KEY)
-        self._index, self._lookup, self._rules = index, lookup, rules
+        self.table = StoredTable(spark, path, SALE_KEY)
+        self._market = market
+        self._rules = rules
 
     def rebuild(self, sales: DataFrame) -> None:
         """Price all of the cleaned ``sales`` and store the result."""
@@ -63,7 +65,7 @@ class DiscountTable:
         return self.refresh(clean_sales(after), clean_sales(touched))
 
     def _price(self, sales: DataFrame) -> DataFrame:
-        return price_resales(sales, self._index, self._lookup, self._rules).select(*DETAIL_COLUMNS)
+        return price_resales(sales, self._market, self._rules).select(*DETAIL_COLUMNS)
 
 
 def describe_differences(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -53,7 +53,7 @@ def registration_delays(spark: SparkSession, folder: str) -> DataFrame:
 def discounts_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh stored discounts after the monthly changes, and list those that changed."""
     inputs = Inputs(spark, folder)
-    discounts = DiscountTable(scratch_path(spark, "discounts"), inputs.index, inputs.lookup)
+    discounts = DiscountTable(spark, scratch_path(spark, "discounts"), inputs.market)
     discounts.rebuild(inputs.sales)
     return describe_differences(
         discounts.apply_changes(inputs.table("price_paid"), inputs.table("price_paid_updates"))
@@ -65,13 +65,13 @@ def discount_summary_by_release(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     updates = inputs.table("price_paid_updates")
     versions = sale_versions(inputs.table("price_paid"), updates)
-    return summarize_by_release(versions, release_dates(updates), inputs.index, inputs.lookup)
+    return summarize_by_release(versions, release_dates(updates), inputs.market)
 
 
 def hpi_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored index after upserting all fetched months, with what happened to each row."""
     inputs = Inputs(spark, folder)
     index = IndexTable(spark, scratch_path(spark, "index"))
-    index.create(inputs.index)
+    index.create(inputs.table("hpi_monthly"))
     actions = index.upsert(index_records(inputs.table("hpi_payloads")))
     return index.levels().join(actions, list(INDEX_KEY), "left").fillna({"action": "unchanged"})

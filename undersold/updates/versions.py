@@ -11,6 +11,7 @@ from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
 from undersold.plans.discounts import price_resales, summarize_discounts
 from undersold.plans.eligibility import is_forced
+from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize
@@ -55,11 +56,7 @@ def release_dates(updates: DataFrame) -> list[date]:
 
 
 def summarize_by_release(
-    versions: DataFrame,
-    releases: Sequence[date],
-    index: DataFrame,
-    lookup: DataFrame,
-    rules: Rules = DEFAULT_RULES,
+    versions: DataFrame, releases: Sequence[date], market: Market, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The regional summary as it stood after each release.
 
@@ -70,7 +67,7 @@ def summarize_by_release(
     stretch = ["valid_from", "valid_to"]
     sales = clean_sales(versions).select(*PRICING_COLUMNS, *stretch).dropna(subset="full_address")
     per_stretch = _repeat_per_stretch(materialize(sales), rules)
-    resales = price_resales(per_stretch, index, lookup, rules, keys=[*ADDRESS_KEY, *stretch])
+    resales = price_resales(per_stretch, market, rules, keys=[*ADDRESS_KEY, *stretch])
 
     count = F.col("resale_count")
     means = [
