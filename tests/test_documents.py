@@ -1,6 +1,8 @@
 """JSON responses and HTML pages. The broken documents are made up for the tests."""
 
+import html
 import json
+import random
 from datetime import date
 
 import pytest
@@ -129,6 +131,42 @@ def test_untidy_markup(spark):
     ]
 
 
+def test_tables_survive_a_round_trip_through_random_markup(spark):
+    rng = random.Random(7)
+
+    def element(name, content):
+        name = rng.choice([name, name.upper()])
+        attributes = rng.choice(["", " a=b", '\ntitle="<td>"', " x='</table>' y", " "])
+        noise = rng.choice(["", "\n", "<!-- <tr><td>x -->"])
+        end = rng.choice(["", f"</{name}>", f"</{name} >"])
+        return f"<{name}{attributes}>{content}{end}{noise}"
+
+    def cell(text):
+        escaped = html.escape(text or "").replace(" ", rng.choice([" ", "&nbsp;", "\t\r\n "]))
+        wrapper = rng.choice(["{}", " {}\xa0", '<a href="/a>b"><B>{}</B></a>'])
+        return element(rng.choice(["td", "th"]), wrapper.format(escaped))
+
+    texts = [None, "LS", "a b", "<td>", "&amp;", "Ŵ & 'é'", "-->"]
+    tables = [
+        [rng.choices(texts, k=rng.randrange(4)) for _ in range(rng.randint(1, 5))]
+        for _ in range(300)
+    ]
+    markup = [
+        element("table", "".join(element("tr", "".join(map(cell, row))) for row in table))
+        for table in tables
+    ]
+    found = read_html_table(pages(spark, *markup)).orderBy("id").collect()
+    assert [[row.header, *row.rows] for row in found] == tables
+
+
+def test_very_long_pages_and_payloads_are_read_whole(spark):
+    table = html_table(["n"], *([n] for n in range(30_000)), ["x" * 500_000])
+    assert extract_html_table(pages(spark, f"<!--{'-x' * 500_000}-->{table}")).count() == 30_001
+    nested = '{"a":' * 400 + "1" + "}" * 400
+    fields = json_records.flatten_json_records(payloads(spark, f"[{','.join([nested] * 300)}]"))
+    assert [row.field for row in fields.collect()] == ["_".join("a" * 400)] * 300
+
+
 def test_cells_follow_the_header(spark):
     page = html_table(["menu"]) + html_table(["A", ""], ["1"], ["2", "3", "4"])
     assert sorted(extract_html_table(pages(spark, page, None, "<p>"), index=1).collect()) == [

@@ -1,5 +1,8 @@
 """Reading sales CSV. The broken lines are made up for the tests."""
 
+import csv
+import random
+
 import pytest
 
 from tests.builders import csv_line, frame, sale
@@ -9,6 +12,7 @@ from undersold.sources.sales_csv import (
     read_delivery_lines,
     read_sales_csv,
 )
+from undersold.sources.schemas import SALE_COLUMNS
 
 AWKWARD_SALES = [
     sale("A", "2010-01-15", 2**40, saon="", locality=None, street='THE "OLD", MILL'),
@@ -58,6 +62,39 @@ def test_each_broken_line_gets_its_first_reason(spark):
     assert dict(judged.select("line_text", "reason").collect()) == reasons
 
 
+def test_damaged_lines_are_split_as_a_strict_parser_splits_them(spark):
+    def strict_fields(line):
+        try:
+            fields = next(csv.reader([line], strict=True))
+        except csv.Error:
+            return None
+        # The standard parser lets a quote inside a bare field pass, so the line is rebuilt.
+        rest, values = line + ",", []
+        for text in fields:
+            is_quoted = rest.startswith('"')
+            if not is_quoted and '"' in text:
+                return None
+            values.append(text if is_quoted else text or None)
+            rest = rest[len(text) + 1 + is_quoted * (2 + text.count('"')) :]
+        return values
+
+    rng = random.Random(6)
+    lines = set()
+    for _ in range(3_000):
+        characters = list(GOOD)
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(GOOD.index('"LS1'), len(characters))
+            characters[place] = rng.choice(["", '"', '""', ",", "\\", " ", "é"])
+        lines.add("".join(characters))
+
+    for row in judge_lines(frame(spark, [(line,) for line in lines], "line_text string")).collect():
+        fields = strict_fields(row.line_text)
+        if fields and len(fields) == 16:
+            assert [row.reason, *(row[name] for name in SALE_COLUMNS[3:])] == [None, *fields[3:]]
+        else:
+            assert row.reason == ("field_count" if fields else "quoting")
+
+
 def test_deliveries_are_split_into_sales_and_quarantine(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -172,30 +172,10 @@ def _add_summary_halos(rows: DataFrame, cuts: Cuts, order: Sequence[str]) -> Dat
     )
     row = F.struct(*order, *(name for name in rows.columns if name not in {*cuts.keys, *order}))
     slices = _summarize_slices(located.where(F.col(CUT_POINTS).isNotNull()), cuts, row)
-
-    in_group = Window.partitionBy(*cuts.keys).orderBy(SLICE)
-    through = F.sum("weight").over(in_group)
-    total = F.sum("weight").over(Window.partitionBy(*cuts.keys))
-    before = F.lag("last").over(in_group).withField(_WEIGHT, through - F.col("weight"))
-    after = F.lead("first").over(in_group).withField(_WEIGHT, total - through)
-    side = F.col(_SIDE)
-    sides = F.concat(F.lit([_BEFORE, _AFTER]), F.array_repeat(F.lit(_INSIDE), "copies"))
-    added = (
-        slices.withColumns({"before": before, "after": after})
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *cuts.keys, SLICE)
-        .withColumn(_SIDE, F.explode(sides))
-        .withColumn(
-            "row",
-            F.when(side == _BEFORE, F.col("before"))
-            .when(side == _AFTER, F.col("after"))
-            .otherwise(F.col("first")),
-        )
-        .where(F.col("row").isNotNull())
-        .select(*cuts.keys, "row.*", SLICE, _SIDE)
-    )
     # This explode is a filter. A plain one would be pushed into the search, doubling each step.
     unless_repeated = F.explode(F.when(~F.col("_repeated"), F.lit([_INSIDE]))).alias(_SIDE)
-    return located.select(*rows.columns, SLICE, unless_repeated).unionByName(added)
+    others = located.select(*rows.columns, SLICE, unless_repeated)
+    return others.unionByName(_halos_and_copies(slices, cuts))
 
 
 def _locate(rows: DataFrame, cuts: Cuts, order: Sequence[str]) -> DataFrame:
@@ -237,3 +217,27 @@ def _summarize_slices(located: DataFrame, cuts: Cuts, row: Column) -> DataFrame:
             }
         )
     )
+
+
+def _halos_and_copies(slices: DataFrame, cuts: Cuts) -> DataFrame:
+    """Turn the summaries into rows: each slice's two halo rows, and any copies that it holds."""
+    in_group = Window.partitionBy(*cuts.keys).orderBy(SLICE)
+    through = F.sum("weight").over(in_group)
+    total = F.sum("weight").over(Window.partitionBy(*cuts.keys))
+    before = F.lag("last").over(in_group).withField(_WEIGHT, through - F.col("weight"))
+    after = F.lead("first").over(in_group).withField(_WEIGHT, total - through)
+    slices = slices.withColumns({"before": before, "after": after})
+    if cuts.has_repeats:
+        # These few rows are about to become many, so Spark mustn't coalesce them into one task.
+        tasks = slices.sparkSession.sparkContext.defaultParallelism
+        slices = slices.repartition(tasks, *cuts.keys, SLICE)
+
+    side = F.col(_SIDE)
+    sides = F.concat(F.lit([_BEFORE, _AFTER]), F.array_repeat(F.lit(_INSIDE), "copies"))
+    halo = F.when(side == _BEFORE, F.col("before")).when(side == _AFTER, F.col("after"))
+    return (
+        slices.withColumn(_SIDE, F.explode(sides))
+        .withColumn("row", halo.otherwise(F.col("first")))
+        .where(F.col("row").isNotNull())
+        .select(*cuts.keys, "row.*", SLICE, _SIDE)
+    )

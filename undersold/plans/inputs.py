@@ -54,8 +54,7 @@ class Inputs:
 
     def indexed_history(self) -> DataFrame:
         """Every sale with its neighbours, its region and its index level."""
-        history = link_history(self.sales.select(*PRICING_COLUMNS))
-        return self.market.join(history)
+        return self.market.join(link_history(self.sales.select(*PRICING_COLUMNS)))
 
     def resales(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Every possibly forced resale with its discount."""

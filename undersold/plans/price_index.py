@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from undersold.functions.dates import parse_index_month
 from undersold.functions.text import try_parse_decimal, uri_last_segment
-from undersold.operators.frames import collect_column_specs, latest_per_key, require_columns
+from undersold.operators.frames import (
+    collect_column_specs,
+    latest_per_key,
+    require_columns,
+    with_costly_column,
+)
 from undersold.plans.enrich import INDEX_KEY
 from undersold.sources.json_records import parse_records, string_value
 from undersold.sources.schemas import INDEX_NAMESPACE
@@ -60,16 +65,21 @@ def index_records(payloads: DataFrame) -> DataFrame:
     """
     columns = ("payload_id", "fetched_at", "payload")
     require_columns(payloads, columns, "index responses")
-    month_text = string_value(F.col("fields")[_MONTH_FIELD])
-    month = parse_index_month(month_text)
-    region = uri_last_segment(string_value(F.col("fields")[_REGION_FIELD]))
+    key = F.struct(
+        uri_last_segment(string_value(F.col("fields")[_REGION_FIELD])).alias("region"),
+        string_value(F.col("fields")[_MONTH_FIELD]).alias("month"),
+    )
+    region, month = F.col("key.region"), parse_index_month(F.col("key.month"))
     unusable = (
         F.when(region.isNull(), "no_region")
-        .when(month_text.isNull(), "no_month")
+        .when(F.col("key.month").isNull(), "no_month")
         .when(month.isNull(), "bad_month")
     )
-    return parse_records(payloads.select(*columns)).withColumns(
-        {"region": region, "index_month": month, "problem": F.coalesce("problem", unusable)}
+    return (
+        with_costly_column(parse_records(payloads.select(*columns)), "key", key)
+        .withColumns({"region": region, "index_month": month})
+        .withColumn("problem", F.coalesce("problem", unusable))
+        .drop("key")
     )
 
 

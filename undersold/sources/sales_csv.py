@@ -84,23 +84,24 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     line, fields = F.col("line_text"), F.col("_fields")
     split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    unquoted = F.when(F.array_join("_split", ",") == line, F.transform("_split", _unquote))
 
-    values = {name: _unquote(F.get(fields, place)) for place, name in enumerate(SALE_COLUMNS)}
-    price, day = values["price"], values["transfer_date"]
-    values["price"] = try_parse_price(price)
+    price, day = (F.get(fields, SALE_COLUMNS.index(name)) for name in ("price", "transfer_date"))
     reason = (
         F.when(line == "", "blank")
-        .when(F.array_join(fields, ",") != line, "quoting")
+        .when(fields.isNull(), "quoting")
         .when(F.size(fields) != len(SALE_COLUMNS), "field_count")
-        .when((price != "") & values["price"].isNull(), "price")
+        .when((price != "") & try_parse_price(price).isNull(), "price")
         .when(day.isNotNull() & try_parse_sale_date(day).isNull(), "date")
     )
-    is_good = F.col("reason").isNull()
     return (
-        with_costly_column(lines, "_fields", split)
+        lines.transform(with_costly_column, "_split", split)
+        .transform(with_costly_column, "_fields", unquoted)
         .withColumn("reason", reason)
-        .withColumns({name: F.when(is_good, value) for name, value in values.items()})
-        .drop("_fields")
+        .withColumn("_fields", F.when(F.col("reason").isNull(), fields))
+        .withColumns({name: F.get(fields, place) for place, name in enumerate(SALE_COLUMNS)})
+        .withColumn("price", try_parse_price(F.col("price")))
+        .drop("_split", "_fields")
     )
 
 
