@@ -1,12 +1,13 @@
 """The repeat-sales indices against fits on every single pair."""
 
+from collections import defaultdict
 from datetime import date
 
 import numpy as np
 import pytest
 
 from tests.builders import frame
-from tests.compare import defined
+from tests.compare import defined, run_sql
 from undersold.models import queries
 from undersold.models.repeat_sales import district_index, regional_index
 
@@ -56,6 +57,24 @@ def test_regional_index(spark, tables, ordinary_pairs, weighted):
     assert sorted(query(spark, tables).collect()) == expected
 
 
+def test_gap_to_the_published_index(spark, tables):
+    published = defaultdict(list)
+    for row in run_sql(tables, "FROM hpi_monthly WHERE hpi > 0").to_pylist():
+        published[row["region"], quarter_of(row["index_month"])].append(row["hpi"])
+    ratios = {
+        row[:2]: np.log(row.index_level / np.mean(published[row[:2]]))
+        for row in queries.weighted_repeat_sales_index(spark, tables).collect()
+        if row[:2] in published
+    }
+    expected = {
+        key: np.expm1(ratio - np.mean([r for other, r in ratios.items() if other[0] == key[0]]))
+        for key, ratio in ratios.items()
+    }
+    gaps = {row[:2]: row.gap for row in queries.published_index_gap(spark, tables).collect()}
+    assert gaps == pytest.approx(expected)
+    assert np.median(np.abs(list(gaps.values()))) < 0.05
+
+
 def test_district_index_is_near_the_least_robust_loss(spark, tables, ordinary_pairs):
     index = queries.robust_district_index(spark, tables).toPandas().sort_values("sale_year")
     assert set(index.district) == set(ordinary_pairs.district)

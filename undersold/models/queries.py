@@ -18,6 +18,13 @@ def weighted_repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_sales.regional_index(Inputs(spark, folder).located_pairs(), weighted=True)
 
 
+def published_index_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each nation's own weighted index strays from the published one, by quarter."""
+    inputs = Inputs(spark, folder)
+    own_index = repeat_sales.regional_index(inputs.located_pairs(), weighted=True)
+    return repeat_sales.compare_with_published(own_index, inputs.table("hpi_monthly"))
+
+
 def robust_district_index(spark: SparkSession, folder: str) -> DataFrame:
     """A yearly repeat-sales index per district that resists mistyped and extreme prices."""
     return repeat_sales.district_index(Inputs(spark, folder).pairs("district"))

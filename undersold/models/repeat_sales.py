@@ -6,7 +6,7 @@ by the number of sales. Each place's cells are then solved in a task.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from undersold.functions.text import UNKNOWN_REGION
@@ -51,6 +51,23 @@ def district_index(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return index.withColumnRenamed("period", "sale_year")
 
 
+def compare_with_published(own_index: DataFrame, published_index: DataFrame) -> DataFrame:
+    """How far a ``regional_index`` lies above the published headline in each shared quarter.
+
+    The two have different bases, so the ``gap`` is measured from their average log ratio. A
+    drift in it passes straight into the discounts of homes held over that time.
+    """
+    published = (
+        published_index.where(F.col("hpi") > 0)
+        .groupBy("region", F.trunc("index_month", "quarter").alias("quarter_start"))
+        .agg(F.avg("hpi").alias("published_level"))
+    )
+    log_ratio = F.log(F.col("index_level") / F.col("published_level"))
+    usual = F.avg(log_ratio).over(Window.partitionBy("region"))
+    both = own_index.join(published, ["region", "quarter_start"])
+    return both.withColumn("gap", F.expm1(log_ratio - usual))
+
+
 def _fit(
     pairs: DataFrame,
     place: str,
