@@ -8,11 +8,13 @@ from datetime import date
 import pytest
 
 from tests.builders import PAGES, document, frame, html_table, index_record
+from tests.compare import defined
 from undersold.plans.area_lookup import prepare_lookup
 from undersold.plans.price_index import Period, prepare_index
 from undersold.plans.run import DataFolder
 from undersold.sources import json_records
 from undersold.sources.html_tables import extract_html_table, read_html_table
+from undersold.sources.queries import json_records_wide
 from undersold.sources.schemas import PAYLOADS
 
 
@@ -96,22 +98,45 @@ def test_flattening(spark):
     }
 
 
-def test_wide_table_infers_a_type_per_field_from_all_records(spark):
-    records = [{"n": [1], "a.b": True, "mixed": 1}, {"n": [], "N": "x", "mixed": [1, 2]}, {}]
-    texts = payloads(spark, json.dumps(records))
-    wide = json_records.records_to_table(texts)
+def test_wide_table_infers_a_type_per_field_and_loses_no_value(spark):
+    records = [
+        {"n": [1], "a.b": True, "mixed": 1},
+        {"n": [], "N": "x", "mixed": [1, 2]},
+        {"n": "2.5"},
+        {"n": "n/a"},
+        *[{"n": 0}] * 20,
+    ]
+    wide = json_records.records_to_table(payloads(spark, json.dumps(records)))
     assert wide.dtypes[2:] == [
         ("N", "string"),
         ("a.b", "boolean"),
         ("mixed", "string"),
         ("n_2", "double"),
+        ("misfit_values", "string"),
     ]
-    assert sorted(wide.collect()) == [
-        (0, 0, None, True, "1.0", 1.0),
-        (0, 1, "x", None, "[1,2]", None),
-        (0, 2, None, None, None, None),
+    assert sorted(wide.collect())[:4] == [
+        (0, 0, None, True, "1.0", 1.0, None),
+        (0, 1, "x", None, "[1,2]", None, None),
+        (0, 2, None, None, None, 2.5, None),
+        (0, 3, None, None, None, None, '{"n":"n/a"}'),
     ]
-    assert json_records.records_to_table(texts, ["n"]).columns == ["id", "position", "n"]
+
+
+def test_wide_table_holds_every_flattened_value_of_its_namespace(spark, tables):
+    wide = {row[:2]: row for row in json_records_wide(spark, tables).collect()}
+    assert len(wide) == defined(tables, "json_records_extract").num_rows
+    for flat in defined(tables, "json_records_flatten").to_pylist():
+        namespace, _, name = flat["field"].partition(":")
+        if namespace != "ukhpi":
+            continue
+        row = wide[flat["payload_id"], flat["position"]]
+        found = json.loads(row.misfit_values or "{}").get(flat["field"], row[name])
+        if flat["kind"] == "string":
+            assert found == type(found)(flat["text_value"])
+        elif flat["list_size"]:
+            assert json.loads(found) == json.loads(flat["list_json"])
+        else:
+            assert found == flat["number_value"]
 
 
 def test_untidy_markup(spark):

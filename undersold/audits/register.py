@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from undersold.functions.nulls import all_present
 from undersold.functions.text import UNKNOWN_REGION, postcode_letters
 from undersold.operators.frames import spread
 from undersold.operators.joins import Dimension
@@ -52,7 +53,7 @@ def find_duplicate_sales(sales: DataFrame) -> DataFrame:
     """
     sale = ["full_address", "transfer_date", "price"]
     return (
-        sales.dropna(subset=sale)
+        sales.where(all_present(*sale))
         .groupBy(*sale, "transaction_id")
         .count()
         .groupBy(*sale)
@@ -67,7 +68,7 @@ def find_duplicate_sales(sales: DataFrame) -> DataFrame:
 
 def deal_candidates(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The category b transactions that could be part of a portfolio deal."""
-    placed = sales.dropna(subset=["full_address", "transfer_date"]).where(F.col("postcode") != "")
+    placed = sales.where(all_present("full_address", "transfer_date") & (F.col("postcode") != ""))
     priced = placed.where(is_forced() & above_price_floor(rules.price_floor))
     return distinct_sales(priced, "full_address", *DEAL_KEY)
 

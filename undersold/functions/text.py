@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from undersold.functions.nulls import all_present
+
 # The register's property type codes and their names.
 PROPERTY_TYPES = {
     "d": "detached",
@@ -58,11 +60,10 @@ def address_key(parts: Sequence[Column], separator: str = ", ") -> Column:
     """The lower-cased parts joined into one key.
 
     An empty part keeps its place. A null part voids the key, because a partly unknown address
-    can't be told from its neighbours; ``concat_ws`` would skip it instead.
+    can't be told from its neighbours.
     """
-    gap = F.lit(separator)
-    pieces = [piece for part in parts for piece in (gap, part)]
-    return F.lower(F.concat(*pieces[1:]))
+    # Unlike a plain concat, this lets Spark test the key for null without building it.
+    return F.when(all_present(*parts), F.lower(F.concat_ws(separator, *parts)))
 
 
 def postcode_prefix(postcode: Column, length: int = 2) -> Column:

@@ -45,13 +45,13 @@ def near_equal_pairs(
         ``text_a``, the greater ``text_b`` and their Levenshtein ``distance``.
     """
     rest = F.col(text) if varying_part is None else varying_part
-    texts = rows.select(
+    texts = rows.where(F.col(text).isNotNull()).select(
         F.struct(*block).alias("block"), F.col(text).alias("text"), rest.alias("rest")
     )
     # An entry stands for a text that is ``excess`` characters longer than its partner. Only an
     # anchor may be the partner: the text that was cut in thirds.
     entries = (
-        spread(materialize(texts.dropna().distinct()))
+        spread(materialize(texts.distinct()))
         .withColumn("excess", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
         .withColumn("bucket", F.xxhash64("block", _anchor_length()))
         .withColumn("is_anchor", F.col("excess") == 0)

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undersold.functions.dates import parse_index_month
-from undersold.functions.text import try_parse_decimal, uri_last_segment
+from undersold.functions.text import uri_last_segment
 from undersold.operators.frames import (
     collect_column_specs,
     latest_per_key,
@@ -21,7 +21,7 @@ from undersold.operators.frames import (
     with_costly_column,
 )
 from undersold.plans.enrich import INDEX_KEY
-from undersold.sources.json_records import parse_records, string_value
+from undersold.sources.json_records import number_value, parse_records, string_value
 from undersold.sources.schemas import INDEX_NAMESPACE
 
 # Later records override earlier ones in this order.
@@ -105,7 +105,10 @@ def discover_series(records: DataFrame) -> dict[str, list[str]]:
 
 def record_levels(records: DataFrame, series: dict[str, list[str]] = STANDARD_SERIES) -> DataFrame:
     """The usable records with a double per series: null unless a number, bare or quoted."""
-    levels = [F.coalesce(*map(_level, fields)).alias(name) for name, fields in series.items()]
+    levels = [
+        F.coalesce(*(number_value(F.col("fields")[field]) for field in fields)).alias(name)
+        for name, fields in series.items()
+    ]
     return records.where(F.col("problem").isNull()).select(*INDEX_KEY, *FETCH_ORDER, *levels)
 
 
@@ -130,8 +133,3 @@ def prepare_index(
 ) -> DataFrame:
     """The standard series per region and month, straight from the responses."""
     return newest_levels(slice_index(index_records(payloads), period, regions)).drop(*FETCH_ORDER)
-
-
-def _level(field: str) -> Column:
-    value = F.col("fields")[field]
-    return F.coalesce(value["number_value"], try_parse_decimal(value["text_value"]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undersold.functions.dates import whole_months_between, whole_years
+from undersold.functions.nulls import all_present
 from undersold.operators.joins import Dimension
 from undersold.operators.windows import SLICE, SplitWindow
 from undersold.plans.eligibility import held_over, is_forced, is_ordinary, sold_since
@@ -25,7 +26,7 @@ def find_quick_chains(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     window that joins them across the cuts then sees one row per run and slice. Runs lie a
     holding period apart, so those are few however busy the address.
     """
-    dated = sales.dropna(subset=["full_address", "transfer_date"]).select(*PAIRING_COLUMNS)
+    dated = sales.where(all_present("full_address", "transfer_date")).select(*PAIRING_COLUMNS)
     in_slice = Window.partitionBy("full_address", SLICE).orderBy(*HISTORY_ORDER)
     sale = F.struct(*HISTORY_ORDER, "price")
     pieces = (

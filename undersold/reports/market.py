@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undersold.functions.dates import month_key, month_number
+from undersold.functions.nulls import all_present
 from undersold.functions.pricing import indexed_price, positive_index_ratio
 from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
@@ -27,7 +28,7 @@ def district_months(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     market_price = F.when(is_ordinary() & above_price_floor(rules.price_floor), F.col("price"))
     prices = (
         distinct_sales(
-            sales.dropna(subset=["district", "transfer_date"]),
+            sales.where(all_present("district", "transfer_date")),
             "district",
             month_key(F.col("transfer_date")).alias("sale_month"),
             market_price.alias("price"),
@@ -53,7 +54,7 @@ def estimate_price_percentiles(located_sales: DataFrame, accuracy: int = 1_000)
     """Price percentiles per region, year and category, within 1 / ``accuracy`` in rank."""
     estimates = F.percentile_approx("price", list(PRICE_PERCENTILES.values()), accuracy)
     return (
-        located_sales.dropna(subset=["price", "transfer_date"])
+        located_sales.where(all_present("price", "transfer_date"))
         .where(is_ordinary() | is_forced())
         .groupBy("region", F.year("transfer_date").alias("sale_year"), "ppd_category")
         .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
@@ -72,7 +73,7 @@ def estimate_homes_sold(located_sales: DataFrame, sketch_bits: int = 14) -> Data
     # The sketches are merged in two steps, so that no task receives one from every input split.
     batch = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
     years = (
-        located_sales.dropna(subset=["full_address", "transfer_date"])
+        located_sales.where(all_present("full_address", "transfer_date"))
         .withColumns({"sale_year": F.year("transfer_date"), "batch": batch})
         .groupBy("region", "sale_year", "batch")
         .agg(

@@ -5,7 +5,7 @@ pass through. The records are a top-level list, or the first list of objects in
 object. Nested names are joined with ``_``, and a one-item list stands for its item.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from undersold.functions.text import try_parse_decimal
 from undersold.operators.frames import collect_column_specs, spread, unique_names
 from undersold.session import materialize
 from undersold.sources import json_walk
 
+MISFITS = "misfit_values"
+
 _VALUE = "struct<kind:string,text_value:string,number_value:double,list_size:int,list_json:string>"
 
 
@@ -60,28 +63,38 @@ def flatten_json_records(payloads: DataFrame) -> DataFrame:
     return fields.select(*ids, "field", "value.*")
 
 
-def records_to_table(payloads: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """One row per record and one column per field, inferred from all records.
+def records_to_table(payloads: DataFrame, prefix: str = "", majority: float = 0.9) -> DataFrame:
+    """One row per record and one typed column per field, inferred from all records.
 
-    A field that only ever holds numbers, or booleans, gets that type; any other is text, with
-    lists as JSON. A missing field, a null and an empty list are all null.
+    A missing field, a null and an empty list are all null. A field that mostly holds numbers, or
+    booleans, gets that type; any other is text, with lists as JSON. So that a stray ``"n/a"``
+    neither makes a column text nor gets lost, ``MISFITS`` lists a record's values that don't fit
+    their column, as a JSON object by field name.
 
     Args:
         payloads: The responses.
-        fields: The fields to keep, of those that occur; by default all.
+        prefix: Only fields that start with this are kept.
+        majority: The share of a field's values that must be of one kind to give it that type.
     """
-    records = materialize(accepted_records(parse_records(payloads)).drop("list_key"))
-    seen = records.select(F.explode("fields").alias("field", "value"))
-    if fields is not None:
-        seen = seen.where(F.col("field").isin(list(fields)))
-    is_absent = (F.col("value.kind") == "null") | F.col("value.list_size").eqNullSafe(0)
-    kinds = F.collect_set(F.when(~is_absent, F.col("value.kind")))
-    specs = collect_column_specs(seen.groupBy("field").agg(kinds))
-
+    wanted = F.map_filter("fields", lambda field, _: field.startswith(prefix))
+    records = accepted_records(parse_records(payloads)).drop("list_key")
+    records = materialize(records.withColumn("fields", wanted))
+    kinds = _infer_kinds(records, majority)
+
+    def is_misfit(field: Column, value: Column) -> Column:
+        numbers, booleans = (
+            field.isin([name for name in kinds if kinds[name] == kind]) & read(value).isNull()
+            for kind, read in _TYPED_READERS.items()
+        )
+        return (numbers | booleans) & _any_text(value).isNotNull()
+
+    misfits = F.transform_values(F.map_filter("fields", is_misfit), lambda _, v: _any_text(v))
     ids = records.drop("fields").columns
-    names = unique_names([field for field, _ in specs], taken=ids)
-    values = [_typed_column(F.col("fields")[field], kinds) for field, kinds in specs]
-    return records.select(*ids, *(value.alias(name) for value, name in zip(values, names)))
+    columns = [
+        _TYPED_READERS.get(kinds[field], _any_text)(F.col("fields")[field]).alias(name)
+        for field, name in zip(kinds, unique_names(kinds, taken=[*ids, MISFITS]))
+    ]
+    return records.select(*ids, *columns, F.nullif(F.to_json(misfits), F.lit("{}")).alias(MISFITS))
 
 
 def string_value(value: Column) -> Column:
@@ -89,15 +102,36 @@ def string_value(value: Column) -> Column:
     return F.when(value["kind"] == "string", value["text_value"])
 
 
-def _typed_column(value: Column, kinds: list[str]) -> Column:
-    if kinds == ["number"]:
-        return value["number_value"]
-    if kinds == ["boolean"]:
-        return value["text_value"] == "true"
+def number_value(value: Column) -> Column:
+    """A flat field as a double if it is a number, bare or quoted; otherwise null."""
+    return F.coalesce(value["number_value"], try_parse_decimal(value["text_value"]))
+
+
+def boolean_value(value: Column) -> Column:
+    """A flat field as a boolean if it is one; otherwise null."""
+    return F.when(value["kind"] == "boolean", value["text_value"] == "true")
+
+
+_TYPED_READERS = {"number": number_value, "boolean": boolean_value}
+
+
+def _any_text(value: Column) -> Column:
     items = F.when(value["list_size"] > 0, value["list_json"])
     return F.coalesce(value["text_value"], value["number_value"].cast("string"), items)
 
 
+def _infer_kinds(records: DataFrame, majority: float) -> dict[str, str | None]:
+    """Every field, in order of name, with the typed kind that it mostly holds, if any."""
+    value = F.col("value")
+    is_present = (value["kind"] != "null") & ~value["list_size"].eqNullSafe(0)
+    verdicts = [
+        F.when(F.avg(F.when(is_present, value["kind"] == kind).cast("int")) >= majority, kind)
+        for kind in _TYPED_READERS
+    ]
+    fields = records.select(F.explode("fields").alias("field", "value"))
+    return dict(collect_column_specs(fields.groupBy("field").agg(F.coalesce(*verdicts))))
+
+
 def _parse(payloads: DataFrame, describe: Callable[[dict], dict], described: str) -> DataFrame:
     """Run ``describe``, whose result has the ``described`` fields, over every record."""
     parsed_type = T.DataType.fromDDL(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from undersold.operators.frames import select_namespace
 from undersold.sources.html_tables import extract_html_table
 from undersold.sources.json_records import (
+    MISFITS,
     extract_json_records,
     flatten_json_records,
     records_to_table,
@@ -33,8 +34,8 @@ def json_records_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_records_wide(spark: SparkSession, folder: str) -> DataFrame:
     """All index records in one table, with a column per field of the index's namespace."""
-    wide = records_to_table(_payloads(spark, folder))
-    return select_namespace(wide, INDEX_NAMESPACE, keep=["payload_id", "position"])
+    wide = records_to_table(_payloads(spark, folder), INDEX_NAMESPACE)
+    return select_namespace(wide, INDEX_NAMESPACE, keep=["payload_id", "position", MISFITS])
 
 
 def html_first_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from undersold.plans.enrich import (
 from undersold.plans.price_index import index_problems, index_records
 from undersold.plans.sales import PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize
+from undersold.session import materialize, side_by_side
 from undersold.sources.stored import StoredTable
 from undersold.streaming.job import StreamingJob
 from undersold.updates.discount_table import DiscountTable
@@ -94,8 +94,10 @@ class IndexRepricer(StreamingJob):
             legs = legs_to_price(sales, rules)
             return join_postcode_area(legs, area_dimension(lookup), rules).select(*LEG_COLUMNS)
 
-        self._legs = StoredTable(spark, f"{folder}/legs").read_or_build(locate_legs)
-        self.index.create(index)
+        stored_legs = StoredTable(spark, f"{folder}/legs")
+        self._legs, _ = side_by_side(
+            spark, lambda: stored_legs.read_or_build(locate_legs), lambda: self.index.create(index)
+        )
 
     def process_batch(self, payloads: DataFrame, batch_id: int) -> None:
         """Upsert one batch of responses and restate the summary."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undersold.functions.dates import month_number
+from undersold.functions.nulls import all_present
 from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
 from undersold.plans.discounts import price_resales, summarize_discounts
@@ -65,8 +66,8 @@ def summarize_by_release(
     then adds up the stretches that it falls in.
     """
     stretch = ["valid_from", "valid_to"]
-    sales = clean_sales(versions).select(*PRICING_COLUMNS, *stretch).dropna(subset="full_address")
-    per_stretch = _repeat_per_stretch(materialize(sales), rules)
+    sales = clean_sales(versions).select(*PRICING_COLUMNS, *stretch)
+    per_stretch = _repeat_per_stretch(materialize(sales.where(all_present("full_address"))), rules)
     resales = price_resales(per_stretch, market, rules, keys=[*ADDRESS_KEY, *stretch])
 
     count = F.col("resale_count")
