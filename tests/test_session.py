@@ -27,7 +27,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(session_on(master))
 
 
-def test_a_local_session_does():
+def test_a_local_session_falls_back_on_a_temporary_folder():
     assert os.path.isdir(shared_folder(session_on("local[2]")))
 
 

@@ -105,9 +105,7 @@ def identify_repossessions(
     ``undecided`` if there are too few resales for a fit; ``repossession`` if it sold at a loss
     and is more likely forced than not; otherwise ``market_price``.
     """
-    priced = materialize(
-        resales.dropna(subset="discount").select("transaction_id", "region", "discount", *DEAL_KEY)
-    )
+    priced = resales.select("transaction_id", "region", "discount", *DEAL_KEY).dropna()
     deals = (
         deal_candidates(sales, rules)
         .groupBy(*DEAL_KEY)
@@ -122,7 +120,7 @@ def identify_repossessions(
         .when((chance > 0.5) & (F.col("discount") > 0), REPOSSESSION)
         .otherwise("market_price")
     )
-    judged = materialize(Dimension.computed(deals, DEAL_KEY).join(priced))
+    judged = materialize(Dimension.computed(deals, DEAL_KEY).join(priced, costly=True))
     mixture = fit_mixture(judged.where(F.col("is_deal").isNull()))
     return with_forced_probability(judged, mixture).select(
         "transaction_id", "region", "discount", chance, verdict.alias("verdict")

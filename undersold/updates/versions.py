@@ -52,7 +52,7 @@ def register_as_of(versions: DataFrame, release: date) -> DataFrame:
 
 
 def release_dates(updates: DataFrame) -> list[date]:
-    """The days on which changes were released, in order."""
+    """The days on which changes were released, in order. The calendar bounds their number."""
     return sorted(row.release_date for row in updates.select("release_date").distinct().collect())
 
 
