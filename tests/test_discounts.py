@@ -251,3 +251,9 @@ def test_command_line(spark, raw_files, small_tables, tmp_path, capsys):
 
     cli.main(["list"])
     assert "regional_discount_summary: The mean positive" in capsys.readouterr().out
+
+
+def test_command_line_explains_unusable_arguments(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "--sales", "sales.csv", "--data-folder", str(tmp_path)])
+    assert "index lacks a table" in capsys.readouterr().err

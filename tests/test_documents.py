@@ -225,7 +225,7 @@ def test_a_period_cannot_run_backwards():
         Period(date(2020, 1, 1), date(2019, 12, 1))
 
 
-def test_stored_index_has_further_series_and_a_report(spark, tmp_path):
+def test_stored_index_has_further_series_and_a_report(spark, tmp_path, caplog):
     records = [
         index_record("wales", "2015-02", 1, Cash=2, SA=3, DETACHED=4),
         index_record("wales", "2015-03", 1, CASH=5),
@@ -239,6 +239,7 @@ def test_stored_index_has_further_series_and_a_report(spark, tmp_path):
 
     assert index.columns[8:] == ["hpi_cash"]
     assert sorted(index.select("hpi_cash", "hpi_detached").collect()) == [(2, None), (5, None)]
+    assert "4 unusable" in caplog.text
     assert set(data.index_problems.read().collect()) == {
         (1, 2, "bad_month"),
         (1, 3, "no_month"),

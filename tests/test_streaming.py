@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_awkward_tables
-from tests.builders import SCHEMAS
+from tests.builders import SCHEMAS, csv_line, sale
 from tests.compare import assert_same_rows, defined
 from undersold import DuplicateKeyError
 from undersold.plans.inputs import Inputs
-from undersold.sources.sales_csv import summarize_deliveries
+from undersold.sources.sales_csv import read_delivery_lines, summarize_deliveries
 from undersold.streaming.change_feed import RegisterUpdater, ReleaseMonitor
 from undersold.streaming.deliveries import DeliveryLoader
 from undersold.streaming.discounts import DiscountMaintainer, IndexRepricer
@@ -63,6 +63,28 @@ def test_each_delivered_line_is_loaded_once(inputs, deliver):
     assert_same_rows(summarize_deliveries(load), defined(inputs.folder, "stream_sales_csv_load"))
 
 
+def test_a_running_loader_picks_up_new_delivery_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # The second delivery has a made-up broken line.
+    deliveries = {"one.csv": csv_line(sale("B", "2015-02-10", 1)), "two.csv": '"cut off'}
+    job = DeliveryLoader(spark, str(tmp_path / "job"))
+    running = job.start(read_delivery_lines(spark, str(inbox), streaming=True), "100 milliseconds")
+    try:
+        for name, text in deliveries.items():
+            (tmp_path / name).write_text(text)
+            (tmp_path / name).rename(inbox / name)
+            # A wait can be ended by a look at the folder that began just before the file came.
+            for _ in range(2):
+                running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(row[:4] for row in summarize_deliveries(job.tables()).collect()) == [
+        ("one.csv", 1, 0, 1),
+        ("two.csv", 0, 1, 0),
+    ]
+
+
 def test_the_register_ends_as_a_single_merge_leaves_it(inputs, deliver):
     job = deliver("price_paid_updates", RegisterUpdater, inputs.table("price_paid"))
     assert_same_rows(job.register.sales(), defined(inputs.folder, "sales_updates_merge"))

@@ -1,7 +1,6 @@
 """The command line: run the discount job, load deliveries, apply changes or run a query."""
 
 import argparse
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,10 +15,12 @@ from undersold.updates.register import SalesRegister
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command that they name."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("undersold").setLevel(logging.INFO)
-    args.command(args)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        args.command(args)
+    except (ValueError, FileNotFoundError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -120,4 +120,6 @@ def _read_sales(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
 
 def _report(table: StoredTable, problems: DataFrame) -> None:
     table.replace(problems)
-    logger.info("Unusable input is listed in %s", table.path)
+    count = table.read().count()
+    if count:
+        logger.warning("%d unusable document(s) or record(s) are listed in %s", count, table.path)
