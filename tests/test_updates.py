@@ -2,15 +2,22 @@
 
 from datetime import date
 
-from tests.builders import change, frame, sale
+from tests.builders import AREAS, INDEX, change, frame, sale
 from tests.compare import assert_same_rows, defined
+from undersold.plans.enrich import Market
 from undersold.plans.inputs import Inputs
 from undersold.plans.price_index import index_records
+from undersold.rules import Rules
 from undersold.sources.schemas import SALE_UPDATES, SALES
 from undersold.updates.discount_table import DiscountTable
 from undersold.updates.index_table import IndexTable
 from undersold.updates.register import SalesRegister
-from undersold.updates.versions import register_as_of, sale_versions
+from undersold.updates.versions import (
+    register_as_of,
+    release_dates,
+    sale_versions,
+    summarize_by_release,
+)
 
 
 def priced(transaction_id, price):
@@ -58,6 +65,21 @@ def test_the_register_can_be_read_as_of_a_release(spark):
     assert prices(register_as_of(versions, date(2022, 1, 28))) == after
 
 
+def test_sales_after_a_resale_count_towards_the_minimum_in_each_release(spark):
+    history = [sale("A", "2010-01-15", 100_000), sale("B", "2015-02-10", 75_000)]
+    third_sale = sale("A", "2021-06-01", 120_000)
+    updates = frame(
+        spark, [change(1, 1, "A", third_sale), change(2, 2, "D", third_sale)], SALE_UPDATES
+    )
+    index = [(month, "england", *[100] * 6) for month in (date(2010, 1, 1), date(2015, 2, 1))]
+    lookup = [("LS", "Leeds", "England")]
+    market = Market.checked(frame(spark, index, INDEX), frame(spark, lookup, AREAS))
+
+    versions = sale_versions(frame(spark, history, SALES), updates)
+    summary = summarize_by_release(versions, release_dates(updates), market, Rules(min_sales=3))
+    assert [row[:4] for row in summary.collect()] == [(date(2022, 1, 28), "england", 1, 0.25)]
+
+
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tables, tmp_path):
     inputs = Inputs(spark, tables)
     discounts = DiscountTable(spark, str(tmp_path), inputs.market)

@@ -77,7 +77,7 @@ def is_eligible(rules: Rules = DEFAULT_RULES) -> Column:
     tests = leg_tests(rules)
     # Any pair has an address and two sales.
     del tests["address"]
-    if not _needs_sale_count(rules):
+    if not rules.needs_sale_count:
         del tests["repeat"]
     return reduce(operator.and_, tests.values())
 
@@ -95,9 +95,5 @@ def legs_to_price(
     They have only the ``PRICING_COLUMNS``, and only a resale is sure to have its previous sale.
     """
     narrow = sales.select(*dict.fromkeys([*PRICING_COLUMNS, *keys]))
-    looks_ahead = None if _needs_sale_count(rules) else is_ordinary()
+    looks_ahead = None if rules.needs_sale_count else is_ordinary()
     return eligible_legs(link_history(narrow, keys, looks_ahead), rules)
-
-
-def _needs_sale_count(rules: Rules) -> bool:
-    return rules.min_sales > 2

@@ -50,6 +50,11 @@ class Rules:
         if not 0 <= self.haircut < 1:
             raise ValueError(f"haircut must be at least 0 and below 1, not {self.haircut}")
 
+    @property
+    def needs_sale_count(self) -> bool:
+        """Whether an address's sales have to be counted; any pair already makes two."""
+        return self.min_sales > 2
+
 
 DEFAULT_RULES = Rules()
 CORRECTED_RULES = Rules(area_match="letters", strict_pairs=True, haircut_on="expected")

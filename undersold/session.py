@@ -24,7 +24,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every expression makes building plans four times slower.
+    # Recording the Python call site of every expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

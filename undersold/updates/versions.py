@@ -90,10 +90,11 @@ def _repeat_per_stretch(sales: DataFrame, rules: Rules) -> DataFrame:
     inner = F.filter("changed_on", lambda day: _is_valid_on(day) & ~start.eqNullSafe(day))
     stretches = F.arrays_zip(F.array_prepend(inner, start), F.array_append(inner, end))
     month = month_number(F.col("transfer_date"))
+    is_early_enough = month.isNull() | (month <= F.col("last_resale_month"))
     return materialize(
         Dimension.computed(_outline_addresses(sales, rules), ADDRESS_KEY)
         .join(sales, "inner")
-        .where(month.isNull() | (month <= F.col("last_resale_month")))
+        .where(is_early_enough | F.lit(rules.needs_sale_count))
         .select(*PRICING_COLUMNS, F.inline(stretches).alias("valid_from", "valid_to"))
     )
 
@@ -101,9 +102,9 @@ def _repeat_per_stretch(sales: DataFrame, rules: Rules) -> DataFrame:
 def _outline_addresses(sales: DataFrame, rules: Rules) -> DataFrame:
     """The days on which each address changed, and the last month that can hold a resale.
 
-    A discount depends only on earlier sales, so the sales after that month don't matter. No
-    release has a resale within the holding period after a sale that never changed. That rules
-    out the busiest addresses, which are also the ones that change in every release.
+    A discount depends only on earlier sales, so those after that month can at most add to the
+    address's count. No release has a resale within the holding period after a sale that never
+    changed. That rules out the busiest addresses, which also change in every release.
     """
     start, end = F.col("valid_from"), F.col("valid_to")
     month = month_number(F.col("transfer_date"))
