@@ -1,4 +1,4 @@
-"""Decision lists learned by sequential covering, with reduced-error pruning (Cohen, 1995).
+"""Decision lists learned by sequential covering, with reduced-error pruning (IREP).
 
 A rule is grown on two thirds of the examples, one threshold at a time, until it covers no good
 example. The other third decides how many of its conditions stay. The examples that it covers are
@@ -78,9 +78,9 @@ def _covers(rule: Sequence[Condition], statistics: Examples | Column) -> np.ndar
     return reduce(and_, (condition.holds(statistics) for condition in rule))
 
 
-def _worth(bad: np.ndarray) -> float:
-    """From 1, if all the covered examples are bad, down to -1. It is 0 if none is covered."""
-    return 2 * bad.mean() - 1 if len(bad) else 0.0
+def _worth(bad: np.ndarray) -> int:
+    """How many more of the covered examples are rightly rejected than wrongly."""
+    return 2 * bad.sum() - len(bad)
 
 
 def _grow(examples: Examples, bad: np.ndarray, rows: np.ndarray) -> Rule:

@@ -37,8 +37,12 @@ _NOTICES = pa.list_(
 )
 _PLAIN_LETTERS = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256)).lower()
 _BETWEEN_WORDS = "[^0-9a-z]+"
-_TYPOGRAPHY = re.compile("[  -⁯]")
+_TYPOGRAPHY = re.compile(r"[\xa0\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}]")
 _COMPRESSION_LEVEL = 6
+# Templates that save this share of what the best one does are among the winners.
+_WINNING_SHARE = 0.5
+# A "not" so many words before a notice cancels it.
+_NEGATION_REACH = 2
 
 
 class Notice(NamedTuple):
@@ -62,14 +66,14 @@ def with_license_notices(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     cues: Sequence[str] = CUES,
-    min_saving: float = 0.4,
+    min_saving: float = 0.15,
     max_changed_share: float = 0.15,
 ) -> DataFrame:
     """Add ``notices``: every ``Notice`` in the whole ``text``, in order. There is no shuffle.
 
     Case, punctuation and line breaks don't matter. Null and empty texts have no notices. Rows
     are scanned one by one, repeated or not, and a column already named ``notices`` is replaced.
-    Of overlapping notices the one with the most matching words wins, then the first template.
+    Of overlapping notices the one with the most matching words wins, then the one saving most.
 
     Args:
         cues: Phrases that mark where to look. Every template must hold one.
@@ -79,7 +83,7 @@ def with_license_notices(
     for template in templates:
         if not any(_plain(cue) in _plain(template.text) for cue in cues):
             raise ValueError(f"A template of {template.license} holds none of the cues")
-    any_cue = "|".join(_BETWEEN_WORDS.join(_plain(cue).decode().split()) for cue in cues)
+    any_cue = "|".join(_BETWEEN_WORDS.join(map(re.escape, cue.split())) for cue in cues)
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
     def find_notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,24 +135,30 @@ class _Scanner:
 
     def scan(self, text: str) -> list[Notice]:
         plain = _plain(text)
-        words = plain.decode().split(" ")[1:-1]
-        confirmed = []
+        words, notices = plain.decode().split(" ")[1:-1], []
         for first, end in self._blocks(plain):
-            block = words[first:end]
-            savings = self._saved(f" {' '.join(block)} ".encode()) / self._own_savings
-            ranking = np.argsort(-savings, kind="stable")
-            for number in ranking[savings[ranking] >= self._min_saving]:
-                for start, stop, missing, added in self._align(self._wordings[number], block):
-                    place = (first + start, first + stop)
-                    notice = Notice(self._licenses[number], *place, savings[number], missing, added)
-                    confirmed.append((len(added) + start - stop, len(missing), number, notice))
-        notices, taken = [], np.zeros(len(words), bool)
-        for *_, notice in sorted(confirmed):
-            if not taken[notice.start : notice.end].any():
-                taken[notice.start : notice.end] = True
-                notices.append(notice)
+            # Notices share wording and so mask each other. Those found are blanked out, and the
+            # rest of the block is ranked again.
+            while confirmed := self._confirm_winners(words, first, end):
+                for notice in confirmed:
+                    if all(words[notice.start : notice.end]):
+                        words[notice.start : notice.end] = [""] * (notice.end - notice.start)
+                        notices.append(notice)
         return sorted(notices, key=lambda notice: notice.start)
 
+    def _confirm_winners(self, words: list[str], first: int, end: int) -> list[Notice]:
+        """The notices of the templates that save most on a block, the closest matches first."""
+        block = words[first:end]
+        savings = self._saved(f" {' '.join(block)} ".encode()) / self._own_savings
+        ranking = np.argsort(-savings, kind="stable")
+        least = max(self._min_saving, savings.max(initial=0) * _WINNING_SHARE)
+        notices = [
+            Notice(self._licenses[number], start, stop, float(savings[number]), missing, added)
+            for number in ranking[savings[ranking] >= least]
+            for start, stop, missing, added in self._align(self._wordings[number], words, first, end)
+        ]
+        return sorted(notices, key=lambda n: (len(n.added) + n.start - n.end, len(n.missing)))
+
     def _blocks(self, plain: bytes) -> Iterator[tuple[int, int]]:
         """Overlapping blocks of words, such that any notice around a cue lies whole in one."""
         offsets = [0, *(cue.start() for cue in self._cue.finditer(plain))]
@@ -163,25 +173,25 @@ class _Scanner:
         return len(self._alone.compress(block)) - np.array(sizes)
 
     def _align(
-        self, wording: list[str], block: list[str]
+        self, wording: list[str], words: list[str], first: int, end: int
     ) -> Iterator[tuple[int, int, list[str], list[str]]]:
-        """Each place where the block has the wording closely enough, with the differences."""
-        allowed = int(self._max_changed_share * len(wording))
-        absent = [word for word in wording if word not in block]
+        """Each place from ``first`` to ``end`` that has the wording closely enough, and how."""
+        block, allowed = words[first:end], int(self._max_changed_share * len(wording))
+        absent = set(wording).difference(block)
         if len(absent) > allowed or any(map(_is_decisive, absent)):
             return
-        openings = set(wording[: allowed + 1])
-        for start in (place for place, word in enumerate(block) if word in openings):
-            stretch = block[start : start + len(wording) + allowed]
+        openings = wording[: allowed + 1]
+        for start in (place for place, word in enumerate(block, first) if word in openings):
+            stretch = words[start : start + len(wording) + allowed]
             matcher = SequenceMatcher(None, wording, stretch, autojunk=False)
-            end = max(b + size for _, b, size in matcher.get_matching_blocks() if size)
+            length = max(b + size for _, b, size in matcher.get_matching_blocks() if size)
             edits = [edit[1:] for edit in matcher.get_opcodes() if edit[0] != "equal"]
             missing = [word for a, stop, _, _ in edits for word in wording[a:stop]]
-            added = [word for _, _, b, stop in edits for word in stretch[b : min(stop, end)]]
-            negated = "not" in block[max(start - 2, 0) : start]
-            changed = negated or any(map(_is_decisive, missing + added))
+            added = [word for _, _, b, stop in edits for word in stretch[b : min(stop, length)]]
+            lead_in = words[max(start - openings.index(words[start]) - _NEGATION_REACH, 0) : start]
+            changed = "not" in lead_in or any(map(_is_decisive, missing + added))
             if max(len(missing), len(added)) <= allowed and not changed:
-                yield start, start + end, missing, added
+                yield start, start + length, missing, added
 
 
 def _is_decisive(word: str) -> bool:

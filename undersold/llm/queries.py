@@ -23,6 +23,7 @@ from undersold.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+MODEL_ORDER = 2
 SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
 URL_RULES = (
     UrlRule("com", "/", allow=True),
@@ -96,7 +97,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of six sevenths of the corpus."""
     docs = read_corpus(spark, sf_dir).select("doc_id", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = KatzModel.fit(docs.where(~held_out))
+    model = KatzModel.fit(docs.where(~held_out), MODEL_ORDER)
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),
