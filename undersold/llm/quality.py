@@ -16,7 +16,8 @@ from undersold.operators.frames import named, with_costly_column
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, only ASCII has white space.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 
 # The statistics that rules may test, each a count divided by another.
@@ -131,21 +132,34 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together; both of two equal neighbours are repeats."""
+    """Sorting cheap hashes finds the few windows that may repeat; sorting their texts decides."""
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("text"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(3)]
 
-    def covered(ordered: Column) -> Column:
-        ranks = F.sequence(F.lit(1), F.size(ordered) - 1)
-        repeats = F.filter(ranks, lambda rank: ordered[rank]["text"] == ordered[rank - 1]["text"])
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
-        def positions(rank: Column) -> Column:
-            starts = [ordered[rank - 1]["start"], ordered[rank]["start"]]
-            return F.array(*(start + step for start in starts for step in range(3)))
+    def text_and_start(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_start)
+    suspects = F.array_distinct(_tied(keys, lambda key: F.shiftright(key, 32)))
+    repeats = _tied(F.transform(suspects, text_and_start), lambda found: found["text"])
+    covered = F.transform(repeats, lambda found: F.sequence(found["start"], found["start"] + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return _using(F.sort_array(windows), covered)
+
+def _tied(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items, some twice, whose leading part equals that of a neighbour in sorted order."""
+
+    def ties(ordered: Column) -> Column:
+        def is_tie(rank: Column) -> Column:
+            return leading_part(ordered[rank]) == leading_part(ordered[rank - 1])
+
+        ranks = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), is_tie)
+        pairs = F.transform(ranks, lambda rank: F.array(ordered[rank - 1], ordered[rank]))
+        return F.when(F.size(ordered) > 1, F.flatten(pairs)).otherwise(F.array())
+
+    return _using(F.sort_array(items), ties)
