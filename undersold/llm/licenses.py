@@ -153,9 +153,9 @@ class _Scanner:
         ranking = np.argsort(-savings, kind="stable")
         least = max(self._min_saving, savings.max(initial=0) * _WINNING_SHARE)
         notices = [
-            Notice(self._licenses[number], start, stop, float(savings[number]), missing, added)
+            Notice(self._licenses[number], start, stop, float(savings[number]), *differences)
             for number in ranking[savings[ranking] >= least]
-            for start, stop, missing, added in self._align(self._wordings[number], words, first, end)
+            for start, stop, *differences in self._align(self._wordings[number], words, first, end)
         ]
         return sorted(notices, key=lambda n: (len(n.added) + n.start - n.end, len(n.missing)))
 

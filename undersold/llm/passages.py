@@ -137,8 +137,9 @@ def _cut(texts: pa.Array, lists: pa.Array) -> pa.StructArray:
         kept[number] = _text_without(words, number, starts[own], ends[own])
     removed = np.diff(offsets_of(ends - starts)[bounds])
     spans = pa.StructArray.from_arrays(np.array([starts, ends], np.int32), ["start", "end"])
+    spans = pa.ListArray.from_arrays(bounds, spans)
     return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.string()), words.counts, removed, pa.ListArray.from_arrays(bounds, spans)],
+        [pa.array(kept, pa.string()), words.counts, removed, spans],
         ["text", "n_words", "n_removed", "spans"],
     )
 

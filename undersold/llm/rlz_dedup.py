@@ -103,7 +103,8 @@ class RelativeParse:
         spans = [(start, end) for start, end in factors if end - start >= min_words]
         for (start, boundary), (next_start, end) in pairwise(factors):
             if boundary == next_start and end - start > min_words:
-                across = range(max(start, boundary - min_words) + 1, min(boundary, end - min_words + 1))
+                earliest = max(start, boundary - min_words) + 1
+                across = range(earliest, min(boundary, end - min_words + 1))
                 found = [first for first in across if self._occurs(first, first + min_words)]
                 if found:
                     spans.append((found[0], found[-1] + min_words))

@@ -113,7 +113,8 @@ def _token_counter(definition: str, whole: frozenset[str]) -> Callable[[str], in
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
     normalize = normalizer.normalize_str if normalizer is not None else str
     merge = tokenizer.model.tokenize
-    added = [(t.content, normalize(t.content)) for t in tokenizer.get_added_tokens_decoder().values()]
+    added_tokens = tokenizer.get_added_tokens_decoder().values()
+    added = [(token.content, normalize(token.content)) for token in added_tokens]
 
     def count(text: str) -> int:
         normal = normalize(text)

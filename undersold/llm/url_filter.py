@@ -122,9 +122,10 @@ def judge_urls(
 ) -> DataFrame:
     """Give every row a ``verdict``, allow or block: its rule's, or else the model's.
 
-    ``host``, ``path``, ``rule``, ``score`` and ``allow_probability`` are added too, replacing
-    columns of those names. Rows are judged one by one, repeated or not. A URL that is null or
-    has no host is blocked; a tie is allowed. By default the model is learned from ``pages``.
+    The columns of ``with_rule_verdicts``, ``score`` and ``allow_probability`` are added too,
+    replacing any of those names. Rows are judged one by one and whole, repeated or not. A URL
+    that is null or has no host is blocked; a tie is allowed. An empty table gives no rows. By
+    default the model is learned from ``pages``.
     """
     judged = with_rule_verdicts(pages, rules)
     model = model or UrlModel.fit(judged)
@@ -187,7 +188,9 @@ def next_probability(model: dict, gram: str) -> float:
     return probability
 
 
-def _fit_logistic(scores: np.ndarray, allows: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def _fit_logistic(
+    scores: np.ndarray, allows: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """Platt scaling. Its softened targets keep the slope finite when the scores separate."""
     n_allowed, n_blocked = counts @ allows, counts @ (1 - allows)
     targets = np.where(allows, (n_allowed + 1) / (n_allowed + 2), 1 / (n_blocked + 2))
