@@ -25,16 +25,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _table_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The folder of the mid-sized input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _table_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """The folder of the smallest input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _table_folder("sf0.001")
 
 
 @pytest.fixture

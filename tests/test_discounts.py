@@ -20,10 +20,11 @@ from undersold import (
     run_discount_job,
 )
 from undersold.functions.pricing import INDEX_SERIES
+from undersold.operators.windows import SLICE
 from undersold.plans.discounts import price_resales
 from undersold.plans.enrich import Market
 from undersold.plans.export import write_sorted_sales
-from undersold.plans.sales import clean_sales
+from undersold.plans.sales import HISTORY_COLUMNS, clean_sales
 from undersold.sources.schemas import SALES
 from undersold.updates.register import SalesRegister
 
@@ -150,6 +151,17 @@ def test_corrected_rules_find_one_letter_areas_and_drop_mixed_lags(example):
     assert (found["one letter"], found["mixed lags"]) == ([0.2], [0.2])
 
 
+def test_the_detail_keeps_further_columns_of_the_sales_and_the_lookup(example):
+    raw, index, lookup = example
+    lookup = lookup.withColumn("county", F.lit("listed")).withColumn("pop.", F.lit("9"))
+    legs = prepare_sales(raw)
+    assert legs.columns == [*raw.columns, "full_address", *HISTORY_COLUMNS, "transaction_id_lag"]
+    detail = compute_discounts(legs.withColumn(SLICE, F.col("price")), index, lookup).detail
+    (welsh,) = detail.where("region = 'wales'").collect()
+    further = ["town_city", "county", "postcode_area_name", "county_2", "pop."]
+    assert [welsh[name] for name in further] == ["TESTON", "testshire", "Cardon", "listed", "9"]
+
+
 def test_stricter_thresholds(example, tiny_slices):
     raw, index, lookup = example
     rules = Rules(price_floor=20_000, min_sales=3, forced_since=date(2014, 1, 1))
@@ -178,6 +190,9 @@ def test_repeated_join_keys_fail(spark, example):
 def test_missing_columns_are_named(example):
     with pytest.raises(ValueError, match="raw sales: saon, county"):
         prepare_sales(example[0].drop("county", "saon"))
+    legs = prepare_sales(example[0]).drop("transaction_id_lag")
+    with pytest.raises(ValueError, match="prepared sales: transaction_id_lag"):
+        compute_discounts(legs, *example[1:], CORRECTED_RULES)
 
 
 def test_a_malformed_date_fails_even_on_a_sale_that_would_be_excluded(spark, tmp_path):
@@ -200,6 +215,13 @@ def test_the_job_runs_from_raw_files_and_reuses_its_tables(spark, raw_files, tmp
     assert (data.index.version(), data.lookup.version(), data.discounts.version()) == (1, 1, 2)
 
 
+def test_plain_parquet_serves_as_the_stored_index_and_lookup(spark, example, raw_files, tmp_path):
+    folder = tmp_path / "data"
+    example[1].write.parquet(str(folder / "index"))
+    pq.write_table(example[2].toArrow(), folder / "lookup")
+    assert_example_summary(run_discount_job(spark, raw_files[0], None, None, str(folder)).summary)
+
+
 @pytest.mark.parametrize(
     ("broken", "message"),
     [
@@ -253,6 +275,15 @@ def test_command_line(spark, raw_files, small_tables, tmp_path, capsys):
     assert "regional_discount_summary: The mean positive" in capsys.readouterr().out
 
 
+def test_command_line_reports_on_every_delivery(spark, tmp_path, capsys):
+    for number in range(25):
+        (tmp_path / "inbox" / str(number)).mkdir(parents=True)
+        (tmp_path / "inbox" / str(number) / "a+b c%.csv").write_text(csv_line(SALE_ROWS[0]))
+    cli.main(["load", str(tmp_path / "inbox"), str(tmp_path / "load")])
+    shown = capsys.readouterr().out
+    assert all(f"|{number}/a+b c%.csv" in shown for number in range(25))
+
+
 def test_command_line_explains_unusable_arguments(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["run", "--sales", "sales.csv", "--data-folder", str(tmp_path)])

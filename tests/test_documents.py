@@ -6,13 +6,15 @@ import random
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import PAGES, document, frame, html_table, index_record
 from tests.compare import defined
 from undersold.plans.area_lookup import prepare_lookup
 from undersold.plans.price_index import Period, prepare_index
 from undersold.plans.run import DataFolder
-from undersold.sources import json_records
+from undersold.sources import json_records, json_text
 from undersold.sources.html_tables import extract_html_table, read_html_table
 from undersold.sources.queries import json_records_wide
 from undersold.sources.schemas import PAYLOADS
@@ -36,7 +38,7 @@ def test_the_first_list_of_objects_is_taken_in_document_order(spark):
             ' [{"é":"\\ud800"}] ',
         )
     )
-    assert [(*row[:-1], json.loads(row.record)) for row in sorted(found.collect())] == [
+    assert [(*row[:-1], json.loads(row.record)) for row in sorted(found.rows.collect())] == [
         (0, "z", 0, 1, {"a": 1}),
         (1, "r", 0, 1, {"a": 2}),
         (1, "r", 2, 0, {}),
@@ -45,27 +47,67 @@ def test_the_first_list_of_objects_is_taken_in_document_order(spark):
     ]
 
 
-def test_rejected_payloads_are_reported_with_their_reason(spark):
+def test_rejected_payloads_are_reported_with_their_reason(spark, caplog):
     problems = {
         None: "null_payload",
         '[{"a":1}': "invalid_json",
         '[{"a":1}] x': "invalid_json",
         '[{"a":NaN}]': "invalid_json",
         "": "invalid_json",
-        "[" * 200_000 + "]" * 200_000: "too_deep",
+        "[" * 200_000 + "]" * 200_000: "no_record_list",
+        '[{"a":' + "[" * 200_000 + "}]": "invalid_json",
         "[1]": "no_record_list",
         "7": "no_record_list",
         '{"x":[]}': "no_record_list",
         '{"x":{"r":[{"a":1}]}}': "no_record_list",
     }
-    parsed = json_records.parse_records(payloads(spark, *problems, "[]"))
-    rejected = json_records.rejected_payloads(parsed).collect()
-    assert sorted(rejected) == list(enumerate(problems.values()))
+    found = json_records.extract_json_records(payloads(spark, *problems, "[]"))
+    assert sorted(found.problems.collect()) == list(enumerate(problems.values()))
+    assert found.reported().isEmpty() and "5 document(s) gave no rows: invalid_json" in caplog.text
+
+
+def test_a_very_long_integer_or_deep_value_rejects_nothing(spark):
+    long, deep = "7" * 4_301, '{"a":[' * 10_000 + "1" + "]}" * 10_000
+    records = [f'{{"n":-{long}}}', deep, f'{{"two":[{deep},{long}]}}', '{"plain":1}']
+    responses = payloads(spark, f"[{','.join(records)}]")
+    extracted = json_records.extract_json_records(responses).rows.orderBy("position").collect()
+    assert [row.record for row in extracted] == records
+    fields = json_records.flatten_json_records(responses).orderBy("position").collect()
+    assert [(row.field, row.number_value, row.list_size) for row in fields] == [
+        ("n", float("-inf"), None),
+        ("_".join("a" * 10_000), 1, None),
+        ("two", None, 2),
+        ("plain", 1, None),
+    ]
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.recursive(
+        st.none() | st.booleans() | st.integers() | st.floats(-9, 9) | st.text('a\\"é'),
+        lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("ab"), inner),
+    ),
+    st.integers(0, 40),
+    st.sampled_from([None, "", ",", ":", "]", "}", "[", "{", '"a"', " ", "NaN"]),
+)
+def test_json_beyond_the_standard_limits_is_judged_like_any_other(value, place, damage):
+    text = json.dumps(value)
+    if damage is not None:
+        text = text[:place] + damage + text[place + 1 :]
+
+    def round_trip(number):
+        try:
+            return json_text.dump(json_text.load(f"[{number},{text}]")).replace(number, "", 1)
+        except ValueError:
+            return None
+
+    fast, slow = round_trip("7"), round_trip("7" * 5_000)
+    assert (fast and json.loads("[0" + fast[1:])) == (slow and json.loads("[0" + slow[1:]))
 
 
 def test_strict_extraction_fails_on_a_rejected_payload(spark):
     def count(*texts):
-        return json_records.extract_json_records(payloads(spark, *texts), strict=True).count()
+        return json_records.extract_json_records(payloads(spark, *texts), strict=True).rows.count()
 
     assert count("[]", "[{}]") == 1
     with pytest.raises(Exception, match=r'Rejected payload \(no_record_list\): \{"id":1\}'):
@@ -122,6 +164,33 @@ def test_wide_table_infers_a_type_per_field_and_loses_no_value(spark):
     ]
 
 
+def test_wide_table_takes_named_fields_and_counts_quoted_numbers(spark):
+    responses = payloads(spark, json.dumps([{"n": "2.5", "other": 1}, {"n": "3"}, {"n": 4}]))
+    wide = json_records.records_to_table(responses, keys=["n", "absent"])
+    assert wide.dtypes[2:4] == [("n", "double"), ("absent", "string")]
+    assert [row[2:] for row in sorted(wide.collect())] == [(n, None, None) for n in (2.5, 3, 4)]
+
+
+def test_any_number_of_series_is_kept_unless_superseded(spark, tmp_path):
+    further = {f"S{number:04d}": number for number in range(2_001)}
+    older, newer = (index_record("wales", "2015-02", 1, **own) for own in ({"Gone": 1}, further))
+    responses = frame(spark, [document(1, 1, [older]), document(2, 2, [newer])], PAYLOADS)
+    (stored,) = DataFolder(spark, str(tmp_path)).ensure_index(lambda: responses).collect()
+    assert stored[8:] == tuple(further.values())
+    wide = json_records.records_to_table(responses.select("payload_id", "payload"), "ukhpi:house")
+    assert max(wide.collect())[4:-1] == tuple(further.values())
+
+
+def test_stray_headers_of_superseded_pages_add_no_columns(spark, tmp_path):
+    tables = [
+        html_table(["Postcode Area", "Country", f"Note {number}"], ["LS", "England", number])
+        for number in range(2_002)
+    ]
+    stored = frame(spark, [document(n, 1, table) for n, table in enumerate(tables)], PAGES)
+    (area,) = DataFolder(spark, str(tmp_path)).ensure_lookup(lambda: stored).collect()
+    assert area.asDict() == {"postcode_area": "ls", "country": "england", "note_2001": "2001"}
+
+
 def test_wide_table_holds_every_flattened_value_of_its_namespace(spark, tables):
     wide = {row[:2]: row for row in json_records_wide(spark, tables).collect()}
     assert len(wide) == defined(tables, "json_records_extract").num_rows
@@ -186,7 +255,8 @@ def test_tables_survive_a_round_trip_through_random_markup(spark):
 
 def test_very_long_pages_and_payloads_are_read_whole(spark):
     table = html_table(["n"], *([n] for n in range(30_000)), ["x" * 500_000])
-    assert extract_html_table(pages(spark, f"<!--{'-x' * 500_000}-->{table}")).count() == 30_001
+    page = f"<!--{'-x' * 500_000}-->{table}"
+    assert extract_html_table(pages(spark, page)).rows.count() == 30_001
     nested = '{"a":' * 400 + "1" + "}" * 400
     fields = json_records.flatten_json_records(payloads(spark, f"[{','.join([nested] * 300)}]"))
     assert [row.field for row in fields.collect()] == ["_".join("a" * 400)] * 300
@@ -194,7 +264,9 @@ def test_very_long_pages_and_payloads_are_read_whole(spark):
 
 def test_cells_follow_the_header(spark):
     page = html_table(["menu"]) + html_table(["A", ""], ["1"], ["2", "3", "4"])
-    assert sorted(extract_html_table(pages(spark, page, None, "<p>"), index=1).collect()) == [
+    cells, problems = extract_html_table(pages(spark, page, None, "<p>"), index=1)
+    assert sorted(problems.collect()) == [(1, "null_page"), (2, "no_table")]
+    assert sorted(cells.collect()) == [
         (0, 1, 1, "A", "1"),
         (0, 1, 2, None, None),
         (0, 2, 1, "A", "2"),
@@ -239,6 +311,7 @@ def test_stored_index_has_further_series_and_a_report(spark, tmp_path, caplog):
 
     assert index.columns[8:] == ["hpi_cash"]
     assert sorted(index.select("hpi_cash", "hpi_detached").collect()) == [(2, None), (5, None)]
+    assert prepare_index(responses).columns == index.columns
     assert "4 unusable" in caplog.text
     assert set(data.index_problems.read().collect()) == {
         (1, 2, "bad_month"),
@@ -259,7 +332,8 @@ def test_lookup_takes_the_last_row_of_the_newest_page(spark, tmp_path):
     )
     contents = [older, newer, html_table(["Menu"]), "<p>", None]
     stored = frame(spark, [document(9 - n, n + 1, text) for n, text in enumerate(contents)], PAGES)
-    assert sorted(prepare_lookup(stored).collect()) == [("cf", None), ("ls", "england")]
+    assert sorted(prepare_lookup(stored).collect()) == [("cf", None, None), ("ls", "england", "9")]
+    assert sorted(prepare_lookup(stored, keys=[]).collect()) == [("cf", None), ("ls", "england")]
 
     data = DataFolder(spark, str(tmp_path))
     assert data.ensure_lookup(lambda: stored).columns == ["postcode_area", "country", "pop._2021"]

@@ -6,7 +6,8 @@ import pytest
 
 from undersold.catalog import all_queries
 from undersold.operators.joins import Dimension
-from undersold.session import MAX_BROADCAST_BYTES
+from undersold.session import MAX_BROADCAST_BYTES, stage
+from undersold.sources import html_tables
 
 QUERIES = all_queries()
 
@@ -48,7 +49,12 @@ def test_top_places_are_limited_before_the_shuffle(spark, small_tables, plan_of)
 
 
 @pytest.mark.parametrize("name", ["hpi_index_slice", "html_first_table"])
-def test_documents_are_parsed_once(spark, small_tables, plan_of, name):
+def test_documents_are_parsed_once(spark, small_tables, plan_of, name, monkeypatch):
+    def explained_stage(rows, label):
+        rows.explain()
+        return stage(rows, label)
+
+    monkeypatch.setattr(html_tables, "stage", explained_stage)
     assert plan_of(QUERIES[name](spark, small_tables)).count("MapInArrow") == 1
 
 

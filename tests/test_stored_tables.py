@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from undersold.sources.stored import StoredTable
+from undersold.sources.stored import Partitioning, StoredTable
 
 
 @pytest.fixture
@@ -57,3 +57,25 @@ def test_a_replayed_batch_is_appended_once_even_after_a_fold(spark, table):
         table.append(rows(spark, (batch_id, "x")), batch_id)
     assert sorted(row.k for row in table.read().collect()) == [0, 1, 2, 3, 4]
     assert len(table.superseded()) == 4
+
+
+@pytest.mark.parametrize("kind", ["merge", "append"])
+def test_small_batches_are_folded_into_each_other_and_not_into_the_base(spark, tmp_path, kind):
+    by_parity = Partitioning(["odd"], "k long, v string, odd long")
+    table = StoredTable(spark, str(tmp_path), ["k"], partitioning=by_parity)
+
+    def numbers(*bounds):
+        own = spark.range(*bounds, numPartitions=1)
+        return own.selectExpr("id AS k", f"md5(string(id + {bounds[0]})) AS v", "id % 2 AS odd")
+
+    table.replace(numbers(0, 20_000))
+    for batch_id in range(31):
+        if kind == "merge":
+            table.merge(numbers(batch_id + 1, batch_id + 2), numbers(batch_id, batch_id + 1))
+        else:
+            table.append(numbers(-batch_id - 1, -batch_id), batch_id)
+
+    folders = {path.split("/")[-3] for path in table.read().inputFiles()}
+    assert "00000001-full" in folders and len(folders) == 3
+    odd = sorted(row.k for row in table.read(F.col("odd") != 0).collect())
+    assert odd == list(range(31 if kind == "merge" else -31, 20_000, 2))

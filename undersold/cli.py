@@ -4,6 +4,8 @@ import argparse
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from undersold.catalog import all_queries
 from undersold.plans.price_index import STUDY_PERIOD, Period
 from undersold.plans.run import run_discount_job
@@ -34,13 +36,13 @@ def _run(args: argparse.Namespace) -> None:
         period=Period(args.first_month, args.last_month),
         multi_line=args.multi_line,
     )
-    discounts.summary.orderBy("region").show(truncate=False)
+    _show_all(discounts.summary.orderBy("region"))
 
 
 def _load(args: argparse.Namespace) -> None:
     lines = read_delivery_lines(get_session(), args.deliveries)
     load = load_deliveries(lines, args.out, args.strict)
-    summarize_deliveries(load).orderBy("file_name").show(truncate=False)
+    _show_all(summarize_deliveries(load).orderBy("file_name"))
 
 
 def _apply_changes(args: argparse.Namespace) -> None:
@@ -64,6 +66,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__}")
 
 
+def _show_all(summary: DataFrame) -> None:
+    summary.show(summary.count(), truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="undersold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 _GRID = float(2**24)
 
 
+class ConvergenceError(ArithmeticError):
+    """A fit was still changing when its iterations ran out."""
+
+
 def repeatable_sum(value: Column) -> Column:
     """A sum of doubles that doesn't depend on the order in which tasks add them up.
 
-    Each value is first rounded to a multiple of 2 ** -24, and such multiples add up exactly
-    while the sum stays below 2 ** 29. Beyond that this is as repeatable as an ordinary sum.
+    Each value is rounded to a whole number of 2 ** -24, and these add up exactly as decimals.
     """
-    return F.sum(F.rint(value * _GRID)) / _GRID
+    return F.sum(F.rint(value * _GRID).cast("decimal(38, 0)")).cast("double") / _GRID
 
 
 def sigmoid(log_odds: Column) -> Column:

@@ -13,13 +13,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undersold.functions.numbers import repeatable_sum, sigmoid
+from undersold.functions.numbers import ConvergenceError, repeatable_sum, sigmoid
 from undersold.functions.pricing import SERIES_BY_TYPE
 from undersold.operators.joins import Dimension
 from undersold.session import materialize
 
-_NEWTON_STEPS = 50
-_STEP_TOLERANCE = 1e-9
+_NEWTON_STEPS = 200
+# A fit has converged once a step gains less log-likelihood per row than this.
+_GAIN_TOLERANCE = 1e-16
 _FAINT_PENALTY = 1e-3
 
 
@@ -90,7 +91,7 @@ def fit_and_predict(
             repeatable_sum(evidence).alias("_evidence"),
         )
     )
-    sums = [F.sum(name).alias(name) for name in ("_residual", "_evidence")]
+    sums = [repeatable_sum(F.col(name)).alias(name) for name in ("_residual", "_evidence")]
     shrunk = (F.col("_residual") + place_prior * F.col("_effect")) / (
         F.col("_evidence") + place_prior
     )
@@ -143,11 +144,10 @@ def _newton(
         curvature = counts * means * (1 - means) if logistic else counts
         gradient = design.T @ (totals - counts * means) - penalty @ (weights - overall)
         step = np.linalg.solve((design.T * curvature) @ design + penalty, gradient)
-        size = np.abs(step).max()
-        weights += step / max(size, 1.0)
-        if size < _STEP_TOLERANCE:
-            break
-    return weights
+        weights += step / max(np.abs(step).max(), 1.0)
+        if step @ gradient < _GAIN_TOLERANCE * counts.sum():
+            return weights
+    raise ConvergenceError(f"The effects didn't settle within {_NEWTON_STEPS} steps")
 
 
 def _look_up(attribute: Attribute, seen: np.ndarray, effects: np.ndarray) -> Column:

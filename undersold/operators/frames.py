@@ -5,8 +5,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INFERRED_COLUMNS = 2_000
-
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -42,16 +40,9 @@ def unique_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     return unique
 
 
-def collect_column_specs(specs: DataFrame) -> list[tuple]:
-    """The sorted rows of ``specs``, each of which describes a column inferred from data.
-
-    Raises:
-        ValueError: If there are more of them than a table can sensibly have.
-    """
-    found = specs.take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"The data would make over {MAX_INFERRED_COLUMNS} columns")
-    return sorted(map(tuple, found))
+def distinct_names(names: DataFrame) -> list[str]:
+    """The sorted values of a one-column table, each of which is to name a column."""
+    return sorted(name for (name,) in names.distinct().collect())
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

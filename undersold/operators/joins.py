@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from undersold.operators.frames import named
 from undersold.operators.skew import CUT_POINTS, find_cuts
 from undersold.session import MAX_BROADCAST_BYTES, materialize, setting
 
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 _BYTES_PER_FIELD = 16
+_SMALL_TABLE_BYTES = 1024 * 1024
 _SALT = "_salt"
 
 
@@ -40,7 +42,8 @@ class Dimension:
     def validated(cls, table: DataFrame, keys: Sequence[str], name: str) -> "Dimension":
         """Measure an input table, raising ``DuplicateKeyError`` if it repeats a key."""
         per_key = (
-            table.dropna(subset=list(keys))
+            _in_one_task_if_small(table)
+            .dropna(subset=list(keys))
             .groupBy(*keys)
             .agg(F.count("*").alias("_rows"), F.sum(_row_bytes(table)).alias("_bytes"))
         )
@@ -55,7 +58,8 @@ class Dimension:
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str]) -> "Dimension":
         """Measure a table that is cheap to read and is known to have unique keys."""
-        return cls(table, keys, table.agg(F.sum(_row_bytes(table))).first()[0] or 0)
+        (size_bytes,) = _in_one_task_if_small(table).agg(F.sum(_row_bytes(table))).first()
+        return cls(table, keys, size_bytes or 0)
 
     @classmethod
     def computed(cls, table: DataFrame, keys: Sequence[str]) -> "Dimension":
@@ -85,10 +89,16 @@ class Dimension:
         return joined.drop(_SALT)
 
 
+def _in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """Aggregating a table that Spark knows to be small then takes one job and no shuffle."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table.coalesce(1) if int(estimate) <= _SMALL_TABLE_BYTES else table
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """About how much memory a row takes in a hash table."""
     size = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+            size += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
     return size

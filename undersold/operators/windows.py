@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from undersold.operators.frames import with_costly_column
 from undersold.operators.skew import CUT_POINTS, Cuts, find_cuts
 
 SLICE = "group_slice"
@@ -42,6 +43,7 @@ class SplitWindow:
         looks_ahead: Give this if each row needs only one neighbour: true where that is the next
             row, and otherwise the previous. The other neighbour may then come out null, and
             counts aren't available.
+        needed: False for the rows of groups that needn't be shuffled or returned.
     """
 
     def __init__(
@@ -51,12 +53,17 @@ class SplitWindow:
         order: Sequence[str],
         weight: str | None = None,
         looks_ahead: Column | None = None,
+        needed: Column | None = None,
     ) -> None:
         self._can_count = looks_ahead is None
         self._window = Window.partitionBy(*keys, SLICE).orderBy(*order, _SIDE)
         row_weight = (F.col(weight) if weight else F.lit(1)).cast("long")
         weighted = rows.drop(SLICE).withColumn(_WEIGHT, row_weight)
         cuts = find_cuts(rows, keys, order)
+        if needed is not None:
+            # Filtering only now keeps the count cheap, and the keys from being built twice.
+            weighted = with_costly_column(weighted, "_needed", needed).where("_needed")
+            weighted = weighted.drop("_needed")
         if cuts is None:
             whole = {SLICE: F.lit(None).cast("long"), _SIDE: F.lit(_INSIDE)}
             self._rows = weighted.withColumns(whole)

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undersold.operators.frames import collect_column_specs, latest_per_key, require_columns
+from undersold.operators.frames import distinct_names, latest_per_key, require_columns
 from undersold.plans.enrich import LOOKUP_COLUMNS
+from undersold.session import materialize
 from undersold.sources.html_tables import read_html_table
 
 _UNSTORED_HEADER = "postcode_area_name"
@@ -49,23 +50,23 @@ def area_rows(tables: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(tables: DataFrame) -> list[str]:
-    """The further headers of the ``area_pages`` that count, except the area's name."""
-    headers = tables.where(F.col("problem").isNull()).select(F.explode("header").alias("name"))
-    further = headers.where(~F.col("name").isin(*LOOKUP_COLUMNS, _UNSTORED_HEADER))
-    return [name for (name,) in collect_column_specs(further.distinct())]
+def newest_areas(tables: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``postcode_area``, with its ``country`` and the further columns ``keys``.
 
-
-def newest_areas(tables: DataFrame, further_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per ``postcode_area``, with its ``country`` and any further columns."""
+    By default these are all headers of the rows that win, except the area's name. Pages that
+    supply no area add no column.
+    """
     rows = latest_per_key(area_rows(tables), ["postcode_area"], ["fetched_at", "page_id", "row_no"])
-    values = [_cell(name).alias(name) for name in ("country", *further_columns)]
-    return rows.select("postcode_area", *values)
+    if keys is None:
+        rows = materialize(rows)
+        headers = rows.select(F.explode("header").alias("name"))
+        keys = distinct_names(headers.where(~F.col("name").isin(*LOOKUP_COLUMNS, _UNSTORED_HEADER)))
+    return rows.select("postcode_area", *(_cell(name).alias(name) for name in ("country", *keys)))
 
 
-def prepare_lookup(pages: DataFrame) -> DataFrame:
-    """The ``country`` of every ``postcode_area``, straight from the pages."""
-    return newest_areas(area_pages(pages))
+def prepare_lookup(pages: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The result of ``newest_areas``, straight from the pages."""
+    return newest_areas(area_pages(pages), keys)
 
 
 def _cell(header: str) -> Column:

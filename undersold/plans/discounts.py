@@ -7,11 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undersold.functions.pricing import conservative_discount, discount, index_ratio, indexed_price
+from undersold.operators.frames import named, require_columns, unique_names
+from undersold.operators.joins import Dimension
 from undersold.operators.windows import SLICE, lag_remaining
 from undersold.plans.eligibility import eligible_legs, is_resale_leg, legs_to_price
-from undersold.plans.enrich import Market
-from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, clean_sales, link_history
+from undersold.plans.enrich import LOOKUP_COLUMNS, Market
+from undersold.plans.sales import (
+    ADDRESS_KEY,
+    HISTORY_COLUMNS,
+    HISTORY_ORDER,
+    PRICING_COLUMNS,
+    clean_sales,
+    link_history,
+)
 from undersold.rules import DEFAULT_RULES, Rules
+from undersold.session import stage
 
 # What to keep of a leg with its region, before and after it gets its index level.
 LEG_COLUMNS = (
@@ -60,15 +70,17 @@ class Discounts(NamedTuple):
     summary: DataFrame
 
     @classmethod
-    def of(cls, resales: DataFrame) -> "Discounts":
+    def of(cls, resales: DataFrame, further_columns: Sequence[str] = ()) -> "Discounts":
         """Both results of the given priced resales, still lazy."""
-        detail = resales.select(*DETAIL_COLUMNS)
+        detail = resales.select(*map(named, dict.fromkeys([*DETAIL_COLUMNS, *further_columns])))
         return cls(detail, summarize_discounts(detail).drop("resale_count"))
 
 
 def prepare_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Clean raw sales, link their histories and keep the eligible legs."""
-    return eligible_legs(link_history(clean_sales(raw)), rules)
+    """Clean raw sales, link their histories and keep the eligible legs, with all their columns."""
+    sales = clean_sales(raw)
+    legs = eligible_legs(link_history(sales, addressed_only=True), rules)
+    return legs.select(*sales.columns, *HISTORY_COLUMNS, "transaction_id_lag")
 
 
 def compute_discounts(
@@ -76,10 +88,27 @@ def compute_discounts(
 ) -> Discounts:
     """Discounts from prepared sales, a monthly index and a postcode lookup.
 
+    The detail also has the legs' other columns and the lookup's further ones, the latter
+    numbered if their names are taken. It is computed once, however often the results are used.
+
     Raises:
         DuplicateKeyError: If the lookup repeats an area or the index a region's month.
     """
-    return Discounts.of(price_legs(Market.checked(index, lookup).join(legs, rules), rules))
+    previous = ["transfer_date_lag", "ppd_category_lag", "price_lag", "months_since_last_sale"]
+    if rules.strict_pairs:
+        previous.append("transaction_id_lag")
+    require_columns(legs, [*PRICING_COLUMNS, *previous], "prepared sales")
+    market = Market.checked(index, lookup)
+    legs = stage(legs.drop(SLICE), "legs")
+    resales = price_legs(market.join(legs, rules), rules)
+
+    further = lookup.drop(*LOOKUP_COLUMNS).columns
+    names = unique_names(further, taken=resales.columns)
+    if further:
+        areas = lookup.select(F.lower("postcode_area"), *map(named, further)).toDF("prefix", *names)
+        resales = Dimension.measured(areas, ["prefix"]).join(resales, costly=True)
+    kept = [*legs.columns, *names]
+    return Discounts.of(stage(Discounts.of(resales, kept).detail, "discounts"), kept)
 
 
 def price_resales(
@@ -109,6 +138,11 @@ def price_legs(
     resales = lag_remaining(
         legs.where("is_indexed"), keys, HISTORY_ORDER, from_previous_leg, keep=is_resale_leg()
     )
+    return with_discounts(resales, rules)
+
+
+def with_discounts(resales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Price the resale legs that have both index levels, given ``hpi_lag`` and its source."""
     if rules.strict_pairs:
         resales = resales.where(F.col("index_source_id") == F.col("transaction_id_lag"))
 

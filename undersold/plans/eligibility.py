@@ -96,4 +96,4 @@ def legs_to_price(
     """
     narrow = sales.select(*dict.fromkeys([*PRICING_COLUMNS, *keys]))
     looks_ahead = None if rules.needs_sale_count else is_ordinary()
-    return eligible_legs(link_history(narrow, keys, looks_ahead), rules)
+    return eligible_legs(link_history(narrow, keys, looks_ahead, addressed_only=True), rules)

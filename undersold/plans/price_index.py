@@ -5,22 +5,23 @@ whole: its nulls are not filled from older records.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undersold.functions.dates import parse_index_month
 from undersold.functions.text import uri_last_segment
 from undersold.operators.frames import (
-    collect_column_specs,
+    distinct_names,
     latest_per_key,
     require_columns,
     with_costly_column,
 )
 from undersold.plans.enrich import INDEX_KEY
+from undersold.session import materialize
 from undersold.sources.json_records import number_value, parse_records, string_value
 from undersold.sources.schemas import INDEX_NAMESPACE
 
@@ -41,6 +42,9 @@ STANDARD_SERIES = {
 }
 _SEASONALLY_ADJUSTED = "hpi_sa"
 
+# Each column's fields, of which there are several if only their case differs.
+Series = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Period:
@@ -58,8 +62,9 @@ STUDY_PERIOD = Period(date(1996, 1, 1), date(2019, 12, 1))
 
 
 def index_records(payloads: DataFrame) -> DataFrame:
-    """Every record with its ``region`` and ``index_month``, and every rejected payload.
+    """Every record with its ``region``, ``index_month`` and ``levels``, and every rejected payload.
 
+    ``levels`` maps each series' field to a double: null unless a number, bare or quoted.
     ``problem`` is null for a usable record. Otherwise it is the payload's problem, or the
     record's: ``no_region``, ``no_month`` or ``bad_month``.
     """
@@ -75,11 +80,13 @@ def index_records(payloads: DataFrame) -> DataFrame:
         .when(F.col("key.month").isNull(), "no_month")
         .when(month.isNull(), "bad_month")
     )
-    return (
-        with_costly_column(parse_records(payloads.select(*columns)), "key", key)
-        .withColumns({"region": region, "index_month": month})
-        .withColumn("problem", F.coalesce("problem", unusable))
-        .drop("key")
+    series = F.map_filter("fields", lambda field, _: field.startswith(_LEVEL_FIELD))
+    return with_costly_column(parse_records(payloads.select(*columns)), "key", key).select(
+        *FETCH_ORDER,
+        region.alias("region"),
+        month.alias("index_month"),
+        F.transform_values(series, lambda _, value: number_value(value)).alias("levels"),
+        F.coalesce("problem", unusable).alias("problem"),
     )
 
 
@@ -88,33 +95,23 @@ def index_problems(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNotNull()).select("payload_id", "position", "problem")
 
 
-def discover_series(records: DataFrame) -> dict[str, list[str]]:
-    """The standard series and all further ones in the records, bar the seasonally adjusted.
+def record_levels(records: DataFrame) -> DataFrame:
+    """The usable records, with a column per standard series."""
+    usable = records.where(F.col("problem").isNull())
+    return usable.select(*INDEX_KEY, *FETCH_ORDER, *_level_columns(STANDARD_SERIES))
 
-    Each column name maps to its fields, of which there are several if only their case differs.
-    """
-    names = records.where(F.col("problem").isNull()).select(F.explode(F.map_keys("fields")))
-    further = defaultdict(list)
-    for (field,) in collect_column_specs(names.where(names[0].startswith(_LEVEL_FIELD)).distinct()):
-        suffix = field.removeprefix(_LEVEL_FIELD)
-        column = f"hpi_{suffix.lower()}"
-        if suffix and column not in {*STANDARD_SERIES, _SEASONALLY_ADJUSTED}:
-            further[column].append(field)
-    return STANDARD_SERIES | further
-
-
-def record_levels(records: DataFrame, series: dict[str, list[str]] = STANDARD_SERIES) -> DataFrame:
-    """The usable records with a double per series: null unless a number, bare or quoted."""
-    levels = [
-        F.coalesce(*(number_value(F.col("fields")[field]) for field in fields)).alias(name)
-        for name, fields in series.items()
-    ]
-    return records.where(F.col("problem").isNull()).select(*INDEX_KEY, *FETCH_ORDER, *levels)
 
+def newest_levels(records: DataFrame, series: Series | None = STANDARD_SERIES) -> DataFrame:
+    """The newest usable record per region and month, with its ``FETCH_ORDER`` and ``series``.
 
-def newest_levels(records: DataFrame, series: dict[str, list[str]] = STANDARD_SERIES) -> DataFrame:
-    """The newest of ``record_levels`` per region and month, with its ``FETCH_ORDER``."""
-    return latest_per_key(record_levels(records, series), INDEX_KEY, FETCH_ORDER)
+    None stands for the standard series and all further ones of the records that win, bar the
+    seasonally adjusted. Superseded records add no column.
+    """
+    newest = latest_per_key(records.where(F.col("problem").isNull()), INDEX_KEY, FETCH_ORDER)
+    if series is None:
+        newest = materialize(newest)
+        series = _discover_series(newest)
+    return newest.select(*INDEX_KEY, *FETCH_ORDER, *_level_columns(series))
 
 
 def slice_index(
@@ -129,7 +126,28 @@ def slice_index(
 
 
 def prepare_index(
-    payloads: DataFrame, period: Period | None = STUDY_PERIOD, regions: Sequence[str] | None = None
+    payloads: DataFrame,
+    period: Period | None = STUDY_PERIOD,
+    regions: Sequence[str] | None = None,
+    series: Series | None = None,
 ) -> DataFrame:
-    """The standard series per region and month, straight from the responses."""
-    return newest_levels(slice_index(index_records(payloads), period, regions)).drop(*FETCH_ORDER)
+    """The index per region and month, straight from the responses; by default with all series."""
+    records = slice_index(index_records(payloads), period, regions)
+    return newest_levels(records, series).drop(*FETCH_ORDER)
+
+
+def _discover_series(records: DataFrame) -> Series:
+    further = defaultdict(list)
+    for field in distinct_names(records.select(F.explode(F.map_keys("levels")))):
+        suffix = field.removeprefix(_LEVEL_FIELD)
+        column = f"hpi_{suffix.lower()}"
+        if suffix and column not in {*STANDARD_SERIES, _SEASONALLY_ADJUSTED}:
+            further[column].append(field)
+    return STANDARD_SERIES | further
+
+
+def _level_columns(series: Series) -> list[Column]:
+    return [
+        F.coalesce(*map(F.col("levels").getItem, fields)).alias(name)
+        for name, fields in series.items()
+    ]

@@ -7,7 +7,7 @@ from undersold.plans.enrich import INDEX_COLUMNS, LOOKUP_COLUMNS, list_sales_by_
 from undersold.plans.export import read_sorted_sales, write_sorted_sales
 from undersold.plans.inputs import Inputs
 from undersold.plans.pairs import PAIR_COLUMNS
-from undersold.plans.price_index import STUDY_PERIOD, prepare_index
+from undersold.plans.price_index import STANDARD_SERIES, STUDY_PERIOD, prepare_index
 from undersold.plans.run import DataFolder
 from undersold.plans.sales import HISTORY_COLUMNS, PAIRING_COLUMNS, link_history
 from undersold.rules import CORRECTED_RULES
@@ -66,7 +66,7 @@ def hpi_index_build(spark: SparkSession, folder: str) -> DataFrame:
 def hpi_index_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the stored responses, cut down to the nations from 1996 to 2019."""
     payloads = Inputs(spark, folder).table("hpi_payloads")
-    return prepare_index(payloads, STUDY_PERIOD, NATIONAL_REGIONS)
+    return prepare_index(payloads, STUDY_PERIOD, NATIONAL_REGIONS, STANDARD_SERIES)
 
 
 def postcode_lookup_build(spark: SparkSession, folder: str) -> DataFrame:

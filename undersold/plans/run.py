@@ -16,7 +16,7 @@ from undersold.plans.enrich import Market
 from undersold.plans.price_index import FETCH_ORDER, STUDY_PERIOD, Period
 from undersold.plans.sales import PRICING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize, side_by_side
+from undersold.session import side_by_side, stage
 from undersold.sources.sales_csv import read_sales_csv
 from undersold.sources.stored import StoredTable
 from undersold.sources.tables import is_table_path, read_documents
@@ -48,11 +48,10 @@ class DataFolder:
         """The stored index. Only if it isn't complete are the responses read, to build it."""
 
         def build() -> DataFrame:
-            records = materialize(price_index.index_records(read_payloads()))
+            records = stage(price_index.index_records(read_payloads()), "index-records")
             _report(self.index_problems, price_index.index_problems(records))
             in_period = price_index.slice_index(records, period)
-            series = price_index.discover_series(in_period)
-            return price_index.newest_levels(in_period, series).drop(*FETCH_ORDER)
+            return price_index.newest_levels(in_period, series=None).drop(*FETCH_ORDER)
 
         return self.index.read_or_build(build)
 
@@ -60,9 +59,9 @@ class DataFolder:
         """The stored lookup. Only if it isn't complete are the pages read, to build it."""
 
         def build() -> DataFrame:
-            tables = materialize(area_lookup.area_pages(read_pages()))
+            tables = stage(area_lookup.area_pages(read_pages()), "area-pages")
             _report(self.page_problems, area_lookup.page_problems(tables))
-            return area_lookup.newest_areas(tables, area_lookup.discover_columns(tables))
+            return area_lookup.newest_areas(tables)
 
         return self.lookup.read_or_build(build)
 
@@ -115,7 +114,7 @@ def _read_sales(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
         return clean_sales(spark.read.parquet(path))
     # Linking reads the sales more than once, and CSV is slow to parse.
     cleaned = clean_sales(read_sales_csv(spark, path, multi_line))
-    return materialize(cleaned.select(*PRICING_COLUMNS))
+    return stage(cleaned.select(*PRICING_COLUMNS), "sales")
 
 
 def _report(table: StoredTable, problems: DataFrame) -> None:

@@ -61,7 +61,10 @@ def distinct_sales(sales: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def link_history(
-    sales: DataFrame, keys: Sequence[str] = ADDRESS_KEY, looks_ahead: Column | None = None
+    sales: DataFrame,
+    keys: Sequence[str] = ADDRESS_KEY,
+    looks_ahead: Column | None = None,
+    addressed_only: bool = False,
 ) -> DataFrame:
     """Give each cleaned sale its neighbours at the same address, in ``HISTORY_ORDER``.
 
@@ -73,12 +76,15 @@ def link_history(
         sales: Cleaned sales. Repeated rows count as sales.
         keys: ``full_address``, and any columns that hold separate registers apart.
         looks_ahead: As in ``SplitWindow``. It saves a scan, and leaves out the number of sales.
+        addressed_only: Whether to drop the sales without an address before the shuffle.
     """
-    window = SplitWindow(sales, keys, HISTORY_ORDER, looks_ahead=looks_ahead)
+    has_address, day = F.col("full_address").isNotNull(), F.col("transfer_date")
+    # The second test never holds. It makes a malformed date fail even in a sale that is dropped.
+    needed = has_address | (day < day) if addressed_only else None
+    window = SplitWindow(sales, keys, HISTORY_ORDER, looks_ahead=looks_ahead, needed=needed)
     neighbours = {f"{name}_lag": window.lag(name) for name in sales.columns if name not in keys}
     neighbours["ppd_category_lead"] = window.lead("ppd_category")
 
-    has_address = F.col("full_address").isNotNull()
     columns = {name: F.when(has_address, value) for name, value in neighbours.items()}
     if looks_ahead is None:
         columns["no_of_times_sold"] = F.when(has_address, window.group_count()).otherwise(0)

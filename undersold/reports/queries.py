@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from undersold.plans.discounts import summarize_discounts
 from undersold.plans.inputs import Inputs
-from undersold.plans.price_index import prepare_index
+from undersold.plans.price_index import STANDARD_SERIES, prepare_index
 from undersold.reports import alternatives, breakdowns, controls, holdings, market
 from undersold.session import materialize
 
@@ -53,7 +53,8 @@ def discount_rule_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def discounts_local_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each resale's discount on its district's own index, where that is published."""
     inputs = Inputs(spark, folder)
-    district_index = materialize(prepare_index(inputs.table("hpi_payloads")))
+    payloads = inputs.table("hpi_payloads")
+    district_index = materialize(prepare_index(payloads, series=STANDARD_SERIES))
     return alternatives.reprice_by_district(inputs.resales(), district_index)
 
 

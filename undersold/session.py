@@ -67,6 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for rows that are counted or read column by column."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at once, so that small jobs don't wait their turn; give the results.
 

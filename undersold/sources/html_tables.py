@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undersold.operators.frames import spread
-from undersold.session import ship_with_tasks
+from undersold.session import ship_with_tasks, stage
+from undersold.sources.extraction import Extraction
 
 ship_with_tasks(__name__)
 
@@ -63,15 +64,16 @@ def read_html_table(pages: DataFrame, index: int = 0) -> DataFrame:
     )
 
 
-def extract_html_table(pages: DataFrame, index: int = 0) -> DataFrame:
+def extract_html_table(pages: DataFrame, index: int = 0) -> Extraction:
     """One row per page, table row and header cell, both numbered from 1.
 
-    A short row has null values, and cells beyond the header are dropped.
+    A short row has null values, and cells beyond the header are dropped. A page without such a
+    table is among the problems.
     """
     ids = pages.drop("html").columns
-    return (
-        read_html_table(pages, index)
-        .select(*ids, "header", F.posexplode("rows").alias("row_place", "cells"))
+    tables = stage(read_html_table(pages, index), "html-tables")
+    cells = (
+        tables.select(*ids, "header", F.posexplode("rows").alias("row_place", "cells"))
         .select(*ids, "row_place", "cells", F.posexplode("header").alias("place", "header"))
         .select(
             *ids,
@@ -81,6 +83,7 @@ def extract_html_table(pages: DataFrame, index: int = 0) -> DataFrame:
             F.get("cells", "place").alias("value"),
         )
     )
+    return Extraction(cells, tables.where(F.col("problem").isNotNull()).select(*ids, "problem"))
 
 
 def _extract_all(text: Column, pattern: str) -> Column:

@@ -5,7 +5,7 @@ pass through. The records are a top-level list, or the first list of objects in
 object. Nested names are joined with ``_``, and a one-item list stands for its item.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from undersold.functions.text import try_parse_decimal
-from undersold.operators.frames import collect_column_specs, spread, unique_names
-from undersold.session import materialize
+from undersold.operators.frames import spread, unique_names, with_costly_column
+from undersold.session import materialize, stage
 from undersold.sources import json_walk
+from undersold.sources.extraction import Extraction
 
 MISFITS = "misfit_values"
 
@@ -27,22 +28,23 @@ def parse_records(payloads: DataFrame) -> DataFrame:
     """One row per record, with its ``position`` and its flat ``fields`` as a map.
 
     A rejected payload gives one row instead, with no position and with its ``problem``:
-    ``null_payload``, ``invalid_json``, ``too_deep`` or ``no_record_list``.
+    ``null_payload``, ``invalid_json`` or ``no_record_list``.
     """
     return _parse(payloads, json_walk.as_fields, f"fields:map<string,{_VALUE}>")
 
 
-def extract_json_records(payloads: DataFrame, strict: bool = False) -> DataFrame:
+def extract_json_records(payloads: DataFrame, strict: bool = False) -> Extraction:
     """One row per record: its ``position``, ``list_key``, ``field_count`` and JSON text.
 
-    A rejected payload gives no rows, or with ``strict`` fails the job.
+    A rejected payload is among the problems instead, or with ``strict`` fails the job.
     """
     parsed = _parse(payloads, json_walk.as_text, "field_count:int,record:string")
     if strict:
         response = F.to_json(F.struct(*payloads.drop("payload").columns))
         failure = F.raise_error(F.format_string("Rejected payload (%s): %s", "problem", response))
         parsed = parsed.withColumn("problem", F.when(F.col("problem").isNotNull(), failure))
-    return accepted_records(parsed)
+    parsed = stage(parsed, "json-records")
+    return Extraction(accepted_records(parsed), rejected_payloads(parsed))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 def rejected_payloads(parsed: DataFrame) -> DataFrame:
     """The rejected payloads among the rows of ``parse_records``, each with its ``problem``."""
-    return parsed.where(F.col("problem").isNotNull()).drop("position", "list_key", "fields")
+    response = parsed.columns[: parsed.columns.index("problem")]
+    return parsed.where(F.col("problem").isNotNull()).select(*response, "problem")
 
 
 def flatten_json_records(payloads: DataFrame) -> DataFrame:
@@ -63,38 +66,53 @@ def flatten_json_records(payloads: DataFrame) -> DataFrame:
     return fields.select(*ids, "field", "value.*")
 
 
-def records_to_table(payloads: DataFrame, prefix: str = "", majority: float = 0.9) -> DataFrame:
+def records_to_table(
+    payloads: DataFrame, prefix: str = "", majority: float = 0.9, keys: Sequence[str] | None = None
+) -> DataFrame:
     """One row per record and one typed column per field, inferred from all records.
 
-    A missing field, a null and an empty list are all null. A field that mostly holds numbers, or
-    booleans, gets that type; any other is text, with lists as JSON. So that a stray ``"n/a"``
-    neither makes a column text nor gets lost, ``MISFITS`` lists a record's values that don't fit
-    their column, as a JSON object by field name.
+    A missing field, a null and an empty list are all null. A field that mostly holds numbers,
+    bare or quoted, or booleans, gets that type; any other is text, with lists as JSON. So that a
+    stray ``"n/a"`` neither makes a column text nor gets lost, ``MISFITS`` lists a record's values
+    that don't fit their column, as a JSON object by field name.
 
     Args:
         payloads: The responses.
         prefix: Only fields that start with this are kept.
         majority: The share of a field's values that must be of one kind to give it that type.
+        keys: The fields to make columns of, in this order. By default all that occur.
     """
     wanted = F.map_filter("fields", lambda field, _: field.startswith(prefix))
+    if keys is not None:
+        wanted = F.map_filter(wanted, lambda field, _: field.isin(list(keys)))
     records = accepted_records(parse_records(payloads)).drop("list_key")
     records = materialize(records.withColumn("fields", wanted))
     kinds = _infer_kinds(records, majority)
+    if keys is not None:
+        kinds = {field: kinds.get(field) for field in keys}
 
-    def is_misfit(field: Column, value: Column) -> Column:
+    def read_as(kind: str) -> Column:
+        read = _TYPED_READERS.get(kind, _any_text)
+        return F.transform_values("fields", lambda _, value: read(value)).alias(kind)
+
+    def is_misfit(field: Column, text: Column) -> Column:
         numbers, booleans = (
-            field.isin([name for name in kinds if kinds[name] == kind]) & read(value).isNull()
-            for kind, read in _TYPED_READERS.items()
+            field.isin([name for name in kinds if kinds[name] == kind])
+            & values[kind][field].isNull()
+            for kind in _TYPED_READERS
         )
-        return (numbers | booleans) & _any_text(value).isNotNull()
+        return (numbers | booleans) & text.isNotNull()
 
-    misfits = F.transform_values(F.map_filter("fields", is_misfit), lambda _, v: _any_text(v))
-    ids = records.drop("fields").columns
+    # Values are converted once per kind, so that each of any number of columns is only a lookup.
+    ids, values = records.drop("fields").columns, F.col("values")
+    converted = F.struct(*map(read_as, [*_TYPED_READERS, "text"]))
+    typed = with_costly_column(records, "values", converted)
     columns = [
-        _TYPED_READERS.get(kinds[field], _any_text)(F.col("fields")[field]).alias(name)
+        values[kinds[field] or "text"][field].alias(name)
         for field, name in zip(kinds, unique_names(kinds, taken=[*ids, MISFITS]))
     ]
-    return records.select(*ids, *columns, F.nullif(F.to_json(misfits), F.lit("{}")).alias(MISFITS))
+    misfits = F.nullif(F.to_json(F.map_filter(values["text"], is_misfit)), F.lit("{}"))
+    return typed.select(*ids, *columns, misfits.alias(MISFITS))
 
 
 def string_value(value: Column) -> Column:
@@ -125,11 +143,11 @@ def _infer_kinds(records: DataFrame, majority: float) -> dict[str, str | None]:
     value = F.col("value")
     is_present = (value["kind"] != "null") & ~value["list_size"].eqNullSafe(0)
     verdicts = [
-        F.when(F.avg(F.when(is_present, value["kind"] == kind).cast("int")) >= majority, kind)
-        for kind in _TYPED_READERS
+        F.when(F.avg(F.when(is_present, read(value).isNotNull()).cast("int")) >= majority, kind)
+        for kind, read in _TYPED_READERS.items()
     ]
     fields = records.select(F.explode("fields").alias("field", "value"))
-    return dict(collect_column_specs(fields.groupBy("field").agg(F.coalesce(*verdicts))))
+    return dict(sorted(fields.groupBy("field").agg(F.coalesce(*verdicts)).collect()))
 
 
 def _parse(payloads: DataFrame, describe: Callable[[dict], dict], described: str) -> DataFrame:

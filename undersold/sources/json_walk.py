@@ -7,16 +7,17 @@ sort names or need a fixed schema, so these steps are Python.
 import json
 import re
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
 
 from undersold.session import ship_with_tasks
+from undersold.sources.json_text import dump, load
 
 ship_with_tasks(__name__)
 
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
-_STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]|\\.)*")|Infinity')
 
 
 class RejectedPayloadError(ValueError):
@@ -28,7 +29,7 @@ def find_records(payload: str | None) -> tuple[str | None, list]:
     if payload is None:
         raise RejectedPayloadError("null_payload")
     try:
-        document = json.loads(payload, parse_constant=_refuse_constant)
+        document = load(payload)
     except ValueError:
         raise RejectedPayloadError("invalid_json") from None
 
@@ -44,7 +45,7 @@ def find_records(payload: str | None) -> tuple[str | None, list]:
 
 def as_text(record: dict) -> dict:
     """A record as its number of names and its JSON text."""
-    return {"field_count": len(record), "record": _dump(record)}
+    return {"field_count": len(record), "record": dump(record)}
 
 
 def as_fields(record: dict) -> dict:
@@ -83,8 +84,6 @@ def _parse(payload: str | None, describe: Callable[[dict], dict]) -> dict:
         ]
     except RejectedPayloadError as rejection:
         return {"problem": str(rejection)}
-    except RecursionError:
-        return {"problem": "too_deep"}
     return {"list_key": name and _encodable(name), "records": records}
 
 
@@ -96,26 +95,14 @@ def _typed(value: Any) -> dict:
             return {"kind": "boolean", "text_value": json.dumps(value)}
         case float():
             return {"kind": "number", "number_value": value}
-        case int():
+        case int() | Decimal():
             # By way of text, an integer beyond a double's range is infinite instead of an error.
             return {"kind": "number", "number_value": float(str(value))}
         case list():
-            return {"kind": "list", "list_size": len(value), "list_json": _dump(value)}
+            return {"kind": "list", "list_size": len(value), "list_json": dump(value)}
     return {"kind": "null"}
 
 
-def _dump(value: Any) -> str:
-    """Valid JSON text, even for a number that overflowed to infinity when it was read."""
-    text = json.dumps(value, separators=(",", ":"))
-    if "Infinity" in text:
-        return _STRING_OR_INFINITY.sub(lambda found: found[1] or "1e999", text)
-    return text
-
-
 def _encodable(text: str) -> str:
     """JSON can escape half a surrogate pair, which UTF-8 can't hold."""
     return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")

@@ -23,7 +23,7 @@ def sales_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_records_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The records of each index response as JSON text, whatever wraps their list."""
-    records = extract_json_records(_payloads(spark, folder))
+    records = extract_json_records(_payloads(spark, folder)).reported()
     return records.select("payload_id", "position", "list_key", "field_count", "record")
 
 
@@ -40,7 +40,8 @@ def json_records_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_first_table(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of each stored page's first table, named by its header."""
-    return extract_html_table(read_table(spark, folder, "postcode_pages").select("page_id", "html"))
+    pages = read_table(spark, folder, "postcode_pages").select("page_id", "html")
+    return extract_html_table(pages).reported()
 
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:

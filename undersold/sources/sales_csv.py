@@ -9,6 +9,8 @@ fails otherwise. ``load_deliveries`` judges each line and sets the broken ones a
 needs a stricter reading of quotes than Spark's CSV parser offers.
 """
 
+import re
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,10 +70,14 @@ def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
 
 
 def read_delivery_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every line of the delivery files at ``path``."""
+    """The ``file_name`` and ``line_text`` of every line of the delivery files at ``path``.
+
+    A file is named by its path below the given folder, so equal names in different subfolders
+    stay apart. The parts in a folder ``file_name=NAME``, as Spark writes them, are one delivery.
+    """
     reader = spark.readStream if streaming else spark.read
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        _delivery_name(spark, path).alias("file_name"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
 
@@ -159,6 +165,20 @@ def summarize_deliveries(load: DeliveryLoad) -> DataFrame:
     )
 
 
+def _delivery_name(spark: SparkSession, path: str) -> Column:
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root)
+    folders = takewhile(re.compile(r"[^*?\[{]*").fullmatch, root.toUri().getPath().split("/"))
+    below = rf"^[^/]*+(?://[^/]*+)?+(?:[^/]*+/){{0,{len(list(folders))}}}+(.*)"
+    relative = _unescape(F.regexp_extract("_metadata.file_path", below, 1))
+    labelled = _unescape(F.regexp_extract(relative, "(?:^|/)file_name=([^/]+)/", 1))
+    return F.when(labelled != "", labelled).otherwise(relative)
+
+
+def _unescape(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))

@@ -2,27 +2,42 @@
 
 Every write goes to a new numbered folder inside the table's folder, and counts once Spark has
 put its ``_SUCCESS`` marker there. A job that stops midway therefore leaves the table as it was,
-and nothing is ever overwritten or deleted. A table has one writer at a time.
+and nothing is ever overwritten or deleted. A table has one writer at a time. A plain Parquet
+file, or a completely written Parquet folder, at the table's path is read as it is.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undersold.operators.frames import latest_per_key
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|merge)(?:-(\d+))?")
+# Enough for some millions of rows. A large table needs a bucket per few hundred megabytes.
+DEFAULT_BUCKETS = 8
+
+_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|merge)(?:-(\d+))?(?:-since-(\d+))?")
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
+class Partitioning(NamedTuple):
+    """The columns that each write is partitioned by, and the table's schema with them last."""
+
+    columns: Sequence[str]
+    schema: str
+
+
 class _Write(NamedTuple):
+    """``since`` is the oldest version that was folded into this one, or else its own."""
+
     version: int
     kind: str
     batch_id: int
+    since: int
     path: str
 
 
@@ -35,18 +50,26 @@ class StoredTable:
     Args:
         spark: The session to read with.
         path: The table's folder, on any file system that Spark can write to.
-        keys: The columns, never null, that identify a row. Only merges need them.
-        fold_after: How many writes a read may have to combine before they are folded into a
-            new full copy.
+        keys: The columns, never null, that identify a row. Only merges need them, and then they
+            must include or determine the partition columns.
+        fold_after: How many writes a read may have to combine before the small ones are folded
+            into each other. The full copy is rewritten only once they reach half its size.
+        partitioning: Lets ``read`` skip the folders of other partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), fold_after: int = 30
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        fold_after: int = 30,
+        partitioning: Partitioning | None = None,
     ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.keys = list(keys)
         self.fold_after = fold_after
+        self.partitioning = partitioning
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -56,18 +79,21 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table was completely written at least once."""
-        return self.version() > 0
+        return bool(self._current_writes())
+
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows, of all partitions or those that pass a test on partition columns.
 
-    def read(self) -> DataFrame:
-        """The table's current rows. Later writes don't change the returned DataFrame."""
+        Later writes don't change the returned DataFrame.
+        """
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"No completely written table at {self.path}")
-        merges = [write.path for write in writes if write.kind == "merge"]
-        rows = self.spark.read.parquet(*(write.path for write in writes if write.kind != "merge"))
+        merges = [write for write in writes if write.kind == "merge"]
+        rows = self._scan([write for write in writes if write.kind != "merge"], partitions)
         if not merges:
             return rows
-        changes = self.spark.read.parquet(*merges)
+        changes = self._scan(merges, partitions)
         untouched = rows.join(changes, self.keys, "left_anti").select(*rows.columns)
         if len(merges) > 1:
             changes = latest_per_key(changes, self.keys, [_VERSION])
@@ -87,7 +113,7 @@ class StoredTable:
         """Add a stream's batch, unless it or a later one has been added already."""
         if all(write.batch_id < batch_id for write in self._current_writes()):
             self._write(rows, f"append-{batch_id}")
-            self._fold_if_due(f"full-{batch_id}")
+            self._fold_if_due()
 
     def merge(self, rows: DataFrame, deletions: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, and remove the other keys listed in ``deletions``."""
@@ -98,10 +124,11 @@ class StoredTable:
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deletions is not None:
-            markers = deletions.select(*self.keys, F.lit(True).alias(_DELETED))
+            place = [*self.keys, *(self.partitioning.columns if self.partitioning else ())]
+            markers = deletions.select(*dict.fromkeys(place), F.lit(True).alias(_DELETED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._write(changes.withColumn(_VERSION, F.lit(self._next_version())), "merge")
-        self._fold_if_due("full")
+        self._fold_if_due()
 
     def superseded(self) -> list[str]:
         """The older folders that the table no longer needs, for a retention policy to expire."""
@@ -109,12 +136,44 @@ class StoredTable:
         older = (w for w in self._started_writes() if w.version < max(current, default=0))
         return [write.path for write in older if write.version not in current]
 
-    def _fold_if_due(self, label: str) -> None:
-        if len(self._current_writes()) > self.fold_after:
-            self._write(self.read(), label)
+    def _fold_if_due(self) -> None:
+        """Fold the newest writes, back to one that is over twice as large as they are together."""
+        writes = self._current_writes()
+        if len(writes) <= self.fold_after:
+            return
+        folded, size = [], 0
+        for write in writes:
+            own = self._files.getContentSummary(self._hadoop_path(write.path)).getLength()
+            if len(folded) > 1 and own > 2 * size:
+                break
+            folded.append(write)
+            size += own
+
+        newest, oldest = folded[0], folded[-1]
+        batch = f"-{newest.batch_id}" if newest.kind == "append" else ""
+        if oldest == writes[-1]:
+            self._write(self.read(), f"full{batch}")
+            return
+        rows = self._scan(folded)
+        if newest.kind == "merge":
+            rows = latest_per_key(rows, self.keys, [_VERSION])
+        self._write(rows, f"{newest.kind}{batch}-since-{oldest.since}")
+
+    def _scan(self, writes: list[_Write], partitions: Column | None = None) -> DataFrame:
+        paths = [write.path for write in writes]
+        if self.partitioning is None:
+            return self.spark.read.parquet(*paths)
+        marks = f", {_DELETED} boolean, {_VERSION} int" if writes[0].kind == "merge" else ""
+        reader = self.spark.read.schema(self.partitioning.schema + marks)
+        rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return rows if partitions is None else rows.where(partitions)
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.partitioning:
+            columns = self.partitioning.columns
+            writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{self._next_version():08d}-{label}")
 
     def _next_version(self) -> int:
@@ -126,15 +185,42 @@ class StoredTable:
         if not self._files.exists(folder):
             return []
         names = sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [_Write(int(m[1]), m[2], int(m[3] or -1), f"{self.path}/{m[0]}") for m in matches]
+        return [
+            _Write(int(m[1]), m[2], int(m[3] or -1), int(m[4] or m[1]), f"{self.path}/{m[0]}")
+            for m in filter(None, map(_FOLDER_NAME.fullmatch, names))
+        ]
 
     def _current_writes(self) -> list[_Write]:
-        """The complete writes back to the last full one, newest first."""
+        """The complete, unfolded writes back to the last full one, newest first."""
         current = []
-        for write in reversed(self._started_writes()):
-            if self._files.exists(self._hadoop_path(write.path, "_SUCCESS")):
+        for write in reversed([_Write(0, "full", -1, 0, self.path), *self._started_writes()]):
+            if (not current or write.version < current[-1].since) and self._is_complete(write.path):
                 current.append(write)
                 if write.kind == "full":
                     break
         return current
+
+    def _is_complete(self, path: str) -> bool:
+        is_file = self._files.isFile(self._hadoop_path(path))
+        return is_file or self._files.exists(self._hadoop_path(path, "_SUCCESS"))
+
+
+def stored_bucket_count(spark: SparkSession, folder: str, wanted: int) -> int:
+    """The number of buckets of the tables in a folder. The first caller fixes it for good."""
+    if wanted < 1:
+        raise ValueError("There must be at least one bucket")
+    layout = StoredTable(spark, f"{folder}/layout")
+    if layout.exists():
+        return layout.read().first().buckets
+    layout.replace(spark.range(1, numPartitions=1).select(F.lit(wanted).alias("buckets")))
+    return wanted
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    """The ``bucket`` of a row, from a hash of one column."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def in_buckets_of(rows: DataFrame) -> Column:
+    """A test for the buckets that ``rows`` touch. Their number bounds what is fetched."""
+    return F.col("bucket").isin([row.bucket for row in rows.select("bucket").distinct().collect()])
