@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, sale
 from tests.compare import assert_same_rows, defined
-from undersold.models import mixture, queries
+from undersold.functions.numbers import ConvergenceError, repeatable_sum
+from undersold.models import effects, mixture, queries
 from undersold.models.predictions import predict_prices, score_forced_resales
 from undersold.models.regression import least_squares
 from undersold.models.segments import FEATURES, segment_districts
@@ -133,47 +134,18 @@ def test_mixture_of_too_few_or_equal_values(spark):
         assert component.weight > 0 and component[1:] == pytest.approx((0.9, 0.01))
 
 
-def test_planted_repossessions_are_recovered(spark):
-    rng = np.random.default_rng(4)
-    planted = {
-        "market_price": rng.normal(0, 0.05, 600).tolist() + [-0.45],
-        "repossession": rng.normal(0.3, 0.07, 300).tolist(),
-        "price_error": [0.95, -9.0],
-        "portfolio_deal": [0.3, 0.3],
-    }
-    truth = [(kind, discount) for kind, discounts in planted.items() for discount in discounts]
-    rows = [
-        sale("B", "2015-02-10", 20_000 + n * (kind != "portfolio_deal") + (n == 0) * 5_000)
-        | {"transaction_id": str(n), "paon": str(n)}
-        for n, (kind, _) in enumerate(truth)
-    ]
-    sales = clean_sales(frame(spark, rows, SALES))
-    discounts = [(str(n), "wales", discount) for n, (_, discount) in enumerate(truth)]
-    priced = frame(spark, discounts, "transaction_id string, region string, discount double")
-    verdicts = mixture.identify_repossessions(sales.join(priced, "transaction_id"), sales)
-
-    found = dict(verdicts.select("transaction_id", "verdict").collect())
-    hits = [found[str(n)] == kind for n, (kind, _) in enumerate(truth)]
-    assert np.mean(hits) > 0.97 and hits[600] and all(hits[-4:])
-    summary = mixture.summarize_repossessions(verdicts).first()
-    assert summary.repossession_discount == pytest.approx(0.3, abs=0.02)
-    assert summary.published_discount < 0.2
-
-
-def test_repossession_verdicts_add_up_to_their_summary(spark, tables, resales):
-    verdicts = queries.repossession_identification(spark, tables).toPandas()
-    priced = resales.dropna(subset="discount")
-    assert sorted(verdicts.transaction_id) == sorted(priced.transaction_id)
-    repossessions = verdicts.query("verdict == 'repossession'").groupby("region")
-    published = resales.query("discount > 0").groupby("region").discount.mean()
-    for row in queries.repossession_discount_summary(spark, tables).collect():
-        own = repossessions.get_group(row.region)
-        assert (row.repossession_count, row.published_discount) == pytest.approx(
-            (len(own), published[row.region])
-        )
-        assert [row.repossession_discount, *own.repossession_discount] == pytest.approx(
-            [own.discount.mean()] * (len(own) + 1)
-        )
+def test_a_fit_that_does_not_converge_fails(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(mixture, "_MAX_ITERATIONS", 2)
+    with pytest.raises(ConvergenceError, match="mixture"):
+        mixture.fit_mixture(spark.range(50).select((F.col("id") / 100).alias("discount")))
+    monkeypatch.setattr(effects, "_NEWTON_STEPS", 1)
+    with pytest.raises(ConvergenceError, match="effects"):
+        queries.hedonic_price_model(spark, small_tables)
+
+
+def test_sums_stay_repeatable_at_any_size(spark):
+    values = frame(spark, [(2.0**60,), (0.25,), (-(2.0**60),)], "value double").coalesce(1)
+    assert values.agg(repeatable_sum(F.col("value"))).first()[0] == 0.25
 
 
 def test_segments_are_nearly_as_tight_as_the_best_of_many_tries(spark, tables):

@@ -12,22 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undersold.audits.register import DEAL_KEY, deal_candidates
-from undersold.functions.numbers import sigmoid
-from undersold.operators.joins import Dimension
-from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize
+from undersold.functions.numbers import ConvergenceError, sigmoid
 
 # Discounts outside this range are taken to be mistyped prices.
 PLAUSIBLE_DISCOUNTS = (-0.5, 0.9)
 MIN_RESALES = 20
 MIN_DEVIATION = 0.01
-REPOSSESSION = "repossession"
 
 # A hundredth of the narrowest component, so the plausible range has 14,001 bins.
 _BIN_WIDTH = 0.0001
 _TOLERANCE = 1e-11
-_MAX_ITERATIONS = 20_000
+_MAX_ITERATIONS = 1_000_000
 _COMPONENTS = pa.schema(
     {
         "component": pa.string(),
@@ -95,50 +90,6 @@ def with_forced_probability(resales: DataFrame, mixture: Mixture | None) -> Data
     return resales.withColumn("forced_probability", F.when(_is_plausible(), chance).cast("double"))
 
 
-def identify_repossessions(
-    resales: DataFrame, sales: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Give each priced resale a ``verdict``, from its discount and the sales around it.
-
-    The verdict is the first that applies: ``portfolio_deal`` if another home of its postcode
-    went for the same price that day; ``price_error`` if its discount isn't plausible;
-    ``undecided`` if there are too few resales for a fit; ``repossession`` if it sold at a loss
-    and is more likely forced than not; otherwise ``market_price``.
-    """
-    priced = resales.select("transaction_id", "region", "discount", *DEAL_KEY).dropna()
-    deals = (
-        deal_candidates(sales, rules)
-        .groupBy(*DEAL_KEY)
-        .agg((F.min("full_address") != F.max("full_address")).alias("is_deal"))
-        .where("is_deal")
-    )
-    chance = F.col("forced_probability")
-    verdict = (
-        F.when(F.col("is_deal"), "portfolio_deal")
-        .when(~_is_plausible(), "price_error")
-        .when(chance.isNull(), "undecided")
-        .when((chance > 0.5) & (F.col("discount") > 0), REPOSSESSION)
-        .otherwise("market_price")
-    )
-    judged = materialize(Dimension.computed(deals, DEAL_KEY).join(priced, costly=True))
-    mixture = fit_mixture(judged.where(F.col("is_deal").isNull()))
-    return with_forced_probability(judged, mixture).select(
-        "transaction_id", "region", "discount", chance, verdict.alias("verdict")
-    )
-
-
-def summarize_repossessions(verdicts: DataFrame) -> DataFrame:
-    """Per region, the repossessions' share and mean discount beside the published mean."""
-    discount, is_repossession = F.col("discount"), F.col("verdict") == REPOSSESSION
-    return verdicts.groupBy("region").agg(
-        F.count("*").alias("resale_count"),
-        F.count_if(is_repossession).alias("repossession_count"),
-        F.avg(is_repossession.cast("double")).alias("repossession_share"),
-        F.avg(F.when(is_repossession, discount)).alias("repossession_discount"),
-        F.avg(F.when(discount > 0, discount)).alias("published_discount"),
-    )
-
-
 def _is_plausible() -> Column:
     return F.col("discount").between(*PLAUSIBLE_DISCOUNTS)
 
@@ -152,11 +103,11 @@ def _maximise(values: np.ndarray, shares: np.ndarray) -> list[Component]:
         either = np.logaddexp(*joint)
         likelihood = shares @ either
         if likelihood - previous < _TOLERANCE:
-            break
+            return [Component(*row) for row in np.hstack([weights, means, deviations]).tolist()]
         previous = likelihood
         claims = np.maximum(shares * np.exp(joint - either), np.finfo(float).tiny)
         weights = claims.sum(axis=1, keepdims=True)
         means = (claims * values).sum(axis=1, keepdims=True) / weights
         variances = (claims * (values - means) ** 2).sum(axis=1, keepdims=True) / weights
         deviations = np.maximum(np.sqrt(variances), MIN_DEVIATION)
-    return [Component(*row) for row in np.hstack([weights, means, deviations]).tolist()]
+    raise ConvergenceError(f"The mixture didn't settle within {_MAX_ITERATIONS} iterations")

@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from undersold.models import means, mixture, predictions, regression, repeat_sales, segments
+from undersold.models import (
+    means,
+    mixture,
+    predictions,
+    regression,
+    repeat_sales,
+    repossessions,
+    segments,
+)
 from undersold.operators.joins import Dimension
+from undersold.plans.discounts import summarize_discounts
 from undersold.plans.inputs import Inputs
 from undersold.session import materialize
 
@@ -70,16 +79,18 @@ def resale_forced_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repossession_identification(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each resale is a true repossession, and its nation's discount on those alone."""
+    """Whether each category b sale is a repossession, and its nation's discount on those alone."""
     verdicts = _repossession_verdicts(spark, folder)
-    restated = mixture.summarize_repossessions(verdicts).select("region", "repossession_discount")
+    restated = repossessions.summarize_repossessions(verdicts)
     joined = Dimension.computed(restated, ["region"]).join(verdicts)
     return joined.select(*verdicts.columns, "repossession_discount")
 
 
 def repossession_discount_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each nation's discount restated for true repossessions, beside the published mean."""
-    return mixture.summarize_repossessions(_repossession_verdicts(spark, folder))
+    restated = repossessions.summarize_repossessions(_repossession_verdicts(spark, folder))
+    published = summarize_discounts(Inputs(spark, folder).resales()).select("region", "discount")
+    return restated.join(published.toDF("region", "published_discount"), "region", "left")
 
 
 def district_market_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,4 +100,5 @@ def district_market_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def _repossession_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return mixture.identify_repossessions(inputs.resales(), inputs.sales)
+    evidence = repossessions.gather_evidence(inputs.sales, inputs.market)
+    return repossessions.identify_repossessions(evidence)
