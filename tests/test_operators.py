@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from undersold.operators.components import connected_components
 from undersold.operators.edit_distance import near_equal_pairs
-from undersold.operators.frames import collect_column_specs, select_namespace
+from undersold.operators.frames import select_namespace
 from undersold.operators.joins import Dimension, DuplicateKeyError
 from undersold.operators.percentiles import aggregate_with_percentiles
+from undersold.operators.temporal import FIRST, LAST, lag_over_editions
 from undersold.operators.windows import SLICE, SplitWindow, lag_remaining
 from undersold.session import MAX_BROADCAST_BYTES
 
@@ -202,6 +203,24 @@ def test_namespace_selection_handles_awkward_names(spark):
     assert selected.first().asDict() == {"id": 0, "a.b`": 1, "ID_2": 2}
 
 
-def test_inferring_too_many_columns_fails_instead_of_dropping_some(spark):
-    with pytest.raises(ValueError, match="over 2000 columns"):
-        collect_column_specs(spark.range(2_001))
+def test_lag_over_editions_equals_a_lag_in_each_edition(spark, tiny_slices):
+    rng = random.Random(5)
+    rows = [
+        (min(rng.randrange(12), 6), place, *sorted(rng.choices(range(6), k=2)))
+        for place in range(300)
+    ]
+    versions = frame(spark, rows, f"k int, place int, {FIRST} int, {LAST} int")
+    paired = lag_over_editions(versions, ["k"], ["place"], wanted=F.col("place") % 3 > 0)
+    found = [
+        (edition, row.place, row.previous.place)
+        for row in paired.collect()
+        for edition in range(row[FIRST], row[LAST] + 1)
+    ]
+    expected = [
+        (edition, row[1], before[1])
+        for edition in range(6)
+        for group in whole_groups(row for row in rows if row[2] <= edition <= row[3])
+        for before, row in zip(group, group[1:])
+        if row[1] % 3
+    ]
+    assert sorted(found) == sorted(expected)

@@ -97,8 +97,8 @@ def test_repeated_changes_are_counted_once_across_batches(inputs, lookup, delive
 
 def test_late_sales_create_alter_and_withdraw_resales(inputs, index, lookup, deliver):
     job = deliver("price_paid", DiscountMaintainer, index, lookup)
-    assert_same_rows(job.discounts.table.read(), defined(inputs.folder, "resale_discounts"))
-    assert job.sales.read().count() == inputs.sales.count()
+    assert_same_rows(job.discounts.read(), defined(inputs.folder, "resale_discounts"))
+    assert job.discounts.sales.read().count() == inputs.sales.count()
 
 
 def test_a_late_response_does_not_override_a_newer_one(inputs, index, lookup, deliver):

@@ -84,12 +84,9 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tables, tmp_path)
     inputs = Inputs(spark, tables)
     discounts = DiscountTable(spark, str(tmp_path), inputs.market)
     discounts.rebuild(inputs.sales)
-    changed = [
-        discounts.apply_changes(inputs.table("price_paid"), inputs.table("price_paid_updates"))
-        for _ in range(2)
-    ]
+    changed = [discounts.apply_changes(inputs.table("price_paid_updates")) for _ in range(2)]
     assert [differences.isEmpty() for differences in changed] == [False, True]
-    assert_same_rows(discounts.table.read(), defined(tables, "merged_resale_discounts"))
+    assert_same_rows(discounts.read(), defined(tables, "merged_resale_discounts"))
 
 
 def test_a_second_upsert_writes_no_index_row(spark, small_tables, tmp_path):

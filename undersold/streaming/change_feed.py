@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from undersold.functions.dates import utc_date
 from undersold.plans.enrich import area_dimension, join_postcode_area
 from undersold.session import materialize
-from undersold.sources.stored import StoredTable
+from undersold.sources.stored import DEFAULT_BUCKETS, StoredTable
 from undersold.streaming.job import StreamingJob
 from undersold.updates.changes import ADDED, CHANGED, DELETED, has_status, is_valid_change
 from undersold.updates.register import SalesRegister
@@ -18,9 +18,11 @@ _ACTIVITY_KEY = ("release_date", "region")
 class RegisterUpdater(StreamingJob):
     """Keeps a stored register current, starting it from the full file ``raw_sales``."""
 
-    def __init__(self, spark: SparkSession, folder: str, raw_sales: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, raw_sales: DataFrame, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
         super().__init__(spark, folder)
-        self.register = SalesRegister(spark, folder)
+        self.register = SalesRegister(spark, folder, buckets)
         self.register.create(raw_sales)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -17,21 +17,20 @@ from undersold.plans.enrich import (
     join_postcode_area,
 )
 from undersold.plans.price_index import index_problems, index_records
-from undersold.plans.sales import PRICING_COLUMNS, clean_sales
+from undersold.plans.sales import clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
 from undersold.session import materialize, side_by_side
-from undersold.sources.stored import StoredTable
+from undersold.sources.stored import DEFAULT_BUCKETS, StoredTable
 from undersold.streaming.job import StreamingJob
 from undersold.updates.discount_table import DiscountTable
 from undersold.updates.index_table import IndexTable
 
 
 class DiscountMaintainer(StreamingJob):
-    """Takes a stream of raw sales and reprices the addresses that each batch touches.
+    """Takes a stream of raw sales and reprices the ends of the histories that a batch touches.
 
     Attributes:
-        sales: The cleaned sales so far.
-        discounts: Their resales' discounts.
+        discounts: The cleaned sales so far, and their resales' discounts.
 
     Raises:
         DuplicateKeyError: If the lookup or the index repeats a key.
@@ -44,20 +43,14 @@ class DiscountMaintainer(StreamingJob):
         index: DataFrame,
         lookup: DataFrame,
         rules: Rules = DEFAULT_RULES,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, folder)
-        market = Market.checked(index, lookup)
-        self.sales = StoredTable(spark, f"{folder}/sales")
-        self.discounts = DiscountTable(spark, f"{folder}/discounts", market, rules)
+        self.discounts = DiscountTable(spark, folder, Market.checked(index, lookup), rules, buckets)
 
     def process_batch(self, raw_sales: DataFrame, batch_id: int) -> None:
         """Store one batch and bring the discounts up to date with it."""
-        arrivals = clean_sales(raw_sales).select(*PRICING_COLUMNS)
-        self.sales.append(arrivals, batch_id)
-        if self.discounts.table.exists():
-            self.discounts.refresh(self.sales.read(), arrivals)
-        else:
-            self.discounts.rebuild(self.sales.read())
+        self.discounts.add_sales(clean_sales(raw_sales), batch_id)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process_batch)

@@ -45,7 +45,7 @@ def stream_resale_discounts(spark: SparkSession, folder: str) -> DataFrame:
     index, lookup = map(Inputs(spark, folder).table, ["hpi_monthly", "postcode_areas"])
     job = DiscountMaintainer(spark, scratch_path(spark, "discount-stream"), index, lookup)
     job.catch_up(stream_table(spark, folder, "price_paid", schemas.SALES))
-    return job.discounts.table.read().select(
+    return job.discounts.read().select(
         "transaction_id",
         "region",
         "transfer_date",

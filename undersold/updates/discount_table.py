@@ -1,71 +1,171 @@
-"""Stored resale discounts that are refreshed address by address instead of rebuilt.
+"""Stored resale discounts that are refreshed where sales change, instead of rebuilt.
 
-A discount depends only on the sales of its own address. But a late, corrected, moved or deleted
-sale can create, alter or withdraw other resales there, so touched addresses are priced afresh.
+A discount depends only on the earlier sales of its own address. So a sale that comes, changes
+or goes can alter only the resales from its day on, and just that end of the history is priced
+again. It needs two things from before: the last sale, and the last leg that remained. The legs
+are therefore stored too, in one table with the resales.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from undersold.functions.text import strip_braces
+from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
-from undersold.plans.discounts import DETAIL_COLUMNS, price_resales
+from undersold.operators.windows import SLICE
+from undersold.plans.discounts import DETAIL_COLUMNS, price_legs
+from undersold.plans.eligibility import is_ordinary, legs_to_price
 from undersold.plans.enrich import Market
-from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS, clean_sales
+from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize
-from undersold.sources.schemas import SALE_COLUMNS
-from undersold.sources.stored import StoredTable
+from undersold.session import side_by_side, stage
+from undersold.sources.stored import (
+    DEFAULT_BUCKETS,
+    Partitioning,
+    StoredTable,
+    bucket_of,
+    in_buckets_of,
+    stored_bucket_count,
+)
 from undersold.updates.changes import SALE_KEY, deciding_changes
+from undersold.updates.sales_table import (
+    STORED_SALE_KEY,
+    UNDATED,
+    ReadSales,
+    day_number,
+    history_ends,
+    partitioned,
+    sales_table,
+)
+
+_LEG_KEY = ("bucket", *SALE_KEY)
+_LEG_COLUMNS = (*SALE_KEY, *ADDRESS_KEY, "transfer_date", "hpi")
+_LEG_SCHEMA = (
+    "transaction_id string, region string, full_address string, postcode string, district string, "
+    "property_type string, tenure string, new_build boolean, transfer_date date, price long, "
+    "transfer_date_lag date, price_lag long, months_since_last_sale int, hpi double, "
+    "hpi_lag double, hpi_ratio double, expected_price double, discount double, "
+    "discount_conservative double, bucket int"
+)
 
 
 class DiscountTable:
-    """The per-resale detail as a stored table, priced on a fixed index, lookup and rules."""
+    """Sales and their resales as stored tables, priced on a fixed index, lookup and rules.
+
+    Attributes:
+        sales: The cleaned sales.
+        legs: Every eligible leg that has an index month. A priced resale has its whole detail.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, market: Market, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        path: str,
+        market: Market,
+        rules: Rules = DEFAULT_RULES,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
-        self.table = StoredTable(spark, path, SALE_KEY)
+        self.sales = sales_table(spark, f"{path}/sales")
+        by_bucket = Partitioning(["bucket"], _LEG_SCHEMA)
+        self.legs = StoredTable(spark, f"{path}/legs", _LEG_KEY, partitioning=by_bucket)
+        self._buckets = stored_bucket_count(spark, path, buckets)
         self._market = market
         self._rules = rules
 
+    def read(self) -> DataFrame:
+        """The detail of every resale, as it stands."""
+        return self.legs.read().where(F.col("hpi_ratio").isNotNull()).select(*DETAIL_COLUMNS)
+
     def rebuild(self, sales: DataFrame) -> None:
-        """Price all of the cleaned ``sales`` and store the result."""
-        self.table.replace(self._price(sales))
+        """Store all of the cleaned ``sales``, and price them."""
+        self.sales.replace(partitioned(sales, self._buckets))
+        self.legs.replace(self._price(self.sales.read()))
 
-    def refresh(self, sales: DataFrame, touched: DataFrame) -> DataFrame:
-        """Reprice some addresses, and insert, update and delete their stored rows to match.
+    def add_sales(self, sales: DataFrame, batch_id: int) -> None:
+        """Store a stream's batch of cleaned sales, and refresh. A replay changes nothing."""
+        arrivals = partitioned(sales, self._buckets)
+        self.sales.append(arrivals, batch_id)
+        if self.legs.exists():
+            self._refresh(self.sales.read, arrivals)
+        else:
+            self.legs.replace(self._price(self.sales.read()))
 
-        Args:
-            sales: The whole cleaned register as it is now.
-            touched: The ``full_address`` of every sale that came, changed or went.
+    def apply_changes(self, updates: DataFrame) -> DataFrame:
+        """Apply additions, corrections and deletions, which are later than any applied before.
+
+        One pass over the stored ids finds where the changed sales were. The sales are rewritten
+        last, so a run that stops midway can be repeated.
 
         Returns:
             The ``old`` and the ``new`` row of each resale that differs; null where absent.
         """
-        addresses = Dimension.computed(touched.select(*ADDRESS_KEY).distinct(), ADDRESS_KEY)
-        affected = materialize(addresses.join(sales.select(*PRICING_COLUMNS), "left_semi"))
-        row = F.struct(*DETAIL_COLUMNS)
-        old = addresses.join(self.table.read(), "left_semi").select(*SALE_KEY, row.alias("old"))
-        new = self._price(affected).select(*SALE_KEY, row.alias("new"))
-        differences = materialize(
-            old.join(new, list(SALE_KEY), "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        )
-        is_gone = F.col("new").isNull()
-        self.table.merge(differences.where(~is_gone).select("new.*"), differences.where(is_gone))
+        changes = stage(deciding_changes(updates), "changes")
+        cleaned_id = strip_braces(F.col("transaction_id")).alias("transaction_id")
+        changed_ids = Dimension.measured(changes.select(cleaned_id), SALE_KEY)
+        arrivals = partitioned(clean_sales(changes.where(~F.col("is_deleted"))), self._buckets)
+        place = [*STORED_SALE_KEY, *ADDRESS_KEY, "transfer_date"]
+        former = stage(changed_ids.join(self.sales.read().select(*place), "left_semi"), "former")
+
+        def read_changed(partitions: Column) -> DataFrame:
+            unchanged = changed_ids.join(self.sales.read(partitions), "left_anti")
+            return unchanged.unionByName(arrivals.where(partitions))
+
+        differences = self._refresh(read_changed, former.unionByName(arrivals.select(*place)))
+        vacated = former.select(*STORED_SALE_KEY).subtract(arrivals.select(*STORED_SALE_KEY))
+        self.sales.merge(arrivals, vacated)
         return differences
 
-    def apply_changes(self, raw_sales: DataFrame, updates: DataFrame) -> DataFrame:
-        """``refresh`` after a batch of changes to ``raw_sales``, the register before them."""
-        changes = materialize(deciding_changes(updates))
-        changed_ids = Dimension.measured(changes.select(*SALE_KEY), SALE_KEY)
-        before = raw_sales.select(*SALE_COLUMNS)
-        arrivals = changes.where(~F.col("is_deleted")).select(*SALE_COLUMNS)
-        after = changed_ids.join(before, "left_anti").unionByName(arrivals)
-        touched = changed_ids.join(before, "left_semi").unionByName(arrivals)
-        return self.refresh(clean_sales(after), clean_sales(touched))
-
-    def _price(self, sales: DataFrame) -> DataFrame:
-        return price_resales(sales, self._market, self._rules).select(*DETAIL_COLUMNS)
+    def _refresh(self, read_sales: ReadSales, touched: DataFrame) -> DataFrame:
+        """Price the histories again from their first ``touched`` sale, and merge what differs."""
+        # Under a minimum of sales, a later sale can make an earlier resale count.
+        since = F.lit(UNDATED) if self._rules.needs_sale_count else day_number()
+        addressed = touched.where(F.col("full_address").isNotNull())
+        starts = addressed.groupBy("bucket", *ADDRESS_KEY).agg(F.min(since).alias("since"))
+        starts = stage(starts, "starts")
+        ends, in_touched_buckets = side_by_side(
+            touched.sparkSession,
+            lambda: stage(history_ends(read_sales, starts), "history-ends"),
+            lambda: in_buckets_of(starts),
+        )
+
+        # Whether the last earlier sale is a leg depends on the next one, if it is ordinary.
+        reopened = ends.where(F.col("is_earlier") & is_ordinary())
+        reopened = reopened.select(*ADDRESS_KEY, F.col("transaction_id").alias("reopened"))
+        cuts = starts.drop("bucket").join(reopened, list(ADDRESS_KEY), "left")
+        stored = self.legs.read(in_touched_buckets)
+        stored = Dimension.computed(cuts, ADDRESS_KEY).join(stored, "inner")
+        is_reopened = F.col("transaction_id").eqNullSafe(F.col("reopened"))
+        is_open = is_reopened | (day_number() >= F.col("since"))
+        settled = stored.where(~is_open).select(*_LEG_COLUMNS)
+        fresh = self._price(ends, latest_per_key(settled, ADDRESS_KEY, HISTORY_ORDER))
+        return self._merge(stored.where(is_open), fresh)
+
+    def _price(self, sales: DataFrame, earlier_legs: DataFrame | None = None) -> DataFrame:
+        """The rows of ``legs`` for these sales, each address going on from its earlier leg."""
+        legs = self._market.join(legs_to_price(sales, self._rules), self._rules).where("is_indexed")
+        legs = chain = stage(legs, "legs")
+        if earlier_legs is not None:
+            earlier_legs = stage(earlier_legs.withColumn("is_indexed", F.lit(True)), "earlier-legs")
+            chain = legs.drop(SLICE).unionByName(earlier_legs, allowMissingColumns=True)
+        resales = price_legs(chain, self._rules).drop(*_LEG_COLUMNS[1:])
+        priced = legs.select(*_LEG_COLUMNS).join(resales, list(SALE_KEY), "left")
+        return priced.select(*DETAIL_COLUMNS, bucket_of("full_address", self._buckets))
+
+    def _merge(self, stale: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Make the ``stale`` stored legs equal the ``fresh`` ones; give the resales that differ."""
+        row, old, new = F.struct(*DETAIL_COLUMNS, "bucket"), F.col("old"), F.col("new")
+        both = stale.select(*SALE_KEY, row.alias("old")).join(
+            fresh.select(*SALE_KEY, row.alias("new")), list(SALE_KEY), "full"
+        )
+        legs = stage(both.where(~old.eqNullSafe(new)), "differences")
+        has_left = old.isNotNull() & ~old["bucket"].eqNullSafe(new["bucket"])
+        written = legs.where(new.isNotNull()).select("new.*")
+        self.legs.merge(written, legs.where(has_left).select("old.*"))
+        as_resales = {
+            name: F.when(F.col(name)["hpi_ratio"].isNotNull(), F.col(name).dropFields("bucket"))
+            for name in ("old", "new")
+        }
+        return legs.withColumns(as_resales).where(~old.eqNullSafe(new))
 
 
 def describe_differences(differences: DataFrame, tolerance: float = 1e-9) -> DataFrame:

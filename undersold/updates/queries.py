@@ -55,9 +55,7 @@ def discounts_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame
     inputs = Inputs(spark, folder)
     discounts = DiscountTable(spark, scratch_path(spark, "discounts"), inputs.market)
     discounts.rebuild(inputs.sales)
-    return describe_differences(
-        discounts.apply_changes(inputs.table("price_paid"), inputs.table("price_paid_updates"))
-    )
+    return describe_differences(discounts.apply_changes(inputs.table("price_paid_updates")))
 
 
 def discount_summary_by_release(spark: SparkSession, folder: str) -> DataFrame:

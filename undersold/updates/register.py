@@ -1,12 +1,24 @@
 """The stored sales register, to which changes can be applied in any order and repeatedly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undersold.sources.schemas import SALE_COLUMNS
-from undersold.sources.stored import StoredTable
+from undersold.sources.schemas import SALE_COLUMNS, SALES
+from undersold.sources.stored import (
+    DEFAULT_BUCKETS,
+    Partitioning,
+    StoredTable,
+    bucket_of,
+    in_buckets_of,
+    stored_bucket_count,
+)
 from undersold.updates.changes import CHANGE_ORDER, SALE_KEY, deciding_changes, ignored_changes
 
+_RAW_SALE = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in SALES)
+_BY_BUCKET = Partitioning(
+    ["bucket"], f"{_RAW_SALE}, release_date date, change_id long, is_deleted boolean, bucket int"
+)
+
 
 class SalesRegister:
     """One raw row per transaction, together with the change that last decided it.
@@ -15,12 +27,13 @@ class SalesRegister:
     can't bring it back.
 
     Attributes:
-        table: The transactions.
+        table: The transactions, partitioned by a hash ``bucket`` of their id.
         ignored: The changes that were not applied because their status isn't valid.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, f"{path}/sales", SALE_KEY)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        self._bucket = bucket_of("transaction_id", stored_bucket_count(spark, path, buckets))
+        self.table = StoredTable(spark, f"{path}/sales", SALE_KEY, partitioning=_BY_BUCKET)
         self.ignored = StoredTable(spark, f"{path}/ignored_changes", ["change_id"])
 
     def create(self, raw_sales: DataFrame) -> None:
@@ -31,6 +44,7 @@ class SalesRegister:
             "release_date": F.lit(None).cast("date"),
             "change_id": F.lit(None).cast("long"),
             "is_deleted": F.lit(False),
+            "bucket": self._bucket,
         }
         self.table.replace(raw_sales.select(*SALE_COLUMNS).distinct().withColumns(unchanged))
 
@@ -38,21 +52,23 @@ class SalesRegister:
         """Apply, in one atomic write, the changes that are later than what the register holds."""
         self.ignored.merge(ignored_changes(updates))
         precedence = F.struct(*CHANGE_ORDER)
-        applied = self.applied_changes().select(*SALE_KEY, precedence.alias("applied"))
+        touched = self.applied_changes(in_buckets_of(updates.select(self._bucket)))
+        applied = touched.select(*SALE_KEY, precedence.alias("applied"))
         self.table.merge(
             deciding_changes(updates)
             .join(applied, list(SALE_KEY), "left")
             .where(F.col("applied").isNull() | (precedence > F.col("applied")))
             .drop("applied")
+            .withColumn("bucket", self._bucket)
         )
 
     def sales(self) -> DataFrame:
         """The raw sales that the register holds now."""
         return self.table.read().where(~F.col("is_deleted")).select(*SALE_COLUMNS)
 
-    def applied_changes(self) -> DataFrame:
+    def applied_changes(self, partitions: Column | None = None) -> DataFrame:
         """The deciding change of every transaction that has one, deletions included."""
-        return self.table.read().where(F.col("change_id").isNotNull())
+        return self.table.read(partitions).where(F.col("change_id").isNotNull()).drop("bucket")
 
 
 def describe_applied_changes(register: SalesRegister, base: DataFrame) -> DataFrame:

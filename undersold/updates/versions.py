@@ -1,24 +1,28 @@
 """Every published version of every sale, and the results as they stood after each release."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undersold.functions.dates import month_number
+from undersold.functions.dates import whole_months_between
 from undersold.functions.nulls import all_present
 from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
-from undersold.plans.discounts import price_resales, summarize_discounts
-from undersold.plans.eligibility import is_forced
+from undersold.operators.temporal import FIRST, LAST, editions, lag_over_editions
+from undersold.plans.discounts import summarize_discounts, with_discounts
+from undersold.plans.eligibility import is_eligible, is_forced, is_resale_leg
 from undersold.plans.enrich import Market
-from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS, clean_sales
-from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize
+from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, PAIRING_COLUMNS, clean_sales
+from undersold.rules import DEFAULT_RULES, FORCED, ORDINARY, Rules
+from undersold.session import stage
 from undersold.sources.schemas import SALE_COLUMNS
 from undersold.updates.changes import SALE_KEY, valid_changes
 
+_LEG_TERMS = (*PAIRING_COLUMNS, "postcode", "property_type", "new_build")
+
 
 def sale_versions(raw_sales: DataFrame, updates: DataFrame) -> DataFrame:
     """One raw row per version, valid from ``valid_from`` until just before ``valid_to``.
@@ -61,14 +65,25 @@ def summarize_by_release(
 ) -> DataFrame:
     """The regional summary as it stood after each release.
 
-    The register isn't priced once per release. An address is priced once per stretch of time
-    in which none of its sales changed, which for most addresses is all of time. Each release
-    then adds up the stretches that it falls in.
+    The register isn't priced once per release. Each version of a sale is linked once, and each
+    resale is priced for a run of releases in which its previous sale and leg stay the same: for
+    most, all releases. Each release then adds up the runs that it falls in.
     """
-    stretch = ["valid_from", "valid_to"]
-    sales = clean_sales(versions).select(*PRICING_COLUMNS, *stretch)
-    per_stretch = _repeat_per_stretch(materialize(sales.where(all_present("full_address"))), rules)
-    resales = price_resales(per_stretch, market, rules, keys=[*ADDRESS_KEY, *stretch])
+    days = F.lit(sorted(releases)).cast("array<date>")
+
+    def releases_before(day: str) -> Column:
+        return F.when(F.col(day).isNotNull(), F.size(F.filter(days, lambda own: own < F.col(day))))
+
+    sales = clean_sales(versions).select(
+        *_LEG_TERMS,
+        F.coalesce(releases_before("valid_from"), F.lit(0)).alias(FIRST),
+        (F.coalesce(releases_before("valid_to"), F.lit(len(releases))) - 1).alias(LAST),
+    )
+    was_released = F.col(FIRST) <= F.col(LAST)
+    sales = stage(sales.where(all_present(*ADDRESS_KEY) & was_released), "versions")
+    resales = _resales_over_releases(sales, market, rules)
+    if rules.needs_sale_count:
+        resales = _where_sold_often_enough(resales, sales, rules)
 
     count = F.col("resale_count")
     means = [
@@ -76,56 +91,39 @@ def summarize_by_release(
         for name in ("discount", "discount_conservative")
     ]
     return (
-        summarize_discounts(resales, by=["region", *stretch])
-        .withColumn("release_date", F.explode(F.lit(list(releases)).cast("array<date>")))
-        .where(_is_valid_on(F.col("release_date")))
-        .groupBy("release_date", "region")
+        summarize_discounts(resales, by=["region", FIRST, LAST])
+        .withColumn("edition", F.explode(editions()))
+        .groupBy(F.get(days, "edition").alias("release_date"), "region")
         .agg(F.sum(count).alias("resale_count"), *means)
     )
 
 
-def _repeat_per_stretch(sales: DataFrame, rules: Rules) -> DataFrame:
-    """Cut the validity of each version that matters at every release that changed its address."""
-    start, end = F.col("valid_from"), F.col("valid_to")
-    inner = F.filter("changed_on", lambda day: _is_valid_on(day) & ~start.eqNullSafe(day))
-    stretches = F.arrays_zip(F.array_prepend(inner, start), F.array_append(inner, end))
-    month = month_number(F.col("transfer_date"))
-    is_early_enough = month.isNull() | (month <= F.col("last_resale_month"))
-    return materialize(
-        Dimension.computed(_outline_addresses(sales, rules), ADDRESS_KEY)
-        .join(sales, "inner")
-        .where(is_early_enough | F.lit(rules.needs_sale_count))
-        .select(*PRICING_COLUMNS, F.inline(stretches).alias("valid_from", "valid_to"))
-    )
-
-
-def _outline_addresses(sales: DataFrame, rules: Rules) -> DataFrame:
-    """The days on which each address changed, and the last month that can hold a resale.
-
-    A discount depends only on earlier sales, so those after that month can at most add to the
-    address's count. No release has a resale within the holding period after a sale that never
-    changed. That rules out the busiest addresses, which also change in every release.
-    """
-    start, end = F.col("valid_from"), F.col("valid_to")
-    month = month_number(F.col("transfer_date"))
-
-    def follows_a_gap(resold: Column) -> Column:
-        return ~F.exists("steady_months", lambda sold: (resold - sold).between(1, rules.min_months))
-
-    return (
-        sales.groupBy(*ADDRESS_KEY)
-        .agg(
-            F.array_union(F.collect_set(start), F.collect_set(end)).alias("changed_on"),
-            F.collect_set(F.when(start.isNull() & end.isNull(), month)).alias("steady_months"),
-            F.collect_set(F.when(is_forced(), month)).alias("forced_months"),
-        )
-        .select(
-            *ADDRESS_KEY,
-            F.sort_array("changed_on").alias("changed_on"),
-            F.array_max(F.filter("forced_months", follows_a_gap)).alias("last_resale_month"),
-        )
-        .dropna(subset="last_resale_month")
-    )
+def _resales_over_releases(sales: DataFrame, market: Market, rules: Rules) -> DataFrame:
+    pairs = lag_over_editions(sales, ADDRESS_KEY, HISTORY_ORDER, wanted=is_forced())
+    pairs = stage(pairs.where(F.col("previous.ppd_category") == ORDINARY), "pairs")
+    bought = pairs.select(*(f"previous.{name}" for name in _LEG_TERMS), FIRST, LAST)
+    bought = bought.withColumn("ppd_category_lead", F.lit(FORCED))
+    lags = [F.col("previous")[name].alias(f"{name}_lag") for name in PAIRING_COLUMNS]
+    months = whole_months_between(F.col("previous.transfer_date"), F.col("transfer_date"))
+    resold = pairs.select(*sales.columns, *lags, months.alias("months_since_last_sale"))
+    legs = resold.drop("full_address_lag").unionByName(bought, allowMissingColumns=True)
+    legs = market.join(legs.where(is_eligible(replace(rules, min_sales=2))), rules)
+
+    legs = stage(legs.where("is_indexed"), "legs")
+    resales = lag_over_editions(legs, ADDRESS_KEY, HISTORY_ORDER, wanted=is_resale_leg())
+    source = {"hpi_lag": F.col("previous.hpi"), "index_source_id": F.col("previous.transaction_id")}
+    return with_discounts(resales.withColumns(source), rules)
+
+
+def _where_sold_often_enough(resales: DataFrame, sales: DataFrame, rules: Rules) -> DataFrame:
+    """The resales, once for each release in which their address has ``rules.min_sales`` sales."""
+    key = [*ADDRESS_KEY, "edition"]
+    runs = sales.groupBy(*ADDRESS_KEY, FIRST, LAST).count()
+    counts = runs.withColumn("edition", F.explode(editions())).groupBy(*key).sum("count")
+    enough = counts.where(F.col("sum(count)") >= rules.min_sales).select(*key)
+    each = resales.withColumn("edition", F.explode(editions()))
+    counted = Dimension.computed(enough, key).join(each, "left_semi", costly=True)
+    return counted.withColumns({FIRST: F.col("edition"), LAST: F.col("edition")})
 
 
 def _is_valid_on(day: Column) -> Column:
