@@ -58,26 +58,24 @@ def random_changes(rng, base, month):
     ]
 
 
-def test_new_sales_reprice_only_the_end_of_a_busy_history(spark, market, tmp_path, monkeypatch):
+def test_new_sales_reprice_only_the_end_of_a_busy_history(
+    spark, market, tmp_path, monkeypatch, capsys
+):
     others = [random_sale(random.Random(n)) for n in range(200)]
     discounts = DiscountTable(spark, str(tmp_path / "job"), market)
     discounts.add_sales(clean_sales(frame(spark, RESORT + others, SALES)), 0)
 
-    seen = []
+    def explained_ends(*arguments):
+        ends = history_ends(*arguments)
+        assert ends.count() < 10
+        ends.explain("formatted")
+        return ends
 
-    def recorded_ends(*arguments):
-        seen.append(history_ends(*arguments))
-        return seen[-1]
-
-    monkeypatch.setattr(discount_table, "history_ends", recorded_ends)
+    monkeypatch.setattr(discount_table, "history_ends", explained_ends)
     batch = [sale("A", "2021-11-01", 30_000, paon="RESORT"), LATE_RESALE]
     discounts.add_sales(clean_sales(frame(spark, batch, SALES)), 1)
 
-    (ends,) = seen
-    assert ends.count() < 10
-    plan = ends._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
+    plan = capsys.readouterr().out
     filters = re.findall(r"/job/sales/.*\nPartitionFilters: (.*)", plan)
     assert len(filters) == plan.count("/job/sales/") > 0
     assert all(re.search(r"bucket#\d+ = .*period#\d+ >= 10", own) for own in filters)

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,15 @@ PACKAGES = ("sources", "plans", "audits", "updates", "streaming", "reports", "li
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of each package's ``queries`` module."""
+    """The queries of each package's ``queries`` module."""
     modules = [import_module(f"undersold.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -49,9 +49,12 @@ class DataFolder:
 
         def build() -> DataFrame:
             records = stage(price_index.index_records(read_payloads()), "index-records")
-            _report(self.index_problems, price_index.index_problems(records))
-            in_period = price_index.slice_index(records, period)
-            return price_index.newest_levels(in_period, series=None).drop(*FETCH_ORDER)
+            _, index = side_by_side(
+                records.sparkSession,
+                lambda: _report(self.index_problems, price_index.index_problems(records)),
+                lambda: price_index.newest_levels(price_index.slice_index(records, period), None),
+            )
+            return index.drop(*FETCH_ORDER)
 
         return self.index.read_or_build(build)
 
@@ -60,8 +63,12 @@ class DataFolder:
 
         def build() -> DataFrame:
             tables = stage(area_lookup.area_pages(read_pages()), "area-pages")
-            _report(self.page_problems, area_lookup.page_problems(tables))
-            return area_lookup.newest_areas(tables)
+            _, lookup = side_by_side(
+                tables.sparkSession,
+                lambda: _report(self.page_problems, area_lookup.page_problems(tables)),
+                lambda: area_lookup.newest_areas(tables),
+            )
+            return lookup
 
         return self.lookup.read_or_build(build)
 

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,6 +16,9 @@ SINGLE_TASK_ROWS = "spark.undersold.singleTaskRows"
 # A table is broadcast only if it measures at most this many bytes in memory.
 MAX_BROADCAST_BYTES = "spark.undersold.maxBroadcastBytes"
 
+# Computes rows once, and gives them back as a stored table.
+Stage = Callable[[DataFrame], DataFrame]
+
 _SETTING_DEFAULTS = {SINGLE_TASK_ROWS: 250_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
 
 _SESSION_DEFAULTS = {
@@ -69,10 +73,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, for rows that are counted or read column by column."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the ``with`` block ends."""
+    folder = scratch_path(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession, label: str) -> Iterator[Stage]:
+    """A function like ``stage``, whose tables last only until the ``with`` block ends."""
+    with scratch_folder(spark, label) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -6,6 +6,8 @@ again. It needs two things from before: the last sale, and the last leg that rem
 are therefore stored too, in one table with the resales.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from undersold.plans.eligibility import is_ordinary, legs_to_price
 from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import side_by_side, stage
+from undersold.session import Stage, materialize, passing_stages, side_by_side
 from undersold.sources.stored import (
     DEFAULT_BUCKETS,
     Partitioning,
@@ -69,6 +71,7 @@ class DiscountTable:
         by_bucket = Partitioning(["bucket"], _LEG_SCHEMA)
         self.legs = StoredTable(spark, f"{path}/legs", _LEG_KEY, partitioning=by_bucket)
         self._buckets = stored_bucket_count(spark, path, buckets)
+        self._spark = spark
         self._market = market
         self._rules = rules
 
@@ -79,16 +82,17 @@ class DiscountTable:
     def rebuild(self, sales: DataFrame) -> None:
         """Store all of the cleaned ``sales``, and price them."""
         self.sales.replace(partitioned(sales, self._buckets))
-        self.legs.replace(self._price(self.sales.read()))
+        self._price_all()
 
     def add_sales(self, sales: DataFrame, batch_id: int) -> None:
         """Store a stream's batch of cleaned sales, and refresh. A replay changes nothing."""
         arrivals = partitioned(sales, self._buckets)
         self.sales.append(arrivals, batch_id)
-        if self.legs.exists():
-            self._refresh(self.sales.read, arrivals)
-        else:
-            self.legs.replace(self._price(self.sales.read()))
+        if not self.legs.exists():
+            self._price_all()
+            return
+        with passing_stages(self._spark, "refresh") as stage:
+            self._refresh(self.sales.read, arrivals, stage)
 
     def apply_changes(self, updates: DataFrame) -> DataFrame:
         """Apply additions, corrections and deletions, which are later than any applied before.
@@ -99,56 +103,69 @@ class DiscountTable:
         Returns:
             The ``old`` and the ``new`` row of each resale that differs; null where absent.
         """
-        changes = stage(deciding_changes(updates), "changes")
-        cleaned_id = strip_braces(F.col("transaction_id")).alias("transaction_id")
-        changed_ids = Dimension.measured(changes.select(cleaned_id), SALE_KEY)
-        arrivals = partitioned(clean_sales(changes.where(~F.col("is_deleted"))), self._buckets)
-        place = [*STORED_SALE_KEY, *ADDRESS_KEY, "transfer_date"]
-        former = stage(changed_ids.join(self.sales.read().select(*place), "left_semi"), "former")
-
-        def read_changed(partitions: Column) -> DataFrame:
-            unchanged = changed_ids.join(self.sales.read(partitions), "left_anti")
-            return unchanged.unionByName(arrivals.where(partitions))
-
-        differences = self._refresh(read_changed, former.unionByName(arrivals.select(*place)))
-        vacated = former.select(*STORED_SALE_KEY).subtract(arrivals.select(*STORED_SALE_KEY))
-        self.sales.merge(arrivals, vacated)
+        with passing_stages(self._spark, "refresh") as stage:
+            changes = stage(deciding_changes(updates))
+            cleaned_id = strip_braces(F.col("transaction_id")).alias("transaction_id")
+            changed_ids = Dimension.measured(changes.select(cleaned_id), SALE_KEY)
+            arrivals = partitioned(clean_sales(changes.where(~F.col("is_deleted"))), self._buckets)
+            place = [*STORED_SALE_KEY, *ADDRESS_KEY, "transfer_date"]
+            former = changed_ids.join(self.sales.read().select(*place), "left_semi")
+            arrivals, former = side_by_side(
+                self._spark, partial(stage, arrivals), partial(stage, former)
+            )
+
+            def read_changed(partitions: Column) -> DataFrame:
+                unchanged = changed_ids.join(self.sales.read(partitions), "left_anti")
+                return unchanged.unionByName(arrivals.where(partitions))
+
+            touched = former.unionByName(arrivals.select(*place))
+            differences = self._refresh(read_changed, touched, stage)
+            vacated = former.select(*STORED_SALE_KEY).subtract(arrivals.select(*STORED_SALE_KEY))
+            self.sales.merge(arrivals, vacated)
         return differences
 
-    def _refresh(self, read_sales: ReadSales, touched: DataFrame) -> DataFrame:
+    def _price_all(self) -> None:
+        with passing_stages(self._spark, "rebuild") as stage:
+            legs = stage(self._indexed_legs(self.sales.read()))
+            self.legs.replace(self._with_detail(legs, price_legs(legs, self._rules)))
+
+    def _refresh(self, read_sales: ReadSales, touched: DataFrame, stage: Stage) -> DataFrame:
         """Price the histories again from their first ``touched`` sale, and merge what differs."""
         # Under a minimum of sales, a later sale can make an earlier resale count.
         since = F.lit(UNDATED) if self._rules.needs_sale_count else day_number()
         addressed = touched.where(F.col("full_address").isNotNull())
-        starts = addressed.groupBy("bucket", *ADDRESS_KEY).agg(F.min(since).alias("since"))
-        starts = stage(starts, "starts")
-        ends, in_touched_buckets = side_by_side(
-            touched.sparkSession,
-            lambda: stage(history_ends(read_sales, starts), "history-ends"),
-            lambda: in_buckets_of(starts),
+        starts = stage(addressed.groupBy("bucket", *ADDRESS_KEY).agg(F.min(since).alias("since")))
+        ends = stage(history_ends(read_sales, starts))
+        legs, (earlier, stale) = side_by_side(
+            self._spark,
+            lambda: stage(self._indexed_legs(ends).drop(SLICE)),
+            lambda: self._stored_legs(starts, ends, stage),
         )
+        resales = price_legs(legs.unionByName(earlier, allowMissingColumns=True), self._rules)
+        return self._merge(stale, self._with_detail(legs, resales))
 
+    def _stored_legs(
+        self, starts: DataFrame, ends: DataFrame, stage: Stage
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each touched address's last leg that can't have changed, and the legs after it."""
         # Whether the last earlier sale is a leg depends on the next one, if it is ordinary.
         reopened = ends.where(F.col("is_earlier") & is_ordinary())
         reopened = reopened.select(*ADDRESS_KEY, F.col("transaction_id").alias("reopened"))
-        cuts = starts.drop("bucket").join(reopened, list(ADDRESS_KEY), "left")
-        stored = self.legs.read(in_touched_buckets)
-        stored = Dimension.computed(cuts, ADDRESS_KEY).join(stored, "inner")
+        cuts = stage(starts.drop("bucket").join(reopened, list(ADDRESS_KEY), "left"))
+        stored = self.legs.read(in_buckets_of(starts))
+        stored = Dimension.measured(cuts, ADDRESS_KEY).join(stored, "inner")
         is_reopened = F.col("transaction_id").eqNullSafe(F.col("reopened"))
         is_open = is_reopened | (day_number() >= F.col("since"))
-        settled = stored.where(~is_open).select(*_LEG_COLUMNS)
-        fresh = self._price(ends, latest_per_key(settled, ADDRESS_KEY, HISTORY_ORDER))
-        return self._merge(stored.where(is_open), fresh)
-
-    def _price(self, sales: DataFrame, earlier_legs: DataFrame | None = None) -> DataFrame:
-        """The rows of ``legs`` for these sales, each address going on from its earlier leg."""
-        legs = self._market.join(legs_to_price(sales, self._rules), self._rules).where("is_indexed")
-        legs = chain = stage(legs, "legs")
-        if earlier_legs is not None:
-            earlier_legs = stage(earlier_legs.withColumn("is_indexed", F.lit(True)), "earlier-legs")
-            chain = legs.drop(SLICE).unionByName(earlier_legs, allowMissingColumns=True)
-        resales = price_legs(chain, self._rules).drop(*_LEG_COLUMNS[1:])
-        priced = legs.select(*_LEG_COLUMNS).join(resales, list(SALE_KEY), "left")
+        settled = stored.where(~is_open).select(*_LEG_COLUMNS, F.lit(True).alias("is_indexed"))
+        return stage(latest_per_key(settled, ADDRESS_KEY, HISTORY_ORDER)), stored.where(is_open)
+
+    def _indexed_legs(self, sales: DataFrame) -> DataFrame:
+        return self._market.join(legs_to_price(sales, self._rules), self._rules).where("is_indexed")
+
+    def _with_detail(self, legs: DataFrame, resales: DataFrame) -> DataFrame:
+        """The legs as they are stored."""
+        detail = resales.drop(*_LEG_COLUMNS[1:])
+        priced = legs.select(*_LEG_COLUMNS).join(detail, list(SALE_KEY), "left")
         return priced.select(*DETAIL_COLUMNS, bucket_of("full_address", self._buckets))
 
     def _merge(self, stale: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -157,7 +174,7 @@ class DiscountTable:
         both = stale.select(*SALE_KEY, row.alias("old")).join(
             fresh.select(*SALE_KEY, row.alias("new")), list(SALE_KEY), "full"
         )
-        legs = stage(both.where(~old.eqNullSafe(new)), "differences")
+        legs = materialize(both.where(~old.eqNullSafe(new)))
         has_left = old.isNotNull() & ~old["bucket"].eqNullSafe(new["bucket"])
         written = legs.where(new.isNotNull()).select("new.*")
         self.legs.merge(written, legs.where(has_left).select("old.*"))
