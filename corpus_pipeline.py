@@ -1,7 +1,12 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``, and any further ones unchanged.
+
+Every stage takes whole texts of any length, and turns an empty table into an empty one. Null and
+empty texts go in the first stage; given to a later one they pass, until the mix leaves them out.
+Repeated rows become one in the second stage. A null id ranks after all others and shares no
+passage, a null source is a source of its own, and other nulls are carried along.
 """
 
 from pyspark.sql import DataFrame, SparkSession
