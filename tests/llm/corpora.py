@@ -1,13 +1,14 @@
 """Small corpora. All texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import frame
+from tests.compare import defined
 
 DOCS = "doc_id long, text string"
 
@@ -56,6 +57,11 @@ def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*table.to_pydict().values()))
 
 
+def sql_rows(folder: str, query: Callable) -> list[tuple]:
+    """What the SQL definition of a query returns."""
+    return list(zip(*defined(folder, query.__name__).to_pydict().values()))
+
+
 def in_order(rows: Iterable) -> list[tuple]:
     """Rows in a fixed order, nulls and all, for comparing."""
     return sorted(map(tuple, rows), key=repr)

@@ -106,7 +106,7 @@ def test_totals_run_across_ranges(spark, skewed, configure):
     assert [row.sum + row.id for row in rows] == np.cumsum([row.id for row in rows]).tolist()
 
 
-def test_scratch_removes_only_its_own_folder(spark, configure, tmp_path, monkeypatch):
+def test_scratch_removes_only_its_own_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("undersold.session.shared_folder", lambda _: str(tmp_path))
     (tmp_path / "foreign").mkdir()
     with Scratch(spark, "passing") as scratch:

@@ -4,7 +4,15 @@ import pytest
 
 from tests.builders import frame
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, in_order, numbered, prose, table_rows, with_odd_rows
+from tests.llm.corpora import (
+    corpus,
+    in_order,
+    numbered,
+    prose,
+    sql_rows,
+    table_rows,
+    with_odd_rows,
+)
 from undersold.llm import queries
 from undersold.llm.decontamination import contamination_report, drop_contaminated
 from undersold.llm.phrase_index import PhraseIndex
@@ -96,4 +104,6 @@ def test_the_query_reports_every_document(spark, tables):
         (*counts, len(ids), brute_force.digest(",".join(ids)), hit) for *counts, ids, hit in reports
     ]
     assert any(hit for *_, hit in expected)
-    assert in_order(queries.benchmark_contamination(spark, tables).collect()) == in_order(expected)
+    found = in_order(queries.benchmark_contamination(spark, tables).collect())
+    assert found == in_order(expected)
+    assert found == in_order(sql_rows(tables, queries.benchmark_contamination))

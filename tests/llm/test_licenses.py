@@ -3,7 +3,7 @@
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, prose, table_rows
-from undersold.llm import queries
+from undersold.llm.__main__ import main
 from undersold.llm.license_templates import TEMPLATES, Template
 from undersold.llm.licenses import with_license_notices
 
@@ -63,10 +63,11 @@ def test_a_template_without_a_cue_is_refused(spark):
         with_license_notices(corpus(spark, []), [Template("Own", "Do as you please")])
 
 
-def test_the_query_finds_what_a_plain_search_does(spark, tables):
+def test_the_query_finds_what_a_plain_search_does(spark, tables, tmp_path):
     expected = {
         key: ",".join(sorted(name for line, name in ONE_LINERS.items() if line in text)) or None
         for key, text in table_rows(tables, "documents", "doc_id", "text")
     }
-    found = {row.doc_id: row.licenses for row in queries.license_scan(spark, tables).collect()}
+    main(["license_scan", tables, str(tmp_path / "found.parquet")])
+    found = dict(table_rows(tmp_path, "found", "doc_id", "licenses"))
     assert found == expected and len(set(found.values())) > 5

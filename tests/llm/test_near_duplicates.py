@@ -10,7 +10,7 @@ from tests.llm.corpora import corpus, in_order, numbered, prose, table_rows, wit
 from undersold.llm import queries
 from undersold.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from undersold.llm.scratch import Scratch
-from undersold.llm.superminhash import shingle_sets, signatures
+from undersold.llm.superminhash import band_keys, shingle_sets, signatures
 from undersold.llm.union_find import FOREST, merge_forests
 
 BASE, CHAIN, TEMPLATE = prose("base", 101, 10**9), prose("chain", 400), prose("template", 200)
@@ -97,6 +97,17 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     assert estimates.var() < 0.7 * 0.25 / 128
 
 
+@pytest.mark.parametrize("size", [5, 50, 500])
+def test_pairs_at_the_threshold_share_bands_as_often_as_promised(size):
+    similarity, unions = Similarity(), [prose(n, size, 10**9) for n in range(300)]
+    texts = [" ".join(part) for own in unions for part in (own, own[size // 5 :])]
+    values = signatures(shingle_sets(pa.array(texts), 1), similarity.bands * similarity.band_rows)
+    keys = band_keys(values, similarity.bands)
+    shared = keys[0::2] == keys[1::2]
+    assert shared.any(axis=1).all()
+    assert shared.mean() == pytest.approx(0.8**similarity.band_rows, abs=0.02)
+
+
 def test_a_signature_does_not_depend_on_the_sets_beside_it():
     texts = ["one", None, " ".join(prose(0, 2000)), "two words"]
     together = signatures(shingle_sets(pa.array(texts), 1), 64)

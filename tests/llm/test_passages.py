@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     in_order,
     numbered,
     prose,
+    sql_rows,
     table_rows,
     with_odd_rows,
 )
@@ -87,6 +88,7 @@ def test_the_queries_digest_what_is_kept(results, tables, query):
     kept = brute_force.kept_words(table_rows(tables, "documents", "doc_id", "text"), 50)
     expected = [(key, n, n - len(own), brute_force.digest(" ".join(own))) for key, n, own in kept]
     assert in_order(results[query].result()) == in_order(expected)
+    assert in_order(results[query].result()) == in_order(sql_rows(tables, query))
 
 
 word_lists = st.lists(st.sampled_from(["a", "b", "ab"]), max_size=40)

@@ -1,7 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library
-depends on this package.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Most operators read it more than
+once, so store it first if it is costly to compute. Nothing else in the library depends on this
+package.
 """
 
 from undersold.session import ship_with_tasks

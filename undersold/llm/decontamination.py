@@ -25,7 +25,7 @@ def contamination_report(
         ``n_words``, ``n_hit`` (its words inside any match), the sorted distinct ``item_ids`` as
         text, and ``contaminated``: some words are hit, and at least ``min_percent`` of them.
         Null and empty texts are clean, as is everything under an empty benchmark. An item
-        without an id hits words but isn't listed.
+        without an id hits words but isn't listed. An empty index gives no rows.
     """
     document = ["segment", "row"]
     earlier = (

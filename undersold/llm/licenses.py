@@ -72,7 +72,9 @@ def with_license_notices(
     """Add ``notices``: every ``Notice`` in the whole ``text``, in order. There is no shuffle.
 
     Case, punctuation and line breaks don't matter. Null and empty texts have no notices. Rows
-    are scanned one by one, repeated or not, and a column already named ``notices`` is replaced.
+    are scanned one by one, repeated or not, so an empty table gives no rows. Other columns pass
+    through, but one named ``notices`` is replaced.
+
     Of overlapping notices the one with the most matching words wins, then the one saving most.
 
     Args:

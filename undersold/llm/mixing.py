@@ -85,7 +85,8 @@ def plan_mix(
     size; the excess is shared out again. A source without a positive weight isn't used. A null
     source is one of its own. Null and empty texts have size 0 and are never scheduled. Repeated
     rows and rows without an id count as documents. Ties are broken by content, so a rerun with
-    the same ``seed`` gives the same mix.
+    the same ``seed`` gives the same mix. A source ends within about its longest document of its
+    target. Other columns are ignored, and an empty table gives an empty mix.
     """
     require_columns(docs, ["doc_id", "text", "source"], "documents")
     if budget_share < 0 or max_epochs < 1:

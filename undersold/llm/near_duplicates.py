@@ -71,6 +71,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         least id in its group) and ``representative``, which holds for one id and text per group.
         A null or wordless text is linked with nothing. Repeated rows get the same answer. A row
         without an id is linked like any other, but represents only a group that has no id.
+        Texts of any length count whole, other columns are ignored, and an empty table gives no
+        rows.
     """
     texts = keyed_texts(docs)
     # Orders rows by id, with null last, and tells which one that was.

@@ -2,7 +2,7 @@
 
 The index is partitioned by document. A segment holds a few megabytes of whole texts and has a
 postings list for each of its terms, so no list grows with the corpus, however common the word.
-A search reads only the lists of its terms. In each segment it starts from a phrase's rarest
+A search unpacks only its own terms' lists. In each segment it starts from a phrase's rarest
 term and intersects the other lists, shifted by their offsets, in order of rarity.
 """
 
@@ -49,7 +49,8 @@ class PhraseIndex:
     """A stored index. Its words are runs of letters and digits, with A to Z lower-cased.
 
     All characters beyond ASCII count as letters. Every input row is a document of its own, known
-    by ``segment`` and ``row``, even if it repeats or has no id. A null text has no words.
+    by ``segment`` and ``row``, even if it repeats or has no id. Null and empty texts have no
+    words, a text of any length is indexed whole, and other columns are ignored.
     """
 
     entries: DataFrame

@@ -76,7 +76,7 @@ def fails_base_rules(counts: Column) -> Column:
 def learn_quality_rules(
     docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
 ) -> DecisionList:
-    """Learn rules for the documents that pass the base rules.
+    """Learn rules for the documents that pass the base rules; none without good and bad ones.
 
     Args:
         labels: Rows of ``doc_id`` and ``quality``, which is 0 for bad. Null labels and null ids
@@ -107,7 +107,9 @@ def learn_quality_rules(
 
 
 def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    """Judge every row on its own, repeated or not. Null and empty texts fail the base rules.
+    """Judge every row's whole text on its own, repeated or not, whatever else in it is null.
+
+    Null and empty texts fail the base rules. An empty table gives no rows.
 
     Returns:
         The row as the struct ``document``, so that no name clashes; its ``counts``;

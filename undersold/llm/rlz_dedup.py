@@ -41,7 +41,7 @@ def remove_copied_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     Words lie between ASCII white space and are compared unchanged, always with the input. Every
     row stays, with the columns of ``remove_spans``. Null, empty and short texts lose nothing.
     Rows with one id never count against each other, and a row without an id neither loses a
-    passage nor claims one.
+    passage nor claims one. Texts of any length are searched whole. An empty table gives no rows.
     """
     return remove_spans(docs, copied_spans(docs, min_words))
 

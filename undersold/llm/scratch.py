@@ -4,13 +4,12 @@ A written table outlives any executor, is compressed, and can be read again colu
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from undersold.session import scratch_path
+from undersold.session import scratch_folder, scratch_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,21 +35,14 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
-class Scratch:
+class Scratch(ExitStack):
     """A new folder for the tables of one computation, removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self._spark = spark
-        self._folder = scratch_path(spark, label)
+        super().__init__()
+        self._folder = self.enter_context(scratch_folder(spark, label))
         self._numbers = count()
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
-
     def new_path(self) -> str:
         """An unused path in the folder."""
         return f"{self._folder}/{next(self._numbers)}"

@@ -35,6 +35,7 @@ _SUFFIXES = (
 )
 _MATCHES = "doc_id long, text_key long, start int, end int, anchor long, window long"
 _BUCKET = ["anchor", "slice"]
+_WORDS_AT_ONCE = 1 << 19
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -43,6 +44,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     Words lie between ASCII white space and are compared unchanged. Every row stays, with the
     columns of ``remove_spans``. Null, empty and short texts lose nothing. Rows with one id never
     count against each other, and a row without an id neither loses a passage nor claims one.
+    Texts of any length are searched whole, and an empty table gives no rows.
     """
     return remove_spans(docs, repeated_spans(docs, min_words))
 
@@ -79,17 +81,19 @@ def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.
     """Each shared anchor with the text of its windows, ``lead`` words of which precede it."""
     for block in text_blocks(batches):
         words = Words(block["text"])
-        found = listed_anchors(block, words)
-        yield pa.record_batch(
-            {
-                **{name: block[name].take(found.row) for name in DOCUMENT_KEY},
-                "anchor": found.anchor,
-                "occurrences": found.occurrences,
-                "position": (found.position - words.firsts[found.row]).astype(np.int32),
-                "lead": (found.position - found.first).astype(np.int32),
-                "text": words.passages(found.first, found.first + found.windows + min_words - 1),
-            }
-        )
+        anchors = listed_anchors(block, words)
+        for part in portions(anchors.windows + min_words, _WORDS_AT_ONCE):
+            row, anchor, occurrences, position, first, windows = (field[part] for field in anchors)
+            yield pa.record_batch(
+                {
+                    **{name: block[name].take(row) for name in DOCUMENT_KEY},
+                    "anchor": anchor,
+                    "occurrences": occurrences,
+                    "position": (position - words.firsts[row]).astype(np.int32),
+                    "lead": (position - first).astype(np.int32),
+                    "text": words.passages(first, first + windows + min_words - 1),
+                }
+            )
 
 
 def _match(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:

@@ -75,7 +75,8 @@ def signatures(sets: ShingleSets, length: int) -> np.ndarray:
             sizes, unfinished = sizes[going], unfinished[going]
         place += stride
         place -= places * (place >= places)
-    return values[:, :length]
+    # Reading the places in a scrambled order keeps any stride from lining up with the bands.
+    return values[:, np.argsort(mix(np.arange(places, dtype=np.uint64)))[:length]]
 
 
 def band_keys(values: np.ndarray, bands: int) -> np.ndarray:

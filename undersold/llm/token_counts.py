@@ -56,8 +56,9 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     No special tokens are added, and there is no truncation or padding. A special token's string
     inside a text is one token. Null and empty texts have 0 tokens. Every row is counted on its
-    own, repeated or not, and a column already named ``n_tokens`` is replaced. Only the machine
-    that submits the job needs the file; what is broadcast is bounded by the vocabulary.
+    own, repeated or not, so an empty table gives no rows. Other columns pass through, but one
+    named ``n_tokens`` is replaced. Only the machine that submits the job needs the file; what is
+    broadcast is bounded by the vocabulary.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     settings = json.loads(definition)
