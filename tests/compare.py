@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -41,7 +42,8 @@ def assert_same_rows(
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
+    """Engines name the items of a list differently, which says nothing about its type."""
+    return [(field.name, re.sub(r"<\w+: ", "<", str(field.type))) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -15,9 +15,10 @@ from undersold.operators.edit_distance import near_equal_pairs
 from undersold.operators.frames import select_namespace
 from undersold.operators.joins import Dimension, DuplicateKeyError
 from undersold.operators.percentiles import aggregate_with_percentiles
+from undersold.operators.running import with_totals_before
 from undersold.operators.temporal import FIRST, LAST, lag_over_editions
 from undersold.operators.windows import SLICE, SplitWindow, lag_remaining
-from undersold.session import MAX_BROADCAST_BYTES
+from undersold.session import MAX_BROADCAST_BYTES, materialize
 
 
 def nulls_first(row):
@@ -203,6 +204,15 @@ def test_namespace_selection_handles_awkward_names(spark):
     assert selected.first().asDict() == {"id": 0, "a.b`": 1, "ID_2": 2}
 
 
+def test_totals_run_across_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    skewed = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id div 2) AS k")
+    rows = with_totals_before(skewed, ["k", "id"], materialize, place=F.lit(1), sum=F.col("id"))
+    rows = rows.orderBy("k", "id").collect()
+    assert [row.place for row in rows] == list(range(3000))
+    assert [row.sum + row.id for row in rows] == list(accumulate(row.id for row in rows))
+
+
 def test_lag_over_editions_equals_a_lag_in_each_edition(spark, tiny_slices):
     rng = random.Random(5)
     rows = [

@@ -50,6 +50,8 @@ SETTINGS = {
             "forced_resale_incidence",
             "discount_summary_by_release",
             "linked_address_summary",
+            "resale_detail_export",
+            "forced_sale_stress_test",
         ],
     ),
     "salted": ("many copies", NO_BROADCASTS, ["resale_discounts", "comparable_sales_discount"]),
@@ -68,6 +70,10 @@ SETTINGS = {
             "sales_sorted_export",
             "stream_sales_csv_load",
             "address_clusters",
+            "resale_detail_export",
+            "forced_sale_stress_test",
+            "discounts_incremental_refresh",
+            "discount_summary_by_release",
         ],
     ),
 }

@@ -7,8 +7,9 @@ from statistics import mean
 
 import pytest
 
-from tests.builders import document, html_table, index_record, sale, write_tables
+from tests.builders import document, frame, html_table, index_record, sale, write_tables
 from undersold.catalog import all_queries
+from undersold.reports.risk import find_drawdowns
 
 BOUGHT, BOUGHT_LATER = ("A", "2010-01-15", 100_000), ("A", "2014-01-15", 100_000)
 WELSH = {"postcode": "CF1 1AA", "district": "WEST", "town_city": "CARDON"}
@@ -53,6 +54,7 @@ ENGLISH_LEVELS = {
     "2015-02": 150,
     "2015-08": 160,
     "2016-02": 180,
+    "2018-06": 90,
     "2019-12": 200,
 }
 TABLES = {
@@ -84,7 +86,16 @@ TABLES = {
         document(3, 3, "<html>"),
     ],
     "postcode_pages": [
-        document(1, 1, html_table(["Postcode Area", "Country"], ["LS", "A"], ["ls", "B"], ["M"])),
+        document(
+            1,
+            1,
+            html_table(
+                ["Postcode Area", "Country", "County", "Discount", "A.`b`"],
+                ["LS", "Wales", "Old", "9"],
+                ["ls", "England", "Riding", "", "1"],
+                ["M"],
+            ),
+        ),
         document(2, 1, "<p>"),
     ],
 }
@@ -259,18 +270,24 @@ EXPECTED = {
         (MIXED, "mixed1", "2010-01-15", 100_000, "england", 200_000, 440_000 / 3),
         (WELSH_ADDRESS, "welsh1", "2010-01-15", 100_000, "wales", None, None),
     ],
+    "forced_sale_stress_test": [
+        # Homes bought in 2016 for 162,000 are worth 180,000, and half of that in the downturn.
+        ("current", "england", 2016, 0, 1, 162_000, 2 / 3, 30_000, 30 / 162),
+        ("downturn", "england", 2016, 0.5, 1, 162_000, 1, 96_000, 96 / 162),
+    ],
     "regional_discount_summary": [
         ("england", ENGLISH_MEAN, ENGLISH_MEAN + 0.05),
         ("wales", 0.3, 0.35),
     ],
 }
-# Of these long results, only the rows whose first value is among the expected are compared.
+# Of these long results, only the rows with an expected value in the given place are compared.
 IN_PART = {
-    "sales_column_profile",
-    "approx_frequent_places",
-    "discount_segment_cube",
-    "monthly_market_stats",
-    "property_valuations",
+    "sales_column_profile": 0,
+    "approx_frequent_places": 0,
+    "discount_segment_cube": 0,
+    "monthly_market_stats": 0,
+    "property_valuations": 0,
+    "forced_sale_stress_test": 2,
 }
 
 
@@ -280,7 +297,7 @@ def result_of(spark, tmp_path_factory):
     pool = ThreadPoolExecutor(4)
     running = {
         name: pool.submit(lambda query: query(spark, folder).collect(), queries[name])
-        for name in [*EXPECTED, "eligible_sale_legs"]
+        for name in [*EXPECTED, "eligible_sale_legs", "resale_detail_export"]
     }
     yield lambda name: running[name].result()
     pool.shutdown(cancel_futures=True)
@@ -295,11 +312,33 @@ def comparable(rows):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_result_is_as_worked_out(result_of, name):
-    firsts = {row[0] for row in EXPECTED[name]}
-    rows = [row for row in result_of(name) if name not in IN_PART or row[0] in firsts]
+    rows, place = result_of(name), IN_PART.get(name)
+    if place is not None:
+        rows = [row for row in rows if row[place] in {wanted[place] for wanted in EXPECTED[name]}]
     assert comparable(rows) == comparable(EXPECTED[name])
 
 
+def test_exported_resales_carry_the_cells_of_their_area(result_of):
+    exported = {row.transaction_id: row for row in result_of("resale_detail_export")}
+    assert set(exported) == {"plain2", "gain2", "flat2", "mixed4"}
+    flat = exported["flat2"]
+    assert (flat.county, flat.town_city, flat.discount) == ("testshire", "TESTON", 0.5)
+    assert flat.area_attributes == ["a.`b`=1", "county=riding"]
+
+
+def test_the_earliest_of_equal_peaks_and_falls_counts(spark):
+    levels = [100, 120, 120, 90, 0, None, 110, 120, 160, 120]
+    rows = [("r", date(2000, n, 1), v, n, 20 - n, 0) for n, v in enumerate(levels, 1)]
+    schema = "region string, index_month date, hpi long, `up.` long, down long, none long"
+    assert comparable(find_drawdowns(frame(spark, rows, schema)).collect()) == comparable(
+        [
+            ("r", "hpi", 8, 0.25, "2000-02-01", "2000-04-01", "2000-08-01"),
+            ("r", "up.", 10, 0, None, None, None),
+            ("r", "down", 10, 9 / 19, "2000-01-01", "2000-10-01", None),
+        ]
+    )
+
+
 def test_the_audits_agree_on_what_counts(result_of):
     remaining = {row.stage: row.remaining for row in result_of("exclusion_funnel")}
     outcomes = [row.outcome for row in result_of("resale_exclusion_reasons")]

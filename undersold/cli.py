@@ -35,6 +35,8 @@ def _run(args: argparse.Namespace) -> None:
         rules=CORRECTED_RULES if args.corrected else DEFAULT_RULES,
         period=Period(args.first_month, args.last_month),
         multi_line=args.multi_line,
+        index_path=args.index,
+        all_columns=args.all_columns,
     )
     _show_all(discounts.summary.orderBy("region"))
 
@@ -83,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--last-month", type=date.fromisoformat, default=STUDY_PERIOD.end)
     run.add_argument("--corrected", action="store_true", help="correct the three known quirks")
     run.add_argument("--multi-line", action="store_true", help="allow line breaks in CSV text")
+    run.add_argument("--index", help="a prepared index as Parquet, in place of --payloads")
+    run.add_argument("--all-columns", action="store_true", help="keep all columns in the detail")
     run.set_defaults(command=_run)
 
     load = commands.add_parser("load", help="load CSV deliveries, setting broken lines aside")

@@ -62,6 +62,9 @@ DETAIL_COLUMNS = (
     "discount_conservative",
 )
 
+# The metadata key under which a column of the detail keeps the name that it has in the lookup.
+_LOOKUP_HEADER = "lookup_header"
+
 
 class Discounts(NamedTuple):
     """The discount of every resale, and the mean positive discount of every region."""
@@ -88,27 +91,53 @@ def compute_discounts(
 ) -> Discounts:
     """Discounts from prepared sales, a monthly index and a postcode lookup.
 
-    The detail also has the legs' other columns and the lookup's further ones, the latter
-    numbered if their names are taken. It is computed once, however often the results are used.
+    The detail is that of ``full_detail``. It is computed once, however often the results are used.
 
     Raises:
         DuplicateKeyError: If the lookup repeats an area or the index a region's month.
     """
+    detail = stage(full_detail(legs, index, lookup, rules), "discounts")
+    return Discounts.of(detail, detail.columns)
+
+
+def full_detail(
+    legs: DataFrame, index: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The priced resales with all columns of their leg, and of their area in the lookup.
+
+    A lookup column whose name is taken is numbered.
+    """
     previous = ["transfer_date_lag", "ppd_category_lag", "price_lag", "months_since_last_sale"]
     if rules.strict_pairs:
         previous.append("transaction_id_lag")
     require_columns(legs, [*PRICING_COLUMNS, *previous], "prepared sales")
     market = Market.checked(index, lookup)
     legs = stage(legs.drop(SLICE), "legs")
-    resales = price_legs(market.join(legs, rules), rules)
-
-    further = lookup.drop(*LOOKUP_COLUMNS).columns
-    names = unique_names(further, taken=resales.columns)
-    if further:
-        areas = lookup.select(F.lower("postcode_area"), *map(named, further)).toDF("prefix", *names)
-        resales = Dimension.measured(areas, ["prefix"]).join(resales, costly=True)
-    kept = [*legs.columns, *names]
-    return Discounts.of(stage(Discounts.of(resales, kept).detail, "discounts"), kept)
+    located = market.join(legs, rules).withColumn("postcode_area", F.col("prefix"))
+    detail = Discounts.of(price_legs(located, rules), [*legs.columns, "postcode_area"]).detail
+
+    headers = lookup.drop(*LOOKUP_COLUMNS).columns
+    if not headers:
+        return detail
+    names = unique_names(headers, taken=detail.columns)
+    cells = F.struct(*(named(header).alias(name) for header, name in zip(headers, names)))
+    areas = lookup.select(F.lower("postcode_area").alias("postcode_area"), cells.alias("_cells"))
+    further = [
+        F.col("_cells")[name].alias(name, metadata={_LOOKUP_HEADER: header})
+        for header, name in zip(headers, names)
+    ]
+    joined = Dimension.measured(areas, ["postcode_area"]).join(detail, costly=True)
+    return joined.select(*map(named, detail.columns), *further)
+
+
+def area_attributes(detail: DataFrame) -> Column:
+    """The non-null further lookup columns of a ``full_detail``, as sorted ``header=value``."""
+    texts = [
+        F.concat(F.lit(f"{field.metadata[_LOOKUP_HEADER]}="), named(field.name).cast("string"))
+        for field in detail.schema
+        if _LOOKUP_HEADER in field.metadata
+    ]
+    return F.sort_array(F.array_compact(F.array(*texts))).cast("array<string>")
 
 
 def price_resales(

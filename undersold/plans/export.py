@@ -1,17 +1,15 @@
 """Export the cleaned register in one total order: by address, and then through its history."""
 
-import re
-from itertools import accumulate
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undersold.operators.joins import Dimension
+from undersold.operators.running import with_totals_before
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER
+from undersold.session import materialize
 
 # Spark names a file by the number of its task, and then by its number among that task's files.
-_FILE_NUMBERS = re.compile(r"part-(\d+)-.*c(\d+)\.")
+_FILE_NUMBERS = r"^part-(\d+)-.*c(\d+)\."
 
 
 def write_sorted_sales(sales: DataFrame, path: str) -> None:
@@ -25,21 +23,15 @@ def read_sorted_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with each row's ``position`` in the whole order, from 1.
 
     That is the row's place in its file plus the sizes of the files before, so the rows
-    themselves are neither shuffled nor numbered in one task. Only one count per file is fetched.
+    themselves are neither shuffled nor numbered in one task.
     """
     rows = spark.read.parquet(path).select("*", "_metadata.file_name", "_metadata.row_index")
-    sizes = sorted(rows.groupBy("file_name").count().collect(), key=_file_order)
-    offsets = {
-        "file_name": pa.array([name for name, _ in sizes], pa.string()),
-        "offset": pa.array([0, *accumulate(size for _, size in sizes)][:-1], pa.int64()),
-    }
+    numbers = [F.regexp_extract("file_name", _FILE_NUMBERS, group).cast("int") for group in (1, 2)]
+    sizes = rows.groupBy("file_name").count()
+    offsets = with_totals_before(sizes, numbers, materialize, offset=F.col("count")).drop("count")
     return (
-        Dimension.measured(spark.createDataFrame(pa.table(offsets)), ["file_name"])
+        Dimension.computed(offsets, ["file_name"])
         .join(rows, "inner")
         .withColumn("position", F.col("offset") + F.col("row_index") + 1)
         .drop("file_name", "row_index", "offset")
     )
-
-
-def _file_order(file: Row) -> list[int]:
-    return [int(number) for number in _FILE_NUMBERS.match(file.file_name).groups()]

@@ -4,7 +4,6 @@ Months are fetched again and revised, so the newest record of a region and month
 whole: its nulls are not filled from older records.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -101,16 +100,19 @@ def record_levels(records: DataFrame) -> DataFrame:
     return usable.select(*INDEX_KEY, *FETCH_ORDER, *_level_columns(STANDARD_SERIES))
 
 
-def newest_levels(records: DataFrame, series: Series | None = STANDARD_SERIES) -> DataFrame:
+def newest_levels(
+    records: DataFrame, series: Series | None = STANDARD_SERIES, any_case: bool = False
+) -> DataFrame:
     """The newest usable record per region and month, with its ``FETCH_ORDER`` and ``series``.
 
     None stands for the standard series and all further ones of the records that win, bar the
-    seasonally adjusted. Superseded records add no column.
+    seasonally adjusted. Superseded records add no column. With ``any_case``, a standard series
+    is then also read from fields that differ from its own only in the case of their suffix.
     """
     newest = latest_per_key(records.where(F.col("problem").isNull()), INDEX_KEY, FETCH_ORDER)
     if series is None:
         newest = materialize(newest)
-        series = _discover_series(newest)
+        series = _discover_series(newest, any_case)
     return newest.select(*INDEX_KEY, *FETCH_ORDER, *_level_columns(series))
 
 
@@ -130,20 +132,22 @@ def prepare_index(
     period: Period | None = STUDY_PERIOD,
     regions: Sequence[str] | None = None,
     series: Series | None = None,
+    any_case: bool = False,
 ) -> DataFrame:
-    """The index per region and month, straight from the responses; by default with all series."""
+    """The result of ``newest_levels``, straight from the responses; by default with all series."""
     records = slice_index(index_records(payloads), period, regions)
-    return newest_levels(records, series).drop(*FETCH_ORDER)
+    return newest_levels(records, series, any_case).drop(*FETCH_ORDER)
 
 
-def _discover_series(records: DataFrame) -> Series:
-    further = defaultdict(list)
+def _discover_series(records: DataFrame, any_case: bool) -> Series:
+    series = dict(STANDARD_SERIES)
+    left_out = {_SEASONALLY_ADJUSTED, *(() if any_case else STANDARD_SERIES)}
     for field in distinct_names(records.select(F.explode(F.map_keys("levels")))):
         suffix = field.removeprefix(_LEVEL_FIELD)
         column = f"hpi_{suffix.lower()}"
-        if suffix and column not in {*STANDARD_SERIES, _SEASONALLY_ADJUSTED}:
-            further[column].append(field)
-    return STANDARD_SERIES | further
+        if suffix and column not in left_out:
+            series[column] = [*series.get(column, ()), field]
+    return series
 
 
 def _level_columns(series: Series) -> list[Column]:

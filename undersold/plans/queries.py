@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from undersold.plans.discounts import Discounts, prepare_sales, summarize_discounts
+from undersold.plans.discounts import Discounts, area_attributes, prepare_sales, summarize_discounts
 from undersold.plans.enrich import INDEX_COLUMNS, LOOKUP_COLUMNS, list_sales_by_index_month
 from undersold.plans.export import read_sorted_sales, write_sorted_sales
 from undersold.plans.inputs import Inputs
 from undersold.plans.pairs import PAIR_COLUMNS
 from undersold.plans.price_index import STANDARD_SERIES, STUDY_PERIOD, prepare_index
-from undersold.plans.run import DataFolder
+from undersold.plans.run import DataFolder, run_discount_job
 from undersold.plans.sales import HISTORY_COLUMNS, PAIRING_COLUMNS, link_history
 from undersold.rules import CORRECTED_RULES
 from undersold.session import scratch_path
 from undersold.sources.schemas import SALE_COLUMNS
+from undersold.sources.tables import table_path
 
 # The index regions of the nations that are reported on, and of their union.
 NATIONAL_REGIONS = ("the-union", "alderland", "brynmark", "corvessa", "dunmarch")
@@ -81,6 +82,33 @@ def resale_discounts(spark: SparkSession, folder: str) -> DataFrame:
     return Discounts.of(Inputs(spark, folder).resales()).detail
 
 
+def resale_detail_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every resale with all its sale and lookup columns, to be grouped by any of them."""
+    detail = run_discount_job(
+        spark,
+        sales_path=table_path(folder, "price_paid"),
+        payloads_path=None,
+        pages_path=table_path(folder, "postcode_pages"),
+        data_folder=scratch_path(spark, "detail-export"),
+        index_path=table_path(folder, "hpi_monthly"),
+        all_columns=True,
+    ).detail
+    return detail.select(
+        *SALE_COLUMNS,
+        "full_address",
+        *HISTORY_COLUMNS,
+        "postcode_area",
+        area_attributes(detail).alias("area_attributes"),
+        "region",
+        "hpi",
+        "hpi_lag",
+        "hpi_ratio",
+        "expected_price",
+        "discount",
+        "discount_conservative",
+    )
+
+
 def regional_discount_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The mean positive forced sale discount per nation, on the stored index and area list."""
     return Discounts.of(Inputs(spark, folder).resales()).summary

@@ -11,7 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from undersold.plans import area_lookup, price_index
-from undersold.plans.discounts import DETAIL_COLUMNS, Discounts, price_resales
+from undersold.plans.discounts import (
+    DETAIL_COLUMNS,
+    Discounts,
+    full_detail,
+    prepare_sales,
+    price_resales,
+)
 from undersold.plans.enrich import Market
 from undersold.plans.price_index import FETCH_ORDER, STUDY_PERIOD, Period
 from undersold.plans.sales import PRICING_COLUMNS, clean_sales
@@ -82,6 +88,8 @@ def run_discount_job(
     rules: Rules = DEFAULT_RULES,
     period: Period = STUDY_PERIOD,
     multi_line: bool = False,
+    index_path: str | None = None,
+    all_columns: bool = False,
 ) -> Discounts:
     """From raw sales, index responses and postcode pages to the forced sale discounts.
 
@@ -95,33 +103,46 @@ def run_discount_job(
         rules: The thresholds and switches of the method.
         period: The months of the index, if it has to be built.
         multi_line: Whether quoted text in the sales may hold line breaks.
+        index_path: A prepared index as plain Parquet, to use as it is instead of the stored one.
+        all_columns: Whether the detail keeps every column of the sales and of the lookup.
 
     Raises:
         DuplicateKeyError: If the stored lookup or index repeats a key.
     """
     data = DataFolder(spark, data_folder)
-    for table, source in ((data.index, payloads_path), (data.lookup, pages_path)):
+    for table, source in ((data.index, index_path or payloads_path), (data.lookup, pages_path)):
         if source is None and not table.exists():
             raise ValueError(f"{table.path} lacks a table, and no input was given to build it from")
 
     read = partial(read_documents, spark)
+
+    def ensure_index() -> DataFrame:
+        if index_path:
+            return spark.read.parquet(index_path)
+        return data.ensure_index(lambda: read(payloads_path, "payload_id", "payload"), period)
+
     sales, index, lookup = side_by_side(
         spark,
-        lambda: _read_sales(spark, sales_path, multi_line),
-        lambda: data.ensure_index(lambda: read(payloads_path, "payload_id", "payload"), period),
+        lambda: _read_sales(spark, sales_path, multi_line, all_columns),
+        ensure_index,
         lambda: data.ensure_lookup(lambda: read(pages_path, "page_id", "html")),
     )
-    resales = price_resales(sales, Market.checked(index, lookup), rules)
-    data.discounts.replace(resales.select(*DETAIL_COLUMNS))
-    return Discounts.of(data.discounts.read())
-
-
-def _read_sales(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    if is_table_path(path):
-        return clean_sales(spark.read.parquet(path))
+    if all_columns:
+        detail = full_detail(prepare_sales(sales, rules), index, lookup, rules)
+    else:
+        detail = price_resales(sales, Market.checked(index, lookup), rules).select(*DETAIL_COLUMNS)
+    data.discounts.replace(detail)
+    return Discounts.of(data.discounts.read(), detail.columns)
+
+
+def _read_sales(spark: SparkSession, path: str, multi_line: bool, raw: bool) -> DataFrame:
+    """The sales as they are if ``raw``, or else cleaned and cut down to what pricing needs."""
+    is_table = is_table_path(path)
+    sales = spark.read.parquet(path) if is_table else read_sales_csv(spark, path, multi_line)
+    if not raw:
+        sales = clean_sales(sales).select(*PRICING_COLUMNS)
     # Linking reads the sales more than once, and CSV is slow to parse.
-    cleaned = clean_sales(read_sales_csv(spark, path, multi_line))
-    return stage(cleaned.select(*PRICING_COLUMNS), "sales")
+    return sales if is_table else stage(sales, "sales")
 
 
 def _report(table: StoredTable, problems: DataFrame) -> None:

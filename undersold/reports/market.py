@@ -51,15 +51,31 @@ def district_months(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def estimate_price_percentiles(located_sales: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Price percentiles per region, year and category, within 1 / ``accuracy`` in rank."""
-    estimates = F.percentile_approx("price", list(PRICE_PERCENTILES.values()), accuracy)
+    """Price percentiles per region, year and category, within 2 / ``accuracy`` in rank.
+
+    So that no task receives a sketch from every input split, each batch of splits is first boiled
+    down to ``accuracy`` evenly spaced prices, which then stand for its sales.
+    """
+    group, price = ["region", "sale_year", "ppd_category"], F.col("price")
+    batch = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    shares = ", ".join(f"{step / accuracy}D" for step in range(1, accuracy + 1))
+    spaced = F.percentile_approx(price, F.expr(f"array({shares})"), accuracy)
+    up_to_price = Window.partitionBy(*group).orderBy(price)
+    share_up_to = F.sum("sales").over(up_to_price) / F.sum("sales").over(Window.partitionBy(*group))
+    estimates = [
+        F.min(F.when(F.col("share") >= share, price)).alias(name)
+        for name, share in PRICE_PERCENTILES.items()
+    ]
     return (
-        located_sales.where(all_present("price", "transfer_date"))
+        located_sales.where(all_present(price, "transfer_date"))
         .where(is_ordinary() | is_forced())
-        .groupBy("region", F.year("transfer_date").alias("sale_year"), "ppd_category")
-        .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
-        .withColumns({name: F.get("estimates", i) for i, name in enumerate(PRICE_PERCENTILES)})
-        .drop("estimates")
+        .withColumns({"sale_year": F.year("transfer_date"), "batch": batch})
+        .groupBy(*group, "batch")
+        .agg(F.count("*").alias("sales"), spaced.alias("prices"))
+        .select(*group, "sales", F.explode("prices").alias("price"))
+        .withColumn("share", share_up_to)
+        .groupBy(*group)
+        .agg((F.sum("sales") / accuracy).cast("long").alias("sale_count"), *estimates)
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from undersold.plans.discounts import summarize_discounts
 from undersold.plans.inputs import Inputs
 from undersold.plans.price_index import STANDARD_SERIES, prepare_index
-from undersold.reports import alternatives, breakdowns, controls, holdings, market
+from undersold.reports import alternatives, breakdowns, controls, holdings, market, risk
 from undersold.session import materialize
 
 
@@ -109,3 +109,17 @@ def property_valuations(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     summary = summarize_discounts(inputs.resales())
     return market.value_properties(inputs.sales, inputs.market, summary)
+
+
+def index_series_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """The worst fall from a peak, and the recovery, of every index series in each region."""
+    payloads = Inputs(spark, folder).table("hpi_payloads")
+    return risk.find_drawdowns(prepare_index(payloads, any_case=True))
+
+
+def forced_sale_stress_test(spark: SparkSession, folder: str) -> DataFrame:
+    """What forced sales would lose against purchase prices, now and after the worst market fall."""
+    inputs = Inputs(spark, folder)
+    resales = materialize(inputs.resales().select("region", "discount", "discount_conservative"))
+    homes = market.value_properties(inputs.sales, inputs.market, summarize_discounts(resales))
+    return risk.stress_forced_sales(homes, resales, inputs.market.index_rows())
