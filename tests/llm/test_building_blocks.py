@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from undersold.llm.arrays import merge_spans, pack, sliding, unpack
 from undersold.llm.batches import text_blocks, whole_groups
-from undersold.llm.hot_keys import find_hot_keys, look_up, with_group_values, with_totals_before
+from undersold.llm.hot_keys import find_hot_keys, look_up, with_group_values
 from undersold.llm.scratch import Scratch, keep
 from undersold.llm.union_find import find_roots
 from undersold.llm.words import ALPHANUMERIC, Words
@@ -97,15 +97,6 @@ def test_a_hot_key_changes_the_plan_but_not_the_result(spark, skewed):
         assert sorted(found.collect()) == sorted(skewed.join(table, "k", "left").collect())
 
 
-def test_totals_run_across_ranges(spark, skewed, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    with Scratch(spark, "test") as scratch:
-        rows = with_totals_before(skewed, ["k", "id"], scratch, place=F.lit(1), sum=F.col("id"))
-        rows = rows.orderBy("k", "id").collect()
-    assert [row.place for row in rows] == list(range(3000))
-    assert [row.sum + row.id for row in rows] == np.cumsum([row.id for row in rows]).tolist()
-
-
 def test_scratch_removes_only_its_own_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("undersold.session.shared_folder", lambda _: str(tmp_path))
     (tmp_path / "foreign").mkdir()

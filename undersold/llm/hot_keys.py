@@ -1,4 +1,4 @@
-"""Group values, lookups and running totals that stay balanced when one key holds most rows.
+"""Group values and lookups that stay balanced when one key holds most rows.
 
 The rows of hot keys are never shuffled by key. They stay where they are and meet a broadcast
 with one row per hot key. Only the plan depends on which keys count as hot, never the result.
@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from undersold.llm.scratch import Scratch
-
 _SAMPLED_SHARE = 0.02
 _LEAST_SAMPLED = 5
 _HOT_KEYS_PER_PARTITION = 2
@@ -45,37 +43,20 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table of any size that has one row per key: inner or left."""
-    keys = list(keys)
+    """Join ``rows`` to a table of any size that has one row per key: inner or left.
+
+    ``strategy`` is a join hint for the keys that aren't hot.
+    """
+    keys, hinted = list(keys), table.hint(strategy) if strategy else table
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return rows.join(table, keys, how)
+        return rows.join(hinted, keys, how)
     answers = F.broadcast(table.join(hot, keys, "semi"))
-    others = rows.join(hot, keys, "anti").join(table, keys, how)
+    others = rows.join(hot, keys, "anti").join(hinted, keys, how)
     return others.unionByName(rows.join(hot, keys, "semi").join(answers, keys, how))
-
-
-def with_totals_before(
-    rows: DataFrame, order: Sequence[Column | str], scratch: Scratch, **values: Column
-) -> DataFrame:
-    """Give each row the sums of ``values`` over all rows before it. ``order`` must have no ties.
-
-    The rows are sorted into ranges, and only one subtotal per range meets the others.
-    """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = scratch.store(ranged)
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = earlier_ranges.partitionBy("_range").orderBy(*order)
-    subtotals = ranged.groupBy("_range").agg(
-        *(F.sum(value).alias(name) for name, value in values.items())
-    )
-    carried = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in values))
-    joined = ranged.join(F.broadcast(subtotals.select("_range", carried.alias("_sums"))), "_range")
-    totals = {
-        name: F.coalesce(F.sum(value).over(earlier_rows), F.lit(0))
-        + F.coalesce(F.col("_sums")[name], F.lit(0))
-        for name, value in values.items()
-    }
-    return joined.withColumns(totals).drop("_range", "_sums")

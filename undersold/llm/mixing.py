@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undersold.llm.corpus import DOCUMENT_KEY, key_columns
-from undersold.llm.hot_keys import look_up, with_totals_before
+from undersold.llm.hot_keys import look_up
 from undersold.llm.scratch import Scratch, keep
 from undersold.llm.words import word_count
 from undersold.operators.frames import named, require_columns
+from undersold.operators.running import with_totals_before
+from undersold.session import Stage
 
 # Gives a source's weight from its name and its rank: from 0, by code point, with null last.
 Weights = Callable[[Column, Column], Column]
@@ -92,19 +94,20 @@ def plan_mix(
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget can't be negative, and there must be an epoch")
     with Scratch(docs.sparkSession, "mixing") as scratch:
+        store = scratch.store
         # Unlike the bare name this is never null, and it sorts the null source last.
         queue = F.struct(F.col("source").isNull().alias("unnamed"), _source())
         sized = docs.select(*key_columns(), queue.alias("queue"), word_count("text").alias("size"))
-        sized = scratch.store(sized.withColumn("row", F.monotonically_increasing_id()))
-        sources = scratch.store(sized.groupBy("queue").agg(F.sum("size").alias("source_size")))
+        sized = store(sized.withColumn("row", F.monotonically_increasing_id()))
+        sources = store(sized.groupBy("queue").agg(F.sum("size").alias("source_size")))
         budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-        sources = _share_out(sources, weights, budget, max_epochs, scratch)
+        sources = _share_out(sources, weights, budget, max_epochs, store)
 
         shuffled = ["rank", F.xxhash64(F.lit(seed), *DOCUMENT_KEY), *DOCUMENT_KEY, "row"]
         queued = look_up(sized, sources, ["queue"]).withColumn("source", F.col("queue.source"))
-        queued = with_totals_before(queued.drop("queue"), shuffled, scratch, before=F.col("size"))
+        queued = with_totals_before(queued.drop("queue"), shuffled, store, before=F.col("size"))
         documents = queued.select("row", *DOCUMENT_KEY, "source", "size", "source_size", "target")
-        schedule = _serve(queued, budget, max_epochs, scratch)
+        schedule = _serve(queued, budget, max_epochs, store)
         return Mix(keep(documents, "mix-documents"), keep(schedule, "mix-schedule"))
 
 
@@ -113,34 +116,34 @@ def _source() -> Column:
 
 
 def _share_out(
-    sources: DataFrame, weights: Weights, budget: float, max_epochs: int, scratch: Scratch
+    sources: DataFrame, weights: Weights, budget: float, max_epochs: int, store: Stage
 ) -> DataFrame:
     """Add each source's ``rank``, ``weight``, ``target``, and ``start`` among all the words."""
     sources = with_totals_before(
-        sources, ["queue"], scratch, rank=F.lit(1), start=F.col("source_size")
+        sources, ["queue"], store, rank=F.lit(1), start=F.col("source_size")
     )
     weight = weights(F.col("queue.source"), F.col("rank")).cast("double")
-    sources = scratch.store(sources.withColumn("weight", F.greatest(weight, F.lit(0.0))))
+    sources = store(sources.withColumn("weight", F.greatest(weight, F.lit(0.0))))
 
     # Sources run out in this order. Supposing that just those before one of them have, the
     # others get the rest by weight. No supposition gives more per weight than the true one.
     most = max_epochs * F.col("source_size")
     weighted = sources.where(F.col("weight") > 0)
     running_out = [most / F.col("weight"), "rank"]
-    spent = with_totals_before(weighted, running_out, scratch, words=most, gone=F.col("weight"))
+    spent = with_totals_before(weighted, running_out, store, words=most, gone=F.col("weight"))
     remaining = weighted.agg(F.sum("weight")).scalar() - F.col("gone")
     per_weight = (budget - F.col("words")) / F.greatest(remaining, "weight")
     level = spent.select(per_weight.alias("level")).agg(F.max("level")).first()[0] or 0.0
     return sources.withColumn("target", F.least(most.cast("double"), level * F.col("weight")))
 
 
-def _serve(queued: DataFrame, budget: float, max_epochs: int, scratch: Scratch) -> DataFrame:
+def _serve(queued: DataFrame, budget: float, max_epochs: int, store: Stage) -> DataFrame:
     """Sort all possible uses by finish time, and keep those that lie mostly within the budget."""
     usable = queued.where((F.col("size") > 0) & (F.col("weight") > 0))
     uses = usable.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     served = F.col("epoch") * F.col("source_size") + F.col("before") - F.col("start")
     finish = (served + F.col("size")) / F.col("weight")
     uses = uses.select("row", "size", "epoch", "rank", finish.alias("finish"))
-    uses = with_totals_before(uses, ["finish", "rank"], scratch, position=F.col("size"))
+    uses = with_totals_before(uses, ["finish", "rank"], store, position=F.col("size"))
     within = F.col("position") + F.col("size") / 2 <= budget
     return uses.where(within).select("row", "size", "epoch", "position")
