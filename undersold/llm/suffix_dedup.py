@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undersold.llm.arrays import runs, window_hashes
+from undersold.llm.arrays import portions, runs, window_hashes
 from undersold.llm.batches import text_blocks, whole_groups
 from undersold.llm.corpus import DOCUMENT_KEY
 from undersold.llm.hot_keys import with_group_values
