@@ -14,6 +14,7 @@ ROWS = with_odd_rows(
             "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext| e<|endoftext|>\u0301",
             "wide\u3000space\u2028line\u0085next \u0301lone \u2000quad ǅ ß ﬁ ½ ²",
             prose(1, 3000),
+            *(f"{c} a{c}b{c}{c}1{c}.{c} {c}'S'{c}" for c in map(chr, range(0x190))),
         ]
     )
 )

@@ -6,41 +6,38 @@ one token are proven whole, and a pre-token that equals one of them counts 1 wit
 
 import json
 import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from undersold.llm.arrays import offsets_of, portions
 from undersold.llm.batches import text_sizes
 from undersold.llm.words import Words
 
-_BLOCK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED = 64
+_BLOCK_BYTES = 8 << 20
 
-# Tokenizer steps that never look across white space, and first splits that drop all of it.
+# A common set-up, in which no step looks across white space and all of it is dropped.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_SPACE_DROPPING_SPLITS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+_WORDWISE_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Printable Latin characters never compose, and every version of Unicode classes them alike.
+_PLAIN_WORD = r"^[!-~\x{a1}-\x{17f}]+$"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -70,15 +67,14 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf(T.LongType())
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _token_counter(*vocabulary.value)
-        count_word = _remembering(count)
+        counter = _Counter(*vocabulary.value)
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for part in portions(text_sizes(texts), _BLOCK_BYTES):
                 if wordwise:
-                    counts[part] = _sum_over_words(texts[part], count_word)
+                    counts[part] = counter.count_by_words(texts[part])
                 else:
-                    counts[part] = [count(text or "") for text in texts[part].to_pylist()]
+                    counts[part] = list(map(counter.count_text, texts[part].to_pylist()))
             yield pa.array(counts)
 
     return docs.withColumn("n_tokens", count_tokens("text"))
@@ -98,48 +94,63 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 
 def _is_wordwise(settings: dict) -> bool:
     """Whether the tokens of any text are those of its words, each encoded alone."""
-    normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    added = settings["added_tokens"]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and splitter.get("pretokenizers", [splitter])[0] in _SPACE_DROPPING_SPLITS
-        and not any(map(str.isspace, "".join(t["content"] for t in settings["added_tokens"])))
+        (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
+        and not any(token["normalized"] or regex.search(r"\s", token["content"]) for token in added)
     )
 
 
-def _token_counter(definition: str, whole: frozenset[str]) -> Callable[[str], int]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-    normalize = normalizer.normalize_str if normalizer is not None else str
-    merge = tokenizer.model.tokenize
-    added_tokens = tokenizer.get_added_tokens_decoder().values()
-    added = [(token.content, normalize(token.content)) for token in added_tokens]
-
-    def count(text: str) -> int:
-        normal = normalize(text)
-        for content, normal_content in added:
-            if content in text or normal_content in normal:
-                return len(tokenizer.encode(text, add_special_tokens=False))
-        pieces = splitter.pre_tokenize_str(normal) if splitter is not None else [(normal, None)]
-        return sum([1 if piece in whole else len(merge(piece)) for piece, _ in pieces])
-
-    return count
-
-
-def _remembering(count: Callable[[str], int]) -> Callable[[bytes], int]:
-    def count_word(word: bytes) -> int:
-        return count(word.decode(errors="replace"))
-
-    recall = lru_cache(_REMEMBERED_WORDS)(count_word)
-    return lambda word: recall(word) if len(word) <= _LONGEST_REMEMBERED else count_word(word)
-
-
-def _sum_over_words(texts: pa.Array, count_word: Callable[[bytes], int]) -> np.ndarray:
-    words = Words(texts)
-    encoded = words.spellings().dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    counts = np.fromiter(map(count_word, distinct), np.int64, len(distinct))
-    totals = offsets_of(counts[encoded.indices.to_numpy()])
-    return totals[words.firsts + words.counts] - totals[words.firsts]
+class _Counter:
+    """Counts tokens within one task."""
+
+    def __init__(self, definition: str, whole: frozenset[str]) -> None:
+        self._tokenizer, self._whole = Tokenizer.from_str(definition), whole
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        normalizer, self._merge = self._tokenizer.normalizer, self._tokenizer.model.tokenize
+        self._normalize = str if normalizer is None else normalizer.normalize_str
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = {token.content: self._normalize(token.content) for token in added}
+        unprintable = sorted(set(range(256)).difference(map(ord, ByteLevel.alphabet())))
+        self._stand_ins = {byte: 256 + rank for rank, byte in enumerate(unprintable)}
+
+    def count_text(self, text: str | None) -> int:
+        """The tokens of any text, from the library's own pre-tokens."""
+        text, splitter = text or "", self._tokenizer.pre_tokenizer
+        normal = self._normalize(text)
+        if splitter is None or any(a in text or b in normal for a, b in self._added.items()):
+            return len(self._tokenizer.encode(text, add_special_tokens=False))
+        return sum(self._count_pieces(piece for piece, _ in splitter.pre_tokenize_str(normal)))
+
+    def count_by_words(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of each text under a wordwise tokenizer, from the distinct words."""
+        words = Words(texts)
+        encoded = words.spellings().dictionary_encode()
+        distinct = encoded.dictionary.view(pa.string())
+        is_plain = np.array(pc.match_substring_regex(distinct, _PLAIN_WORD))
+        for content in self._added:
+            is_plain &= ~np.array(pc.match_substring(distinct, content))
+        counts = np.zeros(len(distinct), np.int64)
+        counts[is_plain] = self._count_plain_words(np.array(distinct.filter(is_plain)))
+        others = encoded.dictionary.filter(~is_plain).to_pylist()
+        counts[~is_plain] = [self.count_text(word.decode(errors="replace")) for word in others]
+        totals = offsets_of(counts[encoded.indices.to_numpy()])
+        return totals[words.firsts + words.counts] - totals[words.firsts]
+
+    def _count_plain_words(self, words: np.ndarray) -> np.ndarray:
+        """The library spends most of its time on offsets, so plain words are split here at once."""
+        pieces = regex.findall(f"{_WORD_PATTERN}| ", " ".join(["", *words, ""]).lower())
+        encoded = pa.array(pieces).dictionary_encode()
+        # The first piece is the space, which marks the bounds of the words and counts nothing.
+        spelt = (
+            own if own.isascii() else own.encode().decode("latin-1").translate(self._stand_ins)
+            for own in np.array(encoded.dictionary[1:])
+        )
+        numbers = encoded.indices.to_numpy()
+        totals = np.cumsum(np.array([0, *self._count_pieces(spelt)])[numbers])
+        return np.diff(totals[numbers == 0])
+
+    def _count_pieces(self, pieces: Iterable[str]) -> list[int]:
+        return [1 if piece in self._whole else len(self._merge(piece)) for piece in pieces]
