@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undersold.operators.joins import Dimension
-from undersold.session import materialize
+from undersold.session import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _tidy(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    # A checkpoint would keep Spark's size estimate, whose digits multiply with every step.
+    return stage(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:

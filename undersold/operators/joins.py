@@ -58,13 +58,13 @@ class Dimension:
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str]) -> "Dimension":
         """Measure a table that is cheap to read and is known to have unique keys."""
-        (size_bytes,) = _in_one_task_if_small(table).agg(F.sum(_row_bytes(table))).first()
-        return cls(table, keys, size_bytes or 0)
+        return cls(table, keys, _total_bytes(_in_one_task_if_small(table)))
 
     @classmethod
     def computed(cls, table: DataFrame, keys: Sequence[str]) -> "Dimension":
         """Materialize and measure a result that is unique by construction, like an aggregate."""
-        return cls.measured(materialize(table), keys)
+        table = materialize(table)
+        return cls(table, keys, _total_bytes(table))
 
     def join(self, facts: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
         """Join ``facts``, on the left, by the key columns: inner, left, semi or anti.
@@ -95,6 +95,10 @@ def _in_one_task_if_small(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if int(estimate) <= _SMALL_TABLE_BYTES else table
 
 
+def _total_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(_row_bytes(table))).first()[0] or 0
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """About how much memory a row takes in a hash table."""
     size = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)).cast("long")
