@@ -91,22 +91,25 @@ class KatzModel:
         spark, texts = docs.sparkSession, keyed_texts(docs)
         path = path or scratch_path(spark, "katz-model")
         with Scratch(spark, "katz-counts") as scratch:
+
+            def store(counts: DataFrame, length: int) -> DataFrame:
+                if length == order:
+                    return write_table(counts, f"{path}/order-{order}")
+                return scratch.store(counts)
+
             hashed = scratch.store(count_tokens(texts, portions))
             frequent = frequent_hashes(hashed, portions)
             shared = spark.sparkContext.broadcast(frequent)
-            counts = scratch.store(code_tokens(hashed, shared))
+            counts, contexts = store(code_tokens(hashed, shared), 1), None
             summary = _summarize(counts.where(F.col("word_1") != BEGIN))
-            contexts = None
+            batches, shards = code_batches(texts, shared, portions), portions.shards(summary.tokens)
             for length in range(1, order):
-                batches = code_batches(texts, shared, portions)
-                shards = portions.shards(summary.tokens)
-                longer = scratch.store(count_ngrams(batches, length + 1, shards))
+                longer = store(count_ngrams(batches, length + 1, shards), length + 1)
                 summary.discounts.append(_summarize(longer).discounts[0])
                 contexts = scratch.store(_contexts(longer, counts, contexts, summary, scratch))
                 table = counts.join(contexts, word_columns(length), "left").fillna(0)
                 write_table(table, f"{path}/order-{length}")
                 counts = longer
-            write_table(counts, f"{path}/order-{order}")
         coded = pa.table({"code": np.arange(len(frequent)), "hash": frequent})
         write_table(spark.createDataFrame(coded), f"{path}/frequent")
         write_table(spark.createDataFrame([summary], _SUMMARY).coalesce(1), f"{path}/summary")
@@ -124,6 +127,8 @@ class KatzModel:
     def score(self, docs: DataFrame, portions: Portions = Portions()) -> DataFrame:
         """Score every row's whole text, repeated and id-less rows too. Null counts as empty.
 
+        Other columns are ignored, and an empty table gives no rows.
+
         Returns:
             ``doc_id``; ``n_tokens``; ``n_known``, how many of them occur in training; ``score``,
             the text's log10 probability; and ``base_score``, the same under a model of single
@@ -184,7 +189,8 @@ def _contexts(
     """The ``total`` and backoff ``log_weight`` of the contexts of the summary's highest order."""
     words = word_columns(len(summary.discounts))
     context, suffix = words[:-1], words[1:]
-    joined = look_up(ngrams, shorter.toDF(*suffix, "shorter_count"), suffix)
+    suffixes = shorter.toDF(*suffix, "shorter_count")
+    joined = look_up(ngrams, suffixes, suffix, strategy="shuffle_hash")
     sums = joined.groupBy(*context).agg(
         F.sum("count").alias("count"),
         F.sum(F.col("count") - _discounted("count", summary.discounts[-1])).alias("freed"),

@@ -17,7 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undersold.llm.arrays import chain_hashes, mix, offsets_of, pack, ranges, runs, unpack
+from undersold.llm.arrays import (
+    chain_hashes,
+    hash_order,
+    mix,
+    offsets_of,
+    pack,
+    ranges,
+    runs,
+    unpack,
+)
 from undersold.llm.batches import text_blocks
 from undersold.llm.words import Words
 
@@ -184,7 +193,7 @@ class Distinct:
 
     def __init__(self, words: Sequence[np.ndarray]) -> None:
         keys = _fingerprints(words)
-        self._order = np.argsort(keys)
+        self._order = hash_order(keys)
         keys = keys[self._order]
         self._starts, counts = runs(keys)
         self.keys, self.first = keys[self._starts], self._order[self._starts]
