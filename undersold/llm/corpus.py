@@ -1,5 +1,7 @@
 """Reading a corpus, and telling its rows apart even if ids repeat or are null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +38,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_findings(
-    docs: DataFrame, findings: DataFrame, how: str, distinct: bool = False
+    docs: DataFrame,
+    findings: DataFrame,
+    how: str,
+    distinct: bool = False,
+    further_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Join whole rows of ``docs`` to what was found out about them by ``DOCUMENT_KEY``.
 
     Each row travels in a struct, ``document``, so that its columns can't clash with those of
-    the findings. With ``distinct``, rows with the same id and text count once.
+    the findings. With ``distinct``, rows that agree in all keys count once.
     """
     whole = F.struct(*map(named, docs.columns)).alias("document")
-    rows = docs.select(F.struct(*key_columns()).alias("key"), whole)
+    names = [*DOCUMENT_KEY, *further_keys]
+    found = findings.withColumn("key", F.struct(*names)).drop(*names)
+    # If the join had to cast this key, it couldn't reuse the shuffle that drops the repeats.
+    key = F.struct(*key_columns(), *further_keys).cast(found.schema["key"].dataType.simpleString())
+    rows = docs.select(key.alias("key"), whole)
     if distinct:
         rows = rows.dropDuplicates(["key"])
-    found = findings.withColumn("key", F.struct(*DOCUMENT_KEY)).drop(*DOCUMENT_KEY)
     return rows.join(found, "key", how).drop("key")

@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undersold.llm.corpus import DOCUMENT_KEY, key_columns
+from undersold.llm.corpus import DOCUMENT_KEY, join_findings, key_columns
 from undersold.llm.hot_keys import look_up
 from undersold.llm.scratch import Scratch, keep
 from undersold.llm.words import word_count
-from undersold.operators.frames import named, require_columns
+from undersold.operators.frames import require_columns
 from undersold.operators.running import with_totals_before
 from undersold.session import Stage
 
@@ -50,16 +50,12 @@ class Mix(NamedTuple):
         These replace any columns of the same names. Of rows that agree in id, text and source,
         one stands for all.
         """
-        key = F.struct(*DOCUMENT_KEY, "source").alias("key")
-        uses = self.schedule.join(self.documents, "row").select(key, "epoch", "position")
-        rows = docs.select(
-            F.struct(*key_columns(), _source()).alias("key"),
-            F.struct(*map(named, docs.columns)).alias("document"),
-        )
+        uses = self.schedule.join(self.documents, "row")
+        uses = uses.select(*DOCUMENT_KEY, "source", "epoch", "position")
         document = F.col("document")
         for name in ("epoch", "position"):
             document = document.withField(name, F.col(name))
-        used = rows.dropDuplicates(["key"]).join(uses, "key")
+        used = join_findings(docs, uses, "inner", distinct=True, further_keys=["source"])
         return used.select(document.alias("document")).select("document.*")
 
 
@@ -96,7 +92,7 @@ def plan_mix(
     with Scratch(docs.sparkSession, "mixing") as scratch:
         store = scratch.store
         # Unlike the bare name this is never null, and it sorts the null source last.
-        queue = F.struct(F.col("source").isNull().alias("unnamed"), _source())
+        queue = F.struct(F.col("source").isNull().alias("unnamed"), "source")
         sized = docs.select(*key_columns(), queue.alias("queue"), word_count("text").alias("size"))
         sized = store(sized.withColumn("row", F.monotonically_increasing_id()))
         sources = store(sized.groupBy("queue").agg(F.sum("size").alias("source_size")))
@@ -111,10 +107,6 @@ def plan_mix(
         return Mix(keep(documents, "mix-documents"), keep(schedule, "mix-schedule"))
 
 
-def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
-
-
 def _share_out(
     sources: DataFrame, weights: Weights, budget: float, max_epochs: int, store: Stage
 ) -> DataFrame:
