@@ -1,7 +1,7 @@
 """A corpus as batches of token codes, and the exchange of their n-grams with count tables.
 
 A row per token would make a shuffle several times the size of the text. Instead, each batch of
-about a million tokens sends each distinct n-gram once, packed into one row per shard, and gets
+half a million tokens sends each distinct n-gram once, packed into one row per shard, and gets
 its answers back the same way. Frequent words have short codes. An n-gram's shard follows from a
 hash of all its words, so no word or phrase is a hot key.
 """
@@ -43,8 +43,8 @@ _PACKETS = f"{_ANSWERS}, size long"
 class Portions:
     """How much a task holds at once. Larger ones shuffle less; none changes a result."""
 
-    batch_bytes: int = 6 << 20
-    shard_ngrams: int = 1 << 20
+    batch_bytes: int = 3 << 20
+    shard_ngrams: int = 1 << 19
     short_codes: int = 1 << 19
 
     def shards(self, ngrams: int) -> int:
