@@ -102,9 +102,10 @@ class KatzModel:
             shared = spark.sparkContext.broadcast(frequent)
             counts, contexts = store(code_tokens(hashed, shared), 1), None
             summary = _summarize(counts.where(F.col("word_1") != BEGIN))
-            batches, shards = code_batches(texts, shared, portions), portions.shards(summary.tokens)
+            shards = portions.shards(summary.tokens)
             for length in range(1, order):
-                longer = store(count_ngrams(batches, length + 1, shards), length + 1)
+                longer = count_ngrams(texts, shared, length + 1, shards, portions)
+                longer = store(longer, length + 1)
                 summary.discounts.append(_summarize(longer).discounts[0])
                 contexts = scratch.store(_contexts(longer, counts, contexts, summary, scratch))
                 table = counts.join(contexts, word_columns(length), "left").fillna(0)

@@ -112,17 +112,21 @@ def code_batches(texts: DataFrame, frequent: Broadcast, portions: Portions) -> D
     return batches.withColumn("batch", F.monotonically_increasing_id())
 
 
-def count_ngrams(batches: DataFrame, order: int, shards: int) -> DataFrame:
+def count_ngrams(
+    texts: DataFrame, frequent: Broadcast, order: int, shards: int, portions: Portions
+) -> DataFrame:
     """Every n-gram of an order above 1 that lies within a text: its words and its ``count``."""
     names = [*word_columns(order), "count"]
 
-    def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, codes in _each_batch(rows):
-            words = ngrams_of(codes, order)
+    # Coding and counting are one step, since each step of a task takes a Python process.
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(frequent.value)
+        for block in text_blocks(batches, portions.batch_bytes):
+            words = ngrams_of(_codes(_token_hashes(block)[0], index).view(np.uint64), order)
             distinct = Distinct(words)
             within = np.logical_and.reduce([word[distinct.first] != END for word in words[:-1]])
             columns = [*(word[distinct.first[within]] for word in words), distinct.counts[within]]
-            yield _packets(batch, columns, distinct.keys[within], shards)
+            yield _packets(0, columns, distinct.keys[within], shards)
 
     def total(packets: pa.Table) -> pa.Table:
         *words, counts = _columns(packets, order + 1)
@@ -130,7 +134,7 @@ def count_ngrams(batches: DataFrame, order: int, shards: int) -> DataFrame:
         columns = [*(word[distinct.first] for word in words), distinct.sums(counts)]
         return pa.table([column.view(np.int64) for column in columns], names)
 
-    packets = batches.select("batch", "codes").mapInArrow(send, _PACKETS)
+    packets = texts.select("text").mapInArrow(send, _PACKETS)
     return packets.groupBy("shard").applyInArrow(total, ", ".join(f"{n} long" for n in names))
 
 
