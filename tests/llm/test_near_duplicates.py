@@ -7,7 +7,7 @@ import pytest
 from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, in_order, numbered, prose, table_rows, with_odd_rows
-from undersold.llm import queries
+from undersold.llm import near_duplicates, queries
 from undersold.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from undersold.llm.scratch import Scratch
 from undersold.llm.superminhash import band_keys, shingle_sets, signatures
@@ -88,6 +88,16 @@ def test_forests_are_merged_over_several_levels(results):
     assert roots == [roots[0]] * 21 + [roots[-1]] * 20 and roots[0] != roots[-1]
 
 
+def test_a_tile_gives_the_same_roots_in_whatever_order_its_rows_arrive(spark):
+    def forest(nodes):
+        members = [(0, 0, node, node) for node in nodes]
+        tiles = frame(spark, members, "pivot long, tile long, node long, label long")
+        texts = frame(spark, [(node, " ".join(BASE)) for node in nodes], "node long, text string")
+        return in_order(near_duplicates._compare_tiles(tiles, texts, Similarity()).collect())
+
+    assert forest(range(6)) == forest(range(6)[::-1]) != []
+
+
 def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     pairs = [prose(n, 100, 10**9) for n in range(400)]
     texts = [" ".join(part) for own in pairs for part in (own[:75], own[25:])]

@@ -190,7 +190,9 @@ def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _compare_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    ordered = tiles.join(texts, "node").repartition(*_TILE).sortWithinPartitions(*_TILE)
+    # The order decides the roots. A task that is run again must choose the same ones, or a
+    # shuffle that mixes rows of both runs would lose links.
+    ordered = tiles.join(texts, "node").repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
     return ordered.mapInArrow(lambda rows: _forests(rows, similarity), FOREST)
 
 

@@ -60,9 +60,9 @@ def copied_spans(
         blocks = scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
         windows = blocks.mapInArrow(lambda rows: _windows(rows, min_words), _WINDOWS)
-        indexed = with_group_values(
-            windows, ["window"], earliest=F.min("doc_id"), reference=F.min_by("block", "doc_id")
-        )
+        # Ties are broken, so that a task that is run again sends the same pairs to the shuffle.
+        first = F.min_by("block", F.struct("doc_id", "block"))
+        indexed = with_group_values(windows, ["window"], earliest=F.min("doc_id"), reference=first)
         later = indexed.where(F.col("earliest") < F.col("doc_id"))
         pairs = scratch.store(later.select("block", "reference").distinct())
 
