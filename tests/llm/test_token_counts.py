@@ -1,12 +1,20 @@
 """Token counts equal those of the tokenizer library."""
 
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpora import corpus, in_order, numbered, prose, table_rows, with_odd_rows
 from undersold.llm import queries
+from undersold.llm.piece_counts import PieceCounter, whole_pieces
 from undersold.llm.token_counts import tokenizer_path, whole_tokens, with_token_counts
 
+PIECE_MODEL = "piece_bpe_32k.model"
 ROWS = with_odd_rows(
     numbered(
         [
@@ -34,6 +42,29 @@ def test_odd_rows_are_counted_as_the_library_does(spark, name):
     assert in_order(found) == in_order(library_counts(name, ROWS))
 
 
+def test_a_sentencepiece_model_counts_as_its_library_does(spark, tables):
+    rows = ROWS + table_rows(tables, "documents", "doc_id", "text")
+    encode = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL)).encode
+    counted = with_token_counts(corpus(spark, rows), tokenizer_path(PIECE_MODEL))
+    expected = [(key, len(encode(text or ""))) for key, text in rows]
+    assert in_order(counted.select("doc_id", "n_tokens").collect()) == in_order(expected)
+
+
+def test_the_shortcut_changes_no_count_however_spaces_fall():
+    model = Path(tokenizer_path(PIECE_MODEL)).read_bytes()
+    whole = whole_pieces(model)
+    assert "▁the" in whole and "<s>" not in whole
+    quick, plain = PieceCounter(model, whole), PieceCounter(model, frozenset())
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.sampled_from([" ", " " * 9, "▁", "\n", "the", "<s>", "🙂", "7"])))
+    def compare(parts):
+        texts = pa.array(["".join(parts)])
+        assert quick.count(texts) == plain.count(texts)
+
+    compare()
+
+
 def test_an_entry_that_the_merges_cannot_reach_is_not_whole():
     # A made-up vocabulary in which "b" and "c" merge first, so that "abc" stays two tokens.
     entries = {entry: number for number, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}

@@ -21,6 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from undersold.llm.arrays import offsets_of, portions
 from undersold.llm.batches import text_sizes
+from undersold.llm.piece_counts import PieceCounter, whole_pieces
 from undersold.llm.words import Words
 
 _BLOCK_BYTES = 8 << 20
@@ -49,32 +50,34 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``n_tokens``: the length of each whole ``text`` under a ``tokenizers`` BPE file.
+    """Add ``n_tokens``: the length of each whole ``text``, as the file's own library counts it.
 
-    No special tokens are added, and there is no truncation or padding. A special token's string
-    inside a text is one token. Null and empty texts have 0 tokens. Every row is counted on its
-    own, repeated or not, so an empty table gives no rows. Other columns pass through, but one
-    named ``n_tokens`` is replaced. Only the machine that submits the job needs the file; what is
-    broadcast is bounded by the vocabulary.
+    The file is a SentencePiece ``.model``, or else a BPE definition of ``tokenizers``. Only the
+    latter takes a special token's string inside a text for that token. No special tokens are
+    added, and there is no truncation or padding.
+
+    Null and empty texts have 0 tokens. Every row is counted on its own, repeated or not, so an
+    empty table gives no rows. Other columns pass through, but one named ``n_tokens`` is replaced.
+    Only the machine that submits the job needs the file; what is broadcast is bounded by the
+    vocabulary.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    settings = json.loads(definition)
-    if settings["model"]["type"] != "BPE" or settings["model"].get("dropout"):
-        raise ValueError(f"{tokenizer_file} is not a deterministic BPE tokenizer")
-    wordwise = _is_wordwise(settings)
-    proven = whole_tokens(Tokenizer.from_str(definition))
-    vocabulary = docs.sparkSession.sparkContext.broadcast((definition, proven))
+    content = Path(tokenizer_file).read_bytes()
+    if Path(tokenizer_file).suffix == ".model":
+        new_counter, proven = PieceCounter, whole_pieces(content)
+    else:
+        model = json.loads(content)["model"]
+        if model["type"] != "BPE" or model.get("dropout"):
+            raise ValueError(f"{tokenizer_file} is not a deterministic BPE tokenizer")
+        new_counter, proven = _Counter, whole_tokens(Tokenizer.from_buffer(content))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((content, proven))
 
     @F.arrow_udf(T.LongType())
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(*vocabulary.value)
+        counter = new_counter(*vocabulary.value)
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for part in portions(text_sizes(texts), _BLOCK_BYTES):
-                if wordwise:
-                    counts[part] = counter.count_by_words(texts[part])
-                else:
-                    counts[part] = list(map(counter.count_text, texts[part].to_pylist()))
+                counts[part] = counter.count(texts[part])
             yield pa.array(counts)
 
     return docs.withColumn("n_tokens", count_tokens("text"))
@@ -105,8 +108,9 @@ def _is_wordwise(settings: dict) -> bool:
 class _Counter:
     """Counts tokens within one task."""
 
-    def __init__(self, definition: str, whole: frozenset[str]) -> None:
-        self._tokenizer, self._whole = Tokenizer.from_str(definition), whole
+    def __init__(self, definition: bytes, whole: frozenset[str]) -> None:
+        self._tokenizer, self._whole = Tokenizer.from_buffer(definition), whole
+        self._wordwise = _is_wordwise(json.loads(definition))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         normalizer, self._merge = self._tokenizer.normalizer, self._tokenizer.model.tokenize
@@ -116,6 +120,12 @@ class _Counter:
         unprintable = sorted(set(range(256)).difference(map(ord, ByteLevel.alphabet())))
         self._stand_ins = {byte: 256 + rank for rank, byte in enumerate(unprintable)}
 
+    def count(self, texts: pa.Array) -> np.ndarray | list[int]:
+        """The tokens of each text."""
+        if self._wordwise:
+            return self.count_by_words(texts)
+        return list(map(self.count_text, texts.to_pylist()))
+
     def count_text(self, text: str | None) -> int:
         """The tokens of any text, from the library's own pre-tokens."""
         text, splitter = text or "", self._tokenizer.pre_tokenizer
