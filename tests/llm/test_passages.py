@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpora import (
     CLASHING_COLUMNS,
@@ -83,6 +84,12 @@ def test_what_is_left_keeps_its_own_white_space(results):
     assert {(row.doc_id, row.text) for row in rows if not row.n_removed} <= set(PLANTED)
 
 
+def test_a_later_filter_does_not_cut_the_texts_twice(spark, capsys):
+    spans = frame(spark, [(0, 0, 0, 1)], "doc_id long, text_key long, start int, end int")
+    remove_spans(corpus(spark, TANGLED), spans).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_the_queries_digest_what_is_kept(results, tables, query):
     kept = brute_force.kept_words(table_rows(tables, "documents", "doc_id", "text"), 50)

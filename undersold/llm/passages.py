@@ -21,6 +21,7 @@ from undersold.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts
 from undersold.llm.hot_keys import with_group_values
 from undersold.llm.scratch import Scratch
 from undersold.llm.words import Words
+from undersold.operators.frames import with_costly_column
 
 MIN_WORDS = 50
 
@@ -87,7 +88,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     lists = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = join_findings(docs, lists.hint("shuffle_hash"), "left")
-    rows = rows.withColumn("cut", cut_spans("document.text", "spans"))
+    rows = with_costly_column(rows, "cut", cut_spans("document.text", "spans"))
     document = (
         F.col("document")
         .withField("text", F.coalesce("cut.text", "document.text"))
