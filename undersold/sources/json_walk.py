@@ -11,12 +11,16 @@ from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from undersold.session import ship_with_tasks
 from undersold.sources.json_text import dump, load
 
 ship_with_tasks(__name__)
 
+# Parsed JSON takes tens of times the room of its text, so only this much text is parsed at once.
+_SLICE_BYTES = 512 * 1024
+
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -70,8 +74,21 @@ def parse_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Replace the ``payload`` column by ``parsed``: its described records, or its problem."""
     for batch in batches:
-        parsed = [_parse(payload, describe) for payload in batch["payload"].to_pylist()]
-        yield batch.drop_columns(["payload"]).append_column("parsed", pa.array(parsed, parsed_type))
+        for rows in _slices(batch):
+            texts = rows["payload"].to_pylist()
+            parsed = pa.array([_parse(text, describe) for text in texts], parsed_type)
+            yield rows.drop_columns(["payload"]).append_column("parsed", parsed)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """All rows, in runs of at most ``_SLICE_BYTES`` of payloads. A longer payload comes alone."""
+    start = held = 0
+    for row, size in enumerate(pc.binary_length(batch["payload"]).fill_null(0).to_pylist()):
+        if row > start and held + size > _SLICE_BYTES:
+            yield batch.slice(start, row - start)
+            start, held = row, 0
+        held += size
+    yield batch.slice(start)
 
 
 def _parse(payload: str | None, describe: Callable[[dict], dict]) -> dict:
