@@ -17,6 +17,7 @@ RESPONSES = 60
 READERS = [
     "hpi_revisions",
     "json_records_wide",
+    "hpi_index_upsert",
 ]
 
 
