@@ -18,6 +18,7 @@ READERS = [
     "hpi_revisions",
     "json_records_wide",
     "hpi_index_upsert",
+    "join_key_violations",
 ]
 
 
