@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import document, html_table, index_record, sale, write_tables
 from undersold.catalog import all_queries
+from undersold.plans.run import run_discount_job
 from undersold.sources import json_records, json_walk
 
 RECORDS = [index_record("england", f"2015-{month:02d}", 100.0) for month in range(1, 11)]
@@ -72,3 +73,9 @@ def test_slices_keep_every_payload_beside_its_id():
 def test_queries_parse_few_responses_at_once(spark, folder, held_at_once, name):
     all_queries()[name](spark, folder).collect()
     assert_all_parsed_in_small_batches(held_at_once())
+
+
+def test_the_whole_job_parses_few_responses_at_once(spark, folder, held_at_once, tmp_path):
+    paths = (f"{folder}/{own}.parquet" for own in ("price_paid", "hpi_payloads", "postcode_pages"))
+    assert run_discount_job(spark, *paths, str(tmp_path / "data")).summary.count() == 1
+    assert_all_parsed_in_small_batches(held_at_once())
