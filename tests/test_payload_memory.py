@@ -20,6 +20,7 @@ READERS = [
     "json_records_wide",
     "hpi_index_upsert",
     "join_key_violations",
+    "stream_index_repricing",
 ]
 
 
