@@ -18,7 +18,7 @@ from undersold.operators.percentiles import aggregate_with_percentiles
 from undersold.operators.running import with_totals_before
 from undersold.operators.temporal import FIRST, LAST, lag_over_editions
 from undersold.operators.windows import SLICE, SplitWindow, lag_remaining
-from undersold.session import MAX_BROADCAST_BYTES, materialize
+from undersold.session import MAX_BROADCAST_BYTES, SINGLE_TASK_ROWS, materialize
 
 
 def nulls_first(row):
@@ -197,6 +197,18 @@ def test_a_crowd_that_differs_in_one_spot_is_paired_in_full(spark):
     assert sorted(found) == [pair for pair in distances if pair[2] <= 2]
 
 
+def test_buckets_too_large_for_a_task_lose_no_pair(spark, configure):
+    rng = random.Random(7)
+    crowd = {("x", f"mill {chr(0x4E00 + n)} lane") for n in range(270)}
+    texts = crowd | {("y", "".join(rng.choices("ab", k=rng.randrange(10)))) for _ in range(400)}
+    pairs = [(a, b) for (x, a), (y, b) in combinations(sorted(texts), 2) if x == y]
+    expected = sorted((a, b, edits) for a, b in pairs if (edits := levenshtein(a, b)) <= 2)
+    rows = frame(spark, texts, "block string, word string")
+    for task_rows in (100, 1_000):
+        configure(SINGLE_TASK_ROWS, task_rows)
+        assert sorted(near_equal_pairs(rows, ["block"], "word").collect()) == expected
+
+
 def test_namespace_selection_handles_awkward_names(spark):
     rows = spark.range(1).select(*(F.lit(n) for n in range(4)))
     rows = rows.toDF("id", "ns:a.b`", "ns:ID", "other")

@@ -5,19 +5,24 @@ other text that is known to within one character. So texts meet in buckets keyed
 third. A common third, like a big town's name, makes a crowded bucket. Taking the shared third
 out of both texts leaves them within two edits, so crowded buckets are split again in the same
 way, until each is small or its texts are all but equal.
+
+A split multiplies the entries about fourfold. So texts are shuffled by block and length alone,
+and a bucket is split inside its task. Only one that is too large for a task is split across tasks.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undersold.operators.frames import spread
 from undersold.operators.joins import Dimension
-from undersold.session import materialize
+from undersold.operators.thirds import MAX_EDITS, TILE_SCHEMA, tile_buckets
+from undersold.session import SINGLE_TASK_ROWS, setting, stage
 
-MAX_EDITS = 2
+# The most text that one bucket may bring into a task.
+_BUCKET_BYTES = 16 * 1024 * 1024
+_ENTRIES_PER_TASK = 250_000
 
 # Each way to match: which third is intact, and for the middle one how far it has shifted.
 _HEAD, _MIDDLE, _TAIL = range(3)
@@ -48,29 +53,61 @@ def near_equal_pairs(
     texts = rows.where(F.col(text).isNotNull()).select(
         F.struct(*block).alias("block"), F.col(text).alias("text"), rest.alias("rest")
     )
+    texts = stage(texts.distinct(), "texts")
     # An entry stands for a text that is ``excess`` characters longer than its partner. Only an
     # anchor may be the partner: the text that was cut in thirds.
     entries = (
-        spread(materialize(texts.distinct()))
-        .withColumn("excess", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
+        texts.withColumn("excess", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
+        .where(_anchor_length() >= 0)
         .withColumn("bucket", F.xxhash64("block", _anchor_length()))
         .withColumn("is_anchor", F.col("excess") == 0)
     )
-    settled = []
-    while True:
-        shared = _in_shared_buckets(_split(entries), bucket_size)
-        is_crowded = (F.col("tiles") > 1) & (_anchor_length() > MAX_EDITS)
-        settled.append(shared.where(~is_crowded))
-        entries = shared.where(is_crowded).drop("tiles")
-        if entries.isEmpty():
-            return _compare(reduce(DataFrame.unionByName, settled))
-        entries = _trim(entries)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, texts.count() * (MAX_EDITS + 1) // _ENTRIES_PER_TASK)
+    buckets = (
+        _fit_to_tasks(entries)
+        .repartition(tasks, "bucket")
+        .groupBy("bucket", "block", _anchor_length())
+        .agg(F.collect_list(F.struct("rest", "text", "is_anchor")).alias("entries"))
+        .where(F.size("entries") > 1)
+        .select("entries")
+    )
+    tiles = buckets.mapInArrow(partial(tile_buckets, bucket_size=bucket_size), TILE_SCHEMA)
+    return _compare(tiles, tasks)
 
 
 def _anchor_length() -> Column:
     return F.length("rest") - F.col("excess")
 
 
+def _fit_to_tasks(entries: DataFrame) -> DataFrame:
+    """Split the oversized buckets until each fits one task."""
+    task_rows = setting(entries.sparkSession, SINGLE_TASK_ROWS)
+    load = F.greatest(F.count("*") / task_rows, F.sum(F.octet_length("text")) / _BUCKET_BYTES)
+    parts, settled = F.col("parts"), []
+    while True:
+        sizes = entries.groupBy("bucket").agg(
+            F.ceil(load).alias("parts"), F.bool_or("is_anchor").alias("can_pair")
+        )
+        oversized = Dimension.computed(sizes.where(parts > 1), ["bucket"])
+        if not oversized.size_bytes:
+            return reduce(DataFrame.unionByName, settled, entries)
+        sized = oversized.join(entries)
+        crowded, can_split = sized.where("can_pair"), _anchor_length() > MAX_EDITS
+        settled.append(sized.where(parts.isNull()).select(*entries.columns))
+        settled.append(_pair_parts(crowded.where(~can_split)).select(*entries.columns))
+        crowded = crowded.where(can_split).select(*entries.columns)
+        entries = stage(_split(_trim(crowded)).distinct(), "entries")
+
+
+def _pair_parts(entries: DataFrame) -> DataFrame:
+    """Deal a bucket that can't be split into its ``parts``, and make a bucket of every two."""
+    own, other = F.pmod(F.xxhash64("text"), "parts"), F.col("other")
+    copies = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    bucket = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    return copies.where(own != other).withColumn("bucket", bucket)
+
+
 def _split(entries: DataFrame) -> DataFrame:
     """Send each entry to a bucket for every way in which a third could match, less that third."""
     ways = F.array(*(F.struct(F.lit(t).alias("third"), F.lit(s).alias("shift")) for t, s in _WAYS))
@@ -99,19 +136,6 @@ def _split(entries: DataFrame) -> DataFrame:
     )
 
 
-def _in_shared_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
-    """The entries whose bucket can yield a pair, with the bucket's size in ``tiles``."""
-    text_hash = F.xxhash64("text")
-    can_pair = F.bool_or("is_anchor") & (F.min(text_hash) != F.max(text_hash))
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(can_pair.alias("can_pair"), F.ceil(F.count("*") / bucket_size).alias("tiles"))
-        .where("can_pair")
-        .drop("can_pair")
-    )
-    return materialize(Dimension.computed(buckets, ["bucket"]).join(entries, "inner").distinct())
-
-
 def _trim(entries: DataFrame) -> DataFrame:
     """Remove the start and the end that a whole bucket shares, which changes no distance.
 
@@ -133,22 +157,32 @@ def _common_start(a: Column, b: Column) -> Column:
     return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
 
 
-def _compare(entries: DataFrame) -> DataFrame:
-    """Measure each anchor against its bucket. Tiles spread a bucket that can't be split."""
-    anchors = entries.where("is_anchor").select(
-        "block",
-        "bucket",
-        F.pmod(F.xxhash64("text"), "tiles").alias("tile"),
-        F.col("text").alias("anchor"),
-    )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    members = entries.select("block", "bucket", every_tile, "text")
+def _compare(tiles: DataFrame, tasks: int) -> DataFrame:
+    """Measure each tile's anchors against its members.
+
+    Most tiles shrink to their matches where they are. Those of a crowd that can't be split, in
+    which nearly all texts match, are first spread over the tasks.
+    """
+
+    def distance(a: Column, b: Column) -> Column:
+        return F.when(a != b, F.levenshtein(F.least(a, b), F.greatest(a, b), MAX_EDITS))
+
+    def matches(anchor: Column, place: Column) -> Column:
+        later = F.slice("members", place + 2, F.size("members"))
+        near = F.filter(later, lambda member: distance(anchor, member) > 0)
+        return F.struct(F.array(anchor).alias("anchors"), near.alias("members"))
+
+    whole = F.array(F.struct("anchors", "members"))
+    narrowed = F.when(F.col("is_crowd"), whole).otherwise(F.transform("anchors", matches))
+    anchor, member = F.col("anchor"), F.col("member")
     return (
-        anchors.join(members, ["block", "bucket", "tile"])
-        .where(F.col("anchor") != F.col("text"))
-        .select(F.least("anchor", "text"), F.greatest("anchor", "text"))
-        .toDF("text_a", "text_b")
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        tiles.select(F.inline(narrowed))
+        .where(F.size("members") > 0)
+        .repartition(tasks, "anchors", "members")
+        .withColumn("anchor", F.explode("anchors"))
+        .withColumn("member", F.explode("members"))
+        .select(F.least(anchor, member), F.greatest(anchor, member), distance(anchor, member))
+        .toDF("text_a", "text_b", "distance")
         .where(F.col("distance") > 0)
         .distinct()
     )
