@@ -22,6 +22,7 @@ READERS = [
     "join_key_violations",
     "stream_index_repricing",
     "hpi_index_build",
+    "discounts_local_index",
 ]
 
 
