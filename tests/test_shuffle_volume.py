@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from tests.builders import change, sale, write_tables
+from tests.compare import assert_same_rows, defined
 from undersold.catalog import all_queries
 from undersold.session import MAX_BROADCAST_BYTES
 
@@ -68,3 +69,10 @@ def test_similar_addresses_are_not_shuffled_once_per_third(run):
     pairs, shuffled = run("similar_address_pairs")
     assert pairs["distance"].to_pylist() == [1] * (HOMES // 20)
     assert HOMES < shuffled < 6 * HOMES
+
+
+def test_a_refresh_shuffles_all_sales_only_to_store_them(run, register):
+    differences, shuffled = run("discounts_incremental_refresh")
+    assert differences.num_rows > 0
+    assert_same_rows(differences, defined(register, "discounts_incremental_refresh"))
+    assert SALES < shuffled < 2 * SALES

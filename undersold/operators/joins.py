@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from undersold.operators.frames import named
+from undersold.operators.screens import KeyScreen
 from undersold.operators.skew import CUT_POINTS, find_cuts
 from undersold.session import MAX_BROADCAST_BYTES, materialize, setting
 
@@ -66,6 +67,12 @@ class Dimension:
         table = materialize(table)
         return cls(table, keys, _total_bytes(table))
 
+    def screened(self) -> "Dimension":
+        """This table, for joins in which most facts find no match. Those are then not shuffled."""
+        if self.size_bytes <= setting(self.table.sparkSession, MAX_BROADCAST_BYTES):
+            return self
+        return _ScreenedDimension(self.table, self.keys, self.size_bytes)
+
     def join(self, facts: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
         """Join ``facts``, on the left, by the key columns: inner, left, semi or anti.
 
@@ -89,6 +96,22 @@ class Dimension:
         return joined.drop(_SALT)
 
 
+class _ScreenedDimension(Dimension):
+    """A table too large to broadcast, which meets only the facts that pass its ``KeyScreen``."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], size_bytes: int) -> None:
+        super().__init__(table, keys, size_bytes)
+        self._screen = KeyScreen.of(table, keys)
+
+    def join(self, facts: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
+        if costly:
+            facts = materialize(facts)
+        joined = super().join(self._screen.passing(facts), how)
+        if how.endswith(("inner", "semi")):
+            return joined
+        return joined.unionByName(self._screen.failing(facts), allowMissingColumns=True)
+
+
 def _in_one_task_if_small(table: DataFrame) -> DataFrame:
     """Aggregating a table that Spark knows to be small then takes one job and no shuffle."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from undersold.operators.screens import KeyScreen
 from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS, link_history
 from undersold.rules import DEFAULT_RULES, FORCED, ORDINARY, Rules
 
@@ -87,6 +88,14 @@ def eligible_legs(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return history.where(is_eligible(rules))
 
 
+def histories_to_link(sales: DataFrame, keys: Sequence[str] = ADDRESS_KEY) -> DataFrame:
+    """The sales, less most addresses that have no possibly forced sale and therefore no leg.
+
+    The histories that remain are whole. ``sales`` is read twice.
+    """
+    return KeyScreen.of(sales.where(is_forced()), keys).passing(sales)
+
+
 def legs_to_price(
     sales: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ADDRESS_KEY
 ) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from undersold.functions.text import strip_braces
 from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
+from undersold.operators.screens import KeyScreen
 from undersold.operators.windows import SLICE
 from undersold.plans.discounts import DETAIL_COLUMNS, price_legs
-from undersold.plans.eligibility import is_ordinary, legs_to_price
+from undersold.plans.eligibility import histories_to_link, is_forced, is_ordinary, legs_to_price
 from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, clean_sales
 from undersold.rules import DEFAULT_RULES, Rules
@@ -34,6 +35,7 @@ from undersold.updates.sales_table import (
     STORED_SALE_KEY,
     UNDATED,
     ReadSales,
+    by_place,
     day_number,
     history_ends,
     partitioned,
@@ -81,7 +83,7 @@ class DiscountTable:
 
     def rebuild(self, sales: DataFrame) -> None:
         """Store all of the cleaned ``sales``, and price them."""
-        self.sales.replace(partitioned(sales, self._buckets))
+        self.sales.replace(by_place(partitioned(sales, self._buckets)))
         self._price_all()
 
     def add_sales(self, sales: DataFrame, batch_id: int) -> None:
@@ -97,7 +99,8 @@ class DiscountTable:
     def apply_changes(self, updates: DataFrame) -> DataFrame:
         """Apply additions, corrections and deletions, which are later than any applied before.
 
-        One pass over the stored ids finds where the changed sales were. The sales are rewritten
+        One pass over the stored ids finds where the changed sales were. An address without a
+        possibly forced sale, before or after, has no legs to refresh. The sales are rewritten
         last, so a run that stops midway can be repeated.
 
         Returns:
@@ -106,7 +109,7 @@ class DiscountTable:
         with passing_stages(self._spark, "refresh") as stage:
             changes = stage(deciding_changes(updates))
             cleaned_id = strip_braces(F.col("transaction_id")).alias("transaction_id")
-            changed_ids = Dimension.measured(changes.select(cleaned_id), SALE_KEY)
+            changed_ids = Dimension.measured(changes.select(cleaned_id), SALE_KEY).screened()
             arrivals = partitioned(clean_sales(changes.where(~F.col("is_deleted"))), self._buckets)
             place = [*STORED_SALE_KEY, *ADDRESS_KEY, "transfer_date"]
             former = changed_ids.join(self.sales.read().select(*place), "left_semi")
@@ -118,7 +121,9 @@ class DiscountTable:
                 unchanged = changed_ids.join(self.sales.read(partitions), "left_anti")
                 return unchanged.unionByName(arrivals.where(partitions))
 
+            forced = self.sales.read().unionByName(arrivals).where(is_forced())
             touched = former.unionByName(arrivals.select(*place))
+            touched = KeyScreen.of(forced, ADDRESS_KEY).passing(touched)
             differences = self._refresh(read_changed, touched, stage)
             vacated = former.select(*STORED_SALE_KEY).subtract(arrivals.select(*STORED_SALE_KEY))
             self.sales.merge(arrivals, vacated)
@@ -126,7 +131,7 @@ class DiscountTable:
 
     def _price_all(self) -> None:
         with passing_stages(self._spark, "rebuild") as stage:
-            legs = stage(self._indexed_legs(self.sales.read()))
+            legs = stage(self._indexed_legs(histories_to_link(self.sales.read())))
             self.legs.replace(self._with_detail(legs, price_legs(legs, self._rules)))
 
     def _refresh(self, read_sales: ReadSales, touched: DataFrame, stage: Stage) -> DataFrame:
@@ -153,7 +158,7 @@ class DiscountTable:
         reopened = reopened.select(*ADDRESS_KEY, F.col("transaction_id").alias("reopened"))
         cuts = stage(starts.drop("bucket").join(reopened, list(ADDRESS_KEY), "left"))
         stored = self.legs.read(in_buckets_of(starts))
-        stored = Dimension.measured(cuts, ADDRESS_KEY).join(stored, "inner")
+        stored = Dimension.measured(cuts, ADDRESS_KEY).screened().join(stored, "inner")
         is_reopened = F.col("transaction_id").eqNullSafe(F.col("reopened"))
         is_open = is_reopened | (day_number() >= F.col("since"))
         settled = stored.where(~is_open).select(*_LEG_COLUMNS, F.lit(True).alias("is_indexed"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undersold.operators.frames import latest_per_key
+from undersold.operators.frames import latest_per_key, with_costly_column
 from undersold.operators.joins import Dimension
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, PRICING_COLUMNS
 from undersold.sources.stored import Partitioning, StoredTable, bucket_of, in_buckets_of
@@ -40,6 +40,13 @@ def partitioned(sales: DataFrame, buckets: int) -> DataFrame:
     return sales.select(*PRICING_COLUMNS, bucket_of(home, buckets), _period(day_number()))
 
 
+def by_place(sales: DataFrame) -> DataFrame:
+    """Partitioned sales with neighbours side by side, where the text they share compresses."""
+    ordered = sales.sortWithinPartitions("district", "postcode", *ADDRESS_KEY)
+    # Spark drops a sort that a shuffle follows, unless a generator stands between them.
+    return with_costly_column(ordered, "period", F.col("period"))
+
+
 def day_number() -> Column:
     """A sale's date as a number that is never null."""
     return F.coalesce(F.unix_date("transfer_date"), F.lit(UNDATED))
@@ -55,7 +62,7 @@ def history_ends(read: ReadSales, starts: DataFrame) -> DataFrame:
         starts: One row per ``full_address``, with its ``bucket`` and the day number ``since``.
             They are read several times.
     """
-    starts = Dimension.measured(starts, ["bucket", *ADDRESS_KEY])
+    starts = Dimension.measured(starts, ["bucket", *ADDRESS_KEY]).screened()
     buckets_from = defaultdict(list)
     for bucket, period in starts.table.groupBy("bucket").agg(_period(F.min("since"))).collect():
         buckets_from[period].append(bucket)
