@@ -23,6 +23,7 @@ READERS = [
     "stream_index_repricing",
     "hpi_index_build",
     "discounts_local_index",
+    "json_records_flatten",
 ]
 
 
