@@ -76,3 +76,10 @@ def test_a_refresh_shuffles_all_sales_only_to_store_them(run, register):
     assert differences.num_rows > 0
     assert_same_rows(differences, defined(register, "discounts_incremental_refresh"))
     assert SALES < shuffled < 2 * SALES
+
+
+def test_releases_shuffle_only_the_ids_of_unchanged_ordinary_histories(run, register):
+    summary, shuffled = run("discount_summary_by_release")
+    assert summary.num_rows == 3
+    assert_same_rows(summary, defined(register, "discount_summary_by_release"))
+    assert SALES < shuffled < 1.5 * SALES

@@ -6,7 +6,7 @@ hold both. Only where an edition lacks a row's neighbour is that row repeated, t
 the other side of the gap.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,14 @@ def lag_over_editions(
     Returns:
         The row, narrowed to editions in which the struct ``previous`` is the row before it.
     """
-    whole = rows.withColumn("_row", F.struct(*rows.columns))
-    window = SplitWindow(whole, keys, [*order, FIRST])
-    linked = window.with_columns({"previous": window.lag("_row"), "_next": window.lead("_row")})
+    window = SplitWindow(rows, keys, [*order, FIRST])
+
+    # A struct that is lagged whole would be built before the shuffle, and double what it carries.
+    def neighbour(shift: Callable[[str], Column], names: Sequence[str]) -> Column:
+        return F.when(shift(FIRST).isNotNull(), F.struct(*(shift(n).alias(n) for n in names)))
+
+    previous, following = neighbour(window.lag, rows.columns), neighbour(window.lead, [FIRST, LAST])
+    linked = window.with_columns({"previous": previous, "_next": following})
     linked = linked.withColumns(
         {"_asks": F.when(wanted, _lacking("previous")), "_gives": _lacking("_next")}
     )
@@ -58,15 +63,15 @@ def lag_over_editions(
     # In one edition, the row before a gap and the row after it follow each other among these.
     def per_edition(side: DataFrame, name: str) -> DataFrame:
         is_giving = F.lit(name == "_gives").alias("_is_giving")
-        return side.select(*keys, F.explode(name).alias("_edition"), *order, "_row", is_giving)
+        return side.select(*rows.columns, F.explode(name).alias("_edition"), is_giving)
 
     asking_groups = Dimension.computed(linked.where(asks).select(*keys).distinct(), keys)
-    givers = asking_groups.join(linked.where(gives), "left_semi")
+    givers = asking_groups.screened().join(linked.where(gives), "left_semi")
     edges = stage(per_edition(linked, "_asks").union(per_edition(givers, "_gives")), "gap-edges")
     across = SplitWindow(edges, [*keys, "_edition"], [*order, "_is_giving"])
-    bridged = across.with_columns({"previous": across.lag("_row")})
+    bridged = across.with_columns({"previous": neighbour(across.lag, rows.columns)})
     bridged = bridged.where(~F.col("_is_giving") & F.col("previous").isNotNull())
-    bridged = bridged.select("_row.*", "previous", "_edition")
+    bridged = bridged.select(*rows.columns, "previous", "_edition")
     bridged = bridged.withColumns(dict.fromkeys(shared, F.col("_edition"))).drop("_edition")
     return neighbours.unionByName(bridged)
 

@@ -11,9 +11,10 @@ from undersold.functions.dates import whole_months_between
 from undersold.functions.nulls import all_present
 from undersold.operators.frames import latest_per_key
 from undersold.operators.joins import Dimension
+from undersold.operators.screens import KeyScreen
 from undersold.operators.temporal import FIRST, LAST, editions, lag_over_editions
 from undersold.plans.discounts import summarize_discounts, with_discounts
-from undersold.plans.eligibility import is_eligible, is_forced, is_resale_leg
+from undersold.plans.eligibility import histories_to_link, is_eligible, is_forced, is_resale_leg
 from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, PAIRING_COLUMNS, clean_sales
 from undersold.rules import DEFAULT_RULES, FORCED, ORDINARY, Rules
@@ -29,7 +30,8 @@ def sale_versions(raw_sales: DataFrame, updates: DataFrame) -> DataFrame:
 
     The full file's rows have no start, and current versions have no end. Within a release only
     a transaction's last change counts. So its set of events holds at most one per release and
-    its original row, and building that set also drops the original's copies.
+    its original row, and building that set also drops the original's copies. Most sales are
+    neither changed nor repeated; those are their own only version, and aren't shuffled.
     """
     changes = latest_per_key(valid_changes(updates), [*SALE_KEY, "release_date"], ["change_id"])
     originals = raw_sales.select(*SALE_COLUMNS).withColumn("is_deleted", F.lit(False))
@@ -40,12 +42,17 @@ def sale_versions(raw_sales: DataFrame, updates: DataFrame) -> DataFrame:
         return event.withField("valid_to", F.get("events", place + 1)["valid_from"])
 
     versions = F.filter(F.transform("events", with_end), lambda event: ~event["is_deleted"])
+    ids = originals.select(*SALE_KEY).union(valid_changes(updates).select(*SALE_KEY))
+    repeated = KeyScreen.of_repeats(ids, SALE_KEY)
+    unchanged = repeated.failing(originals).withColumn("version_no", F.lit(1))
     return (
-        originals.unionByName(changes, allowMissingColumns=True)
+        repeated.passing(originals)
+        .unionByName(changes, allowMissingColumns=True)
         .groupBy(*SALE_KEY)
         .agg(F.sort_array(F.collect_set(event)).alias("events"))
         .select(*SALE_KEY, F.posexplode(versions).alias("place", "version"))
         .select(*SALE_KEY, "version.*", (F.col("place") + 1).alias("version_no"))
+        .unionByName(unchanged, allowMissingColumns=True)
         .drop("is_deleted")
     )
 
@@ -81,7 +88,7 @@ def summarize_by_release(
     )
     was_released = F.col(FIRST) <= F.col(LAST)
     sales = stage(sales.where(all_present(*ADDRESS_KEY) & was_released), "versions")
-    resales = _resales_over_releases(sales, market, rules)
+    resales = _resales_over_releases(histories_to_link(sales), market, rules)
     if rules.needs_sale_count:
         resales = _where_sold_often_enough(resales, sales, rules)
 
