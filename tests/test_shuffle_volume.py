@@ -83,3 +83,10 @@ def test_releases_shuffle_only_the_ids_of_unchanged_ordinary_histories(run, regi
     assert summary.num_rows == 3
     assert_same_rows(summary, defined(register, "discount_summary_by_release"))
     assert SALES < shuffled < 1.5 * SALES
+
+
+def test_linking_does_not_shuffle_the_sales_of_other_homes(run, register):
+    summary, shuffled = run("linked_address_summary")
+    assert summary["recovered_count"].to_pylist() == [HOMES // 60]
+    assert_same_rows(summary, defined(register, "linked_address_summary"))
+    assert HOMES < shuffled < 2.5 * SALES

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from undersold.operators.components import connected_components
 from undersold.operators.edit_distance import near_equal_pairs
 from undersold.operators.joins import Dimension
+from undersold.operators.screens import KeyScreen
 from undersold.plans.discounts import discount_means, positive_discounts, price_resales
+from undersold.plans.eligibility import histories_to_link
 from undersold.plans.enrich import Market
 from undersold.plans.sales import ADDRESS_KEY, PRICING_COLUMNS
 from undersold.rules import DEFAULT_RULES, Rules
-from undersold.session import materialize
+from undersold.session import materialize, stage
+
+_LINK_PARTS = ("paon", "saon", "street", "locality", "town_city", "postcode")
 
 
 def find_similar_addresses(sales: DataFrame) -> DataFrame:
@@ -31,12 +35,12 @@ def cluster_addresses(sales: DataFrame) -> DataFrame:
     Ignoring case and spaces, two addresses are linked if they share house and unit, and either
     the postcode or the street, locality and town. A cluster follows chains of any length.
     """
-    spellings = materialize(
-        sales.where(F.col("full_address").isNotNull())
-        .select("full_address", _link_keys().alias("links"))
-        .distinct()
-    )
-    members = spellings.select("full_address", F.explode("links").alias("link")).dropna()
+    parts = (F.lower(name).alias(name) for name in _LINK_PARTS)
+    addressed = sales.where(F.col("full_address").isNotNull())
+    spellings = stage(addressed.select("full_address", *parts).distinct(), "spellings")
+    members = spellings.select("full_address", F.explode(_link_keys()).alias("link")).dropna()
+    # Most keys have a single spelling, and so link nothing.
+    members = stage(KeyScreen.of_repeats(members, ["link"]).passing(members), "links")
     # Tying each address to the smallest that shares its key connects them without pairing all.
     hubs = (
         members.groupBy("link")
@@ -69,13 +73,16 @@ def summarize_linked(
     cluster, matching = F.col("cluster_address"), F.col("matching")
     ways = F.when(cluster.isNull(), F.lit(["either"])).otherwise(F.lit(["exact", "linked"]))
     address = F.when(matching == "linked", cluster).otherwise(F.col("full_address"))
-    both_ways = materialize(
-        linked.join(sales)
+    both_ways = (
+        linked.screened()
+        .join(sales)
         .withColumn("matching", F.explode(ways))
         .withColumn("full_address", address)
         .select(*PRICING_COLUMNS, matching)
     )
-    resales = price_resales(both_ways, market, rules, keys=[*ADDRESS_KEY, "matching"])
+    keys = [*ADDRESS_KEY, "matching"]
+    histories = histories_to_link(stage(both_ways, "linked-sales"), keys)
+    resales = price_resales(histories, market, rules, keys)
     resales = materialize(
         resales.select("transaction_id", "region", "discount", "discount_conservative", matching)
     )
@@ -91,10 +98,9 @@ def summarize_linked(
 
 
 def _link_keys() -> Column:
-    """A sale's two keys, by postcode and by street; each null if a part it needs is empty."""
+    """Lower-cased parts as two keys, by postcode and by street; null if a needed one is empty."""
     paon, saon, street, locality, town, postcode = (
-        F.replace(F.lower(name), F.lit(" "), F.lit(""))
-        for name in ("paon", "saon", "street", "locality", "town_city", "postcode")
+        F.replace(name, F.lit(" "), F.lit("")) for name in _LINK_PARTS
     )
     has_house = paon != ""
     by_postcode = F.when(has_house & (postcode != ""), F.array(paon, saon, postcode))
