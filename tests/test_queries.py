@@ -100,7 +100,8 @@ def results(request, spark, folders):
             session.conf.set(option, str(value))
         return QUERIES[name](session, folders[folder]).toArrow()
 
-    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.path == request.path]
+    tests = [item for item in own if "results" in item.fixturenames]
     cases = [test.callspec.params["case"] for test in tests]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in cases}
