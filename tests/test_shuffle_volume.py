@@ -59,7 +59,9 @@ def run(spark, configure, register) -> Callable[[str], tuple]:
         jvm_context.listenerBus().waitUntilEmpty()
         jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
         stages = {own for job in jobs for own in context.statusTracker().getJobInfo(job).stageIds}
-        attempts = map(jvm_context.statusStore().lastStageAttempt, stages)
+        # A long session forgets its skipped stages first. They shuffled nothing.
+        known = filter(context.statusTracker().getStageInfo, stages)
+        attempts = map(jvm_context.statusStore().lastStageAttempt, known)
         return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
 
     return counted
