@@ -6,19 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undersold.operators.frames import named, require_columns, spread
+from undersold.session import tune_for_texts
 from undersold.sources.tables import read_table
 
 # A document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def tune_for_texts(spark: SparkSession) -> None:
-    """Send long texts to Python in small batches, unless the session names a size itself."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, str(4 << 20))
-
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``documents``, in a session that is tuned for them."""

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from undersold.functions.text import try_parse_decimal
 from undersold.operators.frames import spread, unique_names, with_costly_column
-from undersold.session import materialize, stage
+from undersold.session import materialize, stage, tune_for_texts
 from undersold.sources import json_walk
 from undersold.sources.extraction import Extraction
 
@@ -155,6 +155,7 @@ def _parse(payloads: DataFrame, describe: Callable[[dict], dict], described: str
     parsed_type = T.DataType.fromDDL(
         f"struct<problem:string,list_key:string,records:array<struct<position:int,{described}>>>"
     )
+    tune_for_texts(payloads.sparkSession)
     ids = payloads.drop("payload").schema
     parsed = spread(payloads).mapInArrow(
         partial(json_walk.parse_batches, describe=describe, parsed_type=to_arrow_type(parsed_type)),
