@@ -16,6 +16,7 @@ DOCUMENTS = 120
 
 READERS = [
     "json_records_wide",
+    "hpi_index_upsert",
 ]
 
 
