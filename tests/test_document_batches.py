@@ -17,6 +17,7 @@ DOCUMENTS = 120
 READERS = [
     "json_records_wide",
     "hpi_index_upsert",
+    "join_key_violations",
 ]
 
 
@@ -74,3 +75,15 @@ def test_a_batch_size_named_by_the_session_stands(spark, folder, bytes_sent_to,
     sizes = bytes_sent_to(json_walk, "parse_batches")
     assert all_queries()["json_records_wide"](spark, folder).count() == 2 * DOCUMENTS
     assert 8_000_000 < max(sizes()) < 9_000_000
+
+
+def test_the_key_audit_sends_few_pages_at_once(spark, folder, bytes_sent_to):
+    sizes = bytes_sent_to(html_tables, "_decode_entities")
+    assert all_queries()["join_key_violations"](spark, folder).collect() == []
+    assert_all_sent_in_small_batches(sizes())
+
+
+def test_pages_read_alone_are_sent_few_at_once(spark, folder, bytes_sent_to):
+    sizes = bytes_sent_to(html_tables, "_decode_entities")
+    assert all_queries()["html_first_table"](spark, folder).count() == 3 * DOCUMENTS
+    assert_all_sent_in_small_batches(sizes())

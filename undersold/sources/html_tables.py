@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undersold.operators.frames import spread
-from undersold.session import ship_with_tasks, stage
+from undersold.session import ship_with_tasks, stage, tune_for_texts
 from undersold.sources.extraction import Extraction
 
 ship_with_tasks(__name__)
@@ -40,6 +40,7 @@ def read_html_table(pages: DataFrame, index: int = 0) -> DataFrame:
     ``header`` holds the cell texts of the table's first row and ``rows`` those of the others.
     Both are null, and ``problem`` is ``null_page`` or ``no_table``, if there is no such table.
     """
+    tune_for_texts(pages.sparkSession)
     tables = _extract_all(F.regexp_replace("html", _MARKUP, "$2$3"), _TABLE)
     rows = _extract_all(F.get(tables, index), _ROW)
     cut = spread(pages).withColumns(
