@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import document, html_table, index_record, sale, write_tables
 from undersold.catalog import all_queries
+from undersold.plans.run import run_discount_job
 from undersold.sources import html_tables, json_records, json_walk
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -87,3 +88,13 @@ def test_pages_read_alone_are_sent_few_at_once(spark, folder, bytes_sent_to):
     sizes = bytes_sent_to(html_tables, "_decode_entities")
     assert all_queries()["html_first_table"](spark, folder).count() == 3 * DOCUMENTS
     assert_all_sent_in_small_batches(sizes())
+
+
+def test_the_whole_job_sends_few_documents_at_once(spark, folder, bytes_sent_to, tmp_path):
+    responses = bytes_sent_to(json_walk, "parse_batches")
+    pages = bytes_sent_to(html_tables, "_decode_entities")
+    paths = (f"{folder}/{own}.parquet" for own in ("price_paid", "hpi_payloads", "postcode_pages"))
+    (row,) = run_discount_job(spark, *paths, str(tmp_path / "data")).summary.collect()
+    assert (row.region, row.discount) == ("england", pytest.approx(1 / 9))
+    assert_all_sent_in_small_batches(responses())
+    assert_all_sent_in_small_batches(pages())

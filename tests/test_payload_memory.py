@@ -11,7 +11,9 @@ from undersold.catalog import all_queries
 from undersold.plans.run import run_discount_job
 from undersold.sources import json_records, json_walk
 
-RECORDS = [index_record("england", f"{year}-01", 100.0) for year in range(2006, 2016)]
+RECORDS = [
+    index_record("england", f"{year}-01", 100.0, Detached=100.0) for year in range(2006, 2016)
+]
 RESPONSE = json.dumps({"note": "x" * 50_000, "items": RECORDS})
 RESPONSES = 60
 
