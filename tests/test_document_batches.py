@@ -20,6 +20,7 @@ READERS = [
     "hpi_index_upsert",
     "join_key_violations",
     "stream_index_repricing",
+    "hpi_index_build",
 ]
 
 
