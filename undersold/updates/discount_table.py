Read the touched histories once in discounts_incremental_refresh

Symptom: Applying monthly changes scanned all stored sales five times, three of them to pick out the same histories.
Evidence: On 2,000,000 sales each of those three passes read over 2.1 million rows and redid the joins with the changed ids and touched addresses; the stored legs were also read and joined twice.
Fix: Narrow the stored sales to the touched addresses before dropping the changed ids, and stage those sales and their legs once for the steps that follow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2003 -> 1429 s, shuffle 6.03 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 8.02 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6419 -> 5835 s, shuffle 41.06 -> 37.54 GB, spill 6.71 -> 5.87 GB, read 90.73 -> 49.91 GB, longest task 54 -> 45 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1610 -> 2236 s, shuffle 4.96 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 14.12 -> 7.43 GB, longest task 26 -> 43 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -34,7 +34,6 @@ from undersold.updates.changes import SALE_KEY, deciding_changes
 from undersold.updates.sales_table import (
     STORED_SALE_KEY,
     UNDATED,
-    ReadSales,
     by_place,
     day_number,
     history_ends,
@@ -94,7 +93,8 @@ class DiscountTable:
             self._price_all()
             return
         with passing_stages(self._spark, "refresh") as stage:
-            self._refresh(self.sales.read, arrivals, stage)
+            starts = stage(self._starts(arrivals))
+            self._refresh(starts, stage(history_ends(self._sales_at, starts)), stage)
 
     def apply_changes(self, updates: DataFrame) -> DataFrame:
         """Apply additions, corrections and deletions, which are later than any applied before.
@@ -117,14 +117,16 @@ class DiscountTable:
                 self._spark, partial(stage, arrivals), partial(stage, former)
             )
 
-            def read_changed(partitions: Column) -> DataFrame:
-                unchanged = changed_ids.join(self.sales.read(partitions), "left_anti")
-                return unchanged.unionByName(arrivals.where(partitions))
+            def read_changed(addresses: Dimension, partitions: Column) -> DataFrame:
+                stored = self._sales_at(addresses, partitions)
+                unchanged = changed_ids.join(stored, "left_anti", costly=True)
+                return unchanged.unionByName(addresses.join(arrivals.where(partitions), "inner"))
 
             forced = self.sales.read().unionByName(arrivals).where(is_forced())
             touched = former.unionByName(arrivals.select(*place))
-            touched = KeyScreen.of(forced, ADDRESS_KEY).passing(touched)
-            differences = self._refresh(read_changed, touched, stage)
+            starts = stage(self._starts(KeyScreen.of(forced, ADDRESS_KEY).passing(touched)))
+            # Changes reach years back, into most partitions, so those are read only once.
+            differences = self._refresh(starts, history_ends(read_changed, starts, stage), stage)
             vacated = former.select(*STORED_SALE_KEY).subtract(arrivals.select(*STORED_SALE_KEY))
             self.sales.merge(arrivals, vacated)
         return differences
@@ -134,13 +136,18 @@ class DiscountTable:
             legs = stage(self._indexed_legs(histories_to_link(self.sales.read())))
             self.legs.replace(self._with_detail(legs, price_legs(legs, self._rules)))
 
-    def _refresh(self, read_sales: ReadSales, touched: DataFrame, stage: Stage) -> DataFrame:
-        """Price the histories again from their first ``touched`` sale, and merge what differs."""
+    def _sales_at(self, addresses: Dimension, partitions: Column) -> DataFrame:
+        return addresses.join(self.sales.read(partitions), "inner")
+
+    def _starts(self, touched: DataFrame) -> DataFrame:
+        """Each address of the ``touched`` sales, with the day ``since`` which to price it again."""
         # Under a minimum of sales, a later sale can make an earlier resale count.
         since = F.lit(UNDATED) if self._rules.needs_sale_count else day_number()
         addressed = touched.where(F.col("full_address").isNotNull())
-        starts = stage(addressed.groupBy("bucket", *ADDRESS_KEY).agg(F.min(since).alias("since")))
-        ends = stage(history_ends(read_sales, starts))
+        return addressed.groupBy("bucket", *ADDRESS_KEY).agg(F.min(since).alias("since"))
+
+    def _refresh(self, starts: DataFrame, ends: DataFrame, stage: Stage) -> DataFrame:
+        """Price the ``history_ends`` of the ``starts`` again, and merge what differs."""
         legs, (earlier, stale) = side_by_side(
             self._spark,
             lambda: stage(self._indexed_legs(ends).drop(SLICE)),
@@ -158,7 +165,7 @@ class DiscountTable:
         reopened = reopened.select(*ADDRESS_KEY, F.col("transaction_id").alias("reopened"))
         cuts = stage(starts.drop("bucket").join(reopened, list(ADDRESS_KEY), "left"))
         stored = self.legs.read(in_buckets_of(starts))
-        stored = Dimension.measured(cuts, ADDRESS_KEY).screened().join(stored, "inner")
+        stored = stage(Dimension.measured(cuts, ADDRESS_KEY).screened().join(stored, "inner"))
         is_reopened = F.col("transaction_id").eqNullSafe(F.col("reopened"))
         is_open = is_reopened | (day_number() >= F.col("since"))
         settled = stored.where(~is_open).select(*_LEG_COLUMNS, F.lit(True).alias("is_indexed"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from undersold.operators.frames import latest_per_key, with_costly_column
 from undersold.operators.joins import Dimension
 from undersold.plans.sales import ADDRESS_KEY, HISTORY_ORDER, PRICING_COLUMNS
+from undersold.session import Stage
 from undersold.sources.stored import Partitioning, StoredTable, bucket_of, in_buckets_of
 
 PARTITION = ("bucket", "period")
@@ -25,8 +26,8 @@ _SCHEMA = (
     "new_build boolean, bucket int, period int"
 )
 
-# Reads the sales of the partitions that pass a test.
-ReadSales = Callable[[Column], DataFrame]
+# Joins a table of addresses to their sales in the partitions that pass a test.
+ReadSales = Callable[[Dimension, Column], DataFrame]
 
 
 def sales_table(spark: SparkSession, path: str) -> StoredTable:
@@ -52,7 +53,7 @@ def day_number() -> Column:
     return F.coalesce(F.unix_date("transfer_date"), F.lit(UNDATED))
 
 
-def history_ends(read: ReadSales, starts: DataFrame) -> DataFrame:
+def history_ends(read: ReadSales, starts: DataFrame, stage: Stage = lambda rows: rows) -> DataFrame:
     """The sales of some addresses from a day on, and the last one before, marked ``is_earlier``.
 
     Only the buckets of these addresses are read, and older periods only where that earlier sale
@@ -61,6 +62,7 @@ def history_ends(read: ReadSales, starts: DataFrame) -> DataFrame:
     Args:
         starts: One row per ``full_address``, with its ``bucket`` and the day number ``since``.
             They are read several times.
+        stage: If given, each partition is read once, and the result is cheap to read again.
     """
     starts = Dimension.measured(starts, ["bucket", *ADDRESS_KEY]).screened()
     buckets_from = defaultdict(list)
@@ -70,14 +72,14 @@ def history_ends(read: ReadSales, starts: DataFrame) -> DataFrame:
     is_recent = reduce(operator.or_, tests, F.lit(False))
 
     def of_addresses(partitions: Column) -> DataFrame:
-        sales = starts.join(read(partitions), "inner")
-        return sales.withColumn("is_earlier", day_number() < F.col("since"))
+        return read(starts, partitions).withColumn("is_earlier", day_number() < F.col("since"))
 
-    recent = of_addresses(is_recent)
+    recent = stage(of_addresses(is_recent))
     preceded = recent.where("is_earlier").select(*ADDRESS_KEY).distinct()
     lacking = starts.table.join(preceded, list(ADDRESS_KEY), "left_anti")
-    earlier = recent.where("is_earlier").union(of_addresses(~is_recent & in_buckets_of(lacking)))
-    last_earlier = latest_per_key(earlier, ADDRESS_KEY, HISTORY_ORDER)
+    older = of_addresses(~is_recent & in_buckets_of(lacking))
+    earlier = recent.where("is_earlier").unionByName(older)
+    last_earlier = stage(latest_per_key(earlier, ADDRESS_KEY, HISTORY_ORDER))
     return recent.where(~F.col("is_earlier")).unionByName(last_earlier)
 
 
