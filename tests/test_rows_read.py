@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, defined
 from undersold.plans.inputs import Inputs
 from undersold.session import MAX_BROADCAST_BYTES, SINGLE_TASK_ROWS
 from undersold.updates.discount_table import DiscountTable
-from undersold.updates.queries import discounts_incremental_refresh
+from undersold.updates.queries import discount_summary_by_release, discounts_incremental_refresh
 
 MARKET = {
     "hpi_monthly": [
@@ -108,3 +108,26 @@ def test_a_refresh_of_odd_tables_equals_its_definition(spark, tmp_path, sales, c
     expected = defined(folder, "discounts_incremental_refresh")
     assert expected.num_rows == (2 if sales and changes else 0)
     assert_same_rows(discounts_incremental_refresh(spark, folder), expected)
+
+
+def test_releases_reread_only_the_histories_with_a_forced_sale(spark, register, passes):
+    summary, read = passes(lambda: discount_summary_by_release(spark, register).toArrow())
+    assert summary.num_rows == 3
+    assert_same_rows(summary, defined(register, "discount_summary_by_release"))
+    assert 1 < read < 5
+
+
+@ODD_TABLES
+def test_the_releases_of_odd_tables_equal_their_definition(spark, tmp_path, sales, changes):
+    folder = write_tables(tmp_path, price_paid=sales, price_paid_updates=changes, **MARKET)
+    expected = defined(folder, "discount_summary_by_release")
+    assert expected.num_rows == (4 if sales and changes else 0)
+    assert_same_rows(discount_summary_by_release(spark, folder), expected)
+
+
+def test_a_malformed_date_fails_the_releases_even_without_a_forced_sale(spark, tmp_path):
+    # The date is corrupted on purpose, for this test.
+    sales = [BOUGHT, RESOLD, sale("A", "2010-13-45", 100_000, paon="9")]
+    folder = write_tables(tmp_path, price_paid=sales, price_paid_updates=ODD_CHANGES, **MARKET)
+    with pytest.raises(Exception, match="Malformed sale date"):
+        discount_summary_by_release(spark, folder).collect()

@@ -39,7 +39,8 @@ def lag_over_editions(
     Returns:
         The row, narrowed to editions in which the struct ``previous`` is the row before it.
     """
-    window = SplitWindow(rows, keys, [*order, FIRST])
+    looks_ahead = ~wanted.eqNullSafe(True)
+    window = SplitWindow(rows, keys, [*order, FIRST], None, looks_ahead)
 
     # A struct that is lagged whole would be built before the shuffle, and double what it carries.
     def neighbour(shift: Callable[[str], Column], names: Sequence[str]) -> Column:
@@ -47,8 +48,13 @@ def lag_over_editions(
 
     previous, following = neighbour(window.lag, rows.columns), neighbour(window.lead, [FIRST, LAST])
     linked = window.with_columns({"previous": previous, "_next": following})
+    # A wanted row at a cut doesn't see the next one, so a gap may follow it in any edition.
+    ends_slice = F.col(SLICE).isNotNull() & F.col("_next").isNull()
     linked = linked.withColumns(
-        {"_asks": F.when(wanted, _lacking("previous")), "_gives": _lacking("_next")}
+        {
+            "_asks": F.when(wanted, _lacking("previous")),
+            "_gives": F.when(ends_slice, editions()).otherwise(_lacking("_next")),
+        }
     )
     asks, gives = F.array_size("_asks") > 0, F.array_size("_gives") > 0
     linked = stage(linked.where(wanted | gives).drop("_next", SLICE), "linked-versions")

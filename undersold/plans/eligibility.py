@@ -88,12 +88,16 @@ def eligible_legs(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return history.where(is_eligible(rules))
 
 
-def histories_to_link(sales: DataFrame, keys: Sequence[str] = ADDRESS_KEY) -> DataFrame:
+def histories_to_link(
+    sales: DataFrame, keys: Sequence[str] = ADDRESS_KEY, among: DataFrame | None = None
+) -> DataFrame:
     """The sales, less most addresses that have no possibly forced sale and therefore no leg.
 
-    The histories that remain are whole. ``sales`` is read twice.
+    The histories that remain are whole. ``sales`` is read twice, unless the forced ones can be
+    looked for ``among`` other rows that include them all and are cheaper to read.
     """
-    return KeyScreen.of(sales.where(is_forced()), keys).passing(sales)
+    forced = (sales if among is None else among).where(is_forced())
+    return KeyScreen.of(forced, keys).passing(sales)
 
 
 def legs_to_price(

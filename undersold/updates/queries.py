@@ -15,7 +15,12 @@ from undersold.updates.changes import measure_delays
 from undersold.updates.discount_table import DiscountTable, describe_differences
 from undersold.updates.index_table import IndexTable
 from undersold.updates.register import SalesRegister
-from undersold.updates.versions import release_dates, sale_versions, summarize_by_release
+from undersold.updates.versions import (
+    published_sales,
+    release_dates,
+    sale_versions,
+    summarize_by_release,
+)
 
 
 def sales_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +67,10 @@ def discount_summary_by_release(spark: SparkSession, folder: str) -> DataFrame:
     """The regional mean discounts as they stood after each monthly release."""
     inputs = Inputs(spark, folder)
     updates = inputs.table("price_paid_updates")
-    versions = sale_versions(inputs.table("price_paid"), updates)
-    return summarize_by_release(versions, release_dates(updates), inputs.market)
+    sales = inputs.table("price_paid")
+    versions, published = sale_versions(sales, updates), published_sales(sales, updates)
+    releases = release_dates(updates)
+    return summarize_by_release(versions, releases, inputs.market, published=published)
 
 
 def hpi_index_upsert(spark: SparkSession, folder: str) -> DataFrame:

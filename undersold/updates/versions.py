@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from undersold.functions.dates import whole_months_between
 from undersold.functions.nulls import all_present
-from undersold.operators.frames import latest_per_key
+from undersold.operators.frames import latest_per_key, with_costly_column
 from undersold.operators.joins import Dimension
 from undersold.operators.screens import KeyScreen
 from undersold.operators.temporal import FIRST, LAST, editions, lag_over_editions
@@ -57,6 +57,12 @@ def sale_versions(raw_sales: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def published_sales(raw_sales: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every raw row that can be a version of a sale, repeats included. Nothing is shuffled."""
+    written = valid_changes(updates).where(~F.col("is_deleted"))
+    return raw_sales.select(*SALE_COLUMNS).union(written.select(*SALE_COLUMNS))
+
+
 def register_as_of(versions: DataFrame, release: date) -> DataFrame:
     """The raw sales as they stood once the given release was published."""
     return versions.where(_is_valid_on(F.lit(release))).select(*SALE_COLUMNS)
@@ -68,13 +74,20 @@ def release_dates(updates: DataFrame) -> list[date]:
 
 
 def summarize_by_release(
-    versions: DataFrame, releases: Sequence[date], market: Market, rules: Rules = DEFAULT_RULES
+    versions: DataFrame,
+    releases: Sequence[date],
+    market: Market,
+    rules: Rules = DEFAULT_RULES,
+    published: DataFrame | None = None,
 ) -> DataFrame:
     """The regional summary as it stood after each release.
 
     The register isn't priced once per release. Each version of a sale is linked once, and each
     resale is priced for a run of releases in which its previous sale and leg stay the same: for
     most, all releases. Each release then adds up the runs that it falls in.
+
+    Only addresses with a possibly forced sale are linked. They are found in ``published``, the
+    ``published_sales`` behind the versions, or without it by reading the versions a second time.
     """
     days = F.lit(sorted(releases)).cast("array<date>")
 
@@ -87,8 +100,12 @@ def summarize_by_release(
         (F.coalesce(releases_before("valid_to"), F.lit(len(releases))) - 1).alias(LAST),
     )
     was_released = F.col(FIRST) <= F.col(LAST)
-    sales = stage(sales.where(all_present(*ADDRESS_KEY) & was_released), "versions")
-    resales = _resales_over_releases(histories_to_link(sales), market, rules)
+    sales = sales.where(all_present(*ADDRESS_KEY) & was_released)
+    # A malformed date must fail even in a history that is dropped.
+    sales = with_costly_column(sales, "transfer_date", F.col("transfer_date"))
+    among = None if published is None else clean_sales(published)
+    sales = stage(histories_to_link(sales, among=among), "versions")
+    resales = _resales_over_releases(sales, market, rules)
     if rules.needs_sale_count:
         resales = _where_sold_often_enough(resales, sales, rules)
 
