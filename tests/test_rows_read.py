@@ -6,9 +6,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.builders import change, sale, write_tables
+from tests.builders import change, csv_line, sale, write_tables
 from tests.compare import assert_same_rows, defined
+from undersold.operators.skew import find_cuts
 from undersold.plans.inputs import Inputs
+from undersold.plans.run import DataFolder, run_discount_job
 from undersold.session import MAX_BROADCAST_BYTES, SINGLE_TASK_ROWS
 from undersold.updates.discount_table import DiscountTable
 from undersold.updates.queries import discount_summary_by_release, discounts_incremental_refresh
@@ -131,3 +133,35 @@ def test_a_malformed_date_fails_the_releases_even_without_a_forced_sale(spark, t
     folder = write_tables(tmp_path, price_paid=sales, price_paid_updates=ODD_CHANGES, **MARKET)
     with pytest.raises(Exception, match="Malformed sale date"):
         discount_summary_by_release(spark, folder).collect()
+
+
+def test_cuts_take_one_pass_and_their_slices_follow_the_partitions(spark, passes, configure):
+    configure(SINGLE_TASK_ROWS, 10_000)
+    rows = spark.range(100 * len(REGISTER)).selectExpr("if(id % 4 = 0, null, id) AS k", "id")
+    cuts, read = passes(lambda: find_cuts(rows, ["k"], ["id"]))
+    assert 100 <= read < 110
+    assert cuts.slice_rows == pytest.approx(100 * len(REGISTER) / 8 / 16, rel=0.02)
+    assert cuts.longest == pytest.approx(8 * 16 / 4, abs=3)
+
+
+def test_the_whole_job_reads_its_parsed_sales_to_cut_and_to_link(spark, register, passes, tmp_path):
+    summary, read = passes(lambda: run_on_csv(spark, REGISTER, register, tmp_path).toArrow())
+    assert summary.num_rows == 1
+    assert_same_rows(summary, defined(register, "regional_discount_summary"))
+    assert 1 < read < 3.6
+
+
+@pytest.mark.parametrize("sales", [ODD_SALES * 9, []], ids=["odd rows", "no sales"])
+def test_the_whole_job_on_odd_sales_equals_its_definition(spark, tiny_slices, tmp_path, sales):
+    folder = write_tables(tmp_path, price_paid=sales, **MARKET)
+    expected = defined(folder, "regional_discount_summary")
+    assert expected.num_rows == (1 if sales else 0)
+    assert_same_rows(run_on_csv(spark, sales, folder, tmp_path), expected)
+
+
+def run_on_csv(spark, sales, tables, folder):
+    (folder / "sales.csv").write_text("".join(f"{csv_line(row)}\n" for row in sales))
+    inputs, data = Inputs(spark, tables), DataFolder(spark, f"{folder}/data")
+    data.index.replace(inputs.table("hpi_monthly"))
+    data.lookup.replace(inputs.table("postcode_areas"))
+    return run_discount_job(spark, f"{folder}/sales.csv", None, None, f"{folder}/data").summary

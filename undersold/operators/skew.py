@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from undersold.session import SINGLE_TASK_ROWS, setting
+from undersold.session import SINGLE_TASK_ROWS, materialize, setting
 
 CUT_POINTS = "_cut_points"
 
@@ -20,6 +20,7 @@ _GROUP = "_group"
 _MAX_SLICES = 65_536
 _SLICES_PER_TASK = 16
 _SAMPLED_ROWS_PER_SLICE = 32
+_SAMPLED_ROWS_PER_TASK = _SLICES_PER_TASK * _SAMPLED_ROWS_PER_SLICE
 
 
 @dataclass(frozen=True)
@@ -51,19 +52,29 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
 
     A slice is a fraction of a shuffle partition, so that hashing the slices evens the load.
     Without ``order`` only the number of a group's cuts has a meaning.
+
+    ``rows`` is read once, for a sample that is dense enough for the smallest slices. Its size
+    tells about how many rows there are, and it is thinned where their slices are larger.
     """
     spark = rows.sparkSession
-    total, single_task_rows = rows.count(), setting(spark, SINGLE_TASK_ROWS)
+    single_task_rows = setting(spark, SINGLE_TASK_ROWS)
+    density = _SAMPLED_ROWS_PER_TASK / max(single_task_rows, _SAMPLED_ROWS_PER_TASK)
+    point = F.struct(*order) if order else F.lit(0)
+    drawn = Observation()
+    sample = materialize(
+        rows.select(F.struct(*keys).alias(_GROUP), point.alias("point"))
+        .sample(fraction=density, seed=0)
+        .observe(drawn, F.count("*").alias("rows"))
+    )
+    total = drawn.get["rows"] / density
     if total <= single_task_rows:
         return None
     task_rows = max(single_task_rows, total / int(spark.conf.get("spark.sql.shuffle.partitions")))
     slice_rows = math.ceil(max(task_rows / _SLICES_PER_TASK, total / _MAX_SLICES))
 
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    point = F.struct(*order) if order else F.lit(0)
     points = (
-        rows.select(F.struct(*keys).alias(_GROUP), point.alias("point"))
-        .sample(fraction=stride / slice_rows, seed=0)
+        sample.sample(fraction=min(1.0, stride / slice_rows / density), seed=1)
         .withColumn("place", F.row_number().over(Window.partitionBy(_GROUP).orderBy("point")))
         .where(F.col("place") % stride == 0)
         .limit(_MAX_SLICES)

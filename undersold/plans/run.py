@@ -8,7 +8,8 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from undersold.plans import area_lookup, price_index
 from undersold.plans.discounts import (
@@ -146,7 +147,8 @@ def _read_sales(spark: SparkSession, path: str, multi_line: bool, raw: bool) ->
 
 
 def _report(table: StoredTable, problems: DataFrame) -> None:
-    table.replace(problems)
-    count = table.read().count()
+    written = Observation()
+    table.replace(problems.observe(written, F.count("*").alias("rows")))
+    count = written.get["rows"]
     if count:
         logger.warning("%d unusable document(s) or record(s) are listed in %s", count, table.path)

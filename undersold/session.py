@@ -11,7 +11,7 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this many rows fit one task, so a table of that size is never sliced or salted.
+# About this many rows fit one task, so only a larger table is sliced or salted.
 SINGLE_TASK_ROWS = "spark.undersold.singleTaskRows"
 # A table is broadcast only if it measures at most this many bytes in memory.
 MAX_BROADCAST_BYTES = "spark.undersold.maxBroadcastBytes"
